@@ -1,0 +1,86 @@
+"""Naive Bayes models held as a table, for when the data decides how many there are.
+
+With a model per batch, or a class per distinct label, the parameters have no known bound and cannot
+simply be broadcast. Here they are rows of ``model``, ``label``, ``bucket`` and ``total``, and
+predicting is a join, which Spark turns into a broadcast only if the stored table is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from mailtide.functions.labels import HAM, SPAM
+from mailtide.models.base import TIE_TOLERANCE
+from mailtide.models.naive_bayes import ROW_BUCKET, explode_features, feature_sums
+from mailtide.operators.frames import aggregate
+
+
+def dense_sums(examples: DataFrame, width: int, *by: str, labels: str = "label") -> DataFrame:
+    """:func:`feature_sums` per group and label, with zeros for all buckets of the SQL ``labels``."""
+    # Each sum stays as it is; the row count of a group and label also brings the zeros along.
+    is_count = f"bucket = {ROW_BUCKET}"
+    padded = (
+        feature_sums(examples, *by, "label")
+        .selectExpr("*", f"explode(if({is_count}, array({labels}), array(label))) as any_label")
+        .selectExpr(
+            "*", f"explode(sequence(bucket, if({is_count}, {width - 1}, bucket))) as any_bucket"
+        )
+    )
+    own_total = "sum(if(label = any_label and bucket = any_bucket, total, 0)) as total"
+    return aggregate(padded, [*by, "any_label as label", "any_bucket as bucket"], own_total)
+
+
+def models_up_to_each_batch(examples: DataFrame, width: int) -> DataFrame:
+    """For each ``batch_no``, the sums of that batch and all before it."""
+    return _per_batch(examples, width, "sum(total) over (partition by label, bucket order by model)")
+
+
+def models_without_each_batch(examples: DataFrame, width: int) -> DataFrame:
+    """For each ``batch_no``, the sums of all other batches."""
+    return _per_batch(examples, width, "sum(total) over (partition by label, bucket) - total")
+
+
+def _per_batch(examples: DataFrame, width: int, total: str) -> DataFrame:
+    sums = dense_sums(examples, width, "batch_no", labels=f"'{HAM}', '{SPAM}'")
+    by_model = sums.withColumnRenamed("batch_no", "model")
+    return by_model.selectExpr("model", "label", "bucket", f"{total} as total")
+
+
+def with_log_weights(models: DataFrame, learns_prior: str = "true") -> DataFrame:
+    """Add ``log_weight`` to dense sums, leaving out classes without rows.
+
+    At ``ROW_BUCKET`` it is the log prior up to a constant, equal for all classes of a model unless
+    the SQL condition ``learns_prior`` holds. Elsewhere it is the smoothed log probability.
+    """
+    is_count, of_class = f"bucket = {ROW_BUCKET}", "over (partition by model, label)"
+    with_totals = models.selectExpr(
+        "*",
+        f"sum(if({is_count}, total, 0)) {of_class} as class_rows",
+        f"sum(if({is_count}, 0, total + 1)) {of_class} as class_total",
+    )
+    weight = f"if({is_count}, if({learns_prior}, total, 1), (total + 1) / class_total)"
+    return with_totals.where("class_rows > 0").selectExpr(
+        *models.columns, f"ln({weight}) as log_weight"
+    )
+
+
+def rows_per_model(models: DataFrame) -> DataFrame:
+    counts = models.where(f"bucket = {ROW_BUCKET}")
+    return aggregate(counts, ["model"], "bigint(sum(total)) as rows_seen")
+
+
+def predict_by_join(rows: DataFrame, key: str, models: DataFrame) -> DataFrame:
+    """``key``, ``label``, ``model`` and ``prediction`` for rows with a unique ``key``.
+
+    Rows that have a ``model`` column meet only that model; others meet all. A row's entries stay
+    together through a broadcast join, so only its class scores are shuffled.
+    """
+    own_model = ["model"] if "model" in rows.columns else []
+    weights = models.selectExpr("model", "label as candidate", "bucket", "log_weight")
+    terms = explode_features(rows, key, "label", *own_model).join(weights, ["bucket", *own_model])
+    scores = aggregate(
+        terms, [key, "label", "model", "candidate"], "sum(weight * log_weight) as score"
+    )
+    best = scores.selectExpr("*", f"max(score) over (partition by {key}, model) as best")
+    tied = best.where(f"score >= best - {TIE_TOLERANCE}")
+    return aggregate(tied, [key, "label", "model"], "min(candidate) as prediction")

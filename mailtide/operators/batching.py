@@ -1,0 +1,138 @@
+"""Cut rows into ordered batches, and take a model through them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from mailtide.concurrency import prefetch
+from mailtide.functions.draws import draw
+from mailtide.functions.features import FeatureSettings
+from mailtide.models import Model
+from mailtide.operators.frames import aggregate
+from mailtide.operators.holdout import holdout_cuts, holdout_size
+from mailtide.operators.mails import with_features
+from mailtide.operators.ordering import with_position
+from mailtide.sources.scratch import Scratch
+
+ARRIVAL_ORDER = ("batch_no", "mail_id")
+# The batch sizes that the experiments compare.
+BATCH_SIZES = (500, 1000, 2000, 5000)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The unit of learning: rows of ``batch``, ``draw``, ``is_holdout``, ``label``, ``features``."""
+
+    key: int
+    rows: DataFrame
+    n_train: int
+    n_holdout: int
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("not is_holdout")
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self.rows.where("is_holdout")
+
+
+class Step(NamedTuple):
+    """A batch with the model before and after learning from it."""
+
+    batch: Batch
+    before: Model
+    after: Model
+
+
+def learn(model: Model, batches: Iterable[Batch]) -> Iterator[Step]:
+    """Update a model batch by batch. A batch without training rows leaves it as it is."""
+    for batch in batches:
+        updated = model.partial_fit(batch.train, batch.n_train) if batch.n_train else model
+        yield Step(batch, model, updated)
+        model = updated
+
+
+class _Size(NamedTuple):
+    key: int
+    n_train: int
+    n_holdout: int
+
+
+@dataclass(frozen=True)
+class BatchedTable:
+    """Stored feature rows, laid out so that reading a batch touches only that batch's files."""
+
+    rows: DataFrame
+    sizes: Sequence[_Size]
+
+    def steps(self, model: Model) -> Iterator[Step]:
+        """Every step of training; the next is computed while the caller scores or saves one."""
+        batches = (self._span([size]) for size in self.sizes)
+        return prefetch(self.rows.sparkSession, learn(model, batches))
+
+    def fit(self, model: Model) -> Model:
+        """The model after the last batch. Small batches share a job where that changes nothing."""
+        spans: list[list[_Size]] = []
+        n_joined = 0
+        for size in self.sizes:
+            if not spans or not model.can_join(n_joined + size.n_train):
+                spans.append([])
+                n_joined = 0
+            spans[-1].append(size)
+            n_joined += size.n_train
+        for step in learn(model, map(self._span, spans)):
+            model = step.after
+        return model
+
+    def _span(self, sizes: Sequence[_Size]) -> Batch:
+        keys, n_train, n_holdout = zip(*sizes)
+        rows = self.rows.where(f"batch >= {keys[0]} and batch <= {keys[-1]}")
+        return Batch(keys[-1], rows, sum(n_train), sum(n_holdout))
+
+
+def archive_batches(mail_features: DataFrame, scratch: Scratch) -> BatchedTable:
+    """The batches in which mail arrived, by ``batch_no``, with nothing held out."""
+    needed = mail_features.select("batch_no", draw("mail_id").alias("draw"), "label", "features")
+    stored = scratch.store(needed.withColumnRenamed("batch_no", "batch"), ["batch"])
+    counts = aggregate(stored, ["batch"], "count(*)").collect()
+    sizes = sorted(_Size(key, n_rows, 0) for key, n_rows in counts)
+    return BatchedTable(stored.selectExpr("*", "false as is_holdout"), sizes)
+
+
+def equal_batches(
+    examples: DataFrame, settings: FeatureSettings, batch_counts: Sequence[int], scratch: Scratch
+) -> dict[int, BatchedTable]:
+    """For each count, the examples in arrival order cut into that many batches, with holdouts.
+
+    Features are computed and stored once, in slices so fine that every batch of every cut is a run
+    of whole slices.
+    """
+    texts = examples.select(*ARRIVAL_ORDER, "label", "message")
+    numbered, n_rows = with_position(texts, ARRIVAL_ORDER, scratch)
+    n_slices = math.lcm(*batch_counts)
+    slice_no = f"int(position * {n_slices} div {max(n_rows, 1)}) as slice"
+    sliced = numbered.withColumn("draw", draw("mail_id")).selectExpr("*", slice_no)
+    features = with_features(sliced, settings).select("slice", "draw", "label", "features")
+    stored = scratch.store(features, ["slice"])
+
+    in_every_cut = stored.selectExpr(
+        f"explode(array({', '.join(map(str, batch_counts))})) as n_batches", "slice", "draw"
+    ).selectExpr("n_batches", f"slice * n_batches div {n_slices} as batch", "draw")
+    cuts = sorted(holdout_cuts(in_every_cut, ["n_batches", "batch"]).collect())
+
+    def cut_into(n_batches: int) -> BatchedTable:
+        own = {row.batch: row for row in cuts if row.n_batches == n_batches}
+        limits = ", ".join(f"{own[key].cut if key in own else 0}L" for key in range(n_batches))
+        batch = f"int(slice * {n_batches} div {n_slices})"
+        is_holdout = f"draw <= array({limits})[{batch}] as is_holdout"
+        held = {key: holdout_size(row.n_rows) for key, row in own.items()}
+        sizes = [_Size(key, row.n_rows - held[key], held[key]) for key, row in own.items()]
+        return BatchedTable(stored.selectExpr("*", f"{batch} as batch", is_holdout), sizes)
+
+    return {n_batches: cut_into(n_batches) for n_batches in batch_counts}

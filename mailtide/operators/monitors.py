@@ -1,0 +1,80 @@
+"""Ways to measure a model while it learns. Each turns a training step into rows of metrics."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from mailtide.models import Model
+from mailtide.models.scoring import measure, score
+from mailtide.operators.batching import Step
+from mailtide.operators.frames import aggregate
+
+
+class Monitor:
+    """Learn from every row and record only how many there were."""
+
+    holds_out = False
+
+    def schema(self, model: Model) -> str:
+        return "n_train bigint, rows_seen bigint"
+
+    def measure(self, step: Step) -> list[tuple]:
+        return [(step.batch.n_train, step.after.rows_seen)]
+
+
+class HoldoutScore(Monitor):
+    """Score the updated model on the batch's holdout: by accuracy, or clusters by inertia."""
+
+    holds_out = True
+
+    def schema(self, model: Model) -> str:
+        counts = "n_train bigint, n_holdout bigint, rows_seen bigint"
+        if model.needs_labels:
+            return f"{counts}, accuracy double"
+        sizes = ", ".join(f"size_{cluster} bigint" for cluster in model.outputs)
+        return f"{counts}, {sizes}, neg_inertia double"
+
+    def measure(self, step: Step) -> list[tuple]:
+        batch, _, model = step
+        counts = batch.n_train, batch.n_holdout, model.rows_seen
+        if model.needs_labels:
+            return [(*counts, _accuracy(batch.holdout, batch.n_holdout, model)[1])]
+        neg_inertia = _total(batch.holdout, model, "0 - sum(score)")
+        return [(*counts, *model.counts.tolist(), neg_inertia)]
+
+
+class ScoreBeforeLearning(Monitor):
+    """Score the whole batch with the model so far and then learn from it, so no row is lost."""
+
+    def schema(self, model: Model) -> str:
+        return "rows_before bigint, n_examples bigint, n_correct bigint, accuracy double"
+
+    def measure(self, step: Step) -> list[tuple]:
+        batch, model, _ = step
+        return [(model.rows_seen, batch.n_train, *_accuracy(batch.train, batch.n_train, model))]
+
+
+class CentreDrift(Monitor):
+    """Per cluster: the rows it took, how well they fitted before, and how far its centre moved."""
+
+    def schema(self, model: Model) -> str:
+        return "cluster int, n_assigned bigint, inertia double, total_count bigint, shift double"
+
+    def measure(self, step: Step) -> list[tuple]:
+        batch, before, after = step
+        assigned = score(batch.train, before)
+        inertia = dict(aggregate(assigned, ["int(prediction)"], "sum(score)").collect())
+        sizes, counts = (after.counts - before.counts).tolist(), after.counts.tolist()
+        shifts = np.linalg.norm(after.centres - before.centres, axis=1).tolist()
+        return [(n, sizes[n], inertia.get(n, 0.0), counts[n], shifts[n]) for n in range(len(sizes))]
+
+
+def _accuracy(rows: DataFrame, n_rows: int, model: Model) -> tuple[int | None, float | None]:
+    n_correct = _total(rows, model, "count_if(label = prediction)")
+    return n_correct, None if n_correct is None else n_correct / n_rows
+
+
+def _total(rows: DataFrame, model: Model, total: str) -> float | None:
+    """An SQL aggregate over the scored rows; None for a model that has learned nothing yet."""
+    return measure(rows, model, total) if model.rows_seen else None
