@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.functions.features import FeatureSettings
@@ -40,6 +41,12 @@ def read_stop_words(spark: SparkSession, path: str) -> StopWords:
     return StopWords(words("token"), words("term"))
 
 
+def english_stop_words() -> StopWords:
+    """Spark's English list for both passes, for when there is no table of stop words."""
+    words = tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
+    return StopWords(words, words)
+
+
 class Catalog:
     """The tables ``<folder>/<name>.parquet``, raw or prepared for the models."""
 
