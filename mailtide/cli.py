@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,9 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
         job = RefreshingEvaluator(spark, args.out, store, args.model, strict=args.strict)
     else:
         job = Evaluator(spark, args.out, [_pinned_model(spark, args)], strict=args.strict)
-    _run(job, args)
-    _show(job.summaries[REPORTS].read().orderBy("tick", "model", "row_kind", "label"))
+    reports, order = job.summaries[REPORTS], ["tick", "model", "row_kind", "label"]
+    _run(job, args, lambda epoch: _show(_newest_tick(reports.read_epochs(epoch)).orderBy(order)))
+    _show(reports.read().orderBy(order))
 
 
 def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,12 +65,14 @@ def _pinned_model(spark: SparkSession, args: argparse.Namespace) -> Version:
     return pin(spark, args.out, store.latest(args.model) or store.load(args.model))
 
 
-def _run(job: StreamJob, args: argparse.Namespace) -> None:
+def _run(
+    job: StreamJob, args: argparse.Namespace, after_epoch: Callable[[int], None] | None = None
+) -> None:
     lines = _lines(job.spark, args)
     if not (args.follow or args.socket):
         job.drain(lines)
         return
-    query = job.start(lines)
+    query = job.start(lines, after_epoch)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:
@@ -86,6 +89,10 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return recorded_lines(spark, args.recorded, **options)
 
 
+def _newest_tick(rows: DataFrame) -> DataFrame:
+    return rows.where(rows["tick"] == rows.selectExpr("max(tick)").scalar())
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

@@ -1,25 +1,17 @@
-"""Hashed term features: the input of every model.
-
-The term hash is not built into Spark, so text has to cross to Arrow once. It crosses whole and is
-cut into terms there, because an Arrow batch can clean and hash each *distinct* token just once,
-which is several times faster than running regular expressions over every occurrence. The terms are
-exactly those of :func:`mailtide.functions.text.terms`.
-"""
+"""Hashed term features: the input of every model."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailtide.functions.murmur import murmur3
-from mailtide.functions.text import MIN_TERM_LENGTH, PUNCTUATION, TERM_CHARACTERS, StopWords
+from mailtide.functions.occurrences import buckets_of, find_terms, offsets
+from mailtide.functions.text import StopWords
 from mailtide.functions.vectors import VECTOR_TYPE, VectorBatch
 
 N_BUCKETS = 4096
@@ -54,13 +46,13 @@ def hashed_features(text: Column, settings: FeatureSettings) -> Column:
 
     @F.arrow_udf(VECTOR_TYPE)
     def hash_terms(texts: pa.Array) -> pa.Array:
-        rows, term_ids, vocabulary = _find_terms(texts, settings.stop_words)
+        rows, term_ids, vocabulary = find_terms(texts, settings.stop_words)
         width = settings.n_buckets
-        buckets = _buckets(vocabulary, width)[term_ids]
+        buckets = buckets_of(vocabulary, width)[term_ids]
         cells, counts = np.unique(rows * width + buckets, return_counts=True)
         cell_rows, cell_buckets = np.divmod(cells, width)
         values = counts / np.bincount(rows)[cell_rows] if settings.normalise else counts
-        return VectorBatch(_offsets(cell_rows, len(texts)), cell_buckets, values).to_arrow()
+        return VectorBatch(offsets(cell_rows, len(texts)), cell_buckets, values).to_arrow()
 
     return hash_terms(text)
 
@@ -70,57 +62,17 @@ def term_counts(text: Column, settings: FeatureSettings) -> Column:
 
     @F.arrow_udf(TERM_COUNTS_TYPE)
     def count_terms(texts: pa.Array) -> pa.Array:
-        rows, term_ids, vocabulary = _find_terms(texts, settings.stop_words)
+        rows, term_ids, vocabulary = find_terms(texts, settings.stop_words)
         cells = rows * len(vocabulary) + term_ids
         _, first, counts = np.unique(cells, return_index=True, return_counts=True)
         fields = {
             "term": vocabulary.take(term_ids[first]),
-            "bucket": _buckets(vocabulary, settings.n_buckets)[term_ids[first]],
+            "bucket": buckets_of(vocabulary, settings.n_buckets)[term_ids[first]],
             "occurrences": counts.astype(np.int32),
             "share": counts / np.bincount(rows)[rows[first]],
-            "first_position": (first - _offsets(rows, len(texts))[rows[first]]).astype(np.int32),
+            "first_position": (first - offsets(rows, len(texts))[rows[first]]).astype(np.int32),
         }
         counted = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(_offsets(rows[first], len(texts)), counted)
+        return pa.ListArray.from_arrays(offsets(rows[first], len(texts)), counted)
 
     return count_terms(text)
-
-
-def _find_terms(texts: pa.Array, stop_words: StopWords) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Row number and term number of every term occurrence, in order, and the numbered terms."""
-    tokens = pc.utf8_split_whitespace(texts.fill_null(""))
-    encoded = tokens.flatten().dictionary_encode()
-
-    cleaned = _lower(pc.replace_substring_regex(encoded.dictionary, PUNCTUATION, ""))
-    cleaned = pc.if_else(_is_listed(cleaned, stop_words.token), "", cleaned)
-    runs = pc.split_pattern_regex(cleaned, f"[^{TERM_CHARACTERS}]+")
-    words = runs.flatten()
-    is_long = pc.greater_equal(pc.utf8_length(words), MIN_TERM_LENGTH)
-    is_term = pc.and_not(is_long, _is_listed(words, stop_words.term))
-    terms = words.filter(is_term).dictionary_encode()
-    owners = pc.list_parent_indices(runs).filter(is_term).to_numpy()
-    terms_of_token = pa.ListArray.from_arrays(_offsets(owners, len(cleaned)), terms.indices)
-
-    found = terms_of_token.take(encoded.indices)
-    rows = pc.list_parent_indices(tokens).take(pc.list_parent_indices(found))
-    return rows.to_numpy(), found.flatten().to_numpy(), terms.dictionary
-
-
-def _lower(words: pa.Array) -> pa.Array:
-    """Full Unicode lower case; Arrow alone misses the final sigma and the dotted capital I."""
-    special = pc.match_substring_regex(words, "[Σİ]")
-    exact = pa.array([word.lower() for word in words.filter(special).to_pylist()], words.type)
-    return pc.replace_with_mask(pc.utf8_lower(words), special, exact)
-
-
-def _is_listed(words: pa.Array, stop_list: Sequence[str]) -> pa.Array:
-    return pc.is_in(words, pa.array(stop_list, words.type))
-
-
-def _buckets(terms: pa.Array, n_buckets: int) -> np.ndarray:
-    return (np.abs(murmur3(terms).astype(np.int64)) % n_buckets).astype(np.int32)
-
-
-def _offsets(owners: np.ndarray, n_lists: int) -> np.ndarray:
-    """List offsets for elements that are sorted by the number of the list that owns them."""
-    return np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32)

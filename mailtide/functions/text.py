@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 32 ASCII punctuation characters, as four code point ranges.
-PUNCTUATION = r"[!-/:-@\[-`{-~]"
+# The 32 ASCII punctuation characters.
+PUNCTUATION = r"\p{Punct}"
 # Unicode white space and the four information separators.
 WHITESPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
 # A term is a run of Unicode letters and numbers of at least this many code points.

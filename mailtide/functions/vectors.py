@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 VECTOR_TYPE = "struct<indices: array<int>, values: array<double>>"
 
+_MANY_WEIGHT_ROWS = 16
+_BLOCK_VALUES = 1 << 16
+
 
 def from_dense(values: Column) -> Column:
     """Vector with one entry for each element of a numeric array."""
@@ -89,9 +92,24 @@ class VectorBatch:
 
         A product depends on its own vector alone, so equal vectors give bit-equal results.
         """
+        if len(weights) >= _MANY_WEIGHT_ROWS:
+            return self._matrix_product(np.ascontiguousarray(weights.T))
         indices = self.indices.astype(np.intp)
         return np.array([self.row_sums(row[indices] * self.values) for row in weights]).T
 
+    def _matrix_product(self, matrix: np.ndarray) -> np.ndarray:
+        """Vectors with equally many entries multiply together, in blocks that fit in the cache."""
+        products = np.empty((len(self), matrix.shape[1]))
+        lengths = np.diff(self.offsets)
+        for length in np.unique(lengths).tolist():
+            alike = np.flatnonzero(lengths == length)
+            block_rows = _BLOCK_VALUES // (length * matrix.shape[1] + 1) + 1
+            for rows in np.split(alike, range(block_rows, len(alike), block_rows)):
+                places = self.offsets[rows, np.newaxis] + np.arange(length)
+                factors = matrix.take(self.indices[places], axis=0)
+                products[rows] = (self.values[places][:, np.newaxis] @ factors)[:, 0]
+        return products
+
     def dense(self, width: int, dtype: type = np.float64) -> np.ndarray:
         matrix = np.zeros((len(self), width), dtype)
         matrix[self.per_entry(np.arange(len(self))), self.indices] = self.values

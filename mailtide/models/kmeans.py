@@ -77,9 +77,12 @@ def squared_distances(vectors: VectorBatch, centres: np.ndarray) -> np.ndarray:
 
 def nearest(vectors: VectorBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest centre and its squared distance from it."""
-    distances = squared_distances(vectors, centres)
+    return closest(squared_distances(vectors, centres))
+
+
+def closest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     clusters = first_best(-distances)
-    return clusters, distances[np.arange(len(vectors)), clusters]
+    return clusters, distances[np.arange(len(distances)), clusters]
 
 
 @dataclass(frozen=True)
@@ -103,17 +106,20 @@ def cluster_totals(
     rows: DataFrame, centre_sets: Sequence[np.ndarray], previous_sets: Sequence[np.ndarray] = ()
 ) -> list[ClusterTotals]:
     """Assign all rows to each set of centres in one pass. Only per-cluster totals are shuffled."""
-    width = centre_sets[0].shape[1]
-    ends = np.cumsum([len(centres) for centres in centre_sets])
-    shape = (ends[-1], width + 3)
+    all_sets = [*centre_sets, *previous_sets]
+    all_centres, ends = np.vstack(all_sets), np.cumsum([len(centres) for centres in all_sets])
+    n_sets, width = len(centre_sets), all_centres.shape[1]
+    shape = (ends[n_sets - 1], width + 3)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(shape)
         for batch in batches:
             vectors = VectorBatch.from_arrow(batch["features"])
-            for number, block in enumerate(np.split(totals, ends[:-1])):
-                clusters, distances = nearest(vectors, centre_sets[number])
-                before = nearest(vectors, previous_sets[number])[0] if previous_sets else -1
+            by_set = np.split(squared_distances(vectors, all_centres), ends[:-1], axis=1)
+            assigned = [closest(distances) for distances in by_set]
+            for number, block in enumerate(np.split(totals, ends[: n_sets - 1])):
+                clusters, distances = assigned[number]
+                before = assigned[n_sets + number][0] if len(assigned) > n_sets else -1
                 block[:, :width] += vectors.group_sums(clusters, len(block), width)
                 for column, weights in enumerate([None, clusters != before, distances], width):
                     block[:, column] += np.bincount(clusters, weights, len(block))
@@ -125,7 +131,7 @@ def cluster_totals(
         return ClusterTotals(centres, block[:, :width], *counts, inertia)
 
     summed = sum_partitions(rows.select("features"), fold, np.zeros(shape))
-    return list(map(unpack, centre_sets, np.split(summed, ends[:-1])))
+    return list(map(unpack, centre_sets, np.split(summed, ends[: n_sets - 1])))
 
 
 def seed_centres(

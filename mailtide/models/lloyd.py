@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,17 +38,13 @@ class Clustering(KMeans):
         return decide
 
 
-def iterations(rows: DataFrame, centre_sets: Sequence[np.ndarray]) -> Iterator[list[ClusterTotals]]:
-    """Without end: assign all rows, report the totals, and move each centre to its cluster's mean.
-
-    Rows carry no state between iterations. Those that changed cluster are found by assigning them
-    to the previous centres as well.
-    """
-    previous_sets: Sequence[np.ndarray] = ()
-    while True:
-        totals = cluster_totals(rows, centre_sets, previous_sets)
+def iterations(rows: DataFrame, centres: np.ndarray) -> Iterator[ClusterTotals]:
+    """Assign all rows and move each centre to its cluster's mean, until no row changes cluster."""
+    (totals,) = cluster_totals(rows, [centres])
+    yield totals
+    while totals.joined.any():
+        (totals,) = _refine(rows, [totals])
         yield totals
-        previous_sets, centre_sets = centre_sets, [each.means() for each in totals]
 
 
 def cluster(
@@ -57,17 +52,27 @@ def cluster(
 ) -> dict[int, Clustering]:
     """Divide rows of ``features`` and a unique ``draw``, once for each number of clusters.
 
-    All divisions share their seeds and their passes. They are finished when at most
+    All divisions share their seeds and their passes. Each is finished when at most
     ``settled_share`` of the rows lie nearer to the mean of a cluster other than their own.
     """
     seeds, chosen = seed_centres(rows, max(cluster_counts), width)
     if not chosen:
         seeds = np.zeros((max(cluster_counts), width))
-    passes = iterations(rows, [seeds[:count] for count in cluster_counts])
-    for divisions, checks in islice(pairwise(passes), MAX_ITERATIONS):
-        if all(check.joined.sum() <= settled_share * check.sizes.sum() for check in checks):
+    first = cluster_totals(rows, [seeds[:count] for count in cluster_counts])
+    divisions = unsettled = dict(zip(cluster_counts, first))
+    for _ in range(MAX_ITERATIONS):
+        refined = zip(unsettled, _refine(rows, unsettled.values()))
+        unsettled = {k: t for k, t in refined if t.joined.sum() > settled_share * t.sizes.sum()}
+        if not unsettled:
             break
+        divisions = divisions | unsettled
     return {
         count: Clustering(int(totals.sizes.sum()), totals.centres, totals.sizes, totals.means())
-        for count, totals in zip(cluster_counts, divisions)
+        for count, totals in divisions.items()
     }
+
+
+def _refine(rows: DataFrame, divisions: Collection[ClusterTotals]) -> list[ClusterTotals]:
+    """Rows carry no state: those that move are found by assigning them to the old centres too."""
+    means, centres = [each.means() for each in divisions], [each.centres for each in divisions]
+    return cluster_totals(rows, means, centres)

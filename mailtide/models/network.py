@@ -25,6 +25,7 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 # Averaging cannot replace steps taken one after another, and a new network needs about 80 of them
 # before its output is centred on one half. So shards are at least this many steps long.
 _FIRST_SHARD_STEPS, _LATER_SHARD_STEPS = 80, 40
+_CACHED_VALUES = 1 << 15
 
 
 class Layers(NamedTuple):
@@ -87,10 +88,9 @@ class Network(Model):
 
     def scorer(self) -> Scorer:
         weights, biases, out_weights, out_bias = self.layers
-        weights_by_unit = np.ascontiguousarray(weights.T)
 
         def decide(vectors: VectorBatch) -> tuple[np.ndarray, np.ndarray]:
-            hidden = np.maximum(vectors.dot(weights_by_unit) + biases, 0, order="C")
+            hidden = np.maximum(vectors.dot(weights.T) + biases, 0, order="C")
             logits = (hidden * out_weights).sum(axis=1) + out_bias
             return logits > 0, logits
 
@@ -132,23 +132,31 @@ def write_gradient(into: Layers, layers: Layers, vectors: VectorBatch, classes:
 
 
 def _descend(state: np.ndarray, mini_batches: MiniBatches, units: int) -> None:
-    """One Adam step per mini-batch, in place: temporaries of this size would double the time."""
-    parameters, mean, mean_square = state[:-1].reshape(3, -1)
-    steps = round(state[-1])
-    work = np.empty_like(parameters)
+    """One Adam step per mini-batch, taken in place and in blocks that fit in the cache."""
+    arrays = state[:-1].reshape(3, -1)
+    steps, gradient = round(state[-1]), np.empty_like(arrays[0])
     for vectors, classes in mini_batches:
         steps += 1
-        write_gradient(_layers(work, units), _layers(parameters, units), vectors, classes)
-        _move_average(mean, work, BETA_1)
-        _move_average(mean_square, np.square(work, out=work), BETA_2)
-        np.sqrt(mean_square, out=work)
-        work += EPSILON
-        np.divide(mean, work, out=work)
-        work *= LEARNING_RATE * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
-        parameters -= work
+        write_gradient(_layers(gradient, units), _layers(arrays[0], units), vectors, classes)
+        rate = LEARNING_RATE * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
+        for start in range(0, len(gradient), _CACHED_VALUES):
+            block = slice(start, start + _CACHED_VALUES)
+            _adam_step(arrays[:, block], gradient[block], rate)
     state[-1] = steps
 
 
+def _adam_step(arrays: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Update the parameters and both averages; the gradient is used up as working space."""
+    parameters, mean, mean_square = arrays
+    _move_average(mean, gradient, BETA_1)
+    _move_average(mean_square, np.square(gradient, out=gradient), BETA_2)
+    step = np.sqrt(mean_square, out=gradient)
+    step += EPSILON
+    np.divide(mean, step, out=step)
+    step *= rate
+    parameters -= step
+
+
 def _move_average(average: np.ndarray, value: np.ndarray, keep: float) -> None:
     average -= value
     average *= keep

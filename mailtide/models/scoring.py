@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.functions.vectors import VectorBatch
-from mailtide.models.base import MAX_BROADCAST_BYTES, Model
+from mailtide.models.base import MAX_BROADCAST_BYTES, Model, Scorer
 
 VERDICTS_TYPE = "array<struct<model: string, prediction: string, score: double>>"
 
@@ -21,10 +21,7 @@ def verdicts(models: Mapping[str, Model], features: Column | str = "features") -
     Applied straight to ``hashed_features``, Spark runs both in one Python call, and the vectors
     never leave it.
     """
-    if sum(model.nbytes for model in models.values()) > MAX_BROADCAST_BYTES:
-        raise ValueError("these models are too large to broadcast together; score them in turns")
-    names = list(models)
-    rules = [(model.scorer(), list(model.outputs)) for model in models.values()]
+    names, rules = list(models), _rules(models.values())
 
     @F.arrow_udf(VERDICTS_TYPE)
     def apply_models(column: pa.Array) -> pa.Array:
@@ -58,6 +55,29 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
     return score_all(rows, {model.kind: model}).drop("model")
 
 
+def score_by_own_model(rows: DataFrame, models: Mapping[int, Model], key: str) -> DataFrame:
+    """Add the ``prediction`` of the model that each row names in its column ``key``."""
+    rules = dict(zip(models, _rules(models.values())))
+
+    @F.arrow_udf("string")
+    def apply_own_model(features: pa.Array, keys: pa.Array) -> pa.Array:
+        predictions = np.empty(len(keys), object)
+        for own_key in keys.unique().to_pylist():
+            own, (decide, outputs) = np.flatnonzero(keys.to_numpy() == own_key), rules[own_key]
+            choices, _ = decide(VectorBatch.from_arrow(features.take(own)))
+            predictions[own] = np.take(outputs, choices)
+        return pa.array(predictions, pa.string())
+
+    return rows.withColumn("prediction", apply_own_model("features", key))
+
+
 def measure(rows: DataFrame, model: Model, aggregate: str) -> float | None:
     """The value of one SQL aggregate over the rows as scored by the model."""
     return score(rows, model).selectExpr(aggregate).collect()[0][0]
+
+
+def _rules(models: Collection[Model]) -> list[tuple[Scorer, list[str]]]:
+    """What tasks need of each model, once it is certain to be small enough to broadcast."""
+    if sum(model.nbytes for model in models) > MAX_BROADCAST_BYTES:
+        raise ValueError("these models are too large to broadcast together; score them in turns")
+    return [(model.scorer(), list(model.outputs)) for model in models]

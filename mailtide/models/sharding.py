@@ -45,12 +45,9 @@ def averaged_pass(
         descend(state, _mini_batches(batches, mini_batch_rows))
         return state / n_shards
 
-    shards = (
-        rows.selectExpr("batch", "draw", "features", f"{CLASS_INDEX} as class_index")
-        .repartition(n_shards, "draw")
-        .sortWithinPartitions("batch", "draw")
-    )
-    return sum_partitions(shards, run_shard, start, n_shards)
+    needed = rows.selectExpr("batch", "draw", "features", f"{CLASS_INDEX} as class_index")
+    shards = needed.repartition(n_shards, "draw") if n_shards > 1 else needed.coalesce(n_shards)
+    return sum_partitions(shards.sortWithinPartitions("batch", "draw"), run_shard, start, n_shards)
 
 
 def _mini_batches(arrow_batches: Iterator[pa.RecordBatch], size: int) -> MiniBatches:

@@ -13,8 +13,8 @@ from mailtide.concurrency import prefetch
 from mailtide.functions.draws import draw
 from mailtide.functions.features import FeatureSettings
 from mailtide.models import Model
-from mailtide.operators.frames import aggregate
-from mailtide.operators.holdout import holdout_cuts, holdout_size
+from mailtide.operators.frames import aggregate, without_tiny_tasks
+from mailtide.operators.holdout import holdout_cuts, holdout_size, with_holdout
 from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
@@ -35,11 +35,11 @@ class Batch:
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where("not is_holdout")
+        return without_tiny_tasks(self.rows.where("not is_holdout"), self.n_train)
 
     @property
     def holdout(self) -> DataFrame:
-        return self.rows.where("is_holdout")
+        return without_tiny_tasks(self.rows.where("is_holdout"), self.n_holdout)
 
 
 class Step(NamedTuple):
@@ -96,12 +96,16 @@ class BatchedTable:
         return Batch(keys[-1], rows, sum(n_train), sum(n_holdout))
 
 
-def archive_batches(mail_features: DataFrame, scratch: Scratch) -> BatchedTable:
-    """The batches in which mail arrived, by ``batch_no``, with nothing held out."""
+def archive_batches(
+    mail_features: DataFrame, scratch: Scratch, hold_out: bool = False
+) -> BatchedTable:
+    """The batches in which mail arrived, by ``batch_no``."""
     needed = mail_features.select("batch_no", draw("mail_id").alias("draw"), "label", "features")
     stored = scratch.store(needed.withColumnRenamed("batch_no", "batch"), ["batch"])
-    counts = aggregate(stored, ["batch"], "count(*)").collect()
-    sizes = sorted(_Size(key, n_rows, 0) for key, n_rows in counts)
+    counts = sorted(aggregate(stored, ["batch"], "count(*)").collect())
+    if hold_out:
+        return BatchedTable(with_holdout(stored, ["batch"]), [_split(*count) for count in counts])
+    sizes = [_Size(key, n_rows, 0) for key, n_rows in counts]
     return BatchedTable(stored.selectExpr("*", "false as is_holdout"), sizes)
 
 
@@ -131,8 +135,11 @@ def equal_batches(
         limits = ", ".join(f"{own[key].cut if key in own else 0}L" for key in range(n_batches))
         batch = f"int(slice * {n_batches} div {n_slices})"
         is_holdout = f"draw <= array({limits})[{batch}] as is_holdout"
-        held = {key: holdout_size(row.n_rows) for key, row in own.items()}
-        sizes = [_Size(key, row.n_rows - held[key], held[key]) for key, row in own.items()]
+        sizes = [_split(key, row.n_rows) for key, row in own.items()]
         return BatchedTable(stored.selectExpr("*", f"{batch} as batch", is_holdout), sizes)
 
     return {n_batches: cut_into(n_batches) for n_batches in batch_counts}
+
+
+def _split(key: int, n_rows: int) -> _Size:
+    return _Size(key, n_rows - holdout_size(n_rows), holdout_size(n_rows))

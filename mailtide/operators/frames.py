@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
+_MIN_TASK_ROWS = 5_000
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -25,9 +26,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Let all cores work on a scan that has few splits. A large table is returned unshuffled."""
+    """Let idle cores help with a scan that has few splits. A large table stays unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def without_tiny_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions until each has enough of the ``n_rows`` rows to be worth a Python task."""
+    return rows.coalesce(n_rows // _MIN_TASK_ROWS + 1)
 
 
 @contextmanager

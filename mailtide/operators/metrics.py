@@ -29,6 +29,7 @@ _SCORE_FOR_LABEL = f"if({IS_SPAM}, score, -score)"
 HINGE_LOSS = f"greatest(0d, 1 - {_SCORE_FOR_LABEL})"
 LOG_LOSS = f"greatest(0d, -{_SCORE_FOR_LABEL}) + log1p(exp(-abs(score)))"
 PROBABILITY = "1 / (1 + exp(-score))"
+N_CORRECT = "count_if(label = prediction)"
 ACCURACY = "avg(double(label = prediction))"
 
 # Scores are rounded before they are ranked, so that equal messages tie.

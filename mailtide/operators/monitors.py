@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
+from mailtide.concurrency import gather
 from mailtide.models import Model
 from mailtide.models.scoring import measure, score
-from mailtide.operators.batching import Step
-from mailtide.operators.frames import aggregate
+from mailtide.operators.batching import BatchedTable, Step
+from mailtide.operators.frames import aggregate, small_frame
+from mailtide.operators.metrics import N_CORRECT
 
 
 class Monitor:
@@ -70,8 +74,20 @@ class CentreDrift(Monitor):
         return [(n, sizes[n], inertia.get(n, 0.0), counts[n], shifts[n]) for n in range(len(sizes))]
 
 
+def holdout_scores(batches: BatchedTable, starts: Sequence[Model]) -> DataFrame:
+    """Train classifiers, or clusterings, side by side: a row of scores per ``kind`` and ``batch``."""
+    spark, monitor = batches.rows.sparkSession, HoldoutScore()
+
+    def history(start: Model) -> Iterator[tuple]:
+        for step in batches.steps(start):
+            yield from ((start.kind, step.batch.key, *scores) for scores in monitor.measure(step))
+
+    schema = f"kind string, batch int, {monitor.schema(starts[0])}"
+    return small_frame(spark, gather(spark, history, starts), schema)
+
+
 def _accuracy(rows: DataFrame, n_rows: int, model: Model) -> tuple[int | None, float | None]:
-    n_correct = _total(rows, model, "count_if(label = prediction)")
+    n_correct = _total(rows, model, N_CORRECT)
     return n_correct, None if n_correct is None else n_correct / n_rows
 
 

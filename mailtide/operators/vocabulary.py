@@ -1,7 +1,7 @@
 """Reports on terms, which hashed features alone cannot show.
 
-Each counts per term first. That aggregation starts within the tasks, so a term that occurs in every
-mail costs no more to shuffle than a rare one.
+Terms are counted within the tasks first, so one that occurs in every mail costs no more to shuffle
+than a rare one.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from mailtide.functions import text
 from mailtide.functions.features import FeatureSettings, term_counts
 from mailtide.functions.labels import HAM, IS_HAM, IS_SPAM, SPAM
 from mailtide.models import KMeans, LinearSvm
-from mailtide.models.scoring import verdicts
+from mailtide.models.scoring import score
 from mailtide.operators.frames import aggregate, small_frame, spread
-from mailtide.operators.mails import explode_terms, with_features
+from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import top_per_group
+from mailtide.operators.term_totals import partial_term_totals
 from mailtide.sources.scratch import Scratch
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
@@ -62,18 +63,13 @@ def stop_word_hits(mails: DataFrame, stop_words: text.StopWords) -> DataFrame:
 
 def hash_collisions(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
     """For every bucket, used or not: its terms, occurrences and mails, and its commonest term."""
-    # A mail's terms are followed by each of its buckets once, without a term, to count mails.
-    terms_then_buckets = """
-        inline(arrays_zip(concat(terms.bucket, array_distinct(terms.bucket)),
-                          terms.term, terms.occurrences)) as (bucket, term, occurrences)"""
-    counted = spread(mails).select(term_counts(F.col("message"), settings).alias("terms"))
     per_term = aggregate(
-        counted.selectExpr(terms_then_buckets),
+        partial_term_totals(spread(mails), settings).where("term is not null"),
         ["bucket", "term"],
-        "ifnull(sum(occurrences), 0) as occurrences",
-        "count_if(term is null) as n_mails",
+        "sum(occurrences) as occurrences",
+        "sum(n_bucket_mails) as n_mails",
     )
-    unused = mails.sparkSession.range(settings.n_buckets).selectExpr(
+    unused = mails.sparkSession.range(settings.n_buckets, numPartitions=1).selectExpr(
         "int(id) as bucket", "string(null) as term", "0L as occurrences", "0L as n_mails"
     )
     return aggregate(
@@ -92,10 +88,9 @@ def vocabulary_growth(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
 
     Terms are never shuffled: tasks send one sketch per batch, and the running union is over those.
     """
-    terms = F.inline_outer(term_counts(F.col("message"), settings))
     return aggregate(
-        spread(mails).select("batch_no", terms),
-        ["batch_no"],
+        partial_term_totals(spread(mails), settings, "batch_no"),
+        ["key as batch_no"],
         "ifnull(sum(occurrences), 0) as occurrences",
         f"hll_sketch_agg(term, {_SKETCH_BITS}) as sketch",
     ).selectExpr(
@@ -108,8 +103,9 @@ def vocabulary_growth(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 def telling_buckets(examples: DataFrame, settings: FeatureSettings, limit: int) -> DataFrame:
     """Per label, the buckets that speak most for it under naive Bayes, named by their top term."""
+    counted = partial_term_totals(spread(examples), settings, "label")
     per_term = aggregate(
-        explode_terms(examples, settings, "label"),
+        counted.where("term is not null").withColumnRenamed("key", "label"),
         ["bucket", "term"],
         "sum(occurrences) as occurrences",
         f"sum(if({IS_SPAM}, share, 0)) as spam",
@@ -128,13 +124,9 @@ def telling_cluster_terms(
     mails: DataFrame, settings: FeatureSettings, model: KMeans, limit: int, scratch: Scratch
 ) -> DataFrame:
     """Per cluster, the terms found in a larger share of its mails than of all others."""
-    assigned = with_features(mails, settings).select(
-        verdicts({model.kind: model})[0]["prediction"].cast("int").alias("cluster"),
-        term_counts(F.col("message"), settings)["term"].alias("terms"),
-    )
-    # Every mail also has the null term, whose count is the size of the cluster.
-    present = assigned.selectExpr("cluster", "explode(concat(terms, array(null))) as term")
-    counts = scratch.store(aggregate(present, ["cluster", "term"], "count(*) as n_mails"))
+    assigned = score(with_features(mails, settings), model)
+    counted = partial_term_totals(assigned, settings, "int(prediction)")
+    counts = scratch.store(aggregate(counted, ["key as cluster", "term"], "sum(n_mails) as n_mails"))
     sizes = dict(counts.where("term is null").select("cluster", "n_mails").collect())
     size = f"array({', '.join(f'{sizes.get(n, 0)}L' for n in range(len(model.centres)))})[cluster]"
     elsewhere = "sum(n_mails) over (partition by term) - n_mails"

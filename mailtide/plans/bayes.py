@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.features import hashed_features
 from mailtide.functions.text import StopWords
-from mailtide.models import NaiveBayes, bayes_tables
+from mailtide.models import NaiveBayes, multiclass_bayes
+from mailtide.models.bayes_by_batch import leave_one_batch_out, quality_after_each_batch
 from mailtide.models.bayes_curve import learning_curve
 from mailtide.models.naive_bayes import class_sums
 from mailtide.models.scoring import score, score_all, verdicts
 from mailtide.operators import metrics
 from mailtide.operators.batching import ARRIVAL_ORDER, BATCH_SIZES
-from mailtide.operators.frames import aggregate, spread
+from mailtide.operators.frames import spread
 from mailtide.operators.holdout import HOLDOUT_ONE_IN
 from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import with_position
@@ -81,39 +82,14 @@ def nb_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_test_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes on the test archive after each further training batch."""
     data = Catalog(spark, data_dir)
-    sums = bayes_tables.models_up_to_each_batch(
-        data.example_features("train_mails"), data.settings.n_buckets
-    )
-    models = Scratch(spark).store(bayes_tables.with_log_weights(sums))
-    scored = bayes_tables.predict_by_join(data.example_features("test_mails"), "mail_id", models)
-    outcomes = metrics.outcome_totals(metrics.confusion_counts(scored, ["model"]), ["model"])
-    curve = bayes_tables.rows_per_model(models).join(outcomes, "model", "left").fillna(0)
-    return curve.withColumnRenamed("model", "batch_no").selectExpr("*", metrics.OUTCOME_ACCURACY)
+    train, test = data.example_features("train_mails"), data.example_features("test_mails")
+    return quality_after_each_batch(train, test, data.settings.n_buckets)
 
 
 def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on each archive batch of a model trained on all the others."""
-    data, scratch = Catalog(spark, data_dir), Scratch(spark)
-    featured = data.example_features("train_mails")
-    examples = scratch.store(featured.select("mail_id", "batch_no", "label", "features"))
-    sums = bayes_tables.models_without_each_batch(examples, data.settings.n_buckets)
-    models = scratch.store(bayes_tables.with_log_weights(sums))
-
-    folds = examples.withColumnRenamed("batch_no", "model")
-    scored = bayes_tables.predict_by_join(folds, "mail_id", models)
-    hits = aggregate(scored, ["model"], "count_if(label = prediction) as n_correct")
-    return (
-        aggregate(folds, ["model"], "count(*) as n_test")
-        .join(bayes_tables.rows_per_model(models), "model", "left")
-        .join(hits, "model", "left")
-        .selectExpr(
-            "model as batch_no",
-            "ifnull(rows_seen, 0) as n_train",
-            "n_test",
-            "n_correct",
-            "n_correct / n_test as accuracy",
-        )
-    )
+    data = Catalog(spark, data_dir)
+    return leave_one_batch_out(data.example_features("train_mails"), data.settings.n_buckets)
 
 
 def nb_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +108,10 @@ def nb_multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = with_features(documents, data.settings, "text")
     is_holdout = F.col("doc_id") % HOLDOUT_ONE_IN == 0
 
-    sums = bayes_tables.dense_sums(featured.where(~is_holdout), data.settings.n_buckets)
-    per_prior = sums.withColumn("model", F.explode(F.lit(list(PRIORS))))
-    models = Scratch(spark).store(bayes_tables.with_log_weights(per_prior, "model = 'learned'"))
-    scored = bayes_tables.predict_by_join(featured.where(is_holdout), "doc_id", models)
-    report = metrics.class_report(metrics.confusion_counts(scored, ["model"]), ["model"])
-    return report.withColumnRenamed("model", "prior")
+    model = multiclass_bayes.fit(featured.where(~is_holdout), data.settings.n_buckets)
+    stored = Scratch(spark).store(model)
+    scored = multiclass_bayes.predict(featured.where(is_holdout), "doc_id", stored)
+    return metrics.class_report(metrics.confusion_counts(scored, ["prior"]), ["prior"])
 
 
 def nb_smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,12 +111,10 @@ def kmeans_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     rows = []
     with cached(data.mail_features("train_mails").select("features")) as mails:
-        passes = lloyd.iterations(mails, [data.current_model("kmeans").centres])
-        for number, (totals,) in enumerate(islice(passes, MAX_REFINEMENTS), 1):
+        passes = lloyd.iterations(mails, data.current_model("kmeans").centres)
+        for number, totals in enumerate(islice(passes, MAX_REFINEMENTS), 1):
             clusters = enumerate(zip(totals.sizes, totals.joined, totals.inertia))
             rows += [(number, cluster, *values) for cluster, values in clusters]
-            if not totals.joined.any():
-                break
     schema = "round_no int, cluster int, n_mails bigint, n_joined bigint, inertia double"
     return small_frame(spark, rows, schema)
 

@@ -50,7 +50,7 @@ def model_version_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     test, rows = data.example_features("test_mails"), []
     for page in data.saved_models.pages(*CLASSIFIER_KINDS):
         scored = score_all(test, {version.name: version.model for version in page})
-        totals = aggregate(scored, ["model"], "struct(count(*), count_if(label = prediction))")
+        totals = aggregate(scored, ["model"], f"struct(count(*), {metrics.N_CORRECT})")
         counts = dict(totals.collect())
         rows += [(v.name, v.model.kind, v.version_no, *counts.get(v.name, (0, 0))) for v in page]
     schema = "model_name string, kind string, version_no int, n_examples bigint, n_correct bigint"

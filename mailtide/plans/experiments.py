@@ -1,20 +1,20 @@
-"""Experiments that train all three classifiers on the same batches and holdouts."""
+"""Experiments that train fresh models side by side on the same batches and holdouts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtide.concurrency import gather, map_concurrently
+from mailtide.concurrency import map_concurrently
 from mailtide.functions.labels import IS_HAM, IS_SPAM
 from mailtide.models import CLASSIFIER_KINDS, Model
 from mailtide.models.scoring import score_all
 from mailtide.operators import metrics
-from mailtide.operators.batching import equal_batches
+from mailtide.operators.batching import archive_batches, equal_batches
 from mailtide.operators.frames import aggregate, small_frame
-from mailtide.operators.monitors import HoldoutScore
+from mailtide.operators.monitors import holdout_scores
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.scratch import Scratch
 
@@ -60,12 +60,24 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     with Scratch(spark) as scratch:
         cuts = equal_batches(data.examples("train_mails"), data.settings, [CURVE_BATCHES], scratch)
+        curves = holdout_scores(cuts[CURVE_BATCHES], list(map(data.untrained, CLASSIFIER_KINDS)))
+    return curves.withColumnRenamed("batch", "batch_index").drop("n_train")
 
-        def curve(kind: str) -> Iterator[tuple]:
-            for step in cuts[CURVE_BATCHES].steps(data.untrained(kind)):
-                ((_, n_holdout, rows_seen, accuracy),) = HoldoutScore().measure(step)
-                yield kind, step.batch.key, n_holdout, rows_seen, accuracy
 
-        rows = gather(spark, curve, CLASSIFIER_KINDS)
-    schema = "kind string, batch_index int, n_holdout bigint, rows_seen bigint, accuracy double"
-    return small_frame(spark, rows, schema)
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive in its own uneven batches: each classifier's accuracy on every holdout."""
+    data = Catalog(spark, data_dir)
+    return _replay(data, data.example_features("train_mails"), CLASSIFIER_KINDS)
+
+
+def kmeans_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive into two new clusters: their sizes and every holdout's negative inertia."""
+    data = Catalog(spark, data_dir)
+    return _replay(data, data.mail_features("train_mails"), ["kmeans"]).drop("kind")
+
+
+def _replay(data: Catalog, mails: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    with Scratch(data.spark) as scratch:
+        batches = archive_batches(mails, scratch, hold_out=True)
+        scores = holdout_scores(batches, list(map(data.untrained, kinds)))
+    return scores.withColumnRenamed("batch", "batch_no")

@@ -1,9 +1,3 @@
 with corpus as (from records where side = 'train')
 select line_id, tick, record_key, label, n_buckets, top_bucket, squared_length
-from corpus join (
-    select text_id, count(*) filter (occurrences > 0)::int as n_buckets,
-           first(bucket order by occurrences desc, bucket) filter (occurrences > 0) as top_bucket,
-           sum(weight * weight) as squared_length
-    from features
-    group by text_id
-) using (text_id)
+from corpus join vector_summaries using (text_id)

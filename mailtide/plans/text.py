@@ -7,13 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.functions import vectors
-from mailtide.functions.text import clean_tokens, join_tokens
+from mailtide.functions import text, vectors
 from mailtide.operators import vocabulary
 from mailtide.operators.frames import spread
 from mailtide.operators.mails import explode_terms, with_features
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.scratch import job_folder
+from mailtide.sources.sinks import AppendTable
 from mailtide.streaming.frequent_terms import FrequentTerms
 from mailtide.streaming.landing import FeatureLanding
 
@@ -21,17 +21,34 @@ from mailtide.streaming.landing import FeatureLanding
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message without punctuation and stop words, beside its subject and encoded label."""
     data = Catalog(spark, data_dir)
-    tokens = clean_tokens(F.col("message"), data.settings.stop_words)
+    tokens = text.clean_tokens(F.col("message"), data.settings.stop_words)
     cleaned = spread(data.valid_mails("train_mails")).withColumn("tokens", tokens)
     return cleaned.select(
         "mail_id",
         "subject",
         "label",
-        join_tokens(F.col("tokens")).alias("clean_message"),
+        text.join_tokens(F.col("tokens")).alias("clean_message"),
         F.size("tokens").alias("n_tokens"),
     )
 
 
+def text_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message after every cleaning step, to see why a word did or did not become a term."""
+    data = Catalog(spark, data_dir)
+    stop_words = data.settings.stop_words
+    staged = (
+        spread(data.valid_mails("train_mails"))
+        .withColumn("unpunctuated", text.strip_punctuation(F.col("message")))
+        .withColumn("tokens", text.split_whitespace(F.col("unpunctuated")))
+        .withColumn("kept_tokens", text.remove_stop_words(F.col("tokens"), stop_words.token))
+        .withColumn("terms", text.extract_terms(text.join_tokens(F.col("kept_tokens"))))
+        .withColumn("kept_terms", text.remove_stop_words(F.col("terms"), stop_words.term))
+    )
+    lists = ("tokens", "kept_tokens", "terms", "kept_terms")
+    joined = (text.join_tokens(F.col(name)).alias(name) for name in lists)
+    return staged.select("mail_id", "unpunctuated", *joined)
+
+
 def message_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct terms of each message, with their counts and first places."""
     data = Catalog(spark, data_dir)
@@ -51,17 +68,20 @@ def message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labeled_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the archive as labelled feature vectors for reuse, and summarise each stored vector."""
+    featured = Catalog(spark, data_dir).mail_features("train_mails")
+    schema = f"mail_id bigint, batch_no int, label string, features {vectors.VECTOR_TYPE}"
+    table = AppendTable(spark, f"{job_folder(spark, out)}/features", schema)
+    table.append(featured, epoch=0)
+    return _summarise_vectors(table.read())
+
+
 def feature_stream_to_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the training stream as labelled feature vectors, and summarise each stored vector."""
     data = Catalog(spark, data_dir)
     job = FeatureLanding(spark, job_folder(spark, out), data.settings)
-    job.drain(data.stream("train_lines"))
-    summary = {
-        "n_buckets": F.size("features.indices"),
-        "top_bucket": vectors.top_index(F.col("features")),
-        "squared_length": vectors.squared_length(F.col("features")),
-    }
-    return job.features.read().withColumns(summary).drop("features")
+    return _summarise_vectors(job.drain(data.stream("train_lines")).features.read())
 
 
 def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +109,12 @@ def approx_frequent_terms_stream(
     data = Catalog(spark, data_dir)
     job = FrequentTerms(spark, job_folder(spark, out), data.settings)
     return job.drain(data.stream("train_lines")).frequent()
+
+
+def _summarise_vectors(rows: DataFrame) -> DataFrame:
+    summary = {
+        "n_buckets": F.size("features.indices"),
+        "top_bucket": vectors.top_index(F.col("features")),
+        "squared_length": vectors.squared_length(F.col("features")),
+    }
+    return rows.withColumns(summary).drop("features")

@@ -9,7 +9,8 @@ a file system with atomic renames and one writer per table.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ class _Table:
     def has(self, epoch: int) -> bool:
         return self.files.exists(self.epoch_path(epoch))
 
-    def read_epoch(self, epoch: int) -> DataFrame:
-        return self._read(self.epoch_path(epoch))
+    def read_epochs(self, *epochs: int) -> DataFrame:
+        """The rows that the given epochs wrote."""
+        return self._read(*map(self.epoch_path, epochs))
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -96,12 +98,8 @@ class KeyedTable(_Table):
         self._part = f"cast({part} as bigint) as part"
         self._own_copies: dict[int, list[str]] = {}
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the given ones."""
-        newest: dict[int, str] = {}
-        for epoch in self.epochs():
-            newest |= self._copies(epoch)
-        return self._read(*(path for n, path in newest.items() if parts is None or n in parts))
+    def read(self) -> DataFrame:
+        return self._read(*self._find_newest().values())
 
     def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Replace the parts that occur in ``rows``, in a new epoch unless one is named."""
@@ -114,24 +112,35 @@ class KeyedTable(_Table):
         balanced = rows.selectExpr(*self.columns, self._part).hint("rebalance", F.col("part"))
         balanced.write.partitionBy("part").parquet(draft)
         self.files.publish(draft, self.epoch_path(epoch))
-        self._retire_own_copies(epoch)
+        written = self._copies(epoch)
+        self._newest.update(written)
+        self._retire_own_copies(written)
 
     def upsert(self, rows: DataFrame, epoch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``rows`` into the table; ``merge`` reduces stored and new rows to one per key."""
         if self.has(epoch):
             return
         rows = rows.selectExpr(*self.columns)
-        if self.epochs():
+        if self._newest:
             touched = {row.part for row in rows.selectExpr(self._part).distinct().collect()}
-            rows = rows.unionByName(self.read(touched))
+            stored = [path for part, path in self._newest.items() if part in touched]
+            rows = rows.unionByName(self._read(*stored))
         self.replace(merge(rows), epoch)
 
+    @cached_property
+    def _newest(self) -> dict[int, str]:
+        """The writer's own record of the current copies, which spares a listing per epoch."""
+        return self._find_newest()
+
+    def _find_newest(self) -> dict[int, str]:
+        return {part: path for n in self.epochs() for part, path in self._copies(n).items()}
+
     def _copies(self, epoch: int) -> dict[int, str]:
         folder = self.epoch_path(epoch)
         return {part: f"{folder}/part={part}" for part in self._numbered(folder)}
 
-    def _retire_own_copies(self, epoch: int) -> None:
-        for part, path in self._copies(epoch).items():
+    def _retire_own_copies(self, written: Mapping[int, str]) -> None:
+        for part, path in written.items():
             copies = self._own_copies.setdefault(part, [])
             copies.append(path)
             if len(copies) > self.KEPT_COPIES:

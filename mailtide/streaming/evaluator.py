@@ -75,10 +75,10 @@ class Evaluator(StreamJob):
         scored = records.withColumn("verdicts", verdicts(models))
         route(scored, epoch, {self.predictions: IS_RECORD, self.quarantine: IS_REJECT})
 
-        landed = self.predictions.read_epoch(epoch).selectExpr("tick", "label", "inline(verdicts)")
+        landed = self.predictions.read_epochs(epoch).selectExpr("tick", "label", "inline(verdicts)")
         self.counts.upsert(landed.selectExpr("*", "1L as n"), epoch, _add_counts)
         for summary, table in self.summaries.items():
-            table.replace(summary.compute(self.counts.read_epoch(epoch), _KEYS), epoch)
+            table.replace(summary.compute(self.counts.read_epochs(epoch), _KEYS), epoch)
 
     def running_outcomes(self) -> DataFrame:
         """Per model and tick, the outcomes of all spam and ham up to and including that tick."""

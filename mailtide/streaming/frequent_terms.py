@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mailtide.functions.features import FeatureSettings, term_counts
+from mailtide.functions.features import FeatureSettings
 from mailtide.functions.labels import HAM, HAS_KNOWN_LABEL, IS_SPAM, SPAM
 from mailtide.operators.frames import aggregate, cached
+from mailtide.operators.term_totals import partial_term_totals
 from mailtide.streaming.job import StreamJob
 
 _STATE_SCHEMA = "label string, term string, occurrences bigint, missed bigint, class_total bigint"
@@ -31,8 +31,8 @@ class FrequentTerms(StreamJob):
         if self.state.has(epoch):
             return
         examples = self.parse(lines).where(HAS_KNOWN_LABEL)
-        terms = examples.select("label", F.inline(term_counts(F.col("message"), self.settings)))
-        fresh = terms.selectExpr("label", "term", "occurrences", "occurrences as added")
+        terms = partial_term_totals(examples, self.settings, "label")
+        fresh = terms.selectExpr("key as label", "term", "occurrences", "occurrences as added")
         merged = aggregate(
             fresh.unionByName(self.state.read(), allowMissingColumns=True),
             ["label", "term"],

@@ -31,14 +31,26 @@ class StreamJob(ABC):
     def process(self, lines: DataFrame, epoch: int) -> None:
         """Handle one micro-batch. Spark repeats an epoch after a failure, which must be harmless."""
 
+    def process_live(self, lines: DataFrame, epoch: int) -> None:
+        """Handle one micro-batch of a stream that has no end."""
+        self.process(lines, epoch)
+
     def drain(self, lines: DataFrame) -> Self:
         """Process all lines that the stream has now, and stop."""
         self._launch(lines, self.process, availableNow=True).awaitTermination()
         return self
 
-    def start(self, lines: DataFrame, interval: str = "1 second") -> StreamingQuery:
-        """Process lines as they come, until the returned query is stopped."""
-        return self._launch(lines, self.process, processingTime=interval)
+    def start(
+        self, lines: DataFrame, after_epoch: Callable[[int], None] | None = None
+    ) -> StreamingQuery:
+        """Process new lines every second, until the returned query is stopped."""
+
+        def handle(batch: DataFrame, epoch: int) -> None:
+            self.process_live(batch, epoch)
+            if after_epoch:
+                after_epoch(epoch)
+
+        return self._launch(lines, handle, processingTime="1 second")
 
     @cached_property
     def quarantine(self) -> AppendTable:

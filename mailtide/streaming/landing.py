@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,10 @@ class RecordLanding(StreamJob):
 
 
 class FeatureLanding(StreamJob):
-    """Appends the label and feature vector of each valid record to the table ``features``."""
+    """Appends the label and feature vector of each valid record to the table ``features``.
+
+    The feature settings are recorded beside the table, and later runs must use the same.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, settings: FeatureSettings, strict: bool = False
@@ -43,6 +49,7 @@ class FeatureLanding(StreamJob):
         super().__init__(spark, folder, strict)
         self.settings = settings
         self.features = self.append_table("features", FEATURE_SCHEMA)
+        self._record_settings()
 
     def process(self, lines: DataFrame, epoch: int) -> None:
         self.land(self.parse(lines), epoch)
@@ -51,6 +58,14 @@ class FeatureLanding(StreamJob):
         targets = {self.features: is_wanted, self.quarantine: IS_REJECT}
         route(featurise(parsed, self.settings), epoch, targets)
 
+    def _record_settings(self) -> None:
+        files, folder, text = self.features.files, f"{self.folder}/settings", self.settings.to_json()
+        name = f"{sha256(text.encode()).hexdigest()}.parquet"
+        if not (recorded := files.names(folder)):
+            files.publish_table(pa.table({"feature_settings": [text]}), f"{folder}/{name}")
+        elif recorded != [name]:
+            raise ValueError(f"{self.folder} was begun with other feature settings")
+
 
 class SpamFilter(StreamJob):
     """Files each valid record, with its score, in the table ``spam`` or the table ``ham``."""

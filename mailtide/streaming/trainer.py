@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +64,14 @@ class Trainer(FeatureLanding):
         so hold back ticks that are still filling.
         """
         super().drain(lines)
-        landed = self.features.read()
-        self._learn(landed if until_tick is None else landed.where(f"tick <= {until_tick}"))
+        self._learn_backlog(until_tick)
         return self
 
-    def start(self, lines: DataFrame, interval: str = "1 second") -> StreamingQuery:
-        """Learn from each micro-batch at once. A line whose tick is over joins the next one."""
-        if self.features.epochs():
-            self._learn(self.features.read())
-        return self._launch(lines, self._process_live, processingTime=interval)
+    def start(
+        self, lines: DataFrame, after_epoch: Callable[[int], None] | None = None
+    ) -> StreamingQuery:
+        self._learn_backlog()
+        return super().start(lines, after_epoch)
 
     def metrics(self, kind: str) -> DataFrame:
         """``version_no``, ``tick`` and the monitor's columns, for every finished tick."""
@@ -82,10 +81,11 @@ class Trainer(FeatureLanding):
         is_late = f"tick <= {max(self._finished_ticks())}"
         self._land_examples(reject(self.parse(lines), is_late, "late_tick"), epoch)
 
-    def _process_live(self, lines: DataFrame, epoch: int) -> None:
+    def process_live(self, lines: DataFrame, epoch: int) -> None:
+        """Learn from the micro-batch at once. A line whose tick is over joins the next one."""
         open_tick = F.expr(f"greatest(tick, {max(self._finished_ticks()) + 1})")
         self._land_examples(self.parse(lines).withColumn("tick", open_tick), epoch)
-        self._learn(self.features.read_epoch(epoch))
+        self._learn(self.features.read_epochs(epoch))
 
     def _land_examples(self, parsed: DataFrame, epoch: int) -> None:
         """Unknown labels are a fault to classifiers, while clustering can use those records."""
@@ -95,6 +95,18 @@ class Trainer(FeatureLanding):
         is_wanted = IS_RECORD if all(need_labels) else f"{IS_RECORD} or reason = 'unknown_label'"
         self.land(parsed, epoch, is_wanted)
 
+    def _learn_backlog(self, until_tick: int | None = None) -> None:
+        """Learn from the landed epochs, leaving alone those that every model has used up."""
+        used_up = min(learner.used_up_epoch() for learner in self._learners.values())
+        epochs = [epoch for epoch in self.features.epochs() if epoch > used_up]
+        if not epochs:
+            return
+        landed = self.features.read_epochs(*epochs)
+        self._learn(landed if until_tick is None else landed.where(f"tick <= {until_tick}"))
+        if until_tick is None:
+            for learner in self._learners.values():
+                learner.mark_used_up(epochs[-1])
+
     def _learn(self, landed: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
             ticks = ShuffledTicks(landed.where(f"tick >= {min(self._finished_ticks())}"), scratch)
@@ -113,6 +125,7 @@ class _Learner:
     def __init__(self, trainer: Trainer, start: Version):
         self._spark, self._store, self._monitor = trainer.spark, trainer.store, trainer.monitor
         self._metrics_path = f"{trainer.folder}/metrics/{start.model.kind}"
+        self._marks_path = f"{trainer.folder}/used_epochs/{start.model.kind}"
         self._metrics_schema = f"version_no int, tick bigint, {self._monitor.schema(start.model)}"
         self._files = Files(self._spark, self._metrics_path)
         self._files.make_folder(self._metrics_path)
@@ -128,6 +141,12 @@ class _Learner:
     def finished_tick(self) -> int:
         return self.version.notes.get("tick", _BEFORE_ALL_TICKS)
 
+    def used_up_epoch(self) -> int:
+        return max(map(int, self._files.names(self._marks_path)), default=-1)
+
+    def mark_used_up(self, epoch: int) -> None:
+        self._files.make_folder(f"{self._marks_path}/{epoch}")
+
     def learn(self, ticks: ShuffledTicks) -> None:
         model, finished = self.version.model, self.finished_tick
         batches = ticks.batches(model.needs_labels, self._monitor.holds_out)

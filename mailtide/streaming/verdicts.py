@@ -51,7 +51,7 @@ class VerdictKeeper(StreamJob):
         route(delivered, epoch, {self.deliveries: IS_RECORD, self.quarantine: IS_REJECT})
         with Scratch(self.spark) as scratch:
             merge = partial(self._winners, scratch=scratch)
-            self.verdicts.upsert(self.deliveries.read_epoch(epoch), epoch, merge)
+            self.verdicts.upsert(self.deliveries.read_epochs(epoch), epoch, merge)
 
     def _winners(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         winner = "struct(arrival_us, digest, tick, label, prediction)"

@@ -63,6 +63,13 @@ def saved_centres(folder: Path) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(row.weights), row.counts
 
 
+def naive_bayes(points: np.ndarray, labels: pd.Series, unseen: np.ndarray) -> np.ndarray:
+    classes, counts = np.unique(labels, return_counts=True)
+    sums = np.array([points[labels == name].sum(axis=0) + 1 for name in classes])
+    scores = unseen @ np.log(sums / sums.sum(axis=1, keepdims=True)).T + np.log(counts)
+    return classes[scores.argmax(axis=1)]
+
+
 def assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distances = np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
     return distances.argmin(axis=0), distances.min(axis=0)

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from mailtide.plans import sql
+from mailtide.plans.ingest import holdout_split
 from tests import brute_force
 from tests.helpers import run_jobs, run_sql
 
@@ -15,6 +16,7 @@ ON_ODD_ROWS = """
     kmeans_seed_centres kmeans_partial_fit kmeans_resume_stream kmeans_converge kmeans_dense_vectors
     approx_vocabulary_growth approx_frequent_terms_stream approx_score_quantiles train_stream_restart
     train_nb_stream train_svm_stream train_mlp_stream train_kmeans_stream
+    holdout_accuracy kmeans_score
 """.split()
 ON_MEDIUM_TABLES = """
     svm_fit_converged svm_penalty_sweep kmeans_k_sweep multi_pass_training resume_saved_classifiers
@@ -189,6 +191,27 @@ def test_restarted_training_equals_an_unbroken_run(kind, result):
     assert (restarted.weight_norm[restarted.rows_seen > 0] > 0).all()
 
 
+def test_archive_replays_hold_out_a_fifth_of_every_batch(result, odd_dir):
+    histories = dict(iter(result("holdout_accuracy", "batch_no").groupby("kind")))
+    histories["kmeans"] = result("kmeans_score", "batch_no")
+    assert len(histories) == 4
+    for kind, history in histories.items():
+        sizes = brute_force.mails(odd_dir, examples_only=kind != "kmeans").groupby("batch_no").size()
+        assert list(history.n_holdout) == list(-(-sizes // 5))
+        assert list(history.rows_seen) == list((4 * sizes // 5).cumsum())
+
+
+def test_replayed_naive_bayes_never_learns_from_a_holdout(spark, result, odd_dir):
+    split = holdout_split(spark, str(odd_dir)).select("mail_id", "is_holdout").toPandas()
+    mails = brute_force.mails(odd_dir).merge(split)
+    points, expected = points_of(mails, odd_dir), []
+    for batch_no, held in mails[mails.is_holdout].groupby("batch_no"):
+        train = mails[~mails.is_holdout & (mails.batch_no <= batch_no)]
+        predicted = brute_force.naive_bayes(points[train.index], train.label, points[held.index])
+        expected.append((predicted == held.label).mean())
+    assert list(result("holdout_accuracy", "batch_no").query("kind == 'nb'").accuracy) == expected
+
+
 def test_converged_model_reports_its_true_objective(result, data_root):
     examples = brute_force.mails(data_root / "sf0.01", examples_only=True)
     points, signs = points_of(examples, data_root / "sf0.01"), np.where(examples.label == "1", 1, -1)

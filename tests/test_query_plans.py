@@ -38,7 +38,7 @@ def plan_of(spark, data_root, capsys):
 def test_one_scan_and_no_repeated_python_work(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1
-    assert plan.count("ArrowEvalPython") == PYTHON_PASSES[name]
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == PYTHON_PASSES[name]
     assert not any(slow in plan for slow in ("BatchEvalPython", "Cartesian", "NestedLoop"))
 
 
