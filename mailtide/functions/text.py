@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # The 32 ASCII punctuation characters.
 PUNCTUATION = r"\p{Punct}"
 # Unicode white space and the four information separators.
-WHITESPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+WHITESPACE = r"(?U)[\s\x1c-\x1f]"
 # A term is a run of Unicode letters and numbers of at least this many code points.
 TERM_CHARACTERS = r"\p{L}\p{N}"
 MIN_TERM_LENGTH = 2

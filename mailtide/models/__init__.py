@@ -11,4 +11,12 @@ MODEL_TYPES: dict[str, type[Model]] = {
 }
 CLASSIFIER_KINDS = tuple(kind for kind, type_ in MODEL_TYPES.items() if type_.needs_labels)
 
-__all__ = ["CLASSIFIER_KINDS", "MODEL_TYPES", "KMeans", "LinearSvm", "Model", "NaiveBayes", "Network"]
+__all__ = [
+    "CLASSIFIER_KINDS",
+    "MODEL_TYPES",
+    "KMeans",
+    "LinearSvm",
+    "Model",
+    "NaiveBayes",
+    "Network",
+]

@@ -52,7 +52,7 @@ class Model(ABC):
 
     @abstractmethod
     def partial_fit(self, rows: DataFrame, n_rows: int) -> Model:
-        """Learn from ``n_rows`` rows of ``features``, ``label``, ``batch`` and a unique ``draw``."""
+        """Learn from ``n_rows`` of ``features``, ``label``, ``batch`` and a unique ``draw``."""
 
     def can_join(self, n_rows: int) -> bool:
         """Whether one ``partial_fit`` on batches of so many rows in all equals one on each."""

@@ -37,7 +37,7 @@ def fit(examples: DataFrame, width: int) -> DataFrame:
 
 
 def predict(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
-    """For rows with a unique ``key``, the ``prediction`` under the learned and the uniform ``prior``.
+    """For rows with a unique ``key``, the ``prediction`` under a learned and a uniform ``prior``.
 
     A row's entries stay together through a broadcast join, so only its class scores are shuffled.
     Ties go to the first class in code point order.

@@ -28,7 +28,7 @@ def explode_features(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def feature_sums(rows: DataFrame, *by: str) -> DataFrame:
-    """``total`` weight per group and ``bucket``; that of ``ROW_BUCKET`` is the group's row count."""
+    """``total`` weight per group and ``bucket``; that of ``ROW_BUCKET`` counts the rows."""
     return aggregate(explode_features(rows, *by), [*by, "bucket"], "sum(weight) as total")
 
 

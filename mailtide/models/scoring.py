@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.vectors import VectorBatch
 from mailtide.models.base import MAX_BROADCAST_BYTES, Model, Scorer
+from mailtide.operators.frames import arrow_table
 
 VERDICTS_TYPE = "array<struct<model: string, prediction: string, score: double>>"
 
@@ -55,6 +57,15 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
     return score_all(rows, {model.kind: model}).drop("model")
 
 
+def score_variants(rows: DataFrame, variants: Mapping[tuple, Model], key_schema: str) -> DataFrame:
+    """Like :func:`score_all`, telling models apart by the values of several key columns."""
+    numbered = {str(number): model for number, model in enumerate(variants.values())}
+    keys = json.dumps(arrow_table(variants, key_schema).to_pylist())
+    key = F.from_json(F.lit(keys), f"array<struct<{key_schema}>>")[F.expr("int(model)")]
+    scored = score_all(rows, numbered).withColumn("key", key)
+    return scored.select(*rows.columns, "key.*", "prediction", "score")
+
+
 def score_by_own_model(rows: DataFrame, models: Mapping[int, Model], key: str) -> DataFrame:
     """Add the ``prediction`` of the model that each row names in its column ``key``."""
     rules = dict(zip(models, _rules(models.values())))

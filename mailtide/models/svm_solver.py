@@ -1,9 +1,9 @@
 """Fit the linear model to a proven distance from its optimum.
 
 Every pass over the examples is one Spark job that returns, for all penalties at once, the gradient
-of a slightly smoothed hinge loss. L-BFGS picks the next weights, and the same totals give a feasible
-point of the dual problem, whose value is a lower bound on the optimum. ``pyspark.ml``'s ``LinearSVC``
-offers no such bound, needs a fit per penalty, and depends on the partitioning.
+of a slightly smoothed hinge loss. L-BFGS picks the next weights, and the same totals give a
+feasible point of the dual problem, whose value is a lower bound on the optimum. Spark's own
+``LinearSVC`` offers no such bound, needs a fit per penalty, and depends on the partitioning.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 def _search(
     width: int, penalty: float, tolerance: float
 ) -> Generator[np.ndarray, _Means, ConvergedFit]:
-    """L-BFGS with backtracking: yields points to measure, and returns the best once it is proven."""
+    """L-BFGS with backtracking: yields points to measure, and returns the best once proven."""
     units = np.append(np.ones(width), _INTERCEPT_UNIT)
     point = move = gradient = np.zeros(width + 1)
     value, lower_bound, history = np.inf, 0.0, []

@@ -26,7 +26,7 @@ BATCH_SIZES = (500, 1000, 2000, 5000)
 
 @dataclass(frozen=True)
 class Batch:
-    """The unit of learning: rows of ``batch``, ``draw``, ``is_holdout``, ``label``, ``features``."""
+    """One step's rows: ``batch``, ``draw``, ``is_holdout``, ``label`` and ``features``."""
 
     key: int
     rows: DataFrame
@@ -141,5 +141,12 @@ def equal_batches(
     return {n_batches: cut_into(n_batches) for n_batches in batch_counts}
 
 
+def reshuffled_passes(mail_features: DataFrame, n_rows: int, n_passes: int) -> Iterator[Batch]:
+    """All ``n_rows`` mails as one batch again and again, numbered from 1, each in a new order."""
+    rows = mail_features.selectExpr("*", "0 as batch", "false as is_holdout")
+    for pass_no in range(1, n_passes + 1):
+        yield Batch(pass_no, rows.withColumn("draw", draw("mail_id", seed=pass_no)), n_rows, 0)
+
+
 def _split(key: int, n_rows: int) -> _Size:
     return _Size(key, n_rows - holdout_size(n_rows), holdout_size(n_rows))

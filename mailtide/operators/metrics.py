@@ -59,7 +59,7 @@ def accuracy_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def outcome_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` per group of confusion counts; spam is the positive class."""
+    """``tp``, ``fp``, ``fn`` and ``tn`` per group of confusion counts; spam is positive."""
     return aggregate(counts, by, *(f"sum(if({test}, n, 0)) as {o}" for o, test in OUTCOMES.items()))
 
 
@@ -67,7 +67,7 @@ def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per group of confusion counts.
 
     A ``class`` row stands for each label that is true or predicted. The rows ``macro`` (plain
-    means), ``weighted`` (means by support) and ``accuracy`` (held in ``f1``) have the label ``all``.
+    means), ``weighted`` (means by support) and ``accuracy`` (in ``f1``) have the label ``all``.
     """
     both_roles = """stack(2, label, n, 0L, if(label = prediction, n, 0L), prediction, 0L, n, 0L)
                     as (name, actual, predicted, hits)"""

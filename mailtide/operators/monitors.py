@@ -75,7 +75,7 @@ class CentreDrift(Monitor):
 
 
 def holdout_scores(batches: BatchedTable, starts: Sequence[Model]) -> DataFrame:
-    """Train classifiers, or clusterings, side by side: a row of scores per ``kind`` and ``batch``."""
+    """Train classifiers, or clusterings, side by side: their scores per ``kind`` and ``batch``."""
     spark, monitor = batches.rows.sparkSession, HoldoutScore()
 
     def history(start: Model) -> Iterator[tuple]:

@@ -12,13 +12,12 @@ from mailtide.functions.features import FeatureSettings
 from mailtide.functions.occurrences import buckets_of, find_terms
 from mailtide.operators.frames import arrow_schema
 
-_TOTALS = (
-    "term string, bucket int, occurrences bigint, share double, n_mails bigint, n_bucket_mails bigint"
-)
+_TOTALS = """term string, bucket int, occurrences bigint, share double,
+             n_mails bigint, n_bucket_mails bigint"""
 
 
 def partial_term_totals(mails: DataFrame, settings: FeatureSettings, key: str = "0") -> DataFrame:
-    """Totals per ``key``, an SQL expression, and ``term`` for each Arrow batch; add them up by both.
+    """Totals per ``key``, an SQL expression, and ``term`` for each Arrow batch, to be added up.
 
     This returns about a tenth of the rows that exploding every message would. Beside the term's
     ``bucket`` and ``occurrences`` come ``share``, the sum of its shares of each mail's terms,

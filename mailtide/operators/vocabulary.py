@@ -52,7 +52,8 @@ def stop_word_hits(mails: DataFrame, stop_words: text.StopWords) -> DataFrame:
         .selectExpr("list_name", "word", "place < n_drops as is_drop")
     )
     listed = [(name, word, None) for name, words in vars(stop_words).items() for word in words]
-    unused = small_frame(mails.sparkSession, listed, "list_name string, word string, is_drop boolean")
+    schema = "list_name string, word string, is_drop boolean"
+    unused = small_frame(mails.sparkSession, listed, schema)
     return aggregate(
         drops.unionByName(unused),
         ["list_name", "word"],
@@ -126,7 +127,8 @@ def telling_cluster_terms(
     """Per cluster, the terms found in a larger share of its mails than of all others."""
     assigned = score(with_features(mails, settings), model)
     counted = partial_term_totals(assigned, settings, "int(prediction)")
-    counts = scratch.store(aggregate(counted, ["key as cluster", "term"], "sum(n_mails) as n_mails"))
+    per_term = aggregate(counted, ["key as cluster", "term"], "sum(n_mails) as n_mails")
+    counts = scratch.store(per_term)
     sizes = dict(counts.where("term is null").select("cluster", "n_mails").collect())
     size = f"array({', '.join(f'{sizes.get(n, 0)}L' for n in range(len(model.centres)))})[cluster]"
     elsewhere = "sum(n_mails) over (partition by term) - n_mails"
@@ -145,7 +147,7 @@ def explain_spam_verdicts(
     weights = F.from_json(F.lit(json.dumps(model.weights.tolist())), "array<double>")
     parts = F.transform(
         term_counts(F.col("message"), settings),
-        lambda t: F.struct(t["term"].alias("term"), (t["share"] * weights[t["bucket"]]).alias("push")),
+        lambda part: part.withField("push", part["share"] * weights[part["bucket"]]),
     )
     margin = f"aggregate(parts, {model.intercept!r}d, (total, part) -> total + part.push)"
     ranked = """sort_array(transform(filter(parts, part -> part.push > 0), part ->

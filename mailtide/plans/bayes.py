@@ -1,24 +1,16 @@
-"""Naive Bayes on the archives: fitting, predicting, validating and tuning."""
+"""Naive Bayes on the archives: fitting, predicting and validating."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
-
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.functions.features import hashed_features
-from mailtide.functions.text import StopWords
 from mailtide.models import NaiveBayes, multiclass_bayes
 from mailtide.models.bayes_by_batch import leave_one_batch_out, quality_after_each_batch
 from mailtide.models.bayes_curve import learning_curve
-from mailtide.models.naive_bayes import class_sums
-from mailtide.models.scoring import score, score_all, verdicts
+from mailtide.models.scoring import score
 from mailtide.operators import metrics
 from mailtide.operators.batching import ARRIVAL_ORDER, BATCH_SIZES
-from mailtide.operators.frames import spread
 from mailtide.operators.holdout import HOLDOUT_ONE_IN
 from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import with_position
@@ -28,9 +20,6 @@ from mailtide.sources.model_store import ModelStore, Version, version_name
 from mailtide.sources.scratch import Scratch, job_folder
 
 TOP_FEATURES = 50
-SMOOTHING_EXPONENTS = (-3, -2, -1, 0, 1)
-PRIORS = ("learned", "uniform")
-HASH_WIDTHS = (256, 1024, 4096, 16384, 65536)
 
 
 def nb_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +41,8 @@ def nb_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training archive, and report precision, recall and F1 on the test archive."""
     data = Catalog(spark, data_dir)
     model = _fit_archive(data)
-    scored = score(_if_trained(data.example_features("test_mails"), model), model)
-    return metrics.class_report(metrics.confusion_counts(scored))
+    test = data.example_features("test_mails").where(F.lit(model.rows_seen > 0))
+    return metrics.class_report(metrics.confusion_counts(score(test, model)))
 
 
 def nb_resume_saved(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -114,75 +103,5 @@ def nb_multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(metrics.confusion_counts(scored, ["prior"]), ["prior"])
 
 
-def nb_smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy for five smoothing strengths and both priors, from one scan of each archive."""
-    data = Catalog(spark, data_dir)
-    model = _fit_archive(data)
-    variants = {
-        f"{exponent} {prior}": replace(model, smoothing=10.0**exponent, learn_prior=prior == "learned")
-        for exponent in SMOOTHING_EXPONENTS
-        for prior in PRIORS
-    }
-    scored = score_all(_if_trained(data.example_features("test_mails"), model), variants)
-    return _test_totals(scored).selectExpr(
-        "int(split_part(model, ' ', 1)) as alpha_exp",
-        "split_part(model, ' ', 2) as prior",
-        "* except (model)",
-    )
-
-
-def hash_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy for five numbers of buckets. Text is hashed once, to the widest, and folded."""
-    data = Catalog(spark, data_dir)
-    data.settings = replace(data.settings, n_buckets=max(HASH_WIDTHS))
-    widest = _fit_archive(data)
-    variants = {str(width): widest.as_if_hashed_to(width) for width in HASH_WIDTHS}
-    used = {
-        name: model.feature_sums[:, : int(name)].any(axis=0).sum() for name, model in variants.items()
-    }
-    scored = score_all(_if_trained(data.example_features("test_mails"), widest), variants)
-    return _test_totals(scored).selectExpr(
-        "int(model) as n_buckets", f"{_per_model(used)} as used_buckets", "* except (model, n_flagged)"
-    )
-
-
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy when the subject is used, stop words are kept, or counts are not scaled."""
-    data = Catalog(spark, data_dir)
-    standard, message = data.settings, F.col("message")
-    variants = {
-        "standard": hashed_features(message, standard),
-        "with_subject": hashed_features(F.concat_ws(" ", "subject", message), standard),
-        "subject_only": hashed_features(F.col("subject"), standard),
-        "no_stop_words": hashed_features(message, replace(standard, stop_words=StopWords())),
-        "raw_counts": hashed_features(message, replace(standard, normalise=False)),
-    }
-    featured = spread(data.examples("train_mails")).withColumns(variants)
-    stacked = featured.unpivot("label", list(variants), "variant", "features")
-    sums = class_sums(stacked, "variant").toArrow()
-    untrained = NaiveBayes.untrained(standard.n_buckets)
-    models = {name: untrained.add_sums(sums.filter(pc.field("variant") == name)) for name in variants}
-
-    test = _if_trained(spread(data.examples("test_mails")), models["standard"])
-    judged = [verdicts({name: models[name]}, features) for name, features in variants.items()]
-    scored = test.select("label", F.inline(F.concat(*judged)))
-    return _test_totals(scored).withColumnRenamed("model", "variant")
-
-
 def _fit_archive(data: Catalog) -> NaiveBayes:
-    untrained = NaiveBayes.untrained(data.settings.n_buckets)
-    return untrained.partial_fit(data.example_features("train_mails"))
-
-
-def _if_trained(test: DataFrame, model: NaiveBayes) -> DataFrame:
-    """A model without training rows has nothing to report."""
-    return test if model.rows_seen else test.where("false")
-
-
-def _test_totals(scored: DataFrame) -> DataFrame:
-    totals = metrics.accuracy_totals(metrics.confusion_counts(scored, ["model"]), ["model"])
-    return totals.withColumnRenamed("n_rows", "n_test")
-
-
-def _per_model(values: Mapping[str, int]) -> str:
-    return f"case model {' '.join(f'when {name!r} then {n}' for name, n in values.items())} end"
+    return data.untrained("nb").partial_fit(data.example_features("train_mails"))

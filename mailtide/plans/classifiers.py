@@ -7,13 +7,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.concurrency import gather, prefetch
-from mailtide.functions.draws import draw
 from mailtide.models import Model
 from mailtide.models.linear_svm import PENALTY
-from mailtide.models.scoring import measure, score, score_all
+from mailtide.models.scoring import measure, score
 from mailtide.models.svm_solver import fit_converged
-from mailtide.operators.batching import Batch, archive_batches, learn
-from mailtide.operators.frames import aggregate, cached, small_frame
+from mailtide.operators.batching import archive_batches, learn, reshuffled_passes
+from mailtide.operators.frames import cached, small_frame
 from mailtide.operators.metrics import ACCURACY, HINGE_LOSS, LOG_LOSS, PROBABILITY
 from mailtide.operators.vocabulary import explain_spam_verdicts
 from mailtide.sources.catalog import Catalog
@@ -22,7 +21,7 @@ from mailtide.sources.scratch import Scratch, job_folder
 
 LOSSES = {"svm": HINGE_LOSS, "mlp": LOG_LOSS}
 N_PASSES = 5
-PENALTY_EXPONENTS = (-5, -4, -3)
+OBJECTIVE_TOLERANCE = 0.018
 EXPLAINING_TERMS = 3
 
 
@@ -54,8 +53,10 @@ def mlp_partial_fit(spark: SparkSession, data_dir: str, out: str | None = None)
     return scored.selectExpr("mail_id", "label", f"{PROBABILITY} as probability", "prediction")
 
 
-def resume_saved_classifiers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train the saved linear model and network on, saving and testing a version after each batch."""
+def resume_saved_classifiers(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Train the saved linear model and network on; save and test a version after each batch."""
     data = Catalog(spark, data_dir)
     store = ModelStore(spark, f"{job_folder(spark, out)}/models")
     with Scratch(spark) as scratch, cached(_labelled(data, "test_mails")) as test:
@@ -77,16 +78,13 @@ def resume_saved_classifiers(spark: SparkSession, data_dir: str, out: str | None
 def multi_pass_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss and test accuracy of both models after each of five passes over the archive."""
     data = Catalog(spark, data_dir)
-    with cached(_labelled(data, "train_mails")) as train, cached(_labelled(data, "test_mails")) as test:
+    train, test = _labelled(data, "train_mails"), _labelled(data, "test_mails")
+    with cached(train), cached(test):
         n_rows = train.count()
 
-        def reshuffled(pass_no: int) -> Batch:
-            rows = train.withColumn("draw", draw("mail_id", seed=pass_no))
-            return Batch(pass_no, rows.selectExpr("*", "0 as batch", "false as is_holdout"), n_rows, 0)
-
         def run(kind: str) -> Iterator[tuple]:
-            passes = map(reshuffled, range(1, N_PASSES + 1))
-            for batch, _, model in prefetch(spark, learn(data.untrained(kind), passes)):
+            steps = learn(data.untrained(kind), reshuffled_passes(train, n_rows, N_PASSES))
+            for batch, _, model in prefetch(spark, steps):
                 loss = measure(train, model, f"avg({LOSSES[kind]})")
                 yield kind, batch.key, model.rows_seen, loss, measure(test, model, ACCURACY)
 
@@ -102,32 +100,13 @@ def svm_fit_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Catalog(spark, data_dir)
     with cached(_labelled(data, "train_mails")) as train:
-        fits = fit_converged(train, data.settings.n_buckets, [PENALTY], tolerance=0.018)
+        fits = fit_converged(train, data.settings.n_buckets, [PENALTY], OBJECTIVE_TOLERANCE)
     rows = [
         (bucket, weight, fit.model.rows_seen, fit.objective)
         for fit in fits
         for bucket, weight in enumerate([fit.model.intercept, *fit.model.weights], -1)
     ]
-    return small_frame(spark, rows, "bucket int, weight double, n_examples bigint, objective double")
-
-
-def svm_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss, weight size and test accuracy of near-optimal linear models for three penalties."""
-    data = Catalog(spark, data_dir)
-    penalties = [10.0**exponent for exponent in PENALTY_EXPONENTS]
-    with cached(_labelled(data, "train_mails")) as train:
-        found = fit_converged(train, data.settings.n_buckets, penalties, tolerance=0.04)
-    fits = dict(zip(map(str, PENALTY_EXPONENTS), found))
-
-    rows = []
-    if fits:
-        scored = score_all(_labelled(data, "test_mails"), {n: fit.model for n, fit in fits.items()})
-        for name, n_test, accuracy in aggregate(scored, ["model"], "count(*)", ACCURACY).collect():
-            fit, weights = fits[name], fits[name].model.weights
-            losses = fit.mean_hinge, weights.dot(weights), fit.objective
-            rows.append((int(name), fit.model.rows_seen, n_test, *losses, accuracy))
-    schema = """penalty_exp int, n_train bigint, n_test bigint, mean_hinge double,
-                squared_norm double, objective double, accuracy double"""
+    schema = "bucket int, weight double, n_examples bigint, objective double"
     return small_frame(spark, rows, schema)
 
 

@@ -135,7 +135,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the well-formed ``embeddings`` into ten clusters; give each its distance to its mean."""
+    """Divide the well-formed ``embeddings`` into ten clusters, with distances to their means."""
     is_finite = "value -> ifnull(abs(value) < float('inf'), false)"
     is_usable = f"size(embedding) = {EMBEDDING_WIDTH} and forall(embedding, {is_finite})"
     usable = spread(Catalog(spark, data_dir).table("embeddings").where(is_usable))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtide.concurrency import map_concurrently
 from mailtide.functions.labels import IS_SPAM
 from mailtide.models import CLASSIFIER_KINDS, MODEL_TYPES
-from mailtide.models.scoring import score, score_all, verdicts
+from mailtide.models.scoring import score, score_all, score_variants, verdicts
 from mailtide.operators import metrics
 from mailtide.operators.frames import aggregate, small_frame
 from mailtide.operators.ordering import aggregate_with_median, top_per_group
@@ -33,7 +33,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, spam recall and loss on successive batches, to see when models need new training."""
+    """Accuracy, spam recall and loss on successive batches, to see when to train again."""
     return aggregate(
         _scored_examples(Catalog(spark, data_dir), "train_mails"),
         ["kind", "batch_no"],
@@ -151,25 +151,22 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, out: str | None =
     for page in data.saved_models.pages(*MODEL_TYPES):
         map_concurrently(spark, store.save, page)
 
-    picks = {}
+    names = {}
     for kind in MODEL_TYPES:
         numbers = store.version_numbers(kind)
-        picks |= {(kind, "latest"): numbers[-1], (kind, "pinned"): numbers[0]}
-    names = {version_name(kind, version_no) for (kind, _), version_no in picks.items()}
-    loaded = dict(zip(names, map_concurrently(spark, store.load, names)))
-
-    models = {name: version.model for name, version in loaded.items()}
-    scored = score_all(data.mail_features("test_mails"), models)
-    counts = aggregate(scored, ["model", "prediction"], "count(*) as n_mails")
-    named = ((version_name(kind, no), kind, pick, no) for (kind, pick), no in picks.items())
-    rows = [(name, *pick, models[name].rows_seen) for name, *pick in named]
-    schema = "model string, kind string, pick string, version_no int, rows_seen bigint"
-    described = counts.join(small_frame(spark, rows, schema), "model")
-    return described.select("kind", "pick", "prediction", "version_no", "rows_seen", "n_mails")
+        names[kind, "latest"] = version_name(kind, numbers[-1])
+        names[kind, "pinned"] = version_name(kind, numbers[0])
+    loaded = zip(names, map_concurrently(spark, store.load, names.values()))
+    variants = {(*pick, v.version_no, v.model.rows_seen): v.model for pick, v in loaded}
+    key_schema = "kind string, pick string, version_no int, rows_seen bigint"
+    scored = score_variants(data.mail_features("test_mails"), variants, key_schema)
+    keys = ["kind", "pick", "prediction", "version_no", "rows_seen"]
+    return aggregate(scored, keys, "count(*) as n_mails")
 
 
 def _scored(data: Catalog, rows: DataFrame) -> DataFrame:
-    return score_all(rows, data.current_models(*CLASSIFIER_KINDS)).withColumnRenamed("model", "kind")
+    scored = score_all(rows, data.current_models(*CLASSIFIER_KINDS))
+    return scored.withColumnRenamed("model", "kind")
 
 
 def _scored_examples(data: Catalog, table: str) -> DataFrame:

@@ -71,7 +71,7 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive into two new clusters: their sizes and every holdout's negative inertia."""
+    """Replay the archive into two new clusters: their sizes and each holdout's inertia."""
     data = Catalog(spark, data_dir)
     return _replay(data, data.mail_features("train_mails"), ["kmeans"]).drop("kind")
 

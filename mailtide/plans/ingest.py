@@ -54,7 +54,7 @@ def ingest_stream_to_table(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def validate_mails(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sort the archive into an accepted and a quarantine table; give each mail's label and status."""
+    """Sort the archive into an accepted and a quarantine table, and list each mail's status."""
     folder, schema = job_folder(spark, out), f"{MAIL_SCHEMA}, label string, status string"
     accepted = AppendTable(spark, f"{folder}/accepted", schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", schema)

@@ -1,8 +1,8 @@
 """Each job whose result SQL can state, written once more for DuckDB to test the job against.
 
 A file ``<job>.sql`` may use the relations in ``shared/`` as if they were tables, and these may in
-turn use relations that the job defines, such as ``corpus``, the texts to work on. In every file, the
-job's relations and its final ``select`` start at the beginning of a line.
+turn use relations that the job defines, such as ``corpus``, the texts to work on. In every file,
+the job's relations and its final ``select`` start at the beginning of a line.
 """
 
 from __future__ import annotations
@@ -38,5 +38,6 @@ def with_shared_relations(sql: str) -> str:
         name = pending.pop()
         needs[name] = used_by(relations[name])
         pending += [other for other in needs[name] if other not in needs]
-    clauses = [f"{name} as (\n{relations[name]})" for name in TopologicalSorter(needs).static_order()]
+    in_order = TopologicalSorter(needs).static_order()
+    clauses = [f"{name} as materialized (\n{relations[name]})" for name in in_order]
     return "with " + ",\n".join(clauses) + f"\n{result}" if clauses else result

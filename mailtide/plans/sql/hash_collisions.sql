@@ -6,7 +6,8 @@ commonest as (
     group by bucket, term
     qualify row_number() over (partition by bucket order by top_count desc, term) = 1
 )
-select bucket, count(distinct term) as n_terms, coalesce(sum(occurrences), 0)::bigint as occurrences,
+select bucket, count(distinct term) as n_terms,
+       coalesce(sum(occurrences), 0)::bigint as occurrences,
        count(distinct mail_id) as n_mails, top_term, top_count / sum(occurrences) as top_share
 from (select unnest(range(4096))::int as bucket)
 left join used using (bucket)

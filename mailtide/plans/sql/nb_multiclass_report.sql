@@ -15,7 +15,8 @@ best as (
 scored as (
     select model as part, label, prediction
     from corpus
-    join (select model, text_id, min(prediction) as prediction from best group by all) using (text_id)
+    join (select model, text_id, min(prediction) as prediction from best group by all)
+        using (text_id)
     where is_holdout
 )
 select part as prior, * exclude (part) from report

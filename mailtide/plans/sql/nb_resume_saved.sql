@@ -8,6 +8,7 @@ saved as (
         where is_current and kind = 'nb'
     )
 )
-select label, bucket, (select max(version_no) + 1 from saved_models where kind = 'nb') as version_no,
+select label, bucket,
+       (select max(version_no) + 1 from saved_models where kind = 'nb') as version_no,
        class_rows + saved_rows as class_rows, feature_sum + saved_sum as feature_sum
 from binary_cells join saved using (label, bucket)

@@ -6,15 +6,26 @@ with lines as materialized (
     from (select 'train' as side, * from train_lines union all select 'test', * from test_lines)
 ),
 named as materialized (
-    select line_no, member.key as record_key, arg_max_null(member.value, member.id) as record
-    from lines, json_each(if(is_readable, payload, '{}')) as member
+    select line_no, record_key, arg_max_null(value, place) as record
+    from (
+        select line_no, unnest(json_keys(payload)) as record_key, unnest(payload -> '$.*') as value,
+               generate_subscripts(json_keys(payload), 1) as place
+        from lines
+        where is_readable
+    )
     group by all
 ),
 fields as (
-    select line_no, record_key, field.key, min(field.id) as place,
-           arg_max_null(if(field.type in ('OBJECT', 'ARRAY'), null, field.value ->> '$'), field.id)
+    select line_no, record_key, name, min(position) as place,
+           arg_max_null(if(json_type(value) in ('OBJECT', 'ARRAY'), null, value ->> '$'), position)
                as text
-    from named, json_each(if(json_type(record) = 'OBJECT', record, '{}')) as field
+    from (
+        select line_no, record_key, unnest(json_keys(record)) as name,
+               unnest(record -> '$.*') as value,
+               generate_subscripts(json_keys(record), 1) as position
+        from named
+        where json_type(record) = 'OBJECT'
+    )
     group by all
 ),
 bound as (

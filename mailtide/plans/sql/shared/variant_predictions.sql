@@ -25,5 +25,6 @@ priors as (
 )
 select variant, label,
        (case when n_spam = 0 or n_ham = 0 then n_spam > 0
-             else ln(n_spam / n_ham) + coalesce(log_odds, 0) > 1e-12 end)::int::varchar as prediction
+             else ln(n_spam / n_ham) + coalesce(log_odds, 0) > 1e-12
+        end)::int::varchar as prediction
 from priors join mails on side = 'test' and is_example left join evidence using (variant, mail_id)

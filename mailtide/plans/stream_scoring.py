@@ -54,7 +54,9 @@ def verdict_upsert_stream(spark: SparkSession, data_dir: str, out: str | None =
     return verdicts.select("line_id", "record_key", "tick", "label", "prediction", "n_deliveries")
 
 
-def cumulative_report_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def cumulative_report_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Running error counts of the three saved classifiers, side by side on one stream."""
     data = Catalog(spark, data_dir)
     versions = data.saved_models.current(*CLASSIFIER_KINDS)

@@ -61,7 +61,7 @@ def train_kmeans_stream(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def nb_prequential_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score each tick with the naive Bayes model of all earlier ticks, then learn from all of it."""
+    """Score each tick with the naive Bayes model of all earlier ticks, then learn from it."""
     return _scores(train(Catalog(spark, data_dir), ["nb"], out, ScoreBeforeLearning()), "nb")
 
 
@@ -102,7 +102,9 @@ def train_stream_restart(spark: SparkSession, data_dir: str, out: str | None = N
     scores = {"svm": "accuracy", "mlp": "accuracy", "kmeans": "neg_inertia"}
     trainer = _train_in_two_runs(Catalog(spark, data_dir), list(scores), HoldoutScore(), out)
     history = union_all(
-        trainer.metrics(kind).selectExpr(f"'{kind}' as kind", "version_no", "tick", f"{score} as score")
+        trainer.metrics(kind).selectExpr(
+            f"'{kind}' as kind", "version_no", "tick", f"{score} as score"
+        )
         for kind, score in scores.items()
     )
     versions = trainer.store.table().rows.selectExpr(

@@ -59,7 +59,8 @@ def message_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's used buckets, with their counts and the weights that the models see."""
     data = Catalog(spark, data_dir)
-    counted = with_features(data.valid_mails("train_mails"), replace(data.settings, normalise=False))
+    raw_counts = replace(data.settings, normalise=False)
+    counted = with_features(data.valid_mails("train_mails"), raw_counts)
     features = F.col("features")
     return (
         counted.withColumn("total", vectors.total(features))
@@ -77,7 +78,9 @@ def labeled_features(spark: SparkSession, data_dir: str, out: str | None = None)
     return _summarise_vectors(table.read())
 
 
-def feature_stream_to_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def feature_stream_to_table(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Land the training stream as labelled feature vectors, and summarise each stored vector."""
     data = Catalog(spark, data_dir)
     job = FeatureLanding(spark, job_folder(spark, out), data.settings)

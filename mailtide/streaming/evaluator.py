@@ -20,6 +20,9 @@ from mailtide.streaming.landing import featurise
 
 _KEYS = ["model", "tick"]
 _KEY_SCHEMA = "model string, tick bigint"
+_PREDICTION_SCHEMA = (
+    f"line_id bigint, tick bigint, record_key string, label string, verdicts {VERDICTS_TYPE}"
+)
 _HOUR = "tick div 3600"
 
 
@@ -57,10 +60,7 @@ class Evaluator(StreamJob):
         if len({version.settings for version in versions}) > 1:
             raise ValueError("models that are evaluated together must share their feature settings")
         self.versions = versions
-        self.predictions = self.append_table(
-            "predictions",
-            f"line_id bigint, tick bigint, record_key string, label string, verdicts {VERDICTS_TYPE}",
-        )
+        self.predictions = self.append_table("predictions", _PREDICTION_SCHEMA)
         self.counts = self.keyed_table(
             "counts", f"{_KEY_SCHEMA}, label string, prediction string, n bigint", _HOUR
         )
@@ -83,7 +83,8 @@ class Evaluator(StreamJob):
     def running_outcomes(self) -> DataFrame:
         """Per model and tick, the outcomes of all spam and ham up to and including that tick."""
         examples = self.counts.read().where(HAS_KNOWN_LABEL)
-        so_far = (f"sum({o}) over (partition by model order by tick) as {o}" for o in metrics.OUTCOMES)
+        until_tick = "over (partition by model order by tick)"
+        so_far = (f"sum({outcome}) {until_tick} as {outcome}" for outcome in metrics.OUTCOMES)
         running = metrics.outcome_totals(examples, _KEYS).selectExpr(*_KEYS, *so_far)
         return running.selectExpr("*", metrics.OUTCOME_ACCURACY)
 

@@ -29,7 +29,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, lines: DataFrame, epoch: int) -> None:
-        """Handle one micro-batch. Spark repeats an epoch after a failure, which must be harmless."""
+        """Handle one micro-batch. After a failure it comes again, which must be harmless."""
 
     def process_live(self, lines: DataFrame, epoch: int) -> None:
         """Handle one micro-batch of a stream that has no end."""

@@ -59,7 +59,8 @@ class FeatureLanding(StreamJob):
         route(featurise(parsed, self.settings), epoch, targets)
 
     def _record_settings(self) -> None:
-        files, folder, text = self.features.files, f"{self.folder}/settings", self.settings.to_json()
+        files, folder = self.features.files, f"{self.folder}/settings"
+        text = self.settings.to_json()
         name = f"{sha256(text.encode()).hexdigest()}.parquet"
         if not (recorded := files.names(folder)):
             files.publish_table(pa.table({"feature_settings": [text]}), f"{folder}/{name}")

@@ -60,8 +60,8 @@ class Trainer(FeatureLanding):
         """Land all lines that the stream has now, then learn their ticks up to ``until_tick``.
 
         As learning waits for the last line, ticks are whole and in order however the lines were
-        stored or cut. Lines of a tick that an earlier run finished are quarantined as ``late_tick``,
-        so hold back ticks that are still filling.
+        stored or cut. Lines of a tick that an earlier run finished are quarantined as
+        ``late_tick``, so hold back ticks that are still filling.
         """
         super().drain(lines)
         self._learn_backlog(until_tick)

@@ -10,7 +10,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-GROWING_TABLES = ("train_lines", "test_lines", "train_mails", "test_mails", "documents", "embeddings")
+GROWING_TABLES = (
+    "train_lines",
+    "test_lines",
+    "train_mails",
+    "test_mails",
+    "documents",
+    "embeddings",
+)
 FIXED_TABLES = ("stop_words", "saved_models")
 LINE_SCHEMA = pa.schema(
     {"line_id": pa.int64(), "received_at": pa.timestamp("us", "UTC"), "payload": pa.string()}

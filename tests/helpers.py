@@ -25,10 +25,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def run_jobs(spark: SparkSession, folder: Path, names: Iterable[str]) -> dict[str, Future]:
-    """The Arrow result or the error of each job. On small tables, running them together is faster."""
+    """The Arrow result or the error of each job; small jobs finish sooner side by side."""
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, str(folder)).toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        run = pool.submit
-        return {name: run(lambda job=JOBS[name]: job(spark, str(folder)).toArrow()) for name in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 def run_sql(statement: str, folder: Path) -> pa.Table:

@@ -14,15 +14,16 @@ from tests.helpers import run_jobs, run_sql
 
 ON_ODD_ROWS = """
     kmeans_seed_centres kmeans_partial_fit kmeans_resume_stream kmeans_converge kmeans_dense_vectors
-    approx_vocabulary_growth approx_frequent_terms_stream approx_score_quantiles train_stream_restart
-    train_nb_stream train_svm_stream train_mlp_stream train_kmeans_stream
+    approx_vocabulary_growth approx_frequent_terms_stream approx_score_quantiles
+    train_nb_stream train_svm_stream train_mlp_stream train_kmeans_stream train_stream_restart
     holdout_accuracy kmeans_score
 """.split()
 ON_MEDIUM_TABLES = """
     svm_fit_converged svm_penalty_sweep kmeans_k_sweep multi_pass_training resume_saved_classifiers
 """.split()
 ON_LARGE_TABLES = """
-    model_comparison learning_curves train_then_evaluate svm_partial_fit mlp_partial_fit holdout_split
+    model_comparison learning_curves train_then_evaluate
+    svm_partial_fit mlp_partial_fit holdout_split
 """.split()
 
 
@@ -183,7 +184,8 @@ def test_stream_training_accounts_for_every_record(kind, result, records):
 
 @pytest.mark.parametrize("kind", ["svm", "mlp", "kmeans"])
 def test_restarted_training_equals_an_unbroken_run(kind, result):
-    history, unbroken = result("train_stream_restart", "tick"), result(f"train_{kind}_stream", "tick")
+    history = result("train_stream_restart", "tick")
+    unbroken = result(f"train_{kind}_stream", "tick")
     restarted = history[history.kind == kind]
     assert list(restarted.tick) == list(unbroken.tick)
     assert list(restarted.rows_seen) == list(unbroken.rows_seen)
@@ -196,7 +198,8 @@ def test_archive_replays_hold_out_a_fifth_of_every_batch(result, odd_dir):
     histories["kmeans"] = result("kmeans_score", "batch_no")
     assert len(histories) == 4
     for kind, history in histories.items():
-        sizes = brute_force.mails(odd_dir, examples_only=kind != "kmeans").groupby("batch_no").size()
+        mails = brute_force.mails(odd_dir, examples_only=kind != "kmeans")
+        sizes = mails.groupby("batch_no").size()
         assert list(history.n_holdout) == list(-(-sizes // 5))
         assert list(history.rows_seen) == list((4 * sizes // 5).cumsum())
 
@@ -214,7 +217,8 @@ def test_replayed_naive_bayes_never_learns_from_a_holdout(spark, result, odd_dir
 
 def test_converged_model_reports_its_true_objective(result, data_root):
     examples = brute_force.mails(data_root / "sf0.01", examples_only=True)
-    points, signs = points_of(examples, data_root / "sf0.01"), np.where(examples.label == "1", 1, -1)
+    points = points_of(examples, data_root / "sf0.01")
+    signs = np.where(examples.label == "1", 1, -1)
     fit = result("svm_fit_converged", "bucket")
     intercept, weights = fit.weight[0], fit.weight[1:].to_numpy()
     hinge = np.maximum(0, 1 - signs * (points @ weights + intercept)).mean()

@@ -43,7 +43,7 @@ def test_auc_equals_the_share_of_all_pairs(spark, spread):
 def test_a_probability_on_a_threshold_is_not_flagged(spark):
     exact = np.arange(101) / 100
     values = np.concatenate([exact, np.nextafter(exact, 1), np.nextafter(exact, 0)])
-    frame = spark.createDataFrame([("1", value) for value in values.tolist()], ["label", "probability"])
+    frame = spark.createDataFrame([("1", p) for p in values.tolist()], ["label", "probability"])
     flagged = dict(metrics.threshold_sweep(frame).select("threshold_pct", "tp").collect())
     assert flagged == {percent: (values > percent / 100).sum() for percent in range(1, 100)}
 

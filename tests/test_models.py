@@ -34,7 +34,7 @@ class TestNaiveBayes:
         model = NaiveBayes.untrained(3).partial_fit(example_frame(spark, [[1, 0, 0], [0, 0, 0]], 0))
         model = model.partial_fit(example_frame(spark, [[0.25, 0.75, 0]], 1))
         assert model.rows_seen == 3 and model.class_rows.tolist() == [2, 1]
-        assert np.exp(model.log_probabilities()) * 4 == approx(np.array([[2, 1, 1], [1.25, 1.75, 1]]))
+        assert np.exp(model.log_probabilities()).ravel() * 4 == approx([2, 1, 1, 1.25, 1.75, 1])
         assert np.exp(scores(model, [[0, 1, 0], [0, 0, 0]])) == approx([1.75 / 2, 1 / 2])
         assert np.exp(scores(replace(model, learn_prior=False), [[0, 1, 0]])) == approx([1.75])
 
@@ -56,7 +56,8 @@ class TestNaiveBayes:
             for index in range(place[-1] // size + 1):
                 train = (place % 5 != 0) & (place // size <= index)
                 held = (place % 5 == 0) & (place // size == index)
-                right = accuracy(bayes_of(points[train], classes[train]), points[held], classes[held])
+                model = bayes_of(points[train], classes[train])
+                right = accuracy(model, points[held], classes[held])
                 expected.append((size, index, train.sum(), held.sum(), right))
         assert sorted(learning_curve(numbered, len(points), 12, [10, 25]).collect()) == expected
 
@@ -78,7 +79,7 @@ class TestLinearSvm:
         points, classes = two_topics(300, width=2)
         grid = np.array(np.meshgrid(*[np.linspace(-4, 4, 33)] * 3)).reshape(3, -1)
         margins = (2 * classes - 1)[:, np.newaxis] * (points @ grid[:2] + grid[2])
-        least = (np.maximum(0, 1 - margins).mean(axis=0) + 0.005 * (grid[:2] ** 2).sum(axis=0)).min()
+        least = min(np.maximum(0, 1 - margins).mean(axis=0) + 0.005 * (grid[:2] ** 2).sum(axis=0))
 
         frame = example_frame(spark, points, classes)
         (fit,), (again,) = (fit_converged(frame.coalesce(n), 2, [0.01], 0.02) for n in (1, 3))
@@ -87,7 +88,11 @@ class TestLinearSvm:
 
     @pytest.mark.parametrize(
         ("points", "classes", "least"),
-        [([[1, 0], [0, 1]], [1, 1], 0), ([[1, 0], [1, 0]], [0, 1], 1), ([[0, 0]] * 4, [0, 0, 0, 1], 0.5)],
+        [
+            ([[1, 0], [0, 1]], [1, 1], 0),
+            ([[1, 0], [1, 0]], [0, 1], 1),
+            ([[0, 0]] * 4, [0, 0, 0, 1], 0.5),
+        ],
     )
     def test_converged_fit_on_degenerate_examples(self, spark, points, classes, least):
         (fit,) = fit_converged(example_frame(spark, points, classes), 2, [0.0001], 0.02)
@@ -107,7 +112,8 @@ class TestNetwork:
 
     def test_first_step_moves_by_the_learning_rate(self, spark, tiny):
         model = tiny.partial_fit(example_frame(spark, [[1, 0]], 1), 1)
-        assert (model.layers.out_weights[0], *model.layers.out_bias) == approx((2.001, 0.001), abs=1e-6)
+        assert model.layers.out_weights[0] == approx(2.001, abs=1e-6)
+        assert model.layers.out_bias[0] == approx(0.001, abs=1e-6)
         assert model.partial_fit(example_frame(spark, [[1, 0]] * 401, 1), 401).steps == 4
 
     def test_gradient_matches_finite_differences(self):

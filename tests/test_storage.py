@@ -56,7 +56,8 @@ def test_routing_completes_a_half_published_epoch(spark, tmp_path):
     low.append(spark.range(2), epoch=0)
     for _ in range(2):
         route(spark.range(5), 0, {low: "id < 2", even: "id % 2 = 0", none: "id > 9"})
-    assert [rows(table.read()) for table in (low, even, none)] == [[(0,), (1,)], [(0,), (2,), (4,)], []]
+    stored = [rows(table.read()) for table in (low, even, none)]
+    assert stored == [[(0,), (1,)], [(0,), (2,), (4,)], []]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "c"]
 
 
@@ -73,7 +74,8 @@ def test_upserts_apply_once_and_retire_only_own_copies(spark, tmp_path, monkeypa
         return aggregate(counts, ["id"], "sum(n) as n")
 
     monkeypatch.setattr(KeyedTable, "KEPT_COPIES", 1)
-    earlier, table = (KeyedTable(spark, str(tmp_path), "id bigint, n bigint", "id") for _ in range(2))
+    earlier = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", part="id")
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", part="id")
     earlier.upsert(spark.range(2).selectExpr("id", "1L as n"), 0, add_up)
     for epoch in (0, 1, 1, 2, 3, 3):
         table.upsert(spark.range(1).selectExpr("id", "1L as n"), epoch, add_up)

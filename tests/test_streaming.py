@@ -87,7 +87,9 @@ def test_training_ignores_row_order_and_cuts(spark, tmp_path, inbox, stream, fol
     assert_same_training(Trainer(spark, folder, SETTINGS, kinds).drain(stream), whole, kinds)
 
 
-def test_training_survives_a_failure_at_every_write(spark, tmp_path, inbox, stream, folder, fail_once):
+def test_training_survives_a_failure_at_every_write(
+    spark, tmp_path, inbox, stream, folder, fail_once
+):
     deliver(inbox, [*mail_lines(1, 2, 3), line(0, 1, "broken")])
     unbroken = Trainer(spark, str(tmp_path / "unbroken"), SETTINGS, ["mlp"]).drain(stream)
     for path in ("features/epoch=0", "quarantine/epoch=0", "mlp_v2.parquet", "tick-2.parquet"):
