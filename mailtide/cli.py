@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +73,14 @@ def _run(
     if not (args.follow or args.socket):
         job.drain(lines)
         return
+    # PySpark's own handler would call into the JVM in the middle of the wait below, and fail.
+    signals: list[int] = []
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda received, _: signals.append(received))
     query = job.start(lines, after_epoch)
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
+    while not query.awaitTermination(timeout=1):
+        if signals:
+            query.stop()
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -68,6 +68,11 @@ class VectorBatch:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def slice(self, start: int, stop: int) -> VectorBatch:
+        offsets = self.offsets[start : stop + 1]
+        own = slice(offsets[0], offsets[-1])
+        return VectorBatch(offsets - offsets[0], self.indices[own], self.values[own])
+
     def per_entry(self, per_row: np.ndarray) -> np.ndarray:
         """Repeat each row's value once for each of its entries."""
         return np.repeat(per_row, np.diff(self.offsets))

@@ -154,9 +154,9 @@ def seed_centres(
         if not drawn.num_rows:
             repeats = [0] * (n_clusters - len(chosen)) if chosen else []
             return np.vstack([centres, centres[repeats]]), chosen + chosen[:1] * len(repeats)
-        vectors = drawn["features"].combine_chunks()
+        vectors = VectorBatch.from_arrow(drawn["features"].combine_chunks())
         for number, row in enumerate(drawn.drop_columns("features").to_pylist()):
-            vector = VectorBatch.from_arrow(vectors[number : number + 1])
+            vector = vectors.slice(number, number + 1)
             is_accepted = not number or nearest(vector, centres)[1] > random.random() * row["score"]
             if is_accepted and len(chosen) < n_clusters:
                 centres = np.vstack([centres, vector.dense(width)])

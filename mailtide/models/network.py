@@ -26,6 +26,10 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 # before its output is centred on one half. So shards are at least this many steps long.
 _FIRST_SHARD_STEPS, _LATER_SHARD_STEPS = 80, 40
 _CACHED_VALUES = 1 << 15
+# The weights of a dead unit decay without end, and subnormal floats slow every step severalfold.
+# So parameters and both averages below these sizes are regularly set to zero.
+_NEGLIGIBLE = np.array([[1e-10], [1e-16], [1e-30]], np.float32)
+_FLUSH_STEPS = 25
 
 
 class Layers(NamedTuple):
@@ -142,6 +146,8 @@ def _descend(state: np.ndarray, mini_batches: MiniBatches, units: int) -> None:
         for start in range(0, len(gradient), _CACHED_VALUES):
             block = slice(start, start + _CACHED_VALUES)
             _adam_step(arrays[:, block], gradient[block], rate)
+        if steps % _FLUSH_STEPS == 0:
+            arrays[np.abs(arrays) < _NEGLIGIBLE] = 0
     state[-1] = steps
 
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
 _MIN_TASK_ROWS = 5_000
+_MIN_TASK_BYTES = 256 << 10
+_SPLIT_BYTES = 8 << 20
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -26,9 +28,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Let idle cores help with a scan that has few splits. A large table stays unshuffled."""
+    """Share a scan among the cores if it is too small to have a split for each.
+
+    A large table stays unshuffled, and so does one too tiny to be worth a second task.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    n_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
+    return scan.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SPLIT_BYTES else scan
 
 
 def without_tiny_tasks(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -22,8 +22,8 @@ from mailtide.operators.ordering import top_per_group
 from mailtide.operators.term_totals import partial_term_totals
 from mailtide.sources.scratch import Scratch
 
-# Sketches of 2^14 registers have a standard error of 0.8%.
-_SKETCH_BITS = 14
+# Eight sketches of 2^12 registers each have a standard error of 0.6% in their sum.
+_SKETCHES, _SKETCH_BITS = 8, 12
 _TOP_TERM = "min_by(term, struct(-occurrences, term)) filter (where term is not null) as top_term"
 
 
@@ -87,18 +87,22 @@ def hash_collisions(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
 def vocabulary_growth(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Per ``batch_no``, term occurrences and estimates of its own and all earlier distinct terms.
 
-    Terms are never shuffled: tasks send one sketch per batch, and the running union is over those.
+    Terms are never shuffled, only sketches. Each sketch covers its own share of the buckets, so the
+    running unions are independent and their estimates add up.
     """
-    return aggregate(
+    sketches = aggregate(
         partial_term_totals(spread(mails), settings, "batch_no"),
-        ["key as batch_no"],
-        "ifnull(sum(occurrences), 0) as occurrences",
+        ["key as batch_no", f"ifnull(bucket, 0) % {_SKETCHES} as sketch_no"],
+        "sum(occurrences) as occurrences",
         f"hll_sketch_agg(term, {_SKETCH_BITS}) as sketch",
-    ).selectExpr(
-        "batch_no",
-        "occurrences",
-        "hll_sketch_estimate(sketch) as batch_terms",
-        "hll_sketch_estimate(hll_union_agg(sketch) over (order by batch_no)) as total_terms",
+    )
+    so_far = "hll_union_agg(sketch) over (partition by sketch_no order by batch_no) as so_far"
+    return aggregate(
+        sketches.selectExpr("*", so_far),
+        ["batch_no"],
+        "ifnull(sum(occurrences), 0) as occurrences",
+        "sum(hll_sketch_estimate(sketch)) as batch_terms",
+        "sum(hll_sketch_estimate(so_far)) as total_terms",
     )
 
 

@@ -14,7 +14,8 @@ def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSess
     }
     if local_cores:
         settings |= {
-            "spark.master": f"local[{local_cores}]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": f"local[{local_cores},2]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.ui.showConsoleProgress": "false",

@@ -42,6 +42,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = f"{shared_root(spark)}/scratch-{uuid4().hex}"
         self._files = Files(spark, self._folder)
         self._files.make_folder(self._folder)
@@ -57,4 +58,4 @@ class Scratch:
         """Compute ``rows`` once, write them, and return them as read back."""
         path = f"{self._folder}/{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

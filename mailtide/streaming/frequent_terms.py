@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.functions.features import FeatureSettings
 from mailtide.functions.labels import HAM, HAS_KNOWN_LABEL, IS_SPAM, SPAM
-from mailtide.operators.frames import aggregate, cached
+from mailtide.operators.frames import aggregate, small_frame
 from mailtide.operators.term_totals import partial_term_totals
+from mailtide.sources.scratch import Scratch
 from mailtide.streaming.job import StreamJob
 
 _STATE_SCHEMA = "label string, term string, occurrences bigint, missed bigint, class_total bigint"
@@ -41,26 +42,28 @@ class FrequentTerms(StreamJob):
             "ifnull(max(class_total), 0) as before",
             "ifnull(sum(added), 0) as added",
         )
-        with cached(merged):
-            totals = aggregate(merged, ["label"], "max(before)", "sum(added)").collect()
-            before = _by_label({label: old for label, old, _ in totals})
-            after = _by_label({label: old + added for label, old, added in totals})
-            # A term new to the state may have been forgotten with up to this many occurrences.
-            missed = f"ifnull(missed, floor({self.error}d * {before})) as missed"
-            counts = merged.where("term is not null").selectExpr(
-                "label", "term", "occurrences", missed, f"{after} as class_total"
-            )
-            kept = counts.where(f"occurrences + missed > {self.error}d * class_total")
-            # A row without a term keeps the total even if every term is forgotten.
-            keepers = self.spark.sql(f"select explode(array('{HAM}', '{SPAM}')) as label")
-            keepers = keepers.selectExpr("label", f"{after} as class_total")
-            self.state.replace(kept.unionByName(keepers, allowMissingColumns=True), epoch)
+        with Scratch(self.spark) as scratch:
+            self.state.replace(self._forget_rare_terms(scratch.store(merged)), epoch)
 
     def frequent(self, share: float = 0.001) -> DataFrame:
         """Every term with at least this share of its label's total, and none ``error`` below it."""
         likely = self.state.read().where(f"occurrences + missed >= {share} * class_total")
         return likely.select("label", "term", "occurrences", "class_total")
 
+    def _forget_rare_terms(self, merged: DataFrame) -> DataFrame:
+        totals = aggregate(merged, ["label"], "max(before)", "sum(added)").collect()
+        before = {label: old for label, old, _ in totals}
+        after = {label: old + added for label, old, added in totals}
+        # A term new to the state may have been forgotten with up to this many occurrences.
+        missed = f"ifnull(missed, floor({self.error}d * {_by_label(before)})) as missed"
+        counts = merged.where("term is not null").selectExpr(
+            "label", "term", "occurrences", missed, f"{_by_label(after)} as class_total"
+        )
+        kept = counts.where(f"occurrences + missed > {self.error}d * class_total")
+        # A row without a term keeps a label's total even if all its terms are forgotten.
+        bare_totals = small_frame(self.spark, after.items(), "label string, class_total bigint")
+        return kept.unionByName(bare_totals, allowMissingColumns=True)
+
 
 def _by_label(values: dict[str, int]) -> str:
     return f"if({IS_SPAM}, {values.get(SPAM, 0)}L, {values.get(HAM, 0)}L)"

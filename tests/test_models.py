@@ -116,6 +116,13 @@ class TestNetwork:
         assert model.layers.out_bias[0] == approx(0.001, abs=1e-6)
         assert model.partial_fit(example_frame(spark, [[1, 0]] * 401, 1), 401).steps == 4
 
+    def test_unused_weights_decay_to_zero_and_not_to_subnormal_floats(self, spark, tiny):
+        one_row_batches = example_frame(spark, [[1, 0]] * 1700, 1, batches=np.arange(1700))
+        model = replace(tiny, parameters=tiny.parameters / 100).partial_fit(one_row_batches, 1700)
+        sizes = np.abs(np.concatenate([model.parameters, model.optimiser_state]))
+        assert model.steps == 1700 and not sizes.all()
+        assert sizes[sizes > 0].min() >= np.finfo(np.float32).tiny
+
     def test_gradient_matches_finite_differences(self):
         (points, classes), model = two_topics(7, width=5), Network.untrained(5, units=3)
 
