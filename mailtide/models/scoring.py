@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtide.functions.literals import array_literal
 from mailtide.functions.vectors import VectorBatch
 from mailtide.models.base import MAX_BROADCAST_BYTES, Model, Scorer
 from mailtide.operators.frames import arrow_table
@@ -60,9 +60,8 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
 def score_variants(rows: DataFrame, variants: Mapping[tuple, Model], key_schema: str) -> DataFrame:
     """Like :func:`score_all`, telling models apart by the values of several key columns."""
     numbered = {str(number): model for number, model in enumerate(variants.values())}
-    keys = json.dumps(arrow_table(variants, key_schema).to_pylist())
-    key = F.from_json(F.lit(keys), f"array<struct<{key_schema}>>")[F.expr("int(model)")]
-    scored = score_all(rows, numbered).withColumn("key", key)
+    keys = array_literal(arrow_table(variants, key_schema).to_pylist(), f"struct<{key_schema}>")
+    scored = score_all(rows, numbered).withColumn("key", keys[F.expr("int(model)")])
     return scored.select(*rows.columns, "key.*", "prediction", "score")
 
 

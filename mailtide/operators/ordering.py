@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtide.functions.literals import array_literal
 from mailtide.operators.frames import aggregate
 from mailtide.sources.scratch import Scratch
 
@@ -32,7 +32,7 @@ def with_position(
     range_no = f"cast(slot >> {_ROW_BITS} as int)"
     sizes = dict(aggregate(stored, [range_no], "count(*)").collect())
     starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0)))]
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.expr(range_no))
+    start = array_literal(starts, "bigint")[F.expr(range_no)]
     position = start + F.expr(f"slot & {2**_ROW_BITS - 1}")
     return stored.withColumn("position", position).drop("slot"), sum(sizes.values())
 

@@ -6,25 +6,17 @@ than a rare one.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.functions import text
-from mailtide.functions.features import FeatureSettings, term_counts
-from mailtide.functions.labels import HAM, IS_HAM, IS_SPAM, SPAM
-from mailtide.models import KMeans, LinearSvm
-from mailtide.models.scoring import score
+from mailtide.functions.features import FeatureSettings
 from mailtide.operators.frames import aggregate, small_frame, spread
-from mailtide.operators.mails import with_features
-from mailtide.operators.ordering import top_per_group
 from mailtide.operators.term_totals import partial_term_totals
-from mailtide.sources.scratch import Scratch
 
 # Eight sketches of 2^12 registers each have a standard error of 0.6% in their sum.
 _SKETCHES, _SKETCH_BITS = 8, 12
-_TOP_TERM = "min_by(term, struct(-occurrences, term)) filter (where term is not null) as top_term"
+TOP_TERM = "min_by(term, struct(-occurrences, term)) filter (where term is not null) as top_term"
 
 
 def stop_word_hits(mails: DataFrame, stop_words: text.StopWords) -> DataFrame:
@@ -79,7 +71,7 @@ def hash_collisions(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
         "count(term) as n_terms",
         "sum(occurrences) as occurrences",
         "sum(n_mails) as n_mails",
-        _TOP_TERM,
+        TOP_TERM,
         "try_divide(max(occurrences), sum(occurrences)) as top_share",
     )
 
@@ -104,62 +96,3 @@ def vocabulary_growth(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
         "sum(hll_sketch_estimate(sketch)) as batch_terms",
         "sum(hll_sketch_estimate(so_far)) as total_terms",
     )
-
-
-def telling_buckets(examples: DataFrame, settings: FeatureSettings, limit: int) -> DataFrame:
-    """Per label, the buckets that speak most for it under naive Bayes, named by their top term."""
-    counted = partial_term_totals(spread(examples), settings, "label")
-    per_term = aggregate(
-        counted.where("term is not null").withColumnRenamed("key", "label"),
-        ["bucket", "term"],
-        "sum(occurrences) as occurrences",
-        f"sum(if({IS_SPAM}, share, 0)) as spam",
-        f"sum(if({IS_HAM}, share, 0)) as ham",
-    )
-    per_bucket = aggregate(per_term, ["bucket"], _TOP_TERM, "sum(spam) as spam", "sum(ham) as ham")
-    log_prob = "ln(({0} + 1) / (sum({0}) over (partition by label) + {1}))".format
-    log_ratio = f"{log_prob('spam', settings.n_buckets)} - {log_prob('ham', settings.n_buckets)}"
-    sides = per_bucket.selectExpr("*", f"stack(2, '{SPAM}', 1, '{HAM}', -1) as (label, sign)")
-    rated = sides.selectExpr("*", f"{log_ratio} as log_ratio")
-    top = top_per_group(rated, ["label"], "round(sign * log_ratio, 9) desc, bucket", limit)
-    return top.select("label", "place", "bucket", "log_ratio", "top_term")
-
-
-def telling_cluster_terms(
-    mails: DataFrame, settings: FeatureSettings, model: KMeans, limit: int, scratch: Scratch
-) -> DataFrame:
-    """Per cluster, the terms found in a larger share of its mails than of all others."""
-    assigned = score(with_features(mails, settings), model)
-    counted = partial_term_totals(assigned, settings, "int(prediction)")
-    per_term = aggregate(counted, ["key as cluster", "term"], "sum(n_mails) as n_mails")
-    counts = scratch.store(per_term)
-    sizes = dict(counts.where("term is null").select("cluster", "n_mails").collect())
-    size = f"array({', '.join(f'{sizes.get(n, 0)}L' for n in range(len(model.centres)))})[cluster]"
-    elsewhere = "sum(n_mails) over (partition by term) - n_mails"
-    other_share = f"ifnull(try_divide({elsewhere}, {sum(sizes.values())} - {size}), 0)"
-    gaps = counts.where("term is not null").selectExpr(
-        "*", f"n_mails / {size} - {other_share} as share_gap"
-    )
-    top = top_per_group(gaps, ["cluster"], "round(share_gap, 9) desc, term", limit)
-    return top.select("cluster", "place", "term", "n_mails", "share_gap")
-
-
-def explain_spam_verdicts(
-    mails: DataFrame, settings: FeatureSettings, model: LinearSvm, limit: int
-) -> DataFrame:
-    """For each mail that the model flags, the terms that add most to its margin. No shuffle."""
-    weights = F.from_json(F.lit(json.dumps(model.weights.tolist())), "array<double>")
-    parts = F.transform(
-        term_counts(F.col("message"), settings),
-        lambda part: part.withField("push", part["share"] * weights[part["bucket"]]),
-    )
-    margin = f"aggregate(parts, {model.intercept!r}d, (total, part) -> total + part.push)"
-    ranked = """sort_array(transform(filter(parts, part -> part.push > 0), part ->
-                    struct(-round(part.push, 12) as rank, part.term as term, part.push as push)))"""
-    strongest = f"posexplode(if({margin} > 0, slice({ranked}, 1, {limit}), null)) as (index, part)"
-    return (
-        spread(mails)
-        .select("mail_id", parts.alias("parts"))
-        .selectExpr("mail_id", strongest)
-        .selectExpr("mail_id", "index + 1 as place", "part.term", "part.push as contribution")
-    )

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from mailtide.models import NaiveBayes, multiclass_bayes
 from mailtide.models.bayes_by_batch import leave_one_batch_out, quality_after_each_batch
 from mailtide.models.bayes_curve import learning_curve
+from mailtide.models.explanations import telling_buckets
 from mailtide.models.scoring import score
 from mailtide.operators import metrics
-from mailtide.operators.batching import ARRIVAL_ORDER, BATCH_SIZES
 from mailtide.operators.holdout import HOLDOUT_ONE_IN
 from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import with_position
-from mailtide.operators.vocabulary import telling_buckets
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version, version_name
 from mailtide.sources.scratch import Scratch, job_folder
+from mailtide.training.batching import ARRIVAL_ORDER, BATCH_SIZES
 
 TOP_FEATURES = 50
 

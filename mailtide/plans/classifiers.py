@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.concurrency import gather, prefetch
 from mailtide.models import Model
+from mailtide.models.explanations import explain_spam_verdicts
 from mailtide.models.linear_svm import PENALTY
 from mailtide.models.scoring import measure, score
 from mailtide.models.svm_solver import fit_converged
-from mailtide.operators.batching import archive_batches, learn, reshuffled_passes
 from mailtide.operators.frames import cached, small_frame
 from mailtide.operators.metrics import ACCURACY, HINGE_LOSS, LOG_LOSS, PROBABILITY
-from mailtide.operators.vocabulary import explain_spam_verdicts
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.scratch import Scratch, job_folder
+from mailtide.training.batching import archive_batches, learn, reshuffled_passes
 
 LOSSES = {"svm": HINGE_LOSS, "mlp": LOG_LOSS}
 N_PASSES = 5

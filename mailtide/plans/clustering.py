@@ -13,16 +13,16 @@ from mailtide.functions.draws import draw
 from mailtide.functions.labels import HAM, IS_HAM, IS_SPAM, SPAM
 from mailtide.functions.vectors import from_dense
 from mailtide.models import KMeans, lloyd
+from mailtide.models.explanations import telling_cluster_terms
 from mailtide.models.kmeans import N_CLUSTERS, seed_centres
 from mailtide.models.scoring import score, score_all
 from mailtide.operators import metrics
-from mailtide.operators.batching import archive_batches
 from mailtide.operators.frames import aggregate, cached, small_frame, spread
 from mailtide.operators.mails import with_features
-from mailtide.operators.vocabulary import telling_cluster_terms
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.scratch import Scratch, job_folder
+from mailtide.training.batching import archive_batches
 
 TOP_TERMS = 20
 MAX_REFINEMENTS = 20

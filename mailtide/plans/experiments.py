@@ -12,11 +12,11 @@ from mailtide.functions.labels import IS_HAM, IS_SPAM
 from mailtide.models import CLASSIFIER_KINDS, Model
 from mailtide.models.scoring import score_all
 from mailtide.operators import metrics
-from mailtide.operators.batching import archive_batches, equal_batches
 from mailtide.operators.frames import aggregate, small_frame
-from mailtide.operators.monitors import holdout_scores
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.scratch import Scratch
+from mailtide.training.batching import archive_batches, equal_batches
+from mailtide.training.monitors import holdout_scores
 
 # On 30,000 mails these give batches of 500, 1,000, 2,000 and 5,000.
 BATCH_COUNTS = (60, 30, 15, 6)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.functions.draws import draw
 from mailtide.functions.labels import HAS_KNOWN_LABEL, IS_HAM, IS_SPAM
-from mailtide.operators.batching import ARRIVAL_ORDER, BATCH_SIZES
-from mailtide.operators.frames import aggregate
+from mailtide.operators.frames import aggregate, spread
 from mailtide.operators.holdout import with_holdout
 from mailtide.operators.mails import classes_per_batch, with_status
 from mailtide.operators.ordering import with_position
@@ -16,25 +15,26 @@ from mailtide.sources.catalog import MAIL_SCHEMA, Catalog
 from mailtide.sources.scratch import Scratch, job_folder
 from mailtide.sources.sinks import AppendTable, route
 from mailtide.streaming.landing import RecordLanding
+from mailtide.training.batching import ARRIVAL_ORDER, BATCH_SIZES
 
 
 def wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the training lines: subject, message and encoded label."""
-    records = parse_lines(Catalog(spark, data_dir).table("train_lines")).where(IS_RECORD)
+    records = parse_lines(_train_lines(spark, data_dir)).where(IS_RECORD)
     return records.select("line_id", "tick", "record_key", "subject", "message", "label")
 
 
 def wire_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine unreadable lines and invalid records with their text, and list the reasons."""
     quarantine = AppendTable(spark, f"{job_folder(spark, out)}/quarantine", REJECT_SCHEMA)
-    parsed = parse_lines(Catalog(spark, data_dir).table("train_lines"))
+    parsed = parse_lines(_train_lines(spark, data_dir))
     quarantine.append(parsed.where(IS_REJECT), epoch=0)
     return quarantine.read().drop("raw_text")
 
 
 def strict_tick_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which one-second batches a trainer that tolerates no fault would accept, skip or refuse."""
-    return check_ticks(Catalog(spark, data_dir).table("train_lines"))
+    return check_ticks(_train_lines(spark, data_dir))
 
 
 def ingest_stream_to_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -83,3 +83,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     # Finding the examples reads the message text, so it is done once for the split's three passes.
     keys = Scratch(spark).store(examples.select("mail_id", "batch_no", "label"))
     return with_holdout(keys.withColumn("draw", draw("mail_id")), ["batch_no"]).drop("draw")
+
+
+def _train_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(Catalog(spark, folder).table("train_lines"))

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtide.concurrency import map_concurrently
 from mailtide.models import MODEL_TYPES
 from mailtide.operators.frames import small_frame, union_all
-from mailtide.operators.monitors import CentreDrift, HoldoutScore, Monitor, ScoreBeforeLearning
 from mailtide.operators.wire import TICK
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version, version_name
 from mailtide.sources.scratch import job_folder
 from mailtide.streaming.evaluator import REPORTS, Evaluator
 from mailtide.streaming.trainer import Trainer
+from mailtide.training.monitors import CentreDrift, HoldoutScore, Monitor, ScoreBeforeLearning
 
 
 def train(

@@ -7,11 +7,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from mailtide.functions.labels import HAS_KNOWN_LABEL
-from mailtide.operators.batching import Batch
 from mailtide.operators.frames import aggregate
 from mailtide.operators.holdout import HOLDOUT_ONE_IN, holdout_size
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
+from mailtide.training.batching import Batch
 
 
 class ShuffledTicks:

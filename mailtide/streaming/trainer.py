@@ -14,15 +14,15 @@ from mailtide.concurrency import map_concurrently, prefetch
 from mailtide.functions.features import FeatureSettings
 from mailtide.functions.labels import HAS_KNOWN_LABEL
 from mailtide.models import MODEL_TYPES
-from mailtide.operators.batching import learn
 from mailtide.operators.frames import arrow_table
-from mailtide.operators.monitors import HoldoutScore, Monitor
 from mailtide.operators.wire import IS_RECORD, reject
 from mailtide.sources.files import Files
 from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.scratch import Scratch
 from mailtide.streaming.landing import FeatureLanding
 from mailtide.streaming.ticks import ShuffledTicks
+from mailtide.training.batching import learn
+from mailtide.training.monitors import HoldoutScore, Monitor
 
 _log = logging.getLogger(__name__)
 

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailtide.concurrency import prefetch
 from mailtide.functions.draws import draw
-from mailtide.functions.features import FeatureSettings
+from mailtide.functions.features import FeatureSettings, hashed_features
 from mailtide.models import Model
 from mailtide.operators.frames import aggregate, without_tiny_tasks
 from mailtide.operators.holdout import holdout_cuts, holdout_size, with_holdout
-from mailtide.operators.mails import with_features
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
 
@@ -121,9 +121,14 @@ def equal_batches(
     numbered, n_rows = with_position(texts, ARRIVAL_ORDER, scratch)
     n_slices = math.lcm(*batch_counts)
     slice_no = f"int(position * {n_slices} div {max(n_rows, 1)}) as slice"
-    sliced = numbered.withColumn("draw", draw("mail_id")).selectExpr("*", slice_no)
-    features = with_features(sliced, settings).select("slice", "draw", "label", "features")
-    stored = scratch.store(features, ["slice"])
+    # The rows stay in their order, so each task writes to only a few slices.
+    sliced = numbered.select(
+        F.expr(slice_no),
+        draw("mail_id").alias("draw"),
+        "label",
+        hashed_features(F.col("message"), settings).alias("features"),
+    )
+    stored = scratch.store(sliced, ["slice"])
 
     in_every_cut = stored.selectExpr(
         f"explode(array({', '.join(map(str, batch_counts))})) as n_batches", "slice", "draw"

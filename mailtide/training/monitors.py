@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from mailtide.concurrency import gather
 from mailtide.models import Model
 from mailtide.models.scoring import measure, score
-from mailtide.operators.batching import BatchedTable, Step
 from mailtide.operators.frames import aggregate, small_frame
 from mailtide.operators.metrics import N_CORRECT
+from mailtide.training.batching import BatchedTable, Step
 
 
 class Monitor:

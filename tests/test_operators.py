@@ -6,11 +6,11 @@ from mailtide.functions.draws import draw
 from mailtide.functions.features import FeatureSettings
 from mailtide.models import NaiveBayes
 from mailtide.operators import reduction
-from mailtide.operators.batching import equal_batches
 from mailtide.operators.frames import aggregate, broadcast_if_small, spread
 from mailtide.operators.holdout import with_holdout
 from mailtide.operators.ordering import aggregate_with_median, with_position
 from mailtide.sources.scratch import Scratch
+from mailtide.training.batching import equal_batches
 from tests.helpers import rows
 
 
