@@ -7,6 +7,7 @@ import logging
 import signal
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.functions.features import N_BUCKETS, FeatureSettings
@@ -14,8 +15,8 @@ from mailtide.models import MODEL_TYPES
 from mailtide.session import get_session
 from mailtide.sources.catalog import english_stop_words, read_stop_words
 from mailtide.sources.lines import recorded_lines, socket_lines, text_lines
-from mailtide.sources.model_store import ModelStore, Version
-from mailtide.streaming.evaluator import REPORTS, Evaluator, RefreshingEvaluator, pin
+from mailtide.sources.model_store import ModelStore, ModelTable, Version, pin
+from mailtide.streaming.evaluator import REPORTS, Evaluator, RefreshingEvaluator
 from mailtide.streaming.job import StreamJob
 from mailtide.streaming.landing import SpamFilter
 from mailtide.streaming.trainer import Trainer
@@ -30,13 +31,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(get_session(args.local), args)
-    except (LookupError, ValueError) as problem:
+    except (AnalysisException, LookupError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    words = read_stop_words(spark, args.stop_words) if args.stop_words else english_stop_words()
-    settings = FeatureSettings(words, args.buckets)
+    settings = _feature_settings(spark, args)
     job = Trainer(spark, args.out, settings, args.kinds, keep_last=args.keep, strict=args.strict)
     _run(job, args)
     for kind in args.kinds:
@@ -46,6 +46,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.refresh:
+        if args.model not in MODEL_TYPES:
+            raise ValueError(f"--refresh follows a kind: {', '.join(MODEL_TYPES)}")
         store = ModelStore(spark, args.store)
         job = RefreshingEvaluator(spark, args.out, store, args.model, strict=args.strict)
     else:
@@ -62,8 +64,14 @@ def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _pinned_model(spark: SparkSession, args: argparse.Namespace) -> Version:
-    store = ModelStore(spark, args.store)
-    return pin(spark, args.out, store.latest(args.model) or store.load(args.model))
+    table = ModelTable(spark, args.store, _feature_settings(spark, args))
+    (version,) = table.current(args.model) if args.model in MODEL_TYPES else table.load(args.model)
+    return pin(spark, args.out, version)
+
+
+def _feature_settings(spark: SparkSession, args: argparse.Namespace) -> FeatureSettings:
+    words = read_stop_words(spark, args.stop_words) if args.stop_words else english_stop_words()
+    return FeatureSettings(words, args.buckets)
 
 
 def _run(
@@ -112,18 +120,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch")
     stream.add_argument("--strict", action="store_true", help="fail on a bad line or record")
     stream.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    features = stream.add_argument_group("features", "ignored for a model saved with its own")
+    features.add_argument("--stop-words", metavar="PATH", help="default: Spark's English list")
+    features.add_argument("--buckets", type=int, default=N_BUCKETS)
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("model", help="a name such as svm_v3, or a kind for its latest version")
-    saved.add_argument("--store", required=True, help="the 'models' folder of a training job")
+    saved.add_argument("--store", required=True, help="a trainer's 'models' folder or like table")
 
     parser = argparse.ArgumentParser(prog="mailtide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     train = commands.add_parser("train", parents=[stream], help="learn and save models per tick")
     train.add_argument("kinds", nargs="+", choices=list(MODEL_TYPES))
-    train.add_argument("--stop-words", metavar="PATH", help="default: Spark's English list")
-    train.add_argument("--buckets", type=int, default=N_BUCKETS)
     train.add_argument("--keep", type=int, metavar="N", help="keep only this run's last N versions")
     train.set_defaults(run=_train)
 

@@ -58,7 +58,10 @@ def cluster(
     seeds, chosen = seed_centres(rows, max(cluster_counts), width)
     if not chosen:
         seeds = np.zeros((max(cluster_counts), width))
-    first = cluster_totals(rows, [seeds[:count] for count in cluster_counts])
+    # Seeding favours outliers, so the smaller divisions start from the most populous clusters.
+    (seeded,) = cluster_totals(rows, [seeds])
+    starts = seeded.means()[np.argsort(-seeded.sizes, kind="stable")]
+    first = cluster_totals(rows, [starts[:count] for count in cluster_counts])
     divisions = unsettled = dict(zip(cluster_counts, first))
     for _ in range(MAX_ITERATIONS):
         refined = zip(unsettled, _refine(rows, unsettled.values()))

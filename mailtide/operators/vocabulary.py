@@ -82,9 +82,12 @@ def vocabulary_growth(mails: DataFrame, settings: FeatureSettings) -> DataFrame:
     Terms are never shuffled, only sketches. Each sketch covers its own share of the buckets, so the
     running unions are independent and their estimates add up.
     """
+    # A batch's row without a term goes to every sketch, so that even a tiny batch has them all.
+    owners = f"if(term is null, sequence(0, {_SKETCHES - 1}), array(bucket % {_SKETCHES}))"
+    terms = partial_term_totals(spread(mails), settings, "batch_no")
     sketches = aggregate(
-        partial_term_totals(spread(mails), settings, "batch_no"),
-        ["key as batch_no", f"ifnull(bucket, 0) % {_SKETCHES} as sketch_no"],
+        terms.selectExpr("*", f"explode({owners}) as sketch_no"),
+        ["key as batch_no", "sketch_no"],
         "sum(occurrences) as occurrences",
         f"hll_sketch_agg(term, {_SKETCH_BITS}) as sketch",
     )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.concurrency import map_concurrently
 from mailtide.models import MODEL_TYPES
-from mailtide.operators.frames import small_frame, union_all
+from mailtide.operators.frames import aggregate, small_frame, union_all
 from mailtide.operators.wire import TICK
 from mailtide.sources.catalog import Catalog
-from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version, version_name
+from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version
 from mailtide.sources.scratch import job_folder
 from mailtide.streaming.evaluator import REPORTS, Evaluator
 from mailtide.streaming.trainer import Trainer
@@ -78,12 +78,12 @@ def train_then_evaluate(spark: SparkSession, data_dir: str, out: str | None = No
     data, folder = Catalog(spark, data_dir), job_folder(spark, out)
     store = train(data, list(MODEL_TYPES), f"{folder}/training").store
     saved = store.table().rows.selectExpr("model_name as model", "kind", "version_no", "rows_seen")
-    last = saved.where("rows_seen > 0").groupBy("kind").max("version_no").collect()
-    if not last:
+    last = aggregate(saved.where("rows_seen > 0"), ["kind"], "max_by(model, version_no) as name")
+    names = [row.name for row in last.collect()]
+    if not names:
         schema = "kind string, tick bigint, rows_seen bigint, n_records bigint, accuracy double"
         return small_frame(spark, [], schema)
 
-    names = [version_name(kind, version_no) for kind, version_no in last]
     reports = evaluate(data, store.folder, names, f"{folder}/evaluation").summaries[REPORTS].read()
     scores = reports.where("row_kind = 'accuracy'").join(saved, "model")
     return scores.selectExpr("kind", "tick", "rows_seen", "support as n_records", "f1 as accuracy")

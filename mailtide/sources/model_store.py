@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.features import FeatureSettings
 from mailtide.models import MODEL_TYPES, Model
-from mailtide.operators.frames import aggregate, arrow_schema
+from mailtide.operators.frames import arrow_schema
 from mailtide.sources.files import Files
 
+_log = logging.getLogger(__name__)
+
 # The last four columns may be missing from a table; they then read as null.
 MODEL_SCHEMA = """
     model_name string, kind string, version_no int, is_complete boolean, rows_seen bigint,
@@ -62,36 +65,37 @@ class ModelTable:
 
     def current(self, *kinds: str) -> list[Version]:
         """The complete version with the highest number, for each of the given kinds."""
-        newest = aggregate(self._complete(kinds), ["kind"], "max_by(struct(*), version_no) as row")
-        found = {version.model.kind: version for version in self._load(newest.select("row.*"))}
-        if missing := [kind for kind in kinds if kind not in found]:
+        names = {kind: self.names(kind) for kind in kinds}
+        if missing := [kind for kind in kinds if not names[kind]]:
             raise LookupError(f"no complete saved model of kind {', '.join(missing)}")
-        return [found[kind] for kind in kinds]
+        return self.load(*(names[kind][-1] for kind in kinds))
+
+    def names(self, *kinds: str) -> list[str]:
+        """The complete versions of the given kinds, oldest first."""
+        return [row.model_name for row in self._index if row.is_complete and row.kind in kinds]
 
-    def named(self, name: str) -> Version:
-        found = self._load(self._complete(MODEL_TYPES).where(F.col("model_name") == name).limit(1))
-        if not found:
-            raise LookupError(f"no complete saved model named {name}")
-        return found[0]
+    def load(self, *names: str) -> list[Version]:
+        if missing := set(names) - set(self.names(*MODEL_TYPES)):
+            raise LookupError(f"no complete saved model named {', '.join(sorted(missing))}")
+        table = self.rows.where(F.col("model_name").isin(*names)).toArrow()
+        found = (_from_row(table.slice(row, 1), self._settings) for row in range(table.num_rows))
+        by_name = {version.name: version for version in found}
+        return [by_name[name] for name in names]
 
     def pages(self, *kinds: str) -> Iterator[list[Version]]:
         """All complete versions of the given kinds, a bounded number at a time."""
-        complete = self._complete(kinds)
-        names = enumerate(row[0] for row in complete.select("model_name").toLocalIterator())
-        for _, page in groupby(names, lambda numbered: numbered[0] // _VERSIONS_PER_PAGE):
-            yield self._load(complete.where(F.col("model_name").isin([name for _, name in page])))
+        names = self.names(*kinds)
+        for start in range(0, len(names), _VERSIONS_PER_PAGE):
+            yield self.load(*names[start : start + _VERSIONS_PER_PAGE])
 
     def next_version_no(self, kind: str) -> int:
         """One above every number in use, also by incomplete rows."""
-        highest = self.rows.where(F.col("kind") == kind).agg(F.max("version_no")).first()[0]
-        return (highest or 0) + 1
-
-    def _complete(self, kinds: Iterable[str]) -> DataFrame:
-        return self.rows.where("is_complete").where(F.col("kind").isin(*kinds))
+        return max((row.version_no for row in self._index if row.kind == kind), default=0) + 1
 
-    def _load(self, rows: DataFrame) -> list[Version]:
-        table = rows.toArrow()
-        return [_from_row(table.slice(row, 1), self._settings) for row in range(table.num_rows)]
+    @cached_property
+    def _index(self) -> list[Row]:
+        """One short row per version, so that only the wanted parameters are ever read."""
+        return sorted(self.rows.select("version_no", "model_name", "kind", "is_complete").collect())
 
 
 class ModelStore:
@@ -153,6 +157,17 @@ class ModelStore:
         return f"{self.folder}/{name}.parquet"
 
 
+def pin(spark: SparkSession, job_folder: str, version: Version) -> Version:
+    """The model with which the job in a folder began: ``version``, unless this is a restart."""
+    pinned = ModelStore(spark, f"{job_folder}/pinned")
+    for earlier in filter(None, map(pinned.latest, MODEL_TYPES)):
+        if earlier.name != version.name:
+            _log.warning("%s goes on with %s, not %s", job_folder, earlier.name, version.name)
+        return earlier
+    pinned.save(version)
+    return version
+
+
 def _to_row(version: Version) -> pa.Table:
     fields = {"out_bias": 0.0, "options": {}} | version.model.to_fields()
     fields |= {

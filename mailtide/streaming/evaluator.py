@@ -13,7 +13,7 @@ from mailtide.models.scoring import VERDICTS_TYPE, verdicts
 from mailtide.operators import metrics
 from mailtide.operators.frames import aggregate
 from mailtide.operators.wire import IS_RECORD, IS_REJECT
-from mailtide.sources.model_store import ModelStore, Version, version_name
+from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.sinks import route
 from mailtide.streaming.job import StreamJob
 from mailtide.streaming.landing import featurise
@@ -92,7 +92,7 @@ class Evaluator(StreamJob):
 class RefreshingEvaluator(Evaluator):
     """Scores each micro-batch with the newest model of a kind, while a trainer adds to the store.
 
-    Until the first model is saved it waits, for at most ``patience`` seconds, and reads no further.
+    It is ready once there is a first model, for which it waits at most ``patience`` seconds.
     """
 
     def __init__(
@@ -105,28 +105,19 @@ class RefreshingEvaluator(Evaluator):
         strict: bool = False,
         patience: float = 3600,
     ):
-        super().__init__(spark, folder, [], summaries, strict)
-        self._store, self._kind, self._patience = store, kind, patience
+        deadline = time.monotonic() + patience
+        while not (first := store.latest(kind)):
+            if time.monotonic() >= deadline:
+                raise LookupError(f"no saved model of kind {kind} in {store.folder}")
+            time.sleep(1)
+        super().__init__(spark, folder, [first], summaries, strict)
+        self._store, self._kind = store, kind
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        deadline = time.monotonic() + self._patience
-        while not (numbers := self._store.version_numbers(self._kind)):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no {self._kind} model has appeared in {self._store.folder}")
-            time.sleep(0.2)
-        if not self.versions or self.versions[0].version_no != numbers[-1]:
-            self.versions = [self._store.load(version_name(self._kind, numbers[-1]))]
+        if self._store.version_numbers(self._kind)[-1] > self.versions[0].version_no:
+            self.versions = [self._store.latest(self._kind)]
         super().process(lines, epoch)
 
 
-def pin(spark: SparkSession, folder: str, version: Version) -> Version:
-    """The model with which the job in ``folder`` began: ``version``, unless this is a restart."""
-    pinned = ModelStore(spark, f"{folder}/pinned")
-    if earlier := pinned.latest(version.model.kind):
-        return earlier
-    pinned.save(version)
-    return version
-
-
 def _add_counts(counts: DataFrame) -> DataFrame:
     return aggregate(counts, [*_KEYS, "label", "prediction"], "sum(n) as n")

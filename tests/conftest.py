@@ -12,6 +12,9 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Tests run many tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     session = get_session(local_cores=4, memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     return session

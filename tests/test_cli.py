@@ -24,7 +24,13 @@ def test_train_then_evaluate_then_filter(run, data_root, tmp_path):
     assert run("filter", "nb", *common, "--out", tmp_path / "sorted").startswith("spam: ")
 
 
+def test_a_table_of_saved_models_serves_as_a_store(run, data_root, tmp_path):
+    tables = {"--store": "saved_models", "--stop-words": "stop_words", "--recorded": "test_lines"}
+    options = (f"{option}={data_root}/sf0.001/{name}.parquet" for option, name in tables.items())
+    assert "kmeans_v" in run("evaluate", "kmeans", *options, "--out", tmp_path)
+
+
 def test_a_missing_model_is_reported(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("evaluate", "svm_v7", "--store", tmp_path, "--text", tmp_path, "--out", tmp_path)
-    assert "no saved model named svm_v7" in capsys.readouterr().err
+    assert "no complete saved model named svm_v7" in capsys.readouterr().err

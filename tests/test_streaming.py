@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from mailtide.functions.features import FeatureSettings
 from mailtide.models import LinearSvm
 from mailtide.sources.files import Files
 from mailtide.sources.lines import recorded_lines, socket_lines, text_lines
-from mailtide.sources.model_store import Version
-from mailtide.streaming.evaluator import ACCURACY, Evaluator, RefreshingEvaluator, pin
+from mailtide.sources.model_store import Version, pin
+from mailtide.streaming.evaluator import ACCURACY, Evaluator, RefreshingEvaluator
 from mailtide.streaming.frequent_terms import FrequentTerms
 from mailtide.streaming.landing import RecordLanding, SpamFilter
 from mailtide.streaming.trainer import Trainer
@@ -115,21 +116,32 @@ def test_a_finished_tick_sent_again_is_quarantined(spark, inbox, stream, folder)
 
 
 def test_a_live_evaluator_follows_a_live_trainer(spark, tmp_path, inbox, stream, folder):
+    def send(name, records):
+        (feed / "_draft").write_text("\n".join(map(envelope, records)))
+        (feed / "_draft").rename(feed / name)
+        training.processAllAvailable()
+
+    def new_evaluator():
+        scores = str(tmp_path / "scores")
+        return RefreshingEvaluator(spark, scores, trainer.store, "nb", [ACCURACY], patience=0)
+
     (feed := tmp_path / "feed").mkdir()
     trainer = Trainer(spark, folder, SETTINGS, ["nb"])
-    evaluator = RefreshingEvaluator(spark, f"{folder}-scores", trainer.store, "nb", [ACCURACY])
-    queries = [trainer.start(text_lines(spark, str(feed))), evaluator.start(stream)]
-    try:
-        for tick, records in enumerate([[HAM] * 5, [SPAM] * 50]):
-            (feed / "_draft").write_text("\n".join(map(envelope, records)))
-            (feed / "_draft").rename(feed / f"{tick}.txt")
-            queries[0].processAllAvailable()
-            deliver(inbox, [line(0, tick, envelope(SPAM))])
-            queries[1].processAllAvailable()
-        assert all(query.isActive for query in queries)
-    finally:
-        for query in queries:
-            query.stop()
+    with pytest.raises(LookupError):
+        new_evaluator()
+    with ExitStack() as running:
+        training = trainer.start(text_lines(spark, str(feed)))
+        running.callback(training.stop)
+        send("first.txt", [HAM] * 5)
+        evaluator = new_evaluator()
+        scoring = evaluator.start(stream)
+        running.callback(scoring.stop)
+        deliver(inbox, [line(0, 0, envelope(SPAM))])
+        scoring.processAllAvailable()
+        send("second.txt", [SPAM] * 50)
+        deliver(inbox, [line(0, 1, envelope(SPAM))])
+        scoring.processAllAvailable()
+        assert training.isActive and scoring.isActive
     assert rows(trainer.metrics("nb").select("version_no", "rows_seen")) == [(1, 4), (2, 44)]
     scores = evaluator.summaries[ACCURACY].read()
     assert rows(scores) == [("nb_v1", 0, 1, 0, 0.0), ("nb_v2", 1, 1, 1, 1.0)]
