@@ -11,6 +11,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
+from mailtide.functions.buffers import bytes_of
+
 _MASK = 0xFFFFFFFF
 # Strings advance together for this many four-byte blocks; the rare longer ones finish one by one.
 _SHARED_BLOCKS = 16
@@ -18,12 +20,10 @@ _SHARED_BLOCKS = 16
 
 def murmur3(strings: pa.Array) -> np.ndarray:
     """Signed 32-bit hash of each string's UTF-8 bytes."""
-    strings = strings.cast(pa.large_binary())
-    _, offset_buffer, byte_buffer = strings.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[strings.offset :][: len(strings) + 1]
+    content, offsets = bytes_of(strings)
     starts, lengths = offsets[:-1], np.diff(offsets)
     tails = starts + lengths // 4 * 4
-    padded = byte_buffer.to_pybytes() + bytes(4)
+    padded = content.to_pybytes() + bytes(4)
     block_at = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
 
     state = np.zeros(len(strings), np.uint32)

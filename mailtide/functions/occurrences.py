@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from mailtide.functions.buffers import bytes_of
 from mailtide.functions.murmur import murmur3
 from mailtide.functions.text import MIN_TERM_LENGTH, TERM_CHARACTERS, StopWords
 
@@ -68,9 +69,7 @@ def _owners(outer: pa.ListArray, inner: pa.ListArray) -> pa.Array:
 
 def _strip_punctuation(texts: pa.Array) -> pa.Array:
     """Works on bytes, which is safe as no ASCII byte is part of another UTF-8 character."""
-    texts = texts.cast(pa.large_string())
-    _, offset_buffer, byte_buffer = texts.buffers()
-    starts = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
+    byte_buffer, starts = bytes_of(texts)
     content = byte_buffer.to_pybytes()
     deleted = np.flatnonzero(np.frombuffer(content.translate(_IS_PUNCTUATION), bool))
     buffers = starts - np.searchsorted(deleted, starts), content.translate(None, _PUNCTUATION)

@@ -1,6 +1,8 @@
 """Sparse feature vectors, as a Spark column and as a batch of rows inside a task.
 
-A vector is a plain struct of two arrays, so stored features can be read by any Parquet tool.
+A vector is a plain struct of two arrays, which SQL and any Parquet tool can read. Spark stores,
+shuffles and converts arrays element by element, so vectors that are kept only for models to read
+are *packed*: each array becomes one run of bytes. Models accept both forms.
 """
 
 from __future__ import annotations
@@ -12,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailtide.functions.buffers import bytes_of
+
 VECTOR_TYPE = "struct<indices: array<int>, values: array<double>>"
+PACKED_TYPE = "struct<indices: binary, values: binary>"
 
+_INDEX, _VALUE = np.dtype("<i4"), np.dtype("<f8")
 _MANY_WEIGHT_ROWS = 16
 _BLOCK_VALUES = 1 << 16
 
@@ -26,6 +32,24 @@ def from_dense(values: Column) -> Column:
     )
 
 
+def packed(vector: Column) -> Column:
+    """The packed form. Applied to ``hashed_features``, it runs within the same Python call."""
+
+    @F.arrow_udf(PACKED_TYPE)
+    def pack(vectors: pa.Array) -> pa.Array:
+        return VectorBatch.from_arrow(vectors).to_packed()
+
+    return pack(vector)
+
+
+def unpacked(vector: Column) -> Column:
+    @F.arrow_udf(VECTOR_TYPE)
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return VectorBatch.from_arrow(vectors).to_arrow()
+
+    return unpack(vector)
+
+
 def entries(vector: Column) -> Column:
     """The vector as an array of ``(bucket, weight)``, ready for ``inline``."""
     return F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("weight"))
@@ -56,6 +80,10 @@ class VectorBatch:
     @classmethod
     def from_arrow(cls, vectors: pa.StructArray) -> VectorBatch:
         indices, values = vectors.flatten()
+        if not isinstance(indices, pa.ListArray):
+            (index_bytes, starts), (value_bytes, _) = bytes_of(indices), bytes_of(values)
+            numbers = np.frombuffer(index_bytes, _INDEX), np.frombuffer(value_bytes, _VALUE)
+            return cls(starts // _INDEX.itemsize, *numbers)
         offsets = indices.offsets.to_numpy()
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
@@ -65,6 +93,14 @@ class VectorBatch:
         values = pa.ListArray.from_arrays(offsets, pa.array(self.values, pa.float64()))
         return pa.StructArray.from_arrays([indices, values], ["indices", "values"])
 
+    def to_packed(self) -> pa.StructArray:
+        def as_bytes(numbers: np.ndarray, dtype: np.dtype) -> pa.Array:
+            parts = (self.offsets * dtype.itemsize).astype(np.int32), numbers.astype(dtype)
+            return pa.Array.from_buffers(pa.binary(), len(self), [None, *map(pa.py_buffer, parts)])
+
+        fields = [as_bytes(self.indices, _INDEX), as_bytes(self.values, _VALUE)]
+        return pa.StructArray.from_arrays(fields, ["indices", "values"])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -25,7 +25,7 @@ CURVE_SCHEMA = (
 )
 # A segment is held in one task's memory. It grows with the data, up to about this many rows.
 _MAX_SEGMENT_ROWS = 200_000
-_ENOUGH_SEGMENTS = 1_000
+_ENOUGH_SEGMENTS = 64
 
 
 def learning_curve(

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from mailtide.functions.labels import CLASS_INDEX, CLASSES
-from mailtide.functions.vectors import VectorBatch
+from mailtide.functions.vectors import VectorBatch, unpacked
 from mailtide.models.base import Model, Scorer, first_best
 from mailtide.operators.frames import aggregate
 
@@ -22,6 +23,8 @@ ROW_BUCKET = -1
 
 def explode_features(rows: DataFrame, *kept: str) -> DataFrame:
     """One row of ``bucket`` and ``weight`` per vector entry, and one for ``ROW_BUCKET``."""
+    if not isinstance(rows.schema["features"].dataType["indices"].dataType, ArrayType):
+        rows = rows.withColumn("features", unpacked(F.col("features")))
     buckets = f"posexplode(concat(features.indices, array({ROW_BUCKET}))) as (entry, bucket)"
     exploded = rows.selectExpr(*kept, "features.values as weights", buckets)
     return exploded.selectExpr(*kept, "bucket", "ifnull(get(weights, entry), 1) as weight")
@@ -83,9 +86,11 @@ class NaiveBayes(Model):
 
     def log_priors(self) -> np.ndarray:
         """Minus infinity for a class without rows, which is thus never predicted."""
+        if not self.class_rows.any():
+            return np.full(len(CLASSES), -np.log(len(CLASSES)))
         weights = self.class_rows if self.learn_prior else self.class_rows > 0
         with np.errstate(divide="ignore"):
-            return np.log(weights / max(weights.sum(), 1))
+            return np.log(weights / weights.sum())
 
     def log_probabilities(self) -> np.ndarray:
         smoothed = self.feature_sums + self.smoothing

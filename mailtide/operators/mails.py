@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
 from mailtide.functions.labels import HAS_KNOWN_LABEL, encode_label
+from mailtide.functions.vectors import packed
 from mailtide.operators.frames import aggregate, spread
 
 
@@ -42,6 +43,11 @@ def with_features(scan: DataFrame, settings: FeatureSettings, text: str = "messa
     return spread(scan).withColumn("features", hashed_features(F.col(text), settings))
 
 
+def for_models(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """The given columns and the packed ``features``: the cheapest rows to store or to cache."""
+    return rows.select(*kept, packed(F.col("features")).alias("features"))
+
+
 def explode_terms(scan: DataFrame, settings: FeatureSettings, *kept: str) -> DataFrame:
     """One row per mail and distinct term, with ``bucket``, ``occurrences``, ``first_position``."""
     return spread(scan).select(*kept, F.inline(term_counts(F.col("message"), settings)))

@@ -13,6 +13,7 @@ from mailtide.models.linear_svm import PENALTY
 from mailtide.models.scoring import measure, score
 from mailtide.models.svm_solver import fit_converged
 from mailtide.operators.frames import cached, small_frame
+from mailtide.operators.mails import for_models
 from mailtide.operators.metrics import ACCURACY, HINGE_LOSS, LOG_LOSS, PROBABILITY
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version
@@ -126,4 +127,4 @@ def _train_and_score(data: Catalog, kind: str, out: str | None) -> DataFrame:
 
 
 def _labelled(data: Catalog, table: str) -> DataFrame:
-    return data.example_features(table).select("mail_id", "label", "features")
+    return for_models(data.example_features(table), "mail_id", "label")

@@ -18,7 +18,7 @@ from mailtide.models.kmeans import N_CLUSTERS, seed_centres
 from mailtide.models.scoring import score, score_all
 from mailtide.operators import metrics
 from mailtide.operators.frames import aggregate, cached, small_frame, spread
-from mailtide.operators.mails import with_features
+from mailtide.operators.mails import for_models, with_features
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.scratch import Scratch, job_folder
@@ -110,7 +110,7 @@ def kmeans_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the saved centres on the whole archive until no mail moves, at most 20 times."""
     data = Catalog(spark, data_dir)
     rows = []
-    with cached(data.mail_features("train_mails").select("features")) as mails:
+    with cached(for_models(data.mail_features("train_mails"))) as mails:
         passes = lloyd.iterations(mails, data.current_model("kmeans").centres)
         for number, totals in enumerate(islice(passes, MAX_REFINEMENTS), 1):
             clusters = enumerate(zip(totals.sizes, totals.joined, totals.inertia))
@@ -148,4 +148,4 @@ def kmeans_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drawn(rows: DataFrame, key: str, *kept: str) -> DataFrame:
-    return rows.select(key, *kept, "features", draw(key).alias("draw"))
+    return for_models(rows, key, *kept, draw(key).alias("draw"))

@@ -16,7 +16,7 @@ from mailtide.models.scoring import score_variants, verdicts
 from mailtide.models.svm_solver import fit_converged
 from mailtide.operators import metrics
 from mailtide.operators.frames import cached, small_frame, spread
-from mailtide.operators.mails import with_features
+from mailtide.operators.mails import for_models, with_features
 from mailtide.sources.catalog import Catalog
 
 SMOOTHING_EXPONENTS = (-3, -2, -1, 0, 1)
@@ -83,7 +83,7 @@ def svm_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, weight size and accuracy of near-optimal linear models for three penalties."""
     data = Catalog(spark, data_dir)
     penalties = [10.0**exponent for exponent in PENALTY_EXPONENTS]
-    with cached(data.example_features("train_mails").select("label", "features")) as train:
+    with cached(for_models(data.example_features("train_mails"), "label")) as train:
         fits = fit_converged(train, data.settings.n_buckets, penalties, PENALTY_TOLERANCE)
     fit_of = dict(zip(PENALTY_EXPONENTS, fits))
 

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.features import FeatureSettings, hashed_features
 from mailtide.functions.labels import IS_FLAGGED
-from mailtide.functions.vectors import VECTOR_TYPE
+from mailtide.functions.vectors import PACKED_TYPE, VECTOR_TYPE, packed
 from mailtide.models.scoring import score
 from mailtide.operators.wire import IS_RECORD, IS_REJECT, RECORD_SCHEMA
 from mailtide.sources.model_store import Version
 from mailtide.sources.sinks import route
 from mailtide.streaming.job import StreamJob
 
-FEATURE_SCHEMA = (
-    f"line_id bigint, tick bigint, record_key string, label string, features {VECTOR_TYPE}"
-)
+_FEATURE_KEYS = "line_id bigint, tick bigint, record_key string, label string"
 
 
 def featurise(parsed: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -43,20 +41,25 @@ class FeatureLanding(StreamJob):
     The feature settings are recorded beside the table, and later runs must use the same.
     """
 
+    packs_vectors = False
+
     def __init__(
         self, spark: SparkSession, folder: str, settings: FeatureSettings, strict: bool = False
     ):
         super().__init__(spark, folder, strict)
         self.settings = settings
-        self.features = self.append_table("features", FEATURE_SCHEMA)
+        vector_type = PACKED_TYPE if self.packs_vectors else VECTOR_TYPE
+        self.features = self.append_table("features", f"{_FEATURE_KEYS}, features {vector_type}")
         self._record_settings()
 
     def process(self, lines: DataFrame, epoch: int) -> None:
         self.land(self.parse(lines), epoch)
 
     def land(self, parsed: DataFrame, epoch: int, is_wanted: str = IS_RECORD) -> None:
-        targets = {self.features: is_wanted, self.quarantine: IS_REJECT}
-        route(featurise(parsed, self.settings), epoch, targets)
+        rows = featurise(parsed, self.settings)
+        if self.packs_vectors:
+            rows = rows.withColumn("features", packed(F.col("features")))
+        route(rows, epoch, {self.features: is_wanted, self.quarantine: IS_REJECT})
 
     def _record_settings(self) -> None:
         files, folder = self.features.files, f"{self.folder}/settings"

@@ -40,6 +40,8 @@ class Trainer(FeatureLanding):
     its scores, so a restart skips exactly the finished ticks and can restore their metrics.
     """
 
+    packs_vectors = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -16,6 +16,7 @@ from mailtide.functions.features import FeatureSettings, hashed_features
 from mailtide.models import Model
 from mailtide.operators.frames import aggregate, without_tiny_tasks
 from mailtide.operators.holdout import holdout_cuts, holdout_size, with_holdout
+from mailtide.operators.mails import for_models
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
 
@@ -100,7 +101,7 @@ def archive_batches(
     mail_features: DataFrame, scratch: Scratch, hold_out: bool = False
 ) -> BatchedTable:
     """The batches in which mail arrived, by ``batch_no``."""
-    needed = mail_features.select("batch_no", draw("mail_id").alias("draw"), "label", "features")
+    needed = for_models(mail_features, "batch_no", draw("mail_id").alias("draw"), "label")
     stored = scratch.store(needed.withColumnRenamed("batch_no", "batch"), ["batch"])
     counts = sorted(aggregate(stored, ["batch"], "count(*)").collect())
     if hold_out:
@@ -122,12 +123,8 @@ def equal_batches(
     n_slices = math.lcm(*batch_counts)
     slice_no = f"int(position * {n_slices} div {max(n_rows, 1)}) as slice"
     # The rows stay in their order, so each task writes to only a few slices.
-    sliced = numbered.select(
-        F.expr(slice_no),
-        draw("mail_id").alias("draw"),
-        "label",
-        hashed_features(F.col("message"), settings).alias("features"),
-    )
+    featured = numbered.withColumn("features", hashed_features(F.col("message"), settings))
+    sliced = for_models(featured, F.expr(slice_no), draw("mail_id").alias("draw"), "label")
     stored = scratch.store(sliced, ["slice"])
 
     in_every_cut = stored.selectExpr(

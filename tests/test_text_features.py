@@ -76,6 +76,18 @@ def test_features_match_brute_force(spark, awkward_texts):
     assert np.array_equal(vectors.VectorBatch.from_arrow(found).dense(4096), expected)
 
 
+def test_packing_loses_nothing(spark, awkward_texts):
+    def forms(value):
+        vector = hashed_features(value, SETTINGS)
+        return F.struct(vector, vectors.packed(vector), vectors.unpacked(vectors.packed(vector)))
+
+    plain, packed, restored = apply(spark, forms, awkward_texts).flatten()
+    assert restored.to_pylist() == plain.to_pylist()
+    for part in (slice(7, 90), slice(0, 0)):
+        unpacked_part = vectors.VectorBatch.from_arrow(packed[part]).to_arrow()
+        assert unpacked_part.to_pylist() == plain[part].to_pylist()
+
+
 def test_texts_without_terms_are_zero_vectors(spark):
     def summary(value):
         vector = hashed_features(value, SETTINGS)
