@@ -37,15 +37,24 @@ def with_position(
     return stored.withColumn("position", position).drop("slot"), sum(sizes.values())
 
 
+def with_position_once(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """:func:`with_position` for costly rows, which choosing the ranges would compute twice.
+
+    The numbered rows stay readable until the application ends.
+    """
+    with Scratch(rows.sparkSession) as unordered:
+        return with_position(unordered.store(rows), order_by, Scratch(rows.sparkSession))
+
+
 def aggregate_with_median(
-    rows: DataFrame, by: str, value: str, unique: str, scratch: Scratch, *measures: str
+    rows: DataFrame, by: str, *measures: str, value: str, unique: str
 ) -> DataFrame:
     """Group rows and add ``median``, the exact median of ``value``, to the given SQL measures.
 
     The built-in ``median`` holds all of a group's values in one task. Here rows are numbered in
     order of group and value, and each group looks up the one or two positions in its middle.
     """
-    numbered, _ = with_position(rows, [by, value, unique], scratch)
+    numbered, _ = with_position_once(rows, [by, value, unique])
     middle = "min(position) + max(position) as twice_middle"
     groups = aggregate(numbered, [by], *measures, middle)
     kept = groups.columns[:-1]

@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and a data folder, and returns a DataFrame.
 
-Jobs that write tables or models also take ``out``, the folder to keep them in. Running a job again
-with the same ``out`` resumes it; without one, it gets a new folder under ``spark.checkpoint.dir``.
+Jobs that write tables or models also take ``out``, the folder to keep them in. Given the same
+``out`` again, a stream job resumes and a table job stores no row twice. Without one, a job gets a
+new folder under ``spark.checkpoint.dir``.
 """

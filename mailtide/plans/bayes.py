@@ -13,7 +13,7 @@ from mailtide.models.scoring import score
 from mailtide.operators import metrics
 from mailtide.operators.holdout import HOLDOUT_ONE_IN
 from mailtide.operators.mails import for_models, with_features
-from mailtide.operators.ordering import with_position
+from mailtide.operators.ordering import with_position_once
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version, version_name
 from mailtide.sources.scratch import Scratch, job_folder
@@ -63,8 +63,7 @@ def nb_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy after every batch, for batches of 500, 1,000, 2,000 and 5,000 mails."""
     data = Catalog(spark, data_dir)
     examples = for_models(data.example_features("train_mails"), *ARRIVAL_ORDER, "label")
-    with Scratch(spark) as unordered:
-        numbered, n_rows = with_position(unordered.store(examples), ARRIVAL_ORDER, Scratch(spark))
+    numbered, n_rows = with_position_once(examples, ARRIVAL_ORDER)
     return learning_curve(numbered, n_rows, data.settings.n_buckets, BATCH_SIZES)
 
 

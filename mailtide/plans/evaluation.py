@@ -15,7 +15,7 @@ from mailtide.operators.frames import aggregate, small_frame
 from mailtide.operators.ordering import aggregate_with_median, top_per_group
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, version_name
-from mailtide.sources.scratch import Scratch, job_folder
+from mailtide.sources.scratch import job_folder
 from mailtide.sources.sinks import KeyedTable
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -130,18 +130,16 @@ def errors_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's errors and median margin per subject, to find campaigns it mishandles."""
     data = Catalog(spark, data_dir)
     scored = score(data.example_features("train_mails"), data.current_model("svm"))
-    with Scratch(spark) as unordered:
-        return aggregate_with_median(
-            unordered.store(scored.select("subject", "score", "mail_id", "label", "prediction")),
-            "subject",
-            "score",
-            "mail_id",
-            Scratch(spark),
-            "count(*) as n_mails",
-            f"count_if({IS_SPAM}) as n_spam",
-            f"count_if({metrics.OUTCOMES['fn']}) as n_missed",
-            f"count_if({metrics.OUTCOMES['fp']}) as n_blocked",
-        ).withColumnRenamed("median", "median_margin")
+    return aggregate_with_median(
+        scored.select("subject", "score", "mail_id", "label", "prediction"),
+        "subject",
+        "count(*) as n_mails",
+        f"count_if({IS_SPAM}) as n_spam",
+        f"count_if({metrics.OUTCOMES['fn']}) as n_missed",
+        f"count_if({metrics.OUTCOMES['fp']}) as n_blocked",
+        value="score",
+        unique="mail_id",
+    ).withColumnRenamed("median", "median_margin")
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

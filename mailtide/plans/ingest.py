@@ -9,7 +9,7 @@ from mailtide.functions.labels import HAS_KNOWN_LABEL, IS_HAM, IS_SPAM
 from mailtide.operators.frames import aggregate, spread
 from mailtide.operators.holdout import with_holdout
 from mailtide.operators.mails import classes_per_batch, with_status
-from mailtide.operators.ordering import with_position
+from mailtide.operators.ordering import with_position_once
 from mailtide.operators.wire import IS_RECORD, IS_REJECT, REJECT_SCHEMA, check_ticks, parse_lines
 from mailtide.sources.catalog import MAIL_SCHEMA, Catalog
 from mailtide.sources.scratch import Scratch, job_folder
@@ -72,7 +72,7 @@ def batch_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the examples in order of arrival, and give each its batch for every batch size."""
     keys = Catalog(spark, data_dir).examples("train_mails").select(*ARRIVAL_ORDER)
-    numbered, _ = with_position(keys, ARRIVAL_ORDER, Scratch(spark))
+    numbered, _ = with_position_once(keys, ARRIVAL_ORDER)
     batches = (f"position div {size} as batch_{size}" for size in BATCH_SIZES)
     return numbered.selectExpr("mail_id", "position as seq_no", *batches)
 

@@ -10,17 +10,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
-def draft_in(folder: str) -> str:
-    """A fresh path in ``folder`` that readers skip, because its name starts with an underscore."""
-    return f"{folder}/_draft-{uuid4().hex}"
-
-
 class Files:
-    """The Hadoop file system of ``location``, with the session's settings and credentials."""
+    """The Hadoop file system of ``location``, with the session's settings and credentials.
+
+    It never overwrites anything, and refuses to remove what it has not made itself.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_paths: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -35,19 +34,35 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def fresh_path(self, folder: str, prefix: str = "_draft") -> str:
+        """An unused path in ``folder``. Readers skip names that start with an underscore."""
+        path = f"{folder}/{prefix}-{uuid4().hex}"
+        self._own_paths.add(path)
+        return path
+
+    def passing_folder(self, parent: str, prefix: str) -> str:
+        """A new folder that is removed when the application ends, unless discarded before."""
+        folder = self.fresh_path(parent, prefix)
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def publish(self, draft: str, path: str) -> None:
-        """Make a finished draft visible in one step, by renaming it. Nothing is overwritten."""
+        """Make a finished draft, or an entry of one, visible in one step by renaming it."""
+        self._require_own(draft)
         if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(posixpath.dirname(path))
         if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not rename {draft} to {path}")
+        self._own_paths.discard(draft)
+        self._own_paths.add(path)
 
     def publish_table(self, table: pa.Table, path: str) -> None:
         """Publish a few rows, such as a model or a score, as one Parquet file without a job."""
         content = pa.BufferOutputStream()
         pq.write_table(table, content, use_dictionary=False)
-        draft = draft_in(posixpath.dirname(path))
+        draft = self.fresh_path(posixpath.dirname(path))
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content.getvalue().to_pybytes())
@@ -56,9 +71,11 @@ class Files:
         self.publish(draft, path)
 
     def discard(self, own_path: str) -> None:
-        """Remove a path that the caller itself created in this run."""
+        self._require_own(own_path)
         self._system.delete(self._path(own_path), True)
         self._system.cancelDeleteOnExit(self._path(own_path))
+        self._own_paths.discard(own_path)
 
-    def discard_at_exit(self, own_path: str) -> None:
-        self._system.deleteOnExit(self._path(own_path))
+    def _require_own(self, path: str) -> None:
+        if self._own_paths.isdisjoint({path, posixpath.dirname(path)}):
+            raise PermissionError(f"{path} was not made by this run")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    root = f"file://{tempfile.mkdtemp(prefix='mailtide-')}"
-    Files(spark, root).discard_at_exit(root)
-    context.setCheckpointDir(root)
+    local = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(Files(spark, local).passing_folder(local, "mailtide"))
     return context.getCheckpointDir()
 
 
@@ -42,11 +42,9 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = f"{shared_root(spark)}/scratch-{uuid4().hex}"
-        self._files = Files(spark, self._folder)
-        self._files.make_folder(self._folder)
-        self._files.discard_at_exit(self._folder)
+        root = shared_root(spark)
+        self._spark, self._files = spark, Files(spark, root)
+        self._folder = self._files.passing_folder(root, "scratch")
 
     def __enter__(self) -> Scratch:
         return self

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailtide.sources.files import Files, draft_in
+from mailtide.sources.files import Files
 
 
 class _Table:
@@ -57,7 +57,7 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         if not self.has(epoch):
-            draft = draft_in(self.path)
+            draft = self.files.fresh_path(self.path)
             rows.selectExpr(*self.columns).write.parquet(draft)
             self.files.publish(draft, self.epoch_path(epoch))
 
@@ -68,13 +68,14 @@ def route(rows: DataFrame, epoch: int, conditions: Mapping[AppendTable, str]) ->
     if not tables:
         return
     targets = ", ".join(f"if({conditions[table]}, {n}, null)" for n, table in enumerate(tables))
-    owners: dict[str, list[str]] = {}
-    for number, table in enumerate(tables):
-        for name in table.columns:
-            owners.setdefault(name, []).append(str(number))
-    columns = [f"if(target in ({', '.join(own)}), {n}, null) as {n}" for n, own in owners.items()]
-
-    files, draft = tables[0].files, draft_in(posixpath.dirname(tables[0].path))
+    # One write has one schema, so each table's files hold the others' columns too, as nulls.
+    columns = []
+    for name in dict.fromkeys(name for table in tables for name in table.columns):
+        owners = ", ".join(str(n) for n, table in enumerate(tables) if name in table.columns)
+        columns.append(f"if(target in ({owners}), {name}, null) as {name}")
+
+    files = tables[0].files
+    draft = files.fresh_path(posixpath.dirname(tables[0].path))
     routed = rows.selectExpr("*", f"explode(array({targets})) as target").dropna(subset="target")
     routed.selectExpr("target", *columns).write.partitionBy("target").parquet(draft)
     for number, table in enumerate(tables):
@@ -107,7 +108,7 @@ class KeyedTable(_Table):
             epoch = max(self.epochs(), default=-1) + 1
         if self.has(epoch):
             return
-        draft = draft_in(self.path)
+        draft = self.files.fresh_path(self.path)
         # Rebalancing gathers a small part in one file and splits a hot part over many tasks.
         balanced = rows.selectExpr(*self.columns, self._part).hint("rebalance", F.col("part"))
         balanced.write.partitionBy("part").parquet(draft)

@@ -28,6 +28,23 @@ def test_job_matches_its_sql_without_mail(name, on_no_rows, empty_dir):
     assert_same_table(on_no_rows[name].result(), run_sql(sql.statement(name), empty_dir))
 
 
+@pytest.mark.parametrize("name", ["nb_test_curve", "nb_cross_validation", "model_version_scores"])
+def test_models_may_span_several_pages(name, spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("mailtide.models.bayes_by_batch._BUCKETS_PER_PAGE", 4 * 4096)
+    monkeypatch.setattr("mailtide.sources.model_store._VERSIONS_PER_PAGE", 3)
+    actual = JOBS[name](spark, str(odd_dir)).toArrow()
+    assert_same_table(actual, run_sql(sql.statement(name), odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["nb_resume_saved", "majority_vote_archive", "ingest_stream_to_table", "validate_mails"]
+)
+def test_a_second_run_in_the_same_folder_adds_nothing(name, spark, odd_dir, tmp_path):
+    JOBS[name](spark, str(odd_dir), out=str(tmp_path))
+    actual = JOBS[name](spark, str(odd_dir), out=str(tmp_path)).toArrow()
+    assert_same_table(actual, run_sql(sql.statement(name), odd_dir))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(sql.job_names())))
 def test_other_job_copes_without_mail(name, on_no_rows):
     rows_of_saved_centres = {"kmeans_partial_fit": 2 * 4096, "kmeans_converge": 2}

@@ -4,6 +4,7 @@ import pytest
 from mailtide.concurrency import gather, prefetch
 from mailtide.functions.draws import draw
 from mailtide.functions.features import FeatureSettings
+from mailtide.functions.vectors import unpacked
 from mailtide.models import NaiveBayes
 from mailtide.operators import reduction
 from mailtide.operators.frames import aggregate, broadcast_if_small, spread
@@ -41,7 +42,7 @@ def test_positions_run_through_a_hot_key(skewed, scratch):
 
 
 def test_median_equals_the_built_in_one(skewed, scratch):
-    found = aggregate_with_median(skewed, "key", "value", "id", scratch, "count(*) as n")
+    found = aggregate_with_median(skewed, "key", "count(*) as n", value="value", unique="id")
     expected = aggregate(skewed, ["key"], "count(*)", "median(value)")
     assert np.array(rows(found)) == pytest.approx(np.array(rows(expected)))
 
@@ -63,7 +64,7 @@ def test_equal_batches_follow_arrival_order(spark, scratch, n_mails):
     )
     cuts = equal_batches(examples, FeatureSettings(n_buckets=1, normalise=False), [2, 6], scratch)
     for n_batches, table in cuts.items():
-        placed = table.rows.selectExpr("int(features.values[0]) - 1", "batch")
+        placed = table.rows.select(unpacked(table.rows.features)["values"][0] - 1, "batch")
         assert dict(placed.collect()) == {p: p * n_batches // n_mails for p in range(n_mails)}
         sizes = aggregate(table.rows, ["batch"], "count_if(not is_holdout)", "count_if(is_holdout)")
         assert rows(sizes) == table.sizes
@@ -86,9 +87,10 @@ def test_a_large_join_side_is_not_broadcast(spark):
     assert rows(broadcast_if_small(side, max_rows=10)) == rows(side)
 
 
-def test_only_narrow_scans_are_spread(spark):
-    wide = spark.range(0, 100, 1, 50)
-    assert spread(wide) is wide
+@pytest.mark.parametrize(("n_rows", "is_spread"), [(100, False), (10**6, True), (10**9, False)])
+def test_only_middling_scans_are_spread(spark, n_rows, is_spread):
+    scan = spark.range(n_rows, numPartitions=1)
+    assert (spread(scan) is not scan) == is_spread
 
 
 def test_background_work_keeps_order_and_raises(spark):

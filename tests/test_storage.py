@@ -10,6 +10,7 @@ from mailtide.functions.features import FeatureSettings
 from mailtide.functions.text import StopWords
 from mailtide.models import MODEL_TYPES, LinearSvm
 from mailtide.operators.frames import aggregate
+from mailtide.sources.files import Files
 from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version
 from mailtide.sources.scratch import Scratch, shared_root
 from mailtide.sources.sinks import AppendTable, KeyedTable, route
@@ -90,6 +91,16 @@ def test_scratch_tables_lie_in_the_shared_folder_until_closed(spark):
     assert not stored.exists()
 
 
+def test_files_of_others_are_never_removed_or_overwritten(spark, tmp_path):
+    (theirs := tmp_path / "theirs").mkdir()
+    files = Files(spark, str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.discard(str(theirs))
+    with pytest.raises(FileExistsError):
+        files.publish(files.fresh_path(str(tmp_path)), str(theirs))
+    assert theirs.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
