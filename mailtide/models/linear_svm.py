@@ -18,7 +18,8 @@ from mailtide.models.sharding import MiniBatches, averaged_pass, shard_count
 PENALTY = 0.0001
 STEP_OFFSET = 1000
 
-_MIN_SHARD_ROWS = 2_000
+# Small shards are welcome: averaging them steadies the intercept, which jumps at every early step.
+_MIN_SHARD_ROWS = 1_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -23,7 +23,7 @@ LEARNING_RATE = 0.001
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 # Averaging cannot replace steps taken one after another, and a new network needs about 80 of them
-# before its output is centred on one half. So shards are at least this many steps long.
+# before its verdicts are steady. So shards are at least this many steps long.
 _FIRST_SHARD_STEPS, _LATER_SHARD_STEPS = 80, 40
 _CACHED_VALUES = 1 << 15
 # The weights of a dead unit decay without end, and subnormal floats slow every step severalfold.
@@ -59,10 +59,13 @@ class Network(Model):
 
     @classmethod
     def untrained(cls, width: int, units: int = HIDDEN_UNITS, seed: int = 1) -> Network:
+        """Random weights (Glorot and Bengio 2010), offset so that an empty mail scores 0."""
         random = np.random.default_rng(seed)
         hidden = random.uniform(-1, 1, (width + 1) * units) * math.sqrt(6 / (width + units))
-        output = random.uniform(-1, 1, units + 1) * math.sqrt(6 / (units + 1))
-        return cls(0, units, np.concatenate([hidden, output]), np.zeros(0, np.float32))
+        out_weights = random.uniform(-1, 1, units) * math.sqrt(6 / (units + 1))
+        out_bias = -np.maximum(hidden[-units:], 0).dot(out_weights)
+        parameters = np.concatenate([hidden, out_weights, [out_bias]])
+        return cls(0, units, parameters, np.zeros(0, np.float32))
 
     @property
     def layers(self) -> Layers:

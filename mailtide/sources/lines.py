@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 LINE_SCHEMA = "line_id bigint, received_at timestamp, payload string"
 
@@ -17,12 +19,12 @@ def recorded_lines(spark: SparkSession, path: str, **options: str | int) -> Data
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
     parent, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(parent, f"{{{name}}}")
-    return spark.readStream.schema(LINE_SCHEMA).options(**options).parquet(pattern)
+    return _file_source(spark, options).schema(LINE_SCHEMA).parquet(pattern)
 
 
 def text_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Stream the lines of text files as they appear in a folder, stamped by the clock."""
-    return _stamped(spark.readStream.options(**options).text(folder))
+    return _stamped(_file_source(spark, options).text(folder))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -33,6 +35,10 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return _stamped(spark.readStream.format("socket").options(host=host, port=port).load())
 
 
+def _file_source(spark: SparkSession, options: Mapping[str, str | int]) -> DataStreamReader:
+    return spark.readStream.option("recursiveFileLookup", "true").options(**options)
+
+
 def _stamped(values: DataFrame) -> DataFrame:
     """Bare text has no line number, so its hash stands in for one."""
     return values.selectExpr(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import tempfile
 from collections.abc import Sequence
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    local = Path(tempfile.gettempdir()).as_uri()
+    local = f"file://{tempfile.gettempdir()}"
     context.setCheckpointDir(Files(spark, local).passing_folder(local, "mailtide"))
     return context.getCheckpointDir()
 

@@ -70,8 +70,8 @@ class TestLinearSvm:
         assert (*model.weights, model.intercept) == approx((2.497502, -4.995005, 0.00999), abs=1e-6)
 
     def test_one_shard_is_sequential_descent(self, spark):
-        points, classes = two_topics(2500, width=8)
-        model = LinearSvm.untrained(8).partial_fit(example_frame(spark, points, classes), 2500)
+        points, classes = two_topics(1500, width=8)
+        model = LinearSvm.untrained(8).partial_fit(example_frame(spark, points, classes), 1500)
         weights, intercept = brute_force.svm_descent(points, 2 * classes - 1)
         assert model.weights == approx(weights) and model.intercept == approx(intercept)
 
@@ -110,6 +110,9 @@ class TestNetwork:
         flagged, logits = tiny.scorer()(to_vectors(np.array([[1.0, 0], [0, 1], [0, 0]])))
         assert logits.tolist() == [2, -2, 0] and flagged.tolist() == [True, False, False]
 
+    def test_a_new_network_is_undecided_about_an_empty_mail(self):
+        assert scores(Network.untrained(5), [[0] * 5]) == approx([0])
+
     def test_first_step_moves_by_the_learning_rate(self, spark, tiny):
         model = tiny.partial_fit(example_frame(spark, [[1, 0]], 1), 1)
         assert model.layers.out_weights[0] == approx(2.001, abs=1e-6)
