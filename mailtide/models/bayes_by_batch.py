@@ -16,6 +16,7 @@ from mailtide.models.naive_bayes import ROW_BUCKET, NaiveBayes, class_sums
 from mailtide.models.scoring import score_all, score_by_own_model
 from mailtide.operators import metrics
 from mailtide.operators.frames import aggregate, small_frame
+from mailtide.operators.mails import for_models
 from mailtide.sources.scratch import Scratch
 
 _BUCKETS_PER_PAGE = 1 << 20
@@ -42,6 +43,7 @@ def leave_one_batch_out(examples: DataFrame, width: int) -> DataFrame:
     """Per ``batch_no``, the accuracy on that batch of the model trained on all the others."""
     rows = []
     with Scratch(examples.sparkSession) as scratch:
+        examples = scratch.store(for_models(examples, "batch_no", "label"))
         sums = scratch.store(class_sums(examples, "batch_no"))
         all_sums = aggregate(sums, ["class_index", "bucket"], "sum(total) as total")
         whole = NaiveBayes.untrained(width).add_sums(all_sums.toArrow())

@@ -94,3 +94,25 @@ def svm_descent(points: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, floa
         weights = weights * (1 - step * 0.0001) + is_inside_margin * step * sign * point
         intercept += is_inside_margin * step * sign
     return weights, intercept
+
+
+def forward(layers: list[np.ndarray], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The network's hidden values and spam probabilities."""
+    hidden = np.maximum(points @ layers[0] + layers[1], 0)
+    return hidden, 1 / (1 + np.exp(-(hidden @ layers[2] + layers[3])))
+
+
+def adam_descent(start: tuple, mini_batches: list[tuple]) -> list[np.ndarray]:
+    layers, means, squares = list(start), [0] * 4, [0] * 4
+    for step, (points, is_spam) in enumerate(mini_batches, 1):
+        hidden, probabilities = forward(layers, points)
+        errors = probabilities - np.asarray(is_spam)
+        inner = errors[:, np.newaxis] * layers[2] * (hidden > 0)
+        totals = [points.T @ inner + 0.0001 * layers[0], inner.sum(axis=0)]
+        totals += [hidden.T @ errors + 0.0001 * layers[2], errors.sum()]
+        rate = 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for n, total in enumerate(totals):
+            means[n] = 0.9 * means[n] + 0.1 * total / len(points)
+            squares[n] = 0.999 * squares[n] + 0.001 * (total / len(points)) ** 2
+            layers[n] = layers[n] - rate * means[n] / (np.sqrt(squares[n]) + 1e-8)
+    return layers

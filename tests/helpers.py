@@ -34,6 +34,15 @@ def run_jobs(spark: SparkSession, folder: Path, names: Iterable[str]) -> dict[st
         return {name: pool.submit(run, name) for name in names}
 
 
+def sorted_results(futures: dict[str, Future]) -> Callable[..., pd.DataFrame]:
+    """A function from a job's name and some of its columns to its result, sorted by those."""
+
+    def result(name: str, *order: str) -> pd.DataFrame:
+        return futures[name].result().to_pandas().sort_values(list(order), ignore_index=True)
+
+    return result
+
+
 def run_sql(statement: str, folder: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in folder.glob("*.parquet"):

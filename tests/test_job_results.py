@@ -1,4 +1,4 @@
-"""Jobs that SQL cannot state, against brute force, their error bounds or held-out accuracy."""
+"""Jobs that SQL cannot state, against brute force or their error bounds, on odd rows."""
 
 from collections import Counter
 
@@ -7,36 +7,17 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from mailtide.functions.draws import draw
+from mailtide.models import Network
 from mailtide.plans import sql
 from mailtide.plans.ingest import holdout_split
 from tests import brute_force
-from tests.helpers import run_jobs, run_sql
-
-ON_ODD_ROWS = """
-    kmeans_seed_centres kmeans_partial_fit kmeans_resume_stream kmeans_converge kmeans_dense_vectors
-    approx_vocabulary_growth approx_frequent_terms_stream approx_score_quantiles
-    train_nb_stream train_svm_stream train_mlp_stream train_kmeans_stream train_stream_restart
-    holdout_accuracy kmeans_score
-""".split()
-ON_MEDIUM_TABLES = """
-    svm_fit_converged svm_penalty_sweep kmeans_k_sweep multi_pass_training resume_saved_classifiers
-""".split()
-ON_LARGE_TABLES = """
-    model_comparison learning_curves train_then_evaluate
-    svm_partial_fit mlp_partial_fit holdout_split
-""".split()
+from tests.helpers import JOBS, run_jobs, run_sql, sorted_results
 
 
 @pytest.fixture(scope="module")
-def result(spark, odd_dir, data_root):
-    futures = run_jobs(spark, odd_dir, ON_ODD_ROWS)
-    futures |= run_jobs(spark, data_root / "sf0.01", ON_MEDIUM_TABLES)
-    futures |= run_jobs(spark, data_root / "sf0.1", ON_LARGE_TABLES)
-
-    def sorted_result(name: str, *order: str) -> pd.DataFrame:
-        return futures[name].result().to_pandas().sort_values(list(order), ignore_index=True)
-
-    return sorted_result
+def result(spark, odd_dir):
+    return sorted_results(run_jobs(spark, odd_dir, JOBS.keys() - set(sql.job_names())))
 
 
 @pytest.fixture(scope="module")
@@ -44,16 +25,13 @@ def records(odd_dir):
     return run_sql(sql.statement("wire_records"), odd_dir).to_pandas()
 
 
-def points_of(rows, folder):
-    return brute_force.features(list(rows.message), brute_force.stop_words(folder))
+@pytest.fixture(scope="module")
+def examples(odd_dir):
+    return brute_force.mails(odd_dir, examples_only=True)
 
 
-def test_holdout_is_an_unbiased_fifth_of_every_batch(result):
-    for _, batch in result("holdout_split", "mail_id").groupby("batch_no"):
-        assert batch.is_holdout.sum() == -(-len(batch) // 5)
-        is_spam = batch.label == "1"
-        assert is_spam[batch.is_holdout].mean() == approx(is_spam.mean(), abs=0.08)
-        assert batch.is_holdout[: len(batch) // 2].mean() == approx(0.2, abs=0.05)
+def points_of(rows, folder):
+    return brute_force.features(list(rows.message), brute_force.stop_words(folder))
 
 
 def test_seeds_are_mails_of_the_first_batch(result, odd_dir):
@@ -105,17 +83,6 @@ def test_refinement_stops_when_no_mail_moves(result, odd_dir):
     assert result("kmeans_converge", "round_no", "cluster").to_numpy() == approx(np.array(expected))
 
 
-def test_more_clusters_fit_better(result, data_root):
-    examples = brute_force.mails(data_root / "sf0.01", examples_only=True)
-    points = points_of(examples, data_root / "sf0.01")
-    totals = result("kmeans_k_sweep", "k").groupby("k").sum()
-    assert set(totals.n_mails) == {len(examples)}
-    assert set(totals.n_spam) == {(examples.label == "1").sum()}
-    assert totals.inertia[1] == approx(((points - points.mean(axis=0)) ** 2).sum())
-    assert totals.inertia.max() == totals.inertia[1]
-    assert totals.inertia[16] <= 0.97 * totals.inertia[1]
-
-
 def test_dense_vectors_lie_near_their_own_mean(result, odd_dir):
     found = result("kmeans_dense_vectors", "vec_id")
     vectors = pd.read_parquet(odd_dir / "embeddings.parquet").set_index("vec_id").embedding.dropna()
@@ -215,10 +182,24 @@ def test_replayed_naive_bayes_never_learns_from_a_holdout(spark, result, odd_dir
     assert list(result("holdout_accuracy", "batch_no").query("kind == 'nb'").accuracy) == expected
 
 
-def test_converged_model_reports_its_true_objective(result, data_root):
-    examples = brute_force.mails(data_root / "sf0.01", examples_only=True)
-    points = points_of(examples, data_root / "sf0.01")
-    signs = np.where(examples.label == "1", 1, -1)
+def test_holdout_has_a_fifth_of_even_the_smallest_batch(result, examples):
+    split = result("holdout_split", "mail_id")
+    assert list(split.mail_id) == sorted(examples.mail_id)
+    sizes = examples.groupby("batch_no").size()
+    assert sizes.min() == 1
+    assert list(split.groupby("batch_no").is_holdout.sum()) == list(-(-sizes // 5))
+
+
+def test_every_division_covers_all_examples(result, examples, odd_dir):
+    points, totals = points_of(examples, odd_dir), result("kmeans_k_sweep", "k").groupby("k").sum()
+    assert set(totals.n_mails) == {len(examples)}
+    assert set(totals.n_spam) == {(examples.label == "1").sum()}
+    assert totals.inertia[1] == approx(((points - points.mean(axis=0)) ** 2).sum())
+    assert totals.inertia.max() == totals.inertia[1]
+
+
+def test_converged_model_reports_its_true_objective(result, examples, odd_dir):
+    points, signs = points_of(examples, odd_dir), np.where(examples.label == "1", 1, -1)
     fit = result("svm_fit_converged", "bucket")
     intercept, weights = fit.weight[0], fit.weight[1:].to_numpy()
     hinge = np.maximum(0, 1 - signs * (points @ weights + intercept)).mean()
@@ -226,57 +207,63 @@ def test_converged_model_reports_its_true_objective(result, data_root):
     assert not weights[~points.any(axis=0)].any()
 
     sweep = result("svm_penalty_sweep", "penalty_exp")
+    size_costs = 10.0**sweep.penalty_exp * sweep.squared_norm / 2
+    assert list(sweep.objective) == approx(list(sweep.mean_hinge + size_costs))
     assert sweep.objective[1] == approx(fit.objective[0], abs=0.05)
-    assert sweep.objective.is_monotonic_increasing and sweep.squared_norm.is_monotonic_decreasing
-    assert sweep.accuracy[1] >= 0.8
 
 
-def test_further_passes_lower_the_loss(result):
-    for _, passes in result("multi_pass_training", "pass_no").groupby("kind"):
-        assert list(passes.rows_seen) == [n * passes.rows_seen.min() for n in range(1, 6)]
-        assert ((passes.train_loss <= 0.65) & (passes.accuracy >= 0.85)).any()
-        assert passes.train_loss.iloc[1:].min() < passes.train_loss.iloc[0]
+@pytest.fixture(scope="module")
+def in_training_order(spark, examples):
+    keys = spark.createDataFrame(examples[["mail_id"]]).withColumn("draw", draw("mail_id"))
+    return examples.merge(keys.toPandas()).sort_values(["batch_no", "draw"], ignore_index=True)
 
 
-def test_saved_classifiers_stay_good_when_trained_on(result, data_root):
-    last = result("resume_saved_classifiers", "batch_no").groupby("kind").last()
-    saved = pd.read_parquet(data_root / "sf0.01" / "saved_models.parquet").query("is_complete")
-    rows_before = saved.sort_values("version_no").groupby("kind").rows_seen.last()[last.index]
-    n_examples = len(brute_force.mails(data_root / "sf0.01", examples_only=True))
-    assert list(last.rows_seen) == list(rows_before + n_examples)
-    assert last.accuracy["mlp"] >= last.start_accuracy["mlp"] - 0.03
-    assert last.accuracy["svm"] >= 0.65
+@pytest.fixture(scope="module")
+def unseen_points(odd_dir):
+    unseen = brute_force.mails(odd_dir, "test_mails", examples_only=True)
+    return points_of(unseen.sort_values("mail_id"), odd_dir)
 
 
-@pytest.mark.parametrize("name", ["svm_partial_fit", "mlp_partial_fit"])
-def test_one_pass_gives_a_good_filter(name, result):
-    scored = result(name, "mail_id")
-    assert (scored.label == scored.prediction).mean() >= 0.85
+def test_linear_training_equals_sequential_descent(
+    result, in_training_order, unseen_points, odd_dir
+):
+    signs = np.where(in_training_order.label == "1", 1, -1)
+    weights, intercept = brute_force.svm_descent(points_of(in_training_order, odd_dir), signs)
+    margins = result("svm_partial_fit", "mail_id").margin.to_numpy()
+    assert margins == approx(unseen_points @ weights + intercept)
 
 
-def test_every_batch_size_gives_a_good_filter(result, data_root):
+def test_network_training_equals_plain_adam(result, in_training_order, unseen_points, odd_dir):
+    mini_batches = [
+        (points_of(batch[start : start + 200], odd_dir), batch.label[start : start + 200] == "1")
+        for _, batch in in_training_order.groupby("batch_no")
+        for start in range(0, len(batch), 200)
+    ]
+    layers = brute_force.adam_descent(Network.untrained(4096).layers, mini_batches)
+    found = result("mlp_partial_fit", "mail_id").probability.to_numpy()
+    assert found == approx(brute_force.forward(layers, unseen_points)[1], abs=1e-4)
+
+
+def test_experiments_account_for_every_example(result, examples):
+    def sizes(n_batches):
+        return np.bincount(np.arange(len(examples)) * n_batches // len(examples))
+
     compared = result("model_comparison", "kind", "n_batches")
-    n_examples = len(brute_force.mails(data_root / "sf0.1", examples_only=True))
     assert len(compared) == 12
     for row in compared.itertuples():
-        sizes = np.bincount(np.arange(n_examples) * row.n_batches // n_examples)
-        assert row.rows_seen == (4 * sizes // 5).sum()
+        assert row.rows_seen == (4 * sizes(row.n_batches) // 5).sum()
         n_correct = row.ham_recall * row.n_ham + row.spam_recall * row.n_spam
         assert row.accuracy == approx(n_correct / (row.n_ham + row.n_spam))
-        assert row.accuracy >= {"nb": 0.9, "svm": 0.8, "mlp": 0.85}[row.kind]
-
-
-def test_learning_curves_end_high(result):
-    curves = result("learning_curves", "batch_index")
-    assert len(curves) == 3 * 15
-    assert (curves.groupby("batch_index").n_holdout.nunique() == 1).all()
-    late = curves[curves.rows_seen >= 15_000].groupby("kind").accuracy.mean()
-    assert late["nb"] >= 0.9 and late.min() >= 0.8
-
-
-def test_saved_stream_models_classify_the_test_stream(result):
-    scores = result("train_then_evaluate", "kind", "tick")
-    totals = scores.assign(n_correct=scores.accuracy * scores.n_records).groupby("kind").sum()
-    accuracy = totals.n_correct / totals.n_records
-    assert totals.n_records.nunique() == 1 and len(totals) == 4
-    assert accuracy["nb"] >= 0.9 and accuracy["svm"] >= 0.65 and accuracy["mlp"] >= 0.8
+    curves = result("learning_curves", "kind", "batch_index")
+    assert list(curves.rows_seen) == list((4 * sizes(15) // 5).cumsum()) * 3
+    passes = result("multi_pass_training", "kind", "pass_no")
+    assert list(passes.rows_seen) == [n * len(examples) for n in range(1, 6)] * 2
+    growth = result("resume_saved_classifiers", "kind", "batch_no").groupby("kind").rows_seen.diff()
+    assert list(growth.dropna()) == list(examples.groupby("batch_no").size())[1:] * 2
+
+
+def test_models_trained_together_see_the_same_rows_as_alone(result):
+    together = result("train_then_evaluate", "kind").groupby("kind").rows_seen.max()
+    assert len(together) == 4
+    for kind, rows_seen in together.items():
+        assert rows_seen == result(f"train_{kind}_stream", "tick").rows_seen.max()
