@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("model", help="a name such as svm_v3, or a kind for its latest version")
-    saved.add_argument("--store", required=True, help="a trainer's 'models' folder or like table")
+    saved.add_argument("--store", required=True, help="a folder or table of saved models")
 
     parser = argparse.ArgumentParser(prog="mailtide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -20,6 +20,7 @@ VECTOR_TYPE = "struct<indices: array<int>, values: array<double>>"
 PACKED_TYPE = "struct<indices: binary, values: binary>"
 
 _INDEX, _VALUE = np.dtype("<i4"), np.dtype("<f8")
+# From this many rows of weights on, matrix products in cache-sized blocks beat a pass per row.
 _MANY_WEIGHT_ROWS = 16
 _BLOCK_VALUES = 1 << 16
 
@@ -43,6 +44,8 @@ def packed(vector: Column) -> Column:
 
 
 def unpacked(vector: Column) -> Column:
+    """The form with arrays."""
+
     @F.arrow_udf(VECTOR_TYPE)
     def unpack(vectors: pa.Array) -> pa.Array:
         return VectorBatch.from_arrow(vectors).to_arrow()

@@ -13,8 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
+# Starting a Python task costs about as much as this many feature rows or bytes of stored text.
 _MIN_TASK_ROWS = 5_000
 _MIN_TASK_BYTES = 256 << 10
+# A table with less than this per core rarely has enough row groups to keep all cores busy.
 _SPLIT_BYTES = 8 << 20
 
 

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# No task, and no caller, receives more partial sums at once than fit in this many bytes.
+# A task merges, and the caller receives, no more partial sums than fit in this many bytes.
 MAX_MERGE_BYTES = 64 << 20
+MAX_COLLECT_BYTES = 16 << 20
 _PARTIAL_SCHEMA = "part bigint, total binary"
 
 
@@ -45,7 +46,7 @@ def sum_partitions(
 
     partials = rows.mapInArrow(fold_partition, _PARTIAL_SCHEMA)
     n_partials = n_partitions or rows.rdd.getNumPartitions()
-    while n_partials > fan_in:
+    while n_partials > max(1, MAX_COLLECT_BYTES // like.nbytes):
         families = partials.selectExpr("*", f"part div {fan_in} as parent").groupBy("parent")
         partials = families.applyInArrow(merge, _PARTIAL_SCHEMA)
         n_partials = -(-n_partials // fan_in)

@@ -35,12 +35,9 @@ def stop_word_hits(mails: DataFrame, stop_words: text.StopWords) -> DataFrame:
         spread(mails)
         .select(text.split_whitespace(lowered).alias("tokens"))
         .select(F.explode(dropped).alias("list_name", "words"))
+        .selectExpr("*", "size(words) as n_drops")
         # Every drop, followed by each dropped word once, so that mails are counted without ids.
-        .selectExpr(
-            "list_name",
-            "size(words) as n_drops",
-            "posexplode(concat(words, array_distinct(words))) as (place, word)",
-        )
+        .selectExpr("*", "posexplode(concat(words, array_distinct(words))) as (place, word)")
         .selectExpr("list_name", "word", "place < n_drops as is_drop")
     )
     listed = [(name, word, None) for name, words in vars(stop_words).items() for word in words]

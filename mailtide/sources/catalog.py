@@ -69,7 +69,7 @@ class Catalog:
 
     @cached_property
     def saved_models(self) -> ModelTable:
-        return ModelTable(self.spark, self.path("saved_models"), self.settings)
+        return ModelTable(self.spark, self.path("saved_models"), self.settings, exclusive=True)
 
     def current_models(self, *kinds: str) -> dict[str, Model]:
         return {version.model.kind: version.model for version in self.saved_models.current(*kinds)}

@@ -56,12 +56,19 @@ def version_name(kind: str, version_no: int) -> str:
 class ModelTable:
     """Reads a Parquet table of saved models. Rows whose save was cut short are never loaded.
 
-    ``settings`` apply to rows that were saved without their own.
+    ``settings`` apply to rows that were saved without their own. With ``exclusive``, a version that
+    has other settings is refused, since the caller's features would not fit it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: FeatureSettings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: FeatureSettings | None = None,
+        exclusive: bool = False,
+    ):
         self.rows = spark.read.schema(MODEL_SCHEMA).parquet(path)
-        self._settings = settings
+        self._settings, self._exclusive = settings, exclusive
 
     def current(self, *kinds: str) -> list[Version]:
         """The complete version with the highest number, for each of the given kinds."""
@@ -80,6 +87,9 @@ class ModelTable:
         table = self.rows.where(F.col("model_name").isin(*names)).toArrow()
         found = (_from_row(table.slice(row, 1), self._settings) for row in range(table.num_rows))
         by_name = {version.name: version for version in found}
+        for name, version in by_name.items():
+            if self._exclusive and version.settings != self._settings:
+                raise ValueError(f"{name} was trained with other feature settings")
         return [by_name[name] for name in names]
 
     def pages(self, *kinds: str) -> Iterator[list[Version]]:

@@ -186,6 +186,16 @@ class TestKMeans:
         assert 14 <= second[2] <= 26 and second[1] + second[2] >= 39
 
 
+@pytest.mark.parametrize("n_weight_rows", [1, 100])
+def test_products_are_right_and_the_same_wherever_a_vector_stands(n_weight_rows):
+    random, (points, _) = np.random.default_rng(0), two_topics(3000, width=300)
+    points[::50] = 0
+    weights, order = random.normal(size=(n_weight_rows, 300)), random.integers(0, 3000, 1234)
+    products = to_vectors(points).dot(weights)
+    np.testing.assert_allclose(products, points @ weights.T, atol=1e-12)
+    assert np.array_equal(to_vectors(points[order]).dot(weights), products[order])
+
+
 def test_shards_grow_in_number_and_size():
     assert [shard_count(n, 2000) for n in (1, 3999, 10**5, 3 * 10**10)] == [1, 1, 14, 7745]
 

@@ -77,6 +77,7 @@ def test_partition_sums_merge_as_a_tree(spark, monkeypatch):
         return np.array([len(ids), sum(ids)])
 
     monkeypatch.setattr(reduction, "MAX_MERGE_BYTES", 1)
+    monkeypatch.setattr(reduction, "MAX_COLLECT_BYTES", 1)
     total = reduction.sum_partitions(spark.range(0, 100, 1, 11), count_and_sum, np.zeros(2))
     assert total.tolist() == [100, 4950]
 

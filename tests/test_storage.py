@@ -11,7 +11,7 @@ from mailtide.functions.text import StopWords
 from mailtide.models import MODEL_TYPES, LinearSvm
 from mailtide.operators.frames import aggregate
 from mailtide.sources.files import Files
-from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version
+from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, ModelTable, Version
 from mailtide.sources.scratch import Scratch, shared_root
 from mailtide.sources.sinks import AppendTable, KeyedTable, route
 from tests.helpers import example_frame, rows, two_topics
@@ -44,6 +44,14 @@ def test_versions_are_ordered_by_number_and_never_change(spark, tmp_path):
         store.load("svm_v3")
 
 
+def test_a_model_is_refused_where_its_features_would_not_fit(spark, tmp_path):
+    ModelStore(spark, str(tmp_path)).add(LinearSvm.untrained(8), SETTINGS)
+    (version,) = ModelTable(spark, str(tmp_path), FeatureSettings()).load("svm_v1")
+    assert version.settings == SETTINGS
+    with pytest.raises(ValueError, match="other feature settings"):
+        ModelTable(spark, str(tmp_path), FeatureSettings(), exclusive=True).load("svm_v1")
+
+
 def test_a_store_retires_only_its_own_versions(spark, tmp_path):
     ModelStore(spark, str(tmp_path)).add(LinearSvm.untrained(8), SETTINGS)
     store = ModelStore(spark, str(tmp_path), keep_last=2)
