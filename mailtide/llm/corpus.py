@@ -18,7 +18,9 @@ from mailtide.operators.frames import arrow_schema
 CHUNK_BYTES = 512 << 10
 BLOCK_BYTES = 4 << 20
 MAX_SHARED_BYTES = 256 << 20
-_MIN_BLOCK_BYTES = 64 << 10
+_MIN_BLOCK_BYTES = 256 << 10
+# What a row counts for besides its text, so that tiny texts do not crowd into one block.
+_ROW_BYTES = 256
 
 
 def documents(docs: DataFrame, *more: Column) -> DataFrame:
@@ -51,6 +53,11 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Packed(packed))
 
 
+def evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep Spark from copying a costly function into each filter and column that uses its result."""
+    return udf.asNondeterministic()
+
+
 class _Packed:
     def __init__(self, packed: bytes):
         self._packed = packed
@@ -60,24 +67,25 @@ class _Packed:
 
 
 class Blocks:
-    """Rows dealt by a hash of ``doc_id`` into blocks of about ``block_bytes`` each.
+    """Rows dealt by a hash of ``doc_id`` into ``count`` blocks, each small enough for one task.
 
     A block always holds the same rows in the same order, that of the first two columns, so a place
     in a block is a stable address, also for a retried task. However many passes a query makes over
     the blocks, Spark shuffles the rows once and reuses that exchange.
     """
 
-    def __init__(self, rows: DataFrame, n_bytes: int, block_bytes: int = BLOCK_BYTES):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.n_bytes = n_bytes
-        self.count = max(1, -(-n_bytes // block_bytes), min(2 * cores, n_bytes // _MIN_BLOCK_BYTES))
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
+    def __init__(self, rows: DataFrame, count: int):
+        self.count = count
+        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
 
     @classmethod
-    def of_texts(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Blocks sized by the bytes of ``text``, with an allowance for each row."""
-        n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + 16)).first()[0]
-        return cls(rows, n_bytes or 0, block_bytes)
+    def of_texts(
+        cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES, min_bytes: int = _MIN_BLOCK_BYTES
+    ) -> Blocks:
+        """Blocks of about ``block_bytes`` of text, or down to ``min_bytes`` if cores would idle."""
+        n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls(rows, max(1, -(-n_bytes // block_bytes), min(2 * cores, n_bytes // min_bytes)))
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of ``work(block, rows)`` for every block."""

@@ -6,11 +6,24 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtide.llm.decontamination import find_contamination
+from mailtide.llm.language import fit_language_model, identify_languages
+from mailtide.llm.near_dedup import near_duplicate_classes
+from mailtide.llm.packing import pack_documents
+from mailtide.llm.quality import fit_quality_model, score_quality
+from mailtide.llm.spot_signatures import edit_sensitivity
 from mailtide.llm.substring_dedup import remove_repeated_windows
 from mailtide.llm.suffix_dedup import remove_repeated_bytes
+from mailtide.llm.token_store import read_documents, write_token_store
+from mailtide.llm.tokens import tokenizer_file
+from mailtide.llm.toxicity import fit_toxicity_model, score_toxicity
+from mailtide.sources.scratch import job_folder
+
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when all 200-byte strings that occur twice are removed."""
-    return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), window_bytes=200).selectExpr(
+    docs = read_table(spark, sf_dir, "documents")
+    return remove_repeated_bytes(docs, window_bytes=200).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) as n_removed",
@@ -41,7 +55,85 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_grammar(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Write all token ids to a compressed store, and checksum each document as read back."""
+    store = job_folder(spark, out)
+    write_token_store(read_table(spark, sf_dir, "documents"), store, tokenizer_file(TOKENIZER), END_ID)
+    stored = read_documents(spark, store)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) as ids_crc32")
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 token ids."""
+    return packed_pieces(read_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of all documents in sequences of 4,096, with their ids and a checksum of these."""
+    return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, capacity=4096).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) as ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when 13-word windows of earlier documents are removed."""
     kept = remove_repeated_windows(read_table(spark, sf_dir, "documents"), window_words=13)
     return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) as kept_sha256")
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, on five-word shingles at a similarity of 0.75."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=5, min_percent=75)
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned without the quarter that is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of a half-edited copy and of the next."""
+    return edit_sensitivity(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "cast(length(text) as bigint) as n_chars",
+        "sha2(edited_text, 256) as edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned without the quarter that is held out."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(2, of=4)
+    model = fit_quality_model(docs, labels.where(~held_out))
+    return _decide(score_quality(docs, model), held_out, threshold=0.7)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learned without the fifth that is held out."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = fit_toxicity_model(docs, labels.where(~held_out))
+    return _decide(score_toxicity(docs, model), held_out, threshold=0.5)
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == remainder
+
+
+def _decide(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -42,7 +42,7 @@ def remove_repeated_windows(
     if min(window_words, seed_words) < 1:
         raise ValueError("windows need at least one word")
     blocks = Blocks.of_texts(documents(docs), block_bytes)
-    shared = Exchange([("key", "u4")], bool, _asked_twice, blocks.count)
+    shared = Exchange.for_repeats(blocks.count)
     earlier = Exchange([("key", "u8"), ("doc_id", "i8")], bool, _seen_earlier, blocks.count)
     levels = [
         _Level(length, earlier if length == window_words else shared, length == window_words)
@@ -63,10 +63,6 @@ def doubling_lengths(seed_words: int, window_words: int) -> list[int]:
     return lengths
 
 
-def _asked_twice(_: np.ndarray, groups: Groups) -> np.ndarray:
-    return groups.spread(groups.sizes > 1)
-
-
 def _seen_earlier(records: np.ndarray, groups: Groups) -> np.ndarray:
     return records["doc_id"] > groups.spread(groups.reduce(np.minimum, records["doc_id"]))
 

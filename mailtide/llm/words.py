@@ -81,6 +81,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return slice_hashes(self._content, self._edges[::2], self._edges[1::2])
 
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """Hashes that words with the same first ``n_bytes`` share."""
+        starts = self._edges[::2]
+        return slice_hashes(self._content, starts, np.minimum(self._edges[1::2], starts + n_bytes))
+
     @cached_property
     def text_numbers(self) -> np.ndarray:
         return owners(self.counts)
