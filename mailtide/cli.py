@@ -41,7 +41,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(job, args)
     for kind in args.kinds:
         print(kind)
-        _show(job.metrics(kind).orderBy("tick"))
+        _show(job.metrics(kind), ["tick"])
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,8 +53,13 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = Evaluator(spark, args.out, [_pinned_model(spark, args)], strict=args.strict)
     reports, order = job.summaries[REPORTS], ["tick", "model", "row_kind", "label"]
-    _run(job, args, lambda epoch: _show(_newest_tick(reports.read_epochs(epoch)).orderBy(order)))
-    _show(reports.read().orderBy(order))
+
+    def show_newest(epoch: int) -> None:
+        if reports.has(epoch):
+            _show(_newest_tick(reports.read_epochs(epoch)), order)
+
+    _run(job, args, show_newest)
+    _show(job.summary(REPORTS), order)
 
 
 def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,7 +71,7 @@ def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
 def _pinned_model(spark: SparkSession, args: argparse.Namespace) -> Version:
     table = ModelTable(spark, args.store, _feature_settings(spark, args))
     (version,) = table.current(args.model) if args.model in MODEL_TYPES else table.load(args.model)
-    return pin(spark, args.out, version)
+    return pin(spark, args.out, version)[0]
 
 
 def _feature_settings(spark: SparkSession, args: argparse.Namespace) -> FeatureSettings:
@@ -89,6 +94,7 @@ def _run(
     while not query.awaitTermination(timeout=1):
         if signals:
             query.stop()
+    job.finish()
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,15 +111,17 @@ def _newest_tick(rows: DataFrame) -> DataFrame:
     return rows.where(rows["tick"] == rows.selectExpr("max(tick)").scalar())
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, order: list[str]) -> None:
+    """Print the last rows in an order; the job's tables have them all."""
+    last = rows.orderBy(order, ascending=False).limit(_SHOWN_ROWS)
+    last.orderBy(order).show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--recorded", metavar="PATH", help="Parquet lines with times of arrival")
-    source.add_argument("--text", metavar="FOLDER", help="text files, stamped by the clock")
+    source.add_argument("--text", metavar="FOLDER", help="text files, timed by when they were written")
     source.add_argument("--socket", metavar="HOST:PORT", help="a TCP feed; implies --follow")
     stream.add_argument("--out", required=True, help="the job's folder; use it again to resume")
     stream.add_argument("--follow", action="store_true", help="run every second until stopped")

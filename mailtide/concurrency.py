@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,15 @@ def gather(
     return [result for part in parts for result in part]
 
 
+@contextmanager
+def in_background(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Do ``work`` beside the block, which waits for it at its end and passes on its error."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(work))
+        yield future
+        future.result()
+
+
 def prefetch(spark: SparkSession, items: Iterator[Item]) -> Iterator[Item]:
     """The same items, each computed while the caller still works on the one before."""
     end = object()

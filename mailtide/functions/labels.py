@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailtide.functions.literals import array_literal
+
 # The two classes, and the raw labels that stand for them.
 HAM, SPAM = "0", "1"
 CLASSES = (HAM, SPAM)
@@ -17,10 +19,14 @@ IS_SPAM = f"label = '{SPAM}'"
 IS_HAM = f"label = '{HAM}'"
 HAS_KNOWN_LABEL = f"label in ('{HAM}', '{SPAM}')"
 IS_FLAGGED = f"prediction = '{SPAM}'"
-CLASS_INDEX = f"""
-    case when {IS_HAM} then 0 when {IS_SPAM} then 1
-         else raise_error(concat_ws(' ', 'cannot learn from the unknown label', label))
-    end"""
+_REFUSE_LABEL = "raise_error(concat_ws(' ', 'cannot learn from the unknown label', label))"
+CLASS_INDEX = f"case when {IS_HAM} then 0 when {IS_SPAM} then 1 else {_REFUSE_LABEL} end"
+
+
+def class_index(classes: Sequence[str]) -> Column:
+    """The place of ``label`` among any classes, from 0. Another label fails the job."""
+    place = F.array_position(array_literal(classes, "string"), F.col("label"))
+    return F.when(place > 0, place - 1).otherwise(F.expr(_REFUSE_LABEL))
 
 
 def encode_label(raw: Column, codes: Mapping[str, str] = LABEL_CODES) -> Column:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from mailtide.functions.labels import CLASSES
 from mailtide.functions.vectors import VectorBatch
 from mailtide.models.base import Model, Scorer
-from mailtide.models.sharding import MiniBatches, averaged_pass, shard_count
+from mailtide.models.sharding import Shards, averaged_pass
 
 # Strength of the L2 penalty. The step size after t examples is 1 / (penalty * (STEP_OFFSET + t)).
 PENALTY = 0.0001
 STEP_OFFSET = 1000
 
 # Small shards are welcome: averaging them steadies the intercept, which jumps at every early step.
-_MIN_SHARD_ROWS = 1_000
+ROWS_PER_SHARD = 1_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,22 +33,22 @@ class LinearSvm(Model):
     weights: np.ndarray
     intercept: float = 0.0
     penalty: float = PENALTY
+    rows_per_shard: int = ROWS_PER_SHARD
 
     @classmethod
     def untrained(cls, width: int) -> LinearSvm:
         return cls(0, np.zeros(width))
 
     def partial_fit(self, rows: DataFrame, n_rows: int) -> LinearSvm:
-        n_shards = shard_count(n_rows, _MIN_SHARD_ROWS)
-        descend = partial(_descend, seen=self.rows_seen, n_shards=n_shards, penalty=self.penalty)
-        start = np.append(self.weights, self.intercept)
-        state = averaged_pass(rows, n_shards, _MIN_SHARD_ROWS, start, descend)
+        step = partial(descend, positives=[1], seen=self.rows_seen, penalty=self.penalty)
+        start = np.append(self.weights, self.intercept)[:, np.newaxis]
+        state = averaged_pass(rows, n_rows, self.rows_per_shard, CLASSES, start, step)[:, 0]
         return replace(
             self, rows_seen=self.rows_seen + n_rows, weights=state[:-1], intercept=float(state[-1])
         )
 
     def can_join(self, n_rows: int) -> bool:
-        return shard_count(n_rows, _MIN_SHARD_ROWS) == 1
+        return n_rows <= self.rows_per_shard
 
     def scorer(self) -> Scorer:
         weights, intercept = self.weights[np.newaxis], self.intercept
@@ -61,7 +63,7 @@ class LinearSvm(Model):
         return {
             "weights": self.weights[np.newaxis],
             "biases": np.array([self.intercept]),
-            "options": {"penalty": self.penalty},
+            "options": {"penalty": self.penalty, "rows_per_shard": self.rows_per_shard},
         }
 
     @classmethod
@@ -70,28 +72,40 @@ class LinearSvm(Model):
         return cls(fields["rows_seen"], fields["weights"][0], intercept, **fields["options"])
 
 
-def _descend(
-    state: np.ndarray, mini_batches: MiniBatches, seen: int, n_shards: int, penalty: float
-) -> None:
-    """One shard's pass, an example at a time; with a single shard it is plain sequential descent.
+def descend(
+    start: np.ndarray, shards: Shards, positives: Sequence[int], seen: int, penalty: float
+) -> np.ndarray:
+    """Every shard's state after sequential descent, which goes on counting examples from ``seen``.
 
-    Each example stands for one in every shard: it advances the clock by ``n_shards`` and moves the
-    weights ``n_shards`` steps. After averaging it has then moved them by exactly one step, so more
-    shards do not slow learning. The intercept, which every example moves, takes single steps.
+    ``start`` has a column for each class in ``positives``: its weights, and then its intercept. The
+    shards advance in lock-step, so one round of array operations takes one example from each.
     """
-    weights, intercept = state[:-1], float(state[-1])
+    lengths = np.diff(shards.offsets)
+    steps = 1 / (penalty * (STEP_OFFSET + seen + np.arange(lengths.max())))
     # The penalty shrinks all weights at every step, which is kept as one pending factor.
-    scale = 1.0
-    for vectors, classes in mini_batches:
-        offsets, indices = vectors.offsets.tolist(), vectors.indices.astype(np.intp)
-        for first, end, sign in zip(offsets, offsets[1:], (2.0 * classes - 1.0).tolist()):
-            buckets, values = indices[first:end], vectors.values[first:end]
-            margin = scale * float(weights[buckets].dot(values)) + intercept
-            seen += n_shards
-            step = 1.0 / (penalty * (STEP_OFFSET + seen - 1))
-            scale *= 1.0 - n_shards * step * penalty
-            if sign * margin <= 1.0:
-                weights[buckets] += (n_shards * step * sign / scale) * values
-                intercept += step * sign
-    weights *= scale
-    state[-1] = intercept
+    scales = np.append(1, np.cumprod(1 - steps * penalty))
+
+    shard = np.repeat(np.arange(len(lengths)), lengths)
+    turn = np.arange(len(shard)) - shards.offsets[shard]
+    order = np.argsort(turn, kind="stable")
+    shard, turn = shard[order], turn[order]
+    vectors = VectorBatch.from_arrow(shards.features.take(order))
+    signs = np.where(shards.classes[order, np.newaxis] == positives, 1.0, -1.0)
+
+    # The intercept is one more entry of every example, with the value 1 and without the factor.
+    ends, sizes = vectors.offsets[1:], np.diff(vectors.offsets) + 1
+    cells = np.insert(vectors.indices, ends, len(start) - 1) + np.repeat(shard * len(start), sizes)
+    reads = np.insert(vectors.values * vectors.per_entry(scales[turn]), ends, 1)[:, np.newaxis]
+    moves = vectors.values * vectors.per_entry(steps[turn] / scales[turn + 1])
+    moves = np.insert(moves, ends, steps[turn])[:, np.newaxis]
+
+    state, firsts = np.tile(start, (len(lengths), 1)), np.append(0, np.cumsum(sizes))
+    for first, stop in pairwise(np.searchsorted(turn, np.arange(len(steps) + 1)).tolist()):
+        entries, sign = slice(firsts[first], firsts[stop]), signs[first:stop]
+        current = state.take(cells[entries], axis=0)
+        margins = np.add.reduceat(current * reads[entries], firsts[first:stop] - entries.start)
+        pushes = sign * (sign * margins <= 1)
+        state[cells[entries]] = current + pushes.repeat(sizes[first:stop], axis=0) * moves[entries]
+    state = state.reshape(len(lengths), *start.shape)
+    state[:, :-1] *= scales[lengths, np.newaxis, np.newaxis]
+    return state

@@ -19,6 +19,7 @@ from mailtide.models.kmeans import (
     squared_distances,
 )
 
+SETTLED_SHARE = 0.05
 MAX_ITERATIONS = 100
 
 
@@ -48,12 +49,17 @@ def iterations(rows: DataFrame, centres: np.ndarray) -> Iterator[ClusterTotals]:
 
 
 def cluster(
-    rows: DataFrame, width: int, cluster_counts: Sequence[int], settled_share: float = 0.05
+    rows: DataFrame,
+    width: int,
+    cluster_counts: Sequence[int],
+    settled_share: float = SETTLED_SHARE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
     """Divide rows of ``features`` and a unique ``draw``, once for each number of clusters.
 
     All divisions share their seeds and their passes. Each is finished when at most
-    ``settled_share`` of the rows lie nearer to the mean of a cluster other than their own.
+    ``settled_share`` of the rows lie nearer to the mean of a cluster other than their own; 0 asks
+    for a fixed point. A division that has not settled after ``max_iterations`` raises an error.
     """
     seeds, chosen = seed_centres(rows, max(cluster_counts), width)
     if not chosen:
@@ -63,12 +69,14 @@ def cluster(
     starts = seeded.means()[np.argsort(-seeded.sizes, kind="stable")]
     first = cluster_totals(rows, [starts[:count] for count in cluster_counts])
     divisions = unsettled = dict(zip(cluster_counts, first))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         refined = zip(unsettled, _refine(rows, unsettled.values()))
         unsettled = {k: t for k, t in refined if t.joined.sum() > settled_share * t.sizes.sum()}
         if not unsettled:
             break
         divisions = divisions | unsettled
+    else:
+        raise RuntimeError(f"k = {list(unsettled)} did not settle in {max_iterations} iterations")
     return {
         count: Clustering(int(totals.sizes.sum()), totals.centres, totals.sizes, totals.means())
         for count, totals in divisions.items()

@@ -13,9 +13,12 @@ from mailtide.models.base import TIE_TOLERANCE
 from mailtide.models.naive_bayes import ROW_BUCKET, explode_features, feature_sums
 from mailtide.operators.frames import aggregate
 
+# The entries of a common bucket are shared among this many join keys.
+_SALTS = 16
+
 
 def fit(examples: DataFrame, width: int) -> DataFrame:
-    """``log_prob`` for every ``candidate`` class and ``bucket``; ``ROW_BUCKET`` has ``log_prior``.
+    """``log_prob`` for every ``candidate`` class and ``bucket``, and the class's ``log_prior``.
 
     The priors lack their common denominator, which changes no prediction.
     """
@@ -31,22 +34,38 @@ def fit(examples: DataFrame, width: int) -> DataFrame:
     return dense.selectExpr(
         "label as candidate",
         "bucket",
-        f"if({is_count}, ln(total), 0) as log_prior",
-        f"if({is_count}, 0, ln((total + 1) / {class_total})) as log_prob",
+        f"ln(sum(if({is_count}, total, 0)) over (partition by label)) as log_prior",
+        f"ln((total + 1) / {class_total}) as log_prob",
+    ).where(f"not {is_count}")
+
+
+def join_entries(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """``bucket``, ``salt`` and ``weight`` of all entries, such that no join key holds every row.
+
+    An entry of weight 0 in a bucket of its own choice keeps a row without terms in the join.
+    """
+    is_extra = f"bucket = {ROW_BUCKET}"
+    return explode_features(rows, key, "label").selectExpr(
+        key,
+        "label",
+        f"if({is_extra}, int(pmod(xxhash64({key}), {width})), bucket) as bucket",
+        f"pmod(hash({key}), {_SALTS}) as salt",
+        f"if({is_extra}, 0, weight) as weight",
     )
 
 
-def predict(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
+def predict(rows: DataFrame, key: str, model: DataFrame, width: int) -> DataFrame:
     """For rows with a unique ``key``, the ``prediction`` under a learned and a uniform ``prior``.
 
     A row's entries stay together through a broadcast join, so only its class scores are shuffled.
     Ties go to the first class in code point order.
     """
+    salted = model.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) as salt")
     scores = aggregate(
-        explode_features(rows, key, "label").join(model, "bucket"),
+        join_entries(rows, key, width).join(salted, ["bucket", "salt"]),
         [key, "label", "candidate"],
         "sum(weight * log_prob) as uniform",
-        "sum(weight * log_prob) + sum(log_prior) as learned",
+        "sum(weight * log_prob) + max(log_prior) as learned",
     ).unpivot([key, "label", "candidate"], ["learned", "uniform"], "prior", "score")
     best = scores.selectExpr("*", f"max(score) over (partition by {key}, prior) as best")
     tied = best.where(f"score >= best - {TIE_TOLERANCE}")

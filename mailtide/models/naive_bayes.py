@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,24 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mailtide.functions.labels import CLASS_INDEX, CLASSES
+from mailtide.functions.labels import CLASS_INDEX, CLASSES, class_index
 from mailtide.functions.vectors import VectorBatch, unpacked
 from mailtide.models.base import Model, Scorer, first_best
 from mailtide.operators.frames import aggregate
+from mailtide.operators.reduction import sum_partitions
 
 # Every row has weight 1 in this extra bucket, so that rows without terms are counted too.
 ROW_BUCKET = -1
+# What is left of a sum when all its rows are taken away again is below this; no weight is.
+_ROUNDING_NOISE = 1e-10
 
 
 def explode_features(rows: DataFrame, *kept: str) -> DataFrame:
     """One row of ``bucket`` and ``weight`` per vector entry, and one for ``ROW_BUCKET``."""
-    if not isinstance(rows.schema["features"].dataType["indices"].dataType, ArrayType):
+    if _is_packed(rows):
         rows = rows.withColumn("features", unpacked(F.col("features")))
     buckets = f"posexplode(concat(features.indices, array({ROW_BUCKET}))) as (entry, bucket)"
     exploded = rows.selectExpr(*kept, "features.values as weights", buckets)
     return exploded.selectExpr(*kept, "bucket", "ifnull(get(weights, entry), 1) as weight")
 
 
+def _is_packed(rows: DataFrame) -> bool:
+    return not isinstance(rows.schema["features"].dataType["indices"].dataType, ArrayType)
+
+
 def feature_sums(rows: DataFrame, *by: str) -> DataFrame:
     """``total`` weight per group and ``bucket``; that of ``ROW_BUCKET`` counts the rows."""
     return aggregate(explode_features(rows, *by), [*by, "bucket"], "sum(weight) as total")
@@ -57,7 +64,28 @@ class NaiveBayes(Model):
         return cls(0, np.zeros(len(CLASSES), np.int64), np.zeros((len(CLASSES), width)))
 
     def partial_fit(self, rows: DataFrame, n_rows: int | None = None) -> NaiveBayes:
-        return self.add_sums(class_sums(rows).toArrow())
+        """Packed vectors are added up where they are unpacked, and plain ones in SQL."""
+        return self.add_rows(rows) if _is_packed(rows) else self.add_sums(class_sums(rows).toArrow())
+
+    def add_rows(self, rows: DataFrame) -> NaiveBayes:
+        """Add rows in one pass without a shuffle; those with a ``sign`` of -1 are taken away."""
+        n_classes, width = self.feature_sums.shape
+
+        def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            totals = np.zeros((n_classes, width + 1))
+            for features, *others in (batch.columns for batch in batches):
+                vectors, (classes, signs) = VectorBatch.from_arrow(features), map(np.asarray, others)
+                signed = vectors.with_values(vectors.values * vectors.per_entry(signs))
+                totals[:, :ROW_BUCKET] += signed.group_sums(classes, n_classes, width)
+                totals[:, ROW_BUCKET] += np.bincount(classes, signs, n_classes)
+            return totals
+
+        sign = F.col("sign") if "sign" in rows.columns else F.lit(1)
+        needed = rows.select("features", class_index(self.outputs).alias("class_index"), sign)
+        added = sum_partitions(needed, fold, np.zeros((n_classes, width + 1)))
+        model = self.add(added[:, ROW_BUCKET].astype(np.int64), added[:, :ROW_BUCKET])
+        is_left = (model.feature_sums > _ROUNDING_NOISE) & (model.class_rows[:, np.newaxis] > 0)
+        return replace(model, feature_sums=np.where(is_left, model.feature_sums, 0))
 
     def can_join(self, n_rows: int) -> bool:
         return True
@@ -98,13 +126,18 @@ class NaiveBayes(Model):
 
     def scorer(self) -> Scorer:
         log_priors, log_probabilities = self.log_priors(), self.log_probabilities()
+        summarise = self._score
 
         def decide(vectors: VectorBatch) -> tuple[np.ndarray, np.ndarray]:
             scores = vectors.dot(log_probabilities) + log_priors
-            return first_best(scores), scores[:, 1] - scores[:, 0]
+            return first_best(scores), summarise(scores)
 
         return decide
 
+    @staticmethod
+    def _score(log_likelihoods: np.ndarray) -> np.ndarray:
+        return log_likelihoods[:, 1] - log_likelihoods[:, 0]
+
     def class_scores(self, features: Column) -> Column:
         """Struct of ``score_0`` and ``score_1``, the joint log likelihoods, and ``prediction``."""
         log_priors, log_probabilities = self.log_priors(), self.log_probabilities()

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from mailtide.functions.vectors import VectorBatch
 from mailtide.models.base import Model, Scorer
-from mailtide.models.sharding import MiniBatches, averaged_pass, shard_count
+from mailtide.models.sharding import Shards, averaged_pass
 
 # The network's size and the settings of its optimiser.
 HIDDEN_UNITS = 100
@@ -22,9 +23,8 @@ MINI_BATCH_ROWS = 200
 LEARNING_RATE = 0.001
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
-# Averaging cannot replace steps taken one after another, and a new network needs about 80 of them
-# before its verdicts are steady. So shards are at least this many steps long.
-_FIRST_SHARD_STEPS, _LATER_SHARD_STEPS = 80, 40
+# Averaging cannot replace steps taken one after another, so a shard is up to 30 steps long.
+ROWS_PER_SHARD = 6_000
 _CACHED_VALUES = 1 << 15
 # The weights of a dead unit decay without end, and subnormal floats slow every step severalfold.
 # So parameters and both averages below these sizes are regularly set to zero.
@@ -41,9 +41,10 @@ class Layers(NamedTuple):
     out_bias: np.ndarray
 
 
-def _layers(flat: np.ndarray, units: int) -> Layers:
-    matrix = flat[:-1].reshape(-1, units)
-    return Layers(matrix[:-2], matrix[-2], matrix[-1], flat[-1:])
+def _layers(flat: np.ndarray, units: int, n_logits: int) -> Layers:
+    matrix = flat[:-n_logits].reshape(-1, units)
+    hidden, out_weights = matrix[:-n_logits], matrix[-n_logits:].ravel()
+    return Layers(hidden[:-1], hidden[-1], out_weights, flat[-n_logits:])
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +57,7 @@ class Network(Model):
     parameters: np.ndarray
     # Adam's two moving averages and its step count; empty until the first step.
     optimiser_state: np.ndarray
+    rows_per_shard: int = ROWS_PER_SHARD
 
     @classmethod
     def untrained(cls, width: int, units: int = HIDDEN_UNITS, seed: int = 1) -> Network:
@@ -67,9 +69,13 @@ class Network(Model):
         parameters = np.concatenate([hidden, out_weights, [out_bias]])
         return cls(0, units, parameters, np.zeros(0, np.float32))
 
+    @property
+    def n_logits(self) -> int:
+        return 1
+
     @property
     def layers(self) -> Layers:
-        return _layers(self.parameters, self.units)
+        return _layers(self.parameters, self.units, self.n_logits)
 
     @property
     def steps(self) -> int:
@@ -79,10 +85,8 @@ class Network(Model):
         size = len(self.parameters)
         optimiser_state = self.optimiser_state if self.steps else np.zeros(2 * size + 1)
         start = np.concatenate([self.parameters, optimiser_state], dtype=np.float32)
-        min_steps = _FIRST_SHARD_STEPS if self.steps < _FIRST_SHARD_STEPS else _LATER_SHARD_STEPS
-        n_shards = shard_count(n_rows, min_steps * MINI_BATCH_ROWS)
-        descend = partial(_descend, units=self.units)
-        state = averaged_pass(rows, n_shards, MINI_BATCH_ROWS, start, descend)
+        step = partial(descend, units=self.units, n_logits=self.n_logits)
+        state = averaged_pass(rows, n_rows, self.rows_per_shard, self.outputs, start, step)
         return replace(
             self,
             rows_seen=self.rows_seen + n_rows,
@@ -91,7 +95,7 @@ class Network(Model):
         )
 
     def can_join(self, n_rows: int) -> bool:
-        return n_rows <= _LATER_SHARD_STEPS * MINI_BATCH_ROWS
+        return n_rows <= self.rows_per_shard
 
     def scorer(self) -> Scorer:
         weights, biases, out_weights, out_bias = self.layers
@@ -111,13 +115,20 @@ class Network(Model):
             "out_weights": out_weights,
             "out_bias": out_bias[0],
             "optimiser_state": self.optimiser_state,
+            "options": {"rows_per_shard": self.rows_per_shard},
         }
 
     @classmethod
     def from_fields(cls, fields: Mapping[str, Any]) -> Network:
         parts = (fields["weights"].T, fields["biases"], fields["out_weights"], fields["out_bias"])
         flat = np.concatenate([np.ravel(part) for part in parts])
-        return cls(fields["rows_seen"], len(fields["biases"]), flat, fields["optimiser_state"])
+        units, options = len(fields["biases"]), fields.get("options", {})
+        return cls(fields["rows_seen"], units, flat, fields["optimiser_state"], **options)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def write_gradient(into: Layers, layers: Layers, vectors: VectorBatch, classes: np.ndarray) -> None:
@@ -126,32 +137,51 @@ def write_gradient(into: Layers, layers: Layers, vectors: VectorBatch, classes:
     used, columns = np.unique(vectors.indices, return_inverse=True)
     inputs = VectorBatch(vectors.offsets, columns, vectors.values).dense(len(used), dtype)
     hidden = np.maximum(inputs @ layers.weights[used] + layers.biases, 0)
-    probabilities = 0.5 + 0.5 * np.tanh(0.5 * (hidden @ layers.out_weights + layers.out_bias))
-    errors = ((probabilities - classes) / len(classes)).astype(dtype)
-    hidden_errors = np.outer(errors, layers.out_weights) * (hidden > 0)
+    out_weights = layers.out_weights.reshape(len(layers.out_bias), -1)
+    logits = hidden @ out_weights.T + layers.out_bias
+    if len(out_weights) == 1:
+        errors = 0.5 + 0.5 * np.tanh(0.5 * logits) - classes[:, np.newaxis]
+    else:
+        errors = softmax(logits) - (classes[:, np.newaxis] == np.arange(len(out_weights)))
+    errors = (errors / len(classes)).astype(dtype)
+    hidden_errors = (errors @ out_weights) * (hidden > 0)
 
     decay = PENALTY / len(classes)
     np.multiply(layers.weights, decay, out=into.weights)
     into.weights[used] += inputs.T @ hidden_errors
     into.biases[:] = hidden_errors.sum(axis=0)
-    into.out_weights[:] = hidden.T @ errors + decay * layers.out_weights
-    into.out_bias[:] = errors.sum()
-
-
-def _descend(state: np.ndarray, mini_batches: MiniBatches, units: int) -> None:
-    """One Adam step per mini-batch, taken in place and in blocks that fit in the cache."""
-    arrays = state[:-1].reshape(3, -1)
-    steps, gradient = round(state[-1]), np.empty_like(arrays[0])
-    for vectors, classes in mini_batches:
-        steps += 1
-        write_gradient(_layers(gradient, units), _layers(arrays[0], units), vectors, classes)
-        rate = LEARNING_RATE * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
-        for start in range(0, len(gradient), _CACHED_VALUES):
-            block = slice(start, start + _CACHED_VALUES)
-            _adam_step(arrays[:, block], gradient[block], rate)
-        if steps % _FLUSH_STEPS == 0:
-            arrays[np.abs(arrays) < _NEGLIGIBLE] = 0
-    state[-1] = steps
+    into.out_weights[:] = (errors.T @ hidden).ravel() + decay * layers.out_weights
+    into.out_bias[:] = errors.sum(axis=0)
+
+
+def descend(start: np.ndarray, shards: Shards, units: int, n_logits: int) -> Iterator[np.ndarray]:
+    """Each shard's state after one Adam step per mini-batch, taken in blocks that fit the cache."""
+    vectors = VectorBatch.from_arrow(shards.features)
+    for first, stop in pairwise(shards.offsets.tolist()):
+        state = start.copy()
+        arrays = state[:-1].reshape(3, -1)
+        steps, gradient = round(state[-1]), np.empty_like(arrays[0])
+        slopes, layers = (_layers(flat, units, n_logits) for flat in (gradient, arrays[0]))
+        for begin, end in _mini_batches(shards.batches, first, stop):
+            steps += 1
+            write_gradient(slopes, layers, vectors.slice(begin, end), shards.classes[begin:end])
+            rate = LEARNING_RATE * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
+            for offset in range(0, len(gradient), _CACHED_VALUES):
+                block = slice(offset, offset + _CACHED_VALUES)
+                _adam_step(arrays[:, block], gradient[block], rate)
+            if steps % _FLUSH_STEPS == 0:
+                arrays[np.abs(arrays) < _NEGLIGIBLE] = 0
+        state[-1] = steps
+        yield state
+
+
+def _mini_batches(batches: np.ndarray, first: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Cut a shard's rows into mini-batches, none of which mixes two training batches."""
+    while first < stop:
+        ahead = batches[first : min(first + MINI_BATCH_ROWS, stop)]
+        end = first + np.searchsorted(ahead, ahead[0], "right")
+        yield first, end
+        first = end
 
 
 def _adam_step(arrays: np.ndarray, gradient: np.ndarray, rate: float) -> None:

@@ -1,67 +1,75 @@
 """Distributed stochastic gradient descent by parameter averaging.
 
-A batch is dealt into shards at random. Every shard makes one pass from the current parameters, and
-the results are averaged (Zinkevich et al. 2010; McMahan et al. 2017). Shard and order follow from
-the rows' draws alone, so neither the file layout, the cluster's size nor a retried task changes the
-model. A shard is a sorted partition that streams through its task; it is never held in memory.
+One rule holds at every size. A batch of ``n`` rows is dealt at random into ``ceil(n /
+rows_per_shard)`` shards. Every shard makes one plain sequential pass from the current model, and the
+results are averaged, weighted by their rows (Zinkevich et al. 2010; McMahan et al. 2017). Shard and
+order follow from the rows' draws alone, so neither the file layout, the cluster's size nor a
+retried task changes the model.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mailtide.functions.labels import CLASS_INDEX
-from mailtide.functions.vectors import VectorBatch
+from mailtide.functions.labels import class_index
 from mailtide.operators.reduction import sum_partitions
 
-# A shard has about this many rows for every shard there is: 14 shards of 7,000 rows, or 7,700 of 4
-# million. Both parallelism and the work done between two averagings thus grow with the batch.
-_SHARD_ASPECT = 500
+# A task holds whole shards of about this many rows in all, and sends on only their sum.
+_TASK_ROWS = 128_000
+_MIN_TASKS = 4
 
-# Vectors in training order, with the class index of each.
-MiniBatches = Iterator[tuple[VectorBatch, np.ndarray]]
 
+class Shards(NamedTuple):
+    """The rows of one task in training order; shard ``i`` is ``offsets[i]:offsets[i + 1]``."""
 
-def shard_count(n_rows: int, min_shard_rows: int) -> int:
-    return max(1, min(math.isqrt(n_rows // _SHARD_ASPECT), n_rows // min_shard_rows))
+    offsets: np.ndarray
+    batches: np.ndarray
+    features: pa.StructArray
+    classes: np.ndarray
 
 
-def averaged_pass(
-    rows: DataFrame,
-    n_shards: int,
-    mini_batch_rows: int,
-    start: np.ndarray,
-    descend: Callable[[np.ndarray, MiniBatches], None],
-) -> np.ndarray:
-    """The mean over all shards of ``start`` after ``descend`` has changed a copy of it in place."""
-
-    def run_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        state = start.copy()
-        descend(state, _mini_batches(batches, mini_batch_rows))
-        return state / n_shards
+def shard_count(n_rows: int, rows_per_shard: int) -> int:
+    return -(-n_rows // rows_per_shard)
 
-    needed = rows.selectExpr("batch", "draw", "features", f"{CLASS_INDEX} as class_index")
-    shards = needed.repartition(n_shards, "draw") if n_shards > 1 else needed.coalesce(n_shards)
-    return sum_partitions(shards.sortWithinPartitions("batch", "draw"), run_shard, start, n_shards)
 
+def task_count(n_rows: int, n_shards: int) -> int:
+    return min(n_shards, max(_MIN_TASKS, -(-n_rows // _TASK_ROWS)))
 
-def _mini_batches(arrow_batches: Iterator[pa.RecordBatch], size: int) -> MiniBatches:
-    """Cut each training batch into pieces of ``size`` rows, wherever Arrow happened to cut it."""
 
-    def unpack(piece: pa.RecordBatch) -> tuple[VectorBatch, np.ndarray]:
-        return VectorBatch.from_arrow(piece["features"]), piece["class_index"].to_numpy()
-
-    rest = None
-    for arrived in arrow_batches:
-        rest = arrived if rest is None else pa.concat_batches([rest, arrived])
-        keys = rest["batch"].to_numpy()
-        while (length := min(size, np.searchsorted(keys, keys[0], "right"))) < len(keys):
-            yield unpack(rest[:length])
-            rest, keys = rest[length:], keys[length:]
-    if rest is not None:
-        yield unpack(rest)
+def averaged_pass(
+    rows: DataFrame,
+    n_rows: int,
+    rows_per_shard: int,
+    classes: Sequence[str],
+    start: np.ndarray,
+    descend: Callable[[np.ndarray, Shards], Iterable[np.ndarray]],
+) -> np.ndarray:
+    """The mean of the states in which ``descend`` leaves each shard's copy of ``start``."""
+    if not n_rows:
+        return start
+
+    def run_shards(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros_like(start)
+        if arrived := list(batches):
+            shard, batch, features, own = pa.concat_batches(arrived).columns
+            offsets = np.append(np.unique(shard, return_index=True)[1], len(shard))
+            ends = descend(start, Shards(offsets, batch.to_numpy(), features, own.to_numpy()))
+            for size, end in zip(np.diff(offsets).tolist(), ends):
+                total += size / n_rows * end
+        return total
+
+    n_shards = shard_count(n_rows, rows_per_shard)
+    n_tasks = task_count(n_rows, n_shards)
+    dealt = (
+        rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        .sortWithinPartitions("shard", "batch", "draw")
+        .select("shard", "batch", "features", class_index(classes).alias("class_index"))
+    )
+    return sum_partitions(dealt, run_shards, start, n_tasks)

@@ -1,4 +1,4 @@
-"""General DataFrame helpers: parallelism, caching, small tables and guarded broadcasts."""
+"""General DataFrame helpers: parallelism, caching and small tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 100_000
 # Starting a Python task costs about as much as this many feature rows or bytes of stored text.
 _MIN_TASK_ROWS = 5_000
 _MIN_TASK_BYTES = 256 << 10
@@ -55,14 +54,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a join side of fixed-width rows if it proves small; else leave it to a shuffle."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head))
-
-
 @cache
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))

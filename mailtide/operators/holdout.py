@@ -6,40 +6,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mailtide.operators.frames import aggregate, broadcast_if_small
+from mailtide.operators.frames import aggregate
 
 HOLDOUT_ONE_IN = 5
-_BIN_BITS = 12
+_BIN_BITS = 20
 
 
 def holdout_size(n_rows: int) -> int:
     return -(-n_rows // HOLDOUT_ONE_IN)
 
 
-def holdout_cuts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def holdout_cuts(rows: DataFrame, by: Sequence[str], copies: str = "1L") -> DataFrame:
     """Per batch, ``n_rows`` and ``cut``: the rows with a ``draw`` up to the cut are its holdout.
 
-    Draws must be unique within a batch. No batch is sorted: a histogram of the draws shows which
-    bin holds the cut, and only that bin, a 4,096th of the batch, is ranked.
+    Draws must be unique within a batch, but a row may stand for several ``copies``. Of those at the
+    cut, ``n_spare`` are then one too many for the holdout; ``most_copies`` is the batch's highest
+    number. No batch is sorted: a histogram with a million bins shows which one holds the cut, and
+    only that is ranked, so up to a trillion rows no task sees more than about a million draws.
     """
     keys = ", ".join(by)
-    binned = rows.selectExpr(*by, "draw", f"draw >> {64 - _BIN_BITS} as bin")
-    histogram = aggregate(binned, [*by, "bin"], "count(*) as n_in_bin").selectExpr(
+    binned = rows.selectExpr(*by, "draw", f"{copies} as copies", f"draw >> {64 - _BIN_BITS} as bin")
+    sums = "sum(copies) as n_in_bin", "max(copies) as most_in_bin"
+    histogram = aggregate(binned, [*by, "bin"], *sums).selectExpr(
         "*",
         f"sum(n_in_bin) over (partition by {keys}) as n_rows",
+        f"max(most_in_bin) over (partition by {keys}) as most_copies",
         f"sum(n_in_bin) over (partition by {keys} order by bin) - n_in_bin as n_below",
     )
     wanted = f"(n_rows + {HOLDOUT_ONE_IN - 1}) div {HOLDOUT_ONE_IN} - n_below as wanted"
     edges = histogram.selectExpr("*", wanted).where("wanted between 1 and n_in_bin")
+    spare = f"sum(copies) over (partition by {keys}, bin order by draw) - wanted as n_spare"
     return (
-        binned.join(broadcast_if_small(edges), [*by, "bin"])
-        .selectExpr("*", f"row_number() over (partition by {keys} order by draw) as place")
-        .where("place = wanted")
-        .selectExpr(*by, "n_rows", "draw as cut")
+        binned.join(edges, [*by, "bin"])
+        .selectExpr("*", spare)
+        .where("n_spare between 0 and copies - 1")
+        .selectExpr(*by, "n_rows", "draw as cut", "n_spare", "most_copies")
     )
 
 
 def with_holdout(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``is_holdout`` to rows that carry a ``draw``."""
-    cuts = broadcast_if_small(holdout_cuts(rows, by))
+    """Add ``is_holdout`` to rows that carry a unique ``draw``."""
+    cuts = holdout_cuts(rows, by)
     return rows.join(cuts, list(by)).selectExpr(*rows.columns, "draw <= cut as is_holdout")

@@ -96,9 +96,9 @@ def nb_multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = with_features(documents, data.settings, "text")
     is_holdout = F.col("doc_id") % HOLDOUT_ONE_IN == 0
 
-    model = multiclass_bayes.fit(featured.where(~is_holdout), data.settings.n_buckets)
-    stored = Scratch(spark).store(model)
-    scored = multiclass_bayes.predict(featured.where(is_holdout), "doc_id", stored)
+    width = data.settings.n_buckets
+    stored = Scratch(spark).store(multiclass_bayes.fit(featured.where(~is_holdout), width))
+    scored = multiclass_bayes.predict(featured.where(is_holdout), "doc_id", stored, width)
     return metrics.class_report(metrics.confusion_counts(scored, ["prior"]), ["prior"])
 
 

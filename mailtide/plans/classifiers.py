@@ -6,24 +6,28 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtide.concurrency import gather, prefetch
-from mailtide.models import Model
+from mailtide.concurrency import gather, map_concurrently, prefetch
+from mailtide.models import Model, OneVsRestSvm, SoftmaxNetwork
 from mailtide.models.explanations import explain_spam_verdicts
 from mailtide.models.linear_svm import PENALTY
+from mailtide.models.multiclass import distinct_labels, score_classes
 from mailtide.models.scoring import measure, score
 from mailtide.models.svm_solver import fit_converged
 from mailtide.operators.frames import cached, small_frame
-from mailtide.operators.mails import for_models
+from mailtide.operators.holdout import HOLDOUT_ONE_IN
+from mailtide.operators.mails import for_models, with_features
 from mailtide.operators.metrics import ACCURACY, HINGE_LOSS, LOG_LOSS, PROBABILITY
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, Version
 from mailtide.sources.scratch import Scratch, job_folder
-from mailtide.training.batching import archive_batches, learn, reshuffled_passes
+from mailtide.training.batching import archive_batches, equal_batches, learn, reshuffled_passes
 
 LOSSES = {"svm": HINGE_LOSS, "mlp": LOG_LOSS}
 N_PASSES = 5
 OBJECTIVE_TOLERANCE = 0.018
 EXPLAINING_TERMS = 3
+MULTICLASS_TYPES = {"svm": OneVsRestSvm, "mlp": SoftmaxNetwork}
+MULTICLASS_BATCHES = 6
 
 
 def svm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +122,37 @@ def svm_explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_spam_verdicts(mails, data.settings, model, EXPLAINING_TERMS)
 
 
+def multiclass_partial_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Learn the languages of ``documents`` in six batches, and score every class of the holdout.
+
+    The classes come from the training rows, and every fifth ``doc_id`` is held out. Both models are
+    saved after each batch, and the last versions are loaded again for scoring.
+    """
+    data = Catalog(spark, data_dir)
+    documents = data.table("documents").dropna().toDF("doc_id", "message", "label")
+    train = documents.where(f"doc_id % {HOLDOUT_ONE_IN} != 0")
+    if len(classes := distinct_labels(train)) < 2:
+        keys = "kind string, doc_id bigint, class_label string"
+        return small_frame(spark, [], f"{keys}, label string, score double, is_predicted boolean")
+    store = ModelStore(spark, f"{job_folder(spark, out)}/models")
+    with Scratch(spark) as scratch:
+        cuts = equal_batches(
+            train, data.settings, [MULTICLASS_BATCHES], scratch, order=["doc_id"], hold_out=False
+        )
+
+        def train_and_load(kind: str) -> tuple[str, Model]:
+            start = MULTICLASS_TYPES[kind].untrained(data.settings.n_buckets, classes=classes)
+            for step in cuts[MULTICLASS_BATCHES].steps(start):
+                store.add(step.after, data.settings)
+            return kind, store.latest(start.kind).model
+
+        models = dict(map_concurrently(spark, train_and_load, MULTICLASS_TYPES))
+    held_out = with_features(documents.where(f"doc_id % {HOLDOUT_ONE_IN} = 0"), data.settings)
+    return score_classes(held_out, models).selectExpr(
+        "model as kind", "doc_id", "class_label", "label", "score", "is_predicted"
+    )
+
+
 def _train_and_score(data: Catalog, kind: str, out: str | None) -> DataFrame:
     with Scratch(data.spark) as scratch:
         batches = archive_batches(data.example_features("train_mails"), scratch)

@@ -119,11 +119,16 @@ def kmeans_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, spam count and inertia of each cluster for 1 to 16 centres: are two enough?"""
+def kmeans_k_sweep(
+    spark: SparkSession, data_dir: str, settled_share: float = lloyd.SETTLED_SHARE
+) -> DataFrame:
+    """Size, spam count and inertia of each cluster for 1 to 16 centres: are two enough?
+
+    Refinement stops when at most ``settled_share`` of the mails would still change cluster.
+    """
     data = Catalog(spark, data_dir)
     with cached(_drawn(data.example_features("train_mails"), "mail_id", "label")) as examples:
-        divisions = lloyd.cluster(examples, data.settings.n_buckets, CLUSTER_COUNTS)
+        divisions = lloyd.cluster(examples, data.settings.n_buckets, CLUSTER_COUNTS, settled_share)
         clusters = aggregate(
             score_all(examples, {str(k): division for k, division in divisions.items()}),
             ["int(model) as k", "int(prediction) as cluster"],
@@ -134,14 +139,19 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(clusters.toArrow())
 
 
-def kmeans_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the well-formed ``embeddings`` into ten clusters, with distances to their means."""
+def kmeans_dense_vectors(
+    spark: SparkSession, data_dir: str, settled_share: float = lloyd.SETTLED_SHARE
+) -> DataFrame:
+    """Divide the well-formed ``embeddings`` into ten clusters, with distances to their means.
+
+    Refinement stops when at most ``settled_share`` of the vectors would still change cluster.
+    """
     is_finite = "value -> ifnull(abs(value) < float('inf'), false)"
     is_usable = f"size(embedding) = {EMBEDDING_WIDTH} and forall(embedding, {is_finite})"
     usable = spread(Catalog(spark, data_dir).table("embeddings").where(is_usable))
     vectors = usable.withColumn("features", from_dense(F.col("embedding")))
     with cached(_drawn(vectors, "vec_id")) as rows:
-        (division,) = lloyd.cluster(rows, EMBEDDING_WIDTH, [EMBEDDING_CLUSTERS]).values()
+        (division,) = lloyd.cluster(rows, EMBEDDING_WIDTH, [EMBEDDING_CLUSTERS], settled_share).values()
     return score(vectors, division).selectExpr(
         "vec_id", "int(prediction) as cluster", "score as squared_distance"
     )

@@ -16,7 +16,7 @@ from mailtide.operators.ordering import aggregate_with_median, top_per_group
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import ModelStore, version_name
 from mailtide.sources.scratch import job_folder
-from mailtide.sources.sinks import KeyedTable
+from mailtide.sources.sinks import AppendTable
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 WORST_ERRORS = 50
@@ -83,7 +83,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_vote_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store for every archived mail the three predictions and the one that most of them give.
 
-    The table is kept by ``batch_no``: scoring a batch again replaces only that batch's rows.
+    The last run that had a batch counts for it, so scoring it again replaces only its own rows.
     """
     data = Catalog(spark, data_dir)
     votes = _prediction_columns(data, data.mail_features("train_mails")).selectExpr(
@@ -93,9 +93,9 @@ def majority_vote_archive(spark: SparkSession, data_dir: str, out: str | None =
         "if(nb = svm, nb, mlp) as prediction",
     )
     path = f"{job_folder(spark, out)}/verdicts"
-    table = KeyedTable(spark, path, votes.schema.toDDL(), part="batch_no")
-    table.replace(votes)
-    return table.read()
+    table = AppendTable(spark, path, votes.schema.toDDL())
+    table.add_run(votes)
+    return table.read_newest("batch_no")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,7 @@ def wire_rejects(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Quarantine unreadable lines and invalid records with their text, and list the reasons."""
     quarantine = AppendTable(spark, f"{job_folder(spark, out)}/quarantine", REJECT_SCHEMA)
     parsed = parse_lines(_train_lines(spark, data_dir))
-    quarantine.append(parsed.where(IS_REJECT), epoch=0)
-    return quarantine.read().drop("raw_text")
+    return quarantine.add_run(parsed.where(IS_REJECT)).drop("raw_text")
 
 
 def strict_tick_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +58,9 @@ def validate_mails(spark: SparkSession, data_dir: str, out: str | None = None) -
     accepted = AppendTable(spark, f"{folder}/accepted", schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", schema)
     checked = with_status(Catalog(spark, data_dir).table("train_mails"))
-    route(checked, 0, {accepted: "status = 'ok'", quarantine: "status != 'ok'"})
-    stored = accepted.read().unionByName(quarantine.read())
+    run = max(accepted.last_epoch(), quarantine.last_epoch()) + 1
+    route(checked, run, {accepted: "status = 'ok'", quarantine: "status != 'ok'"})
+    stored = accepted.read_epochs(run).unionByName(quarantine.read_epochs(run))
     return stored.select("mail_id", "batch_no", "label", "status")
 
 

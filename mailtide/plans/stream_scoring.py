@@ -1,4 +1,4 @@
-"""Apply saved models to the test stream."""
+"""Apply saved models to the test stream. A job keeps the models that were current when it began."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtide.models import CLASSIFIER_KINDS
 from mailtide.operators.frames import union_all
 from mailtide.sources.catalog import Catalog
+from mailtide.sources.lines import Inbox
+from mailtide.sources.model_store import Version, pin
 from mailtide.sources.scratch import job_folder
-from mailtide.streaming.evaluator import REPORTS, Evaluator
+from mailtide.streaming.evaluator import ACCURACY, REPORTS, Evaluator
 from mailtide.streaming.landing import SpamFilter
 from mailtide.streaming.verdicts import VerdictKeeper
 
@@ -36,8 +38,8 @@ def evaluate_kmeans_stream(spark: SparkSession, data_dir: str, out: str | None =
 def spam_filter_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """File every record in a spam or a ham folder by the saved linear model, and list both."""
     data = Catalog(spark, data_dir)
-    job = SpamFilter(spark, job_folder(spark, out), *data.saved_models.current("svm"))
-    job.drain(data.stream("test_lines"))
+    folder, (version,) = _folder_and_models(data, out, "svm")
+    job = SpamFilter(spark, folder, version).drain(data.stream("test_lines"))
     return union_all(
         table.read().selectExpr(
             "line_id", "tick", "record_key", "subject", "score as margin", f"'{name}' as folder"
@@ -49,8 +51,8 @@ def spam_filter_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 def verdict_upsert_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The saved naive Bayes model's verdict on the latest valid delivery of every record."""
     data = Catalog(spark, data_dir)
-    job = VerdictKeeper(spark, job_folder(spark, out), *data.saved_models.current("nb"))
-    verdicts = job.drain(data.stream("test_lines")).verdicts.read()
+    folder, (version,) = _folder_and_models(data, out, "nb")
+    verdicts = VerdictKeeper(spark, folder, version).drain(data.stream("test_lines")).verdicts()
     return verdicts.select("line_id", "record_key", "tick", "label", "prediction", "n_deliveries")
 
 
@@ -59,13 +61,38 @@ def cumulative_report_stream(
 ) -> DataFrame:
     """Running error counts of the three saved classifiers, side by side on one stream."""
     data = Catalog(spark, data_dir)
-    versions = data.saved_models.current(*CLASSIFIER_KINDS)
-    job = Evaluator(spark, job_folder(spark, out), versions, summaries=())
+    folder, versions = _folder_and_models(data, out, *CLASSIFIER_KINDS)
+    job = Evaluator(spark, folder, versions, summaries=())
     running = job.drain(data.stream("test_lines")).running_outcomes()
     kinds = {version.name: version.model.kind for version in versions}
     return running.replace(kinds, subset="model").withColumnRenamed("model", "kind")
 
 
+def evaluate_stream_restart(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """The linear model's accuracy per tick, from two runs that each get half of every second."""
+    data, folder = Catalog(spark, data_dir), job_folder(spark, out)
+    inbox, lines = Inbox(spark, folder), data.table("test_lines")
+    for half in (0, 1):
+        delivery = lines.where(f"pmod(unix_millis(received_at), 1000) div 500 = {half}")
+        job = Evaluator(spark, *_folder_and_models(data, folder, "svm"), [ACCURACY])
+        job.drain(inbox.deliver(delivery, half))
+    return tick_accuracy(job.summary(ACCURACY))
+
+
+def tick_accuracy(stored: DataFrame) -> DataFrame:
+    """An evaluator's accuracy table, under the column names that the jobs return."""
+    return stored.selectExpr(
+        "tick", "model as model_name", "n_rows as n_records", "n_correct", "accuracy"
+    )
+
+
 def _tick_reports(data: Catalog, kind: str, out: str | None) -> DataFrame:
-    job = Evaluator(data.spark, job_folder(data.spark, out), data.saved_models.current(kind))
-    return job.drain(data.stream("test_lines")).summaries[REPORTS].read().drop("model")
+    job = Evaluator(data.spark, *_folder_and_models(data, out, kind))
+    return job.drain(data.stream("test_lines")).summary(REPORTS).drop("model")
+
+
+def _folder_and_models(data: Catalog, out: str | None, *kinds: str) -> tuple[str, list[Version]]:
+    folder = job_folder(data.spark, out)
+    return folder, pin(data.spark, folder, *data.saved_models.current(*kinds))

@@ -6,17 +6,29 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtide.concurrency import map_concurrently
-from mailtide.models import MODEL_TYPES
+from mailtide.models import MODEL_TYPES, OpenBayes
+from mailtide.models.scoring import score_all
 from mailtide.operators.frames import aggregate, small_frame, union_all
+from mailtide.operators.metrics import N_CORRECT
 from mailtide.operators.wire import TICK
 from mailtide.sources.catalog import Catalog
-from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version
-from mailtide.sources.scratch import job_folder
+from mailtide.sources.lines import Inbox
+from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, Version, pin
+from mailtide.sources.scratch import Scratch, job_folder
+from mailtide.sources.sinks import AppendTable
+from mailtide.streaming.corrections import CorrectingTrainer
 from mailtide.streaming.evaluator import REPORTS, Evaluator
 from mailtide.streaming.trainer import Trainer
-from mailtide.training.monitors import CentreDrift, HoldoutScore, Monitor, ScoreBeforeLearning
+from mailtide.training.monitors import (
+    CentreDrift,
+    ClassSizes,
+    HoldoutScore,
+    Monitor,
+    ScoreBeforeLearning,
+)
 
 
 def train(
@@ -24,11 +36,11 @@ def train(
     starts: Sequence[str | Version],
     out: str | None = None,
     monitor: Monitor | None = None,
-    until_tick: int | None = None,
+    lines: DataFrame | None = None,
 ) -> Trainer:
-    """Train models of the given kinds, or from the given versions, on ``train_lines``."""
+    """Train models of the given kinds, or from the given versions, by default on ``train_lines``."""
     trainer = Trainer(data.spark, job_folder(data.spark, out), data.settings, starts, monitor)
-    return trainer.drain(data.stream("train_lines"), until_tick)
+    return trainer.drain(data.stream("train_lines") if lines is None else lines)
 
 
 def evaluate(
@@ -36,7 +48,8 @@ def evaluate(
 ) -> Evaluator:
     """Load the named models with their feature settings, and report on ``test_lines``."""
     versions = map_concurrently(data.spark, ModelStore(data.spark, store_folder).load, names)
-    evaluator = Evaluator(data.spark, job_folder(data.spark, out), versions)
+    folder = job_folder(data.spark, out)
+    evaluator = Evaluator(data.spark, folder, pin(data.spark, folder, *versions))
     return evaluator.drain(data.stream("test_lines"))
 
 
@@ -84,7 +97,7 @@ def train_then_evaluate(spark: SparkSession, data_dir: str, out: str | None = No
         schema = "kind string, tick bigint, rows_seen bigint, n_records bigint, accuracy double"
         return small_frame(spark, [], schema)
 
-    reports = evaluate(data, store.folder, names, f"{folder}/evaluation").summaries[REPORTS].read()
+    reports = evaluate(data, store.folder, names, f"{folder}/evaluation").summary(REPORTS)
     scores = reports.where("row_kind = 'accuracy'").join(saved, "model")
     return scores.selectExpr("kind", "tick", "rows_seen", "support as n_records", "f1 as accuracy")
 
@@ -99,14 +112,9 @@ def nb_stream_restart(spark: SparkSession, data_dir: str, out: str | None = None
 
 def train_stream_restart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The saved history of the other three learners, stopped half-way and started again."""
-    scores = {"svm": "accuracy", "mlp": "accuracy", "kmeans": "neg_inertia"}
-    trainer = _train_in_two_runs(Catalog(spark, data_dir), list(scores), HoldoutScore(), out)
-    history = union_all(
-        trainer.metrics(kind).selectExpr(
-            f"'{kind}' as kind", "version_no", "tick", f"{score} as score"
-        )
-        for kind, score in scores.items()
-    )
+    kinds = ["svm", "mlp", "kmeans"]
+    trainer = _train_in_two_runs(Catalog(spark, data_dir), kinds, HoldoutScore(), out)
+    history = _all_scores(trainer, kinds).drop("rows_seen")
     versions = trainer.store.table().rows.selectExpr(
         "kind", "version_no", "rows_seen", f"{WEIGHT_NORM} as weight_norm"
     )
@@ -114,15 +122,72 @@ def train_stream_restart(spark: SparkSession, data_dir: str, out: str | None = N
     return described.select("kind", "tick", "rows_seen", "score", "weight_norm")
 
 
+def late_tick_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train all four kinds in one run per delivery, and list the scores as stored after each run.
+
+    A delivery may bring lines of ticks that are finished. ``n_new`` counts the rows it added to a
+    tick, and all ticks from the first such one on are learned again.
+    """
+    data, folder = Catalog(spark, data_dir), job_folder(spark, out)
+    inbox, lines = Inbox(spark, folder), data.table("delivered_lines")
+    counts = "n_train bigint, n_holdout bigint, rows_seen bigint"
+    schema = f"kind string, delivery_no int, tick bigint, {counts}, score double"
+    history = AppendTable(spark, f"{folder}/history", schema)
+    for (number,) in lines.select("delivery_no").distinct().sort("delivery_no").toLocalIterator():
+        delivered = inbox.deliver(lines.where(f"delivery_no = {number}"), number)
+        trainer = train(data, list(MODEL_TYPES), folder, lines=delivered)
+        scores = _all_scores(trainer, list(MODEL_TYPES))
+        history.append(scores.withColumn("delivery_no", F.lit(number)), number)
+    before = "lag(n_train + n_holdout, 1, 0) over (partition by kind, tick order by delivery_no)"
+    n_new = f"n_train + n_holdout - {before} as n_new"
+    return history.read().selectExpr(*history.columns[:3], n_new, *history.columns[3:])
+
+
+def nb_corrections_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep naive Bayes on the latest form of every mail; how each class changes with every tick."""
+    data = Catalog(spark, data_dir)
+    trainer = CorrectingTrainer(spark, job_folder(spark, out), data.settings)
+    return _scores(trainer.drain(data.stream("train_lines")), "nb")
+
+
+def nb_open_classes_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train naive Bayes on whatever labels appear; each version's classes and their test hits."""
+    data, kind = Catalog(spark, data_dir), OpenBayes.kind
+    trainer, test = train(data, [kind], out, ClassSizes()), data.mail_features("test_mails")
+    schema = "version_no int, label string, n_predicted bigint, n_correct bigint"
+    scratch, hits = Scratch(spark), [small_frame(spark, [], schema)]
+    for page in trainer.store.table().pages(kind):
+        scored = score_all(test, {str(version.version_no): version.model for version in page})
+        counted = aggregate(scored, ["int(model)", "prediction"], "count(*)", N_CORRECT)
+        hits.append(scratch.store(counted.toDF(*hits[0].columns)))
+    classes = trainer.metrics(kind)
+    tested = classes.join(union_all(hits), ["version_no", "label"], "left").fillna(0)
+    return tested.select(*classes.columns[1:], "n_predicted", "n_correct")
+
+
 def _train_in_two_runs(
     data: Catalog, kinds: Sequence[str], monitor: Monitor, out: str | None
 ) -> Trainer:
-    """Stop after the earlier half of the ticks; the second run knows only the job's folder."""
-    folder = job_folder(data.spark, out)
-    ticks = data.table("train_lines").selectExpr(f"{TICK} as tick").distinct()
-    middle = "bigint(percentile_disc(0.5) within group (order by tick))"
-    train(data, kinds, folder, monitor, until_tick=ticks.selectExpr(middle).collect()[0][0])
-    return train(data, kinds, folder, monitor)
+    """Stop when the earlier half of the ticks has arrived; the second run knows only the folder.
+
+    It finds the last finished tick among the landed features again, and passes over it.
+    """
+    folder, lines = job_folder(data.spark, out), data.table("train_lines")
+    ticks = lines.selectExpr(f"{TICK} as tick").distinct()
+    median = "ifnull(bigint(percentile_disc(0.5) within group (order by tick)), 0)"
+    middle, inbox = ticks.selectExpr(median).collect()[0][0], Inbox(data.spark, folder)
+    train(data, kinds, folder, monitor, inbox.deliver(lines.where(f"{TICK} <= {middle}"), 0))
+    return train(data, kinds, folder, monitor, inbox.deliver(lines.where(f"{TICK} > {middle}"), 1))
+
+
+def _all_scores(trainer: Trainer, kinds: Sequence[str]) -> DataFrame:
+    """The holdout metrics by ``kind``, with accuracy or negative inertia as ``score``."""
+    common = "version_no", "tick", "n_train", "n_holdout", "rows_seen"
+    tables = {kind: trainer.metrics(kind) for kind in kinds}
+    return union_all(
+        table.selectExpr(f"'{kind}' as kind", *common, f"{table.columns[-1]} as score")
+        for kind, table in tables.items()
+    )
 
 
 def _scores(trainer: Trainer, kind: str) -> DataFrame:

@@ -74,8 +74,7 @@ def labeled_features(spark: SparkSession, data_dir: str, out: str | None = None)
     featured = Catalog(spark, data_dir).mail_features("train_mails")
     schema = f"mail_id bigint, batch_no int, label string, features {vectors.VECTOR_TYPE}"
     table = AppendTable(spark, f"{job_folder(spark, out)}/features", schema)
-    table.append(featured, epoch=0)
-    return _summarise_vectors(table.read())
+    return _summarise_vectors(table.add_run(featured))
 
 
 def feature_stream_to_table(

@@ -1,9 +1,13 @@
-"""Spark sessions for the command line and for tests."""
+"""Set up Spark sessions, and the shared folder in which their jobs work."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
+from mailtide.sources.files import Files
+
 
 def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
     """The session of ``spark-submit``, or one on this machine if ``local_cores`` is given."""
@@ -21,3 +25,18 @@ def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSess
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("mailtide").config(map=settings).getOrCreate()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A cluster must name one in ``spark.checkpoint.dir``.
+
+    A session that runs in a single process and names none is set up with one on first use.
+    """
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    local = f"file://{tempfile.gettempdir()}"
+    context.setCheckpointDir(Files(spark, local).passing_folder(local, "mailtide"))
+    return context.getCheckpointDir()

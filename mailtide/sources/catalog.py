@@ -18,6 +18,7 @@ MAIL_SCHEMA = "mail_id bigint, batch_no int, subject string, message string, lab
 SCHEMAS = {
     "train_lines": LINE_SCHEMA,
     "test_lines": LINE_SCHEMA,
+    "delivered_lines": f"{LINE_SCHEMA}, delivery_no int",
     "train_mails": MAIL_SCHEMA,
     "test_mails": MAIL_SCHEMA,
     "stop_words": "word string, list_name string",

@@ -8,7 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from mailtide.sources.sinks import AppendTable
+
 LINE_SCHEMA = "line_id bigint, received_at timestamp, payload string"
+# A backlog is taken in micro-batches of this size, so a failure repeats only one of them.
+MICRO_BATCH_BYTES = 64 << 30
 
 
 def recorded_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
@@ -23,8 +27,11 @@ def recorded_lines(spark: SparkSession, path: str, **options: str | int) -> Data
 
 
 def text_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Stream the lines of text files as they appear in a folder, stamped by the clock."""
-    return _stamped(_file_source(spark, options).text(folder))
+    """Stream the lines of text files as they appear in a folder.
+
+    A line arrives when its file was last written, so a backlog keeps its seconds apart.
+    """
+    return _stamped(_file_source(spark, options).text(folder), "_metadata.file_modification_time")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -32,15 +39,29 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
     A socket has one reader and cannot be replayed after a failure, so it suits trials only.
     """
-    return _stamped(spark.readStream.format("socket").options(host=host, port=port).load())
+    values = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
+    return _stamped(values.load(), "timestamp")
+
+
+class Inbox:
+    """A job's own stream folder, for lines that reach it in numbered deliveries between its runs."""
+
+    def __init__(self, spark: SparkSession, job_folder: str):
+        self._table = AppendTable(spark, f"{job_folder}/inbox", LINE_SCHEMA)
+
+    def deliver(self, lines: DataFrame, number: int) -> DataFrame:
+        """Add a delivery, unless it is there already, and return the stream of all of them."""
+        self._table.append(lines, number)
+        return recorded_lines(self._table.spark, self._table.path)
 
 
 def _file_source(spark: SparkSession, options: Mapping[str, str | int]) -> DataStreamReader:
-    return spark.readStream.option("recursiveFileLookup", "true").options(**options)
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    return spark.readStream.options(recursiveFileLookup=True, **limit).options(**options)
 
 
-def _stamped(values: DataFrame) -> DataFrame:
+def _stamped(values: DataFrame, arrival: str) -> DataFrame:
     """Bare text has no line number, so its hash stands in for one."""
     return values.selectExpr(
-        "xxhash64(value) as line_id", "current_timestamp() as received_at", "value as payload"
+        "xxhash64(value) as line_id", f"{arrival} as received_at", "value as payload"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.features import FeatureSettings
-from mailtide.models import MODEL_TYPES, Model
+from mailtide.models import STORED_TYPES, Model
 from mailtide.operators.frames import arrow_schema
 from mailtide.sources.files import Files
 
@@ -82,7 +82,7 @@ class ModelTable:
         return [row.model_name for row in self._index if row.is_complete and row.kind in kinds]
 
     def load(self, *names: str) -> list[Version]:
-        if missing := set(names) - set(self.names(*MODEL_TYPES)):
+        if missing := set(names) - set(self.names(*STORED_TYPES)):
             raise LookupError(f"no complete saved model named {', '.join(sorted(missing))}")
         table = self.rows.where(F.col("model_name").isin(*names)).toArrow()
         found = (_from_row(table.slice(row, 1), self._settings) for row in range(table.num_rows))
@@ -127,10 +127,11 @@ class ModelStore:
         self._files.make_folder(self.folder)
         return ModelTable(self._spark, self.folder)
 
+    def kinds(self) -> list[str]:
+        return sorted({kind for kind, _ in self._entries()})
+
     def version_numbers(self, kind: str) -> list[int]:
-        names = (name.removesuffix(".parquet") for name in self._files.names(self.folder))
-        parts = (name.rpartition("_v") for name in names)
-        return sorted(int(number) for its_kind, _, number in parts if its_kind == kind)
+        return sorted(number for its_kind, number in self._entries() if its_kind == kind)
 
     def has(self, kind: str, version_no: int) -> bool:
         return self._files.exists(self._path(version_name(kind, version_no)))
@@ -163,19 +164,39 @@ class ModelStore:
         numbers = self.version_numbers(kind)
         return self.load(version_name(kind, numbers[-1])) if numbers else None
 
+    def successor(self, version: Version) -> Version:
+        """The newest version in the unbroken run of numbers from this one, without a listing."""
+        kind, number = version.model.kind, version.version_no
+        if not self.has(kind, number):
+            return self.latest(kind) or version
+        while self.has(kind, number + 1):
+            number += 1
+        return version if number == version.version_no else self.load(version_name(kind, number))
+
+    def _entries(self) -> Iterator[tuple[str, int]]:
+        for name in self._files.names(self.folder):
+            kind, _, number = name.removesuffix(".parquet").rpartition("_v")
+            if number.isdigit():
+                yield kind, int(number)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
-def pin(spark: SparkSession, job_folder: str, version: Version) -> Version:
-    """The model with which the job in a folder began: ``version``, unless this is a restart."""
-    pinned = ModelStore(spark, f"{job_folder}/pinned")
-    for earlier in filter(None, map(pinned.latest, MODEL_TYPES)):
-        if earlier.name != version.name:
+def pin(spark: SparkSession, job_folder: str, *versions: Version) -> list[Version]:
+    """For each kind, the model with which the job in a folder began: the given one on a first run."""
+    pinned, kinds = ModelStore(spark, f"{job_folder}/pinned"), [v.model.kind for v in versions]
+    if others := [kind for kind in pinned.kinds() if kind not in kinds]:
+        raise ValueError(f"{job_folder} was begun with a model of kind {', '.join(others)}")
+
+    def pin_one(version: Version) -> Version:
+        if not (earlier := pinned.latest(version.model.kind)):
+            pinned.save(version)
+        elif earlier.name != version.name:
             _log.warning("%s goes on with %s, not %s", job_folder, earlier.name, version.name)
-        return earlier
-    pinned.save(version)
-    return version
+        return earlier or version
+
+    return list(map(pin_one, versions))
 
 
 def _to_row(version: Version) -> pa.Table:
@@ -200,7 +221,7 @@ def _from_row(row: pa.Table, default_settings: FeatureSettings | None = None) ->
     fields["options"] = json.loads(fields["options"] or "{}")
     own_settings = fields["feature_settings"]
     return Version(
-        MODEL_TYPES[fields["kind"]].from_fields(fields),
+        STORED_TYPES[fields["kind"]].from_fields(fields),
         fields["version_no"],
         FeatureSettings.from_json(own_settings) if own_settings else default_settings,
         json.loads(fields["notes"] or "{}"),

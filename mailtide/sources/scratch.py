@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtide.session import shared_root
 from mailtide.sources.files import Files
 
 _log = logging.getLogger(__name__)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    local = f"file://{tempfile.gettempdir()}"
-    context.setCheckpointDir(Files(spark, local).passing_folder(local, "mailtide"))
-    return context.getCheckpointDir()
-
-
 def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """Where a job keeps its tables, models and progress: the chosen folder, or else a new one."""
     folder = chosen or f"{shared_root(spark)}/job-{uuid4().hex}"

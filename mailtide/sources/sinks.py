@@ -1,16 +1,15 @@
-"""Parquet result tables that are safe to write again after a failure.
+"""Parquet result tables that only grow, and are safe to write again after a failure.
 
-Rows are written to a hidden draft and published by a rename, under the number of their *epoch*: a
-stream's micro-batch or a batch job's run. Readers never see half an epoch, and an epoch that is
-already there is skipped, so replayed input changes nothing. Like a streaming checkpoint, this needs
-a file system with atomic renames and one writer per table.
+Rows lie in a plain partition ``epoch=N``, for a stream's micro-batch or a table job's run. An epoch
+is written under a hidden name and then renamed, as Spark does with its own output, and one that is
+already there is skipped, so replayed input changes nothing. Nothing is rewritten or removed: totals
+are sums over the epochs, and where rows are replaced the later epoch counts.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping
-from functools import cached_property
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,12 @@ from pyspark.sql.types import StructType
 
 from mailtide.sources.files import Files
 
+BEFORE_ALL_TICKS = -(2**62)
+
+
+class AppendTable:
+    """The columns of ``schema`` in folders ``epoch=N/``."""
 
-class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
@@ -31,38 +34,82 @@ class _Table:
     def epoch_path(self, epoch: int) -> str:
         return f"{self.path}/epoch={epoch}"
 
-    def epochs(self) -> list[int]:
-        return self._numbered(self.path)
+    def last_epoch(self) -> int:
+        """The highest epoch, or -1. This lists the table, so jobs ask once per run."""
+        return max((int(name.partition("=")[2]) for name in self.files.names(self.path)), default=-1)
 
     def has(self, epoch: int) -> bool:
         return self.files.exists(self.epoch_path(epoch))
 
-    def read_epochs(self, *epochs: int) -> DataFrame:
-        """The rows that the given epochs wrote."""
-        return self._read(*map(self.epoch_path, epochs))
+    def append(self, rows: DataFrame, epoch: int) -> None:
+        if not self.has(epoch):
+            draft = self.files.fresh_path(self.path)
+            rows.selectExpr(*self.columns).write.parquet(draft)
+            self.files.publish(draft, self.epoch_path(epoch))
 
-    def _read(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+    def add_run(self, rows: DataFrame) -> DataFrame:
+        """Store the whole output of a table job as the next epoch, and return it as read back."""
+        epoch = self.last_epoch() + 1
+        self.append(rows, epoch)
+        return self.read_epochs(epoch)
 
-    def _numbered(self, folder: str) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self.files.names(folder))
+    def read(self) -> DataFrame:
+        return self._scan(self.path).selectExpr(*self.columns)
 
+    def read_epochs(self, *epochs: int) -> DataFrame:
+        """The rows that the given epochs wrote."""
+        return self._scan(*map(self.epoch_path, epochs)).selectExpr(*self.columns)
 
-class AppendTable(_Table):
-    """A table that only grows, laid out as ``epoch=N/``."""
+    def read_newest(self, *by: str) -> DataFrame:
+        """For each value of some columns, the rows of the last epoch that has any."""
+        rows = self._scan(self.path)
+        newest = rows.groupBy(*by).agg(F.max("epoch").alias("epoch"))
+        return rows.join(newest, [*by, "epoch"], "left_semi").selectExpr(*self.columns)
 
-    def read(self) -> DataFrame:
-        return self._read(self.path)
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, epoch bigint")
+        return reader.option("basePath", self.path).parquet(*paths)
 
-    def append(self, rows: DataFrame, epoch: int) -> None:
-        if not self.has(epoch):
-            draft = self.files.fresh_path(self.path)
-            rows.selectExpr(*self.columns).write.parquet(draft)
-            self.files.publish(draft, self.epoch_path(epoch))
 
+class TickTable(AppendTable):
+    """A table with a ``tick``, whose writer finds recent ticks without listing all epochs."""
 
-def route(rows: DataFrame, epoch: int, conditions: Mapping[AppendTable, str]) -> None:
+    REMEMBERED_EPOCHS = 1000
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._last_ticks: dict[int, int] = {}
+        self._last_older_tick = BEFORE_ALL_TICKS
+
+    def note(self, epoch: int) -> tuple[int, int] | None:
+        """Remember an epoch that was just written, and return its first and last tick, if any."""
+        if epoch and epoch - 1 not in self._last_ticks:
+            older = self._scan(self.path).where(f"epoch < {epoch}")
+            self._last_ticks, self._last_older_tick = {}, _tick_span(older)[1]
+        first, self._last_ticks[epoch] = span = _tick_span(self.read_epochs(epoch))
+        forgotten = self._last_ticks.pop(epoch - self.REMEMBERED_EPOCHS, BEFORE_ALL_TICKS)
+        self._last_older_tick = max(self._last_older_tick, forgotten)
+        return None if first is None else span
+
+    @property
+    def newest_tick(self) -> int:
+        """The highest tick up to the epoch that was noted last."""
+        return max(self._last_older_tick, *self._last_ticks.values())
+
+    def since(self, tick: int) -> DataFrame:
+        """All rows from a tick on."""
+        if tick <= self._last_older_tick or self.has(max(self._last_ticks, default=-1) + 1):
+            return self.read().where(f"tick >= {tick}")
+        epochs = (epoch for epoch, last in self._last_ticks.items() if last >= tick)
+        return self.read_epochs(*epochs).where(f"tick >= {tick}")
+
+
+def route(
+    rows: DataFrame,
+    epoch: int,
+    conditions: Mapping[AppendTable, str],
+    partition_by: Sequence[str] = (),
+) -> None:
     """Append each row to the tables whose SQL condition it meets, computing ``rows`` only once."""
     tables = [table for table in conditions if not table.has(epoch)]
     if not tables:
@@ -77,75 +124,12 @@ def route(rows: DataFrame, epoch: int, conditions: Mapping[AppendTable, str]) ->
     files = tables[0].files
     draft = files.fresh_path(posixpath.dirname(tables[0].path))
     routed = rows.selectExpr("*", f"explode(array({targets})) as target").dropna(subset="target")
-    routed.selectExpr("target", *columns).write.partitionBy("target").parquet(draft)
+    routed.selectExpr("target", *columns).write.partitionBy("target", *partition_by).parquet(draft)
     for number, table in enumerate(tables):
         files.make_folder(f"{draft}/target={number}")
         files.publish(f"{draft}/target={number}", table.epoch_path(epoch))
     files.discard(draft)
 
 
-class KeyedTable(_Table):
-    """A table updated part by part, laid out as ``epoch=N/part=P/``.
-
-    ``part`` is an SQL expression that maps a row's key to a whole number. An epoch rewrites only
-    the parts it touches, and the table is the newest copy of every part.
-    """
-
-    # Copies of a part that a run keeps of those it wrote, so that running readers can finish.
-    KEPT_COPIES = 10
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
-        super().__init__(spark, path, schema)
-        self._part = f"cast({part} as bigint) as part"
-        self._own_copies: dict[int, list[str]] = {}
-
-    def read(self) -> DataFrame:
-        return self._read(*self._find_newest().values())
-
-    def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
-        """Replace the parts that occur in ``rows``, in a new epoch unless one is named."""
-        if epoch is None:
-            epoch = max(self.epochs(), default=-1) + 1
-        if self.has(epoch):
-            return
-        draft = self.files.fresh_path(self.path)
-        # Rebalancing gathers a small part in one file and splits a hot part over many tasks.
-        balanced = rows.selectExpr(*self.columns, self._part).hint("rebalance", F.col("part"))
-        balanced.write.partitionBy("part").parquet(draft)
-        self.files.publish(draft, self.epoch_path(epoch))
-        written = self._copies(epoch)
-        self._newest.update(written)
-        self._retire_own_copies(written)
-
-    def upsert(self, rows: DataFrame, epoch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``rows`` into the table; ``merge`` reduces stored and new rows to one per key."""
-        if self.has(epoch):
-            return
-        rows = rows.selectExpr(*self.columns)
-        if self._newest:
-            touched = {row.part for row in rows.selectExpr(self._part).distinct().collect()}
-            stored = [path for part, path in self._newest.items() if part in touched]
-            rows = rows.unionByName(self._read(*stored))
-        self.replace(merge(rows), epoch)
-
-    @cached_property
-    def _newest(self) -> dict[int, str]:
-        """The writer's own record of the current copies, which spares a listing per epoch."""
-        return self._find_newest()
-
-    def _find_newest(self) -> dict[int, str]:
-        return {part: path for n in self.epochs() for part, path in self._copies(n).items()}
-
-    def _copies(self, epoch: int) -> dict[int, str]:
-        folder = self.epoch_path(epoch)
-        return {part: f"{folder}/part={part}" for part in self._numbered(folder)}
-
-    def _retire_own_copies(self, written: Mapping[int, str]) -> None:
-        for part, path in written.items():
-            copies = self._own_copies.setdefault(part, [])
-            copies.append(path)
-            if len(copies) > self.KEPT_COPIES:
-                oldest = copies.pop(0)
-                self.files.discard(oldest)
-                if not self.files.names(posixpath.dirname(oldest)):
-                    self.files.discard(posixpath.dirname(oldest))
+def _tick_span(rows: DataFrame) -> tuple[int | None, int]:
+    return tuple(rows.selectExpr("min(tick)", f"ifnull(max(tick), {BEFORE_ALL_TICKS})").collect()[0])

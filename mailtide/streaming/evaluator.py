@@ -14,7 +14,7 @@ from mailtide.operators import metrics
 from mailtide.operators.frames import aggregate
 from mailtide.operators.wire import IS_RECORD, IS_REJECT
 from mailtide.sources.model_store import ModelStore, Version
-from mailtide.sources.sinks import route
+from mailtide.sources.sinks import TickTable, route
 from mailtide.streaming.job import StreamJob
 from mailtide.streaming.landing import featurise
 
@@ -23,7 +23,6 @@ _KEY_SCHEMA = "model string, tick bigint"
 _PREDICTION_SCHEMA = (
     f"line_id bigint, tick bigint, record_key string, label string, verdicts {VERDICTS_TYPE}"
 )
-_HOUR = "tick div 3600"
 
 
 class Summary(NamedTuple):
@@ -43,9 +42,9 @@ ACCURACY = Summary(
 class Evaluator(StreamJob):
     """Predicts every valid record with frozen models, which share their feature settings.
 
-    Verdicts are appended to ``predictions`` and merged into ``counts``, by model, tick, label and
-    prediction. The summaries of the touched hours are then computed anew, so rows of one tick may
-    come in any micro-batch or run.
+    Verdicts are appended to ``predictions``, and their numbers by model, tick, label and prediction
+    to ``counts``. The summaries of the touched ticks are then computed from all their counts and
+    appended too, so rows of one tick may come in any micro-batch or run.
     """
 
     def __init__(
@@ -61,11 +60,10 @@ class Evaluator(StreamJob):
             raise ValueError("models that are evaluated together must share their feature settings")
         self.versions = versions
         self.predictions = self.append_table("predictions", _PREDICTION_SCHEMA)
-        self.counts = self.keyed_table(
-            "counts", f"{_KEY_SCHEMA}, label string, prediction string, n bigint", _HOUR
-        )
+        count_schema = f"{_KEY_SCHEMA}, label string, prediction string, n bigint"
+        self.counts = TickTable(spark, f"{folder}/counts", count_schema)
         self.summaries = {
-            summary: self.keyed_table(summary.name, f"{_KEY_SCHEMA}, {summary.schema}", _HOUR)
+            summary: self.append_table(summary.name, f"{_KEY_SCHEMA}, {summary.schema}")
             for summary in summaries
         }
 
@@ -76,9 +74,15 @@ class Evaluator(StreamJob):
         route(scored, epoch, {self.predictions: IS_RECORD, self.quarantine: IS_REJECT})
 
         landed = self.predictions.read_epochs(epoch).selectExpr("tick", "label", "inline(verdicts)")
-        self.counts.upsert(landed.selectExpr("*", "1L as n"), epoch, _add_counts)
-        for summary, table in self.summaries.items():
-            table.replace(summary.compute(self.counts.read_epochs(epoch), _KEYS), epoch)
+        self.counts.append(_add_counts(landed.selectExpr("*", "1L as n")), epoch)
+        if self.summaries and (span := self.counts.note(epoch)):
+            totals = _add_counts(self.counts.since(span[0]).where(f"tick <= {span[1]}"))
+            for summary, table in self.summaries.items():
+                table.append(summary.compute(totals, _KEYS), epoch)
+
+    def summary(self, summary: Summary) -> DataFrame:
+        """The stored rows of a summary; for a tick that got more lines later, the newest."""
+        return self.summaries[summary].read_newest("tick")
 
     def running_outcomes(self) -> DataFrame:
         """Per model and tick, the outcomes of all spam and ham up to and including that tick."""
@@ -111,11 +115,10 @@ class RefreshingEvaluator(Evaluator):
                 raise LookupError(f"no saved model of kind {kind} in {store.folder}")
             time.sleep(1)
         super().__init__(spark, folder, [first], summaries, strict)
-        self._store, self._kind = store, kind
+        self._store = store
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        if self._store.version_numbers(self._kind)[-1] > self.versions[0].version_no:
-            self.versions = [self._store.latest(self._kind)]
+        self.versions = [self._store.successor(self.versions[0])]
         super().process(lines, epoch)
 
 

@@ -17,8 +17,8 @@ _STATE_SCHEMA = "label string, term string, occurrences bigint, missed bigint, c
 class FrequentTerms(StreamJob):
     """Counts terms per label, forgetting those too rare to matter, so the state stays small.
 
-    A count falls short of the truth by at most ``error`` times the label's total. The state is the
-    table ``term_counts``, replaced after every micro-batch. Rejects are skipped, not stored.
+    A count falls short of the truth by at most ``error`` times the label's total. Each epoch of the
+    table ``term_counts`` is the whole state after a micro-batch. Rejects are skipped, not stored.
     """
 
     def __init__(
@@ -26,16 +26,16 @@ class FrequentTerms(StreamJob):
     ):
         super().__init__(spark, folder)
         self.settings, self.error = settings, error
-        self.state = self.keyed_table("term_counts", _STATE_SCHEMA, part="0")
+        self._states = self.append_table("term_counts", _STATE_SCHEMA)
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        if self.state.has(epoch):
+        if self._states.has(epoch):
             return
         examples = self.parse(lines).where(HAS_KNOWN_LABEL)
         terms = partial_term_totals(examples, self.settings, "label")
         fresh = terms.selectExpr("key as label", "term", "occurrences", "occurrences as added")
         merged = aggregate(
-            fresh.unionByName(self.state.read(), allowMissingColumns=True),
+            fresh.unionByName(self.state(epoch - 1), allowMissingColumns=True),
             ["label", "term"],
             "sum(occurrences) as occurrences",
             "max(missed) as missed",
@@ -43,11 +43,16 @@ class FrequentTerms(StreamJob):
             "ifnull(sum(added), 0) as added",
         )
         with Scratch(self.spark) as scratch:
-            self.state.replace(self._forget_rare_terms(scratch.store(merged)), epoch)
+            self._states.append(self._forget_rare_terms(scratch.store(merged)), epoch)
+
+    def state(self, epoch: int | None = None) -> DataFrame:
+        """The counts after a micro-batch, by default the last one."""
+        epoch = self._states.last_epoch() if epoch is None else epoch
+        return self._states.read_epochs(*[epoch] * (epoch >= 0))
 
     def frequent(self, share: float = 0.001) -> DataFrame:
         """Every term with at least this share of its label's total, and none ``error`` below it."""
-        likely = self.state.read().where(f"occurrences + missed >= {share} * class_total")
+        likely = self.state().where(f"occurrences + missed >= {share} * class_total")
         return likely.select("label", "term", "occurrences", "class_total")
 
     def _forget_rare_terms(self, merged: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailtide.operators.frames import spread
 from mailtide.operators.wire import REJECT_SCHEMA, parse_lines, refuse_rejects
-from mailtide.sources.sinks import AppendTable, KeyedTable
+from mailtide.sources.sinks import AppendTable
 
 
 class StreamJob(ABC):
@@ -35,9 +36,13 @@ class StreamJob(ABC):
         """Handle one micro-batch of a stream that has no end."""
         self.process(lines, epoch)
 
+    def finish(self) -> None:
+        """Do what had to wait for the last line of a run."""
+
     def drain(self, lines: DataFrame) -> Self:
         """Process all lines that the stream has now, and stop."""
         self._launch(lines, self.process, availableNow=True).awaitTermination()
+        self.finish()
         return self
 
     def start(
@@ -52,6 +57,17 @@ class StreamJob(ABC):
 
         return self._launch(lines, handle, processingTime="1 second")
 
+    @contextmanager
+    def running(self, lines: DataFrame) -> Iterator[StreamingQuery]:
+        """Follow the stream during a block; then take in what has arrived, stop and finish."""
+        query = self.start(lines)
+        try:
+            yield query
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        self.finish()
+
     @cached_property
     def quarantine(self) -> AppendTable:
         return self.append_table("quarantine", REJECT_SCHEMA)
@@ -59,9 +75,6 @@ class StreamJob(ABC):
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def keyed_table(self, name: str, schema: str, part: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, part)
-
     def parse(self, lines: DataFrame) -> DataFrame:
         parsed = parse_lines(spread(lines))
         return refuse_rejects(parsed) if self.strict else parsed

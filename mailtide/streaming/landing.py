@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.features import FeatureSettings, hashed_features
 from mailtide.functions.labels import IS_FLAGGED
-from mailtide.functions.vectors import PACKED_TYPE, VECTOR_TYPE, packed
+from mailtide.functions.vectors import VECTOR_TYPE
 from mailtide.models.scoring import score
 from mailtide.operators.wire import IS_RECORD, IS_REJECT, RECORD_SCHEMA
+from mailtide.sources.files import Files
 from mailtide.sources.model_store import Version
 from mailtide.sources.sinks import route
 from mailtide.streaming.job import StreamJob
@@ -24,6 +25,16 @@ def featurise(parsed: DataFrame, settings: FeatureSettings) -> DataFrame:
     return parsed.withColumn("features", hashed_features(F.col("message"), settings))
 
 
+def record_settings(spark: SparkSession, job_folder: str, settings: FeatureSettings) -> None:
+    """Note the settings of a job's stored features, or check them against those of its first run."""
+    files, folder, text = Files(spark, job_folder), f"{job_folder}/settings", settings.to_json()
+    name = f"{sha256(text.encode()).hexdigest()}.parquet"
+    if not (recorded := files.names(folder)):
+        files.publish_table(pa.table({"feature_settings": [text]}), f"{folder}/{name}")
+    elif recorded != [name]:
+        raise ValueError(f"{job_folder} was begun with other feature settings")
+
+
 class RecordLanding(StreamJob):
     """Appends valid records to the table ``records``."""
 
@@ -41,34 +52,17 @@ class FeatureLanding(StreamJob):
     The feature settings are recorded beside the table, and later runs must use the same.
     """
 
-    packs_vectors = False
-
     def __init__(
         self, spark: SparkSession, folder: str, settings: FeatureSettings, strict: bool = False
     ):
         super().__init__(spark, folder, strict)
+        record_settings(spark, folder, settings)
         self.settings = settings
-        vector_type = PACKED_TYPE if self.packs_vectors else VECTOR_TYPE
-        self.features = self.append_table("features", f"{_FEATURE_KEYS}, features {vector_type}")
-        self._record_settings()
+        self.features = self.append_table("features", f"{_FEATURE_KEYS}, features {VECTOR_TYPE}")
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        self.land(self.parse(lines), epoch)
-
-    def land(self, parsed: DataFrame, epoch: int, is_wanted: str = IS_RECORD) -> None:
-        rows = featurise(parsed, self.settings)
-        if self.packs_vectors:
-            rows = rows.withColumn("features", packed(F.col("features")))
-        route(rows, epoch, {self.features: is_wanted, self.quarantine: IS_REJECT})
-
-    def _record_settings(self) -> None:
-        files, folder = self.features.files, f"{self.folder}/settings"
-        text = self.settings.to_json()
-        name = f"{sha256(text.encode()).hexdigest()}.parquet"
-        if not (recorded := files.names(folder)):
-            files.publish_table(pa.table({"feature_settings": [text]}), f"{folder}/{name}")
-        elif recorded != [name]:
-            raise ValueError(f"{self.folder} was begun with other feature settings")
+        rows = featurise(self.parse(lines), self.settings)
+        route(rows, epoch, {self.features: IS_RECORD, self.quarantine: IS_REJECT})
 
 
 class SpamFilter(StreamJob):

@@ -1,55 +1,64 @@
-"""Turn landed feature rows into one training batch per tick."""
+"""Turn landed feature rows into one training batch per tick.
+
+A record's ``draw`` is a hash of its content, so holdout and order do not depend on how the stream
+was cut. The holdouts are found from the draws alone; the vectors stay where they landed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from mailtide.functions.labels import HAS_KNOWN_LABEL
 from mailtide.operators.frames import aggregate
-from mailtide.operators.holdout import HOLDOUT_ONE_IN, holdout_size
-from mailtide.operators.ordering import with_position
-from mailtide.sources.scratch import Scratch
+from mailtide.operators.holdout import holdout_cuts, holdout_size
 from mailtide.training.batching import Batch
 
+RECORD_DRAW = "xxhash64(tick, line_id, record_key, label, features) as draw"
+# Identical records share a draw, and so a shard, only in runs of this many.
+COPY_RUN = 16
+_TICKS_PER_PAGE = 10_000
 
-class ShuffledTicks:
-    """The rows of each tick in a random order that depends on their content alone.
-
-    Records of a stream have no unique key, so a row's place in this order serves as one: every
-    fifth place is held out, and its hash is the row's draw. Any number of identical records thus
-    spread evenly over holdout and shards. Spam and ham come before other labels, so that the same
-    places serve learners that need labels and those that do not.
-    """
 
-    def __init__(self, landed: DataFrame, scratch: Scratch):
-        keyed = landed.selectExpr(
-            "tick",
-            f"not {HAS_KNOWN_LABEL} as is_unlabelled",
-            "xxhash64(line_id, record_key, label, features) as lot",
-            "monotonically_increasing_id() as copy",
+def tick_batches(landed: DataFrame, hold_out: bool) -> Iterator[Batch]:
+    """The non-empty ticks of rows with ``tick``, ``draw``, ``label`` and ``features``, in order."""
+    draws = aggregate(landed, ["tick", "draw"], "count(*) as copies")
+    if hold_out:
+        ticks = holdout_cuts(draws, ["tick"], "copies")
+    else:
+        sizes = "sum(copies) as n_rows", "max(copies) as most_copies", "0 as cut", "0 as n_spare"
+        ticks = aggregate(draws, ["tick"], *sizes)
+    for tick in in_tick_order(ticks):
+        rows = landed.where(f"tick = {tick.tick}").selectExpr("*", "0L as copy")
+        # Otherwise the number of a copy would change neither its draw nor its side.
+        if tick.n_spare or tick.most_copies > COPY_RUN:
+            rows = _number_copies(rows)
+        is_holdout = f"(draw < {tick.cut} or draw = {tick.cut} and copy >= {tick.n_spare})"
+        rows = rows.selectExpr(
+            "tick as batch",
+            f"xxhash64(draw, copy div {COPY_RUN}) as draw",
+            f"{hold_out} and {is_holdout} as is_holdout",
             "label",
             "features",
         )
-        order = ["tick", "is_unlabelled", "lot", "copy"]
-        self._rows, _ = with_position(keyed, order, scratch, partition_by=["tick"])
-        sizes = "min(position)", "count(*)", "count_if(not is_unlabelled)"
-        self._ticks = sorted(aggregate(self._rows, ["tick"], *sizes).collect())
-
-    def batches(self, labelled_only: bool, hold_out: bool) -> Iterator[Batch]:
-        """The non-empty ticks, in ascending order."""
-        for tick, first, n_records, n_labelled in self._ticks:
-            n_rows = n_labelled if labelled_only else n_records
-            if not n_rows:
-                continue
-            place = f"(position - {first})"
-            rows = self._rows.where(f"tick = {tick} and {place} < {n_rows}").selectExpr(
-                "tick as batch",
-                f"xxhash64(tick, {place}) as draw",
-                f"{hold_out} and {place} % {HOLDOUT_ONE_IN} = 0 as is_holdout",
-                "label",
-                "features",
-            )
-            n_holdout = holdout_size(n_rows) if hold_out else 0
-            yield Batch(tick, rows, n_rows - n_holdout, n_holdout)
+        n_holdout = holdout_size(tick.n_rows) if hold_out else 0
+        yield Batch(tick.tick, rows, tick.n_rows - n_holdout, n_holdout)
+
+
+def in_tick_order(per_tick: DataFrame) -> Iterator[Row]:
+    """The rows of a table with one row per tick, collected a bounded page at a time."""
+    rest = per_tick
+    while True:
+        page = rest.orderBy("tick").limit(_TICKS_PER_PAGE).collect()
+        yield from page
+        if len(page) < _TICKS_PER_PAGE:
+            return
+        rest = per_tick.where(f"tick > {page[-1].tick}")
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Count identical records and deal them out again run by run, so no task gets them all."""
+    counted = aggregate(rows, ["tick", "draw", "label", "features"], "count(*) as copies")
+    runs = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPY_RUN})) as run_start")
+    in_run = f"explode(sequence(run_start, least(run_start + {COPY_RUN}, copies) - 1)) as copy"
+    return runs.repartition("draw", "run_start").selectExpr("*", in_run)

@@ -3,44 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Iterator, Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from mailtide.concurrency import map_concurrently, prefetch
 from mailtide.functions.features import FeatureSettings
 from mailtide.functions.labels import HAS_KNOWN_LABEL
-from mailtide.models import MODEL_TYPES
+from mailtide.functions.vectors import PACKED_TYPE, packed
+from mailtide.models import STORED_TYPES, Model
 from mailtide.operators.frames import arrow_table
-from mailtide.operators.wire import IS_RECORD, reject
+from mailtide.operators.wire import IS_RECORD, IS_REJECT, reject
 from mailtide.sources.files import Files
-from mailtide.sources.model_store import ModelStore, Version
+from mailtide.sources.model_store import ModelStore, Version, version_name
 from mailtide.sources.scratch import Scratch
-from mailtide.streaming.landing import FeatureLanding
-from mailtide.streaming.ticks import ShuffledTicks
-from mailtide.training.batching import learn
+from mailtide.sources.sinks import BEFORE_ALL_TICKS, TickTable, route
+from mailtide.streaming.job import StreamJob
+from mailtide.streaming.landing import featurise, record_settings
+from mailtide.streaming.ticks import RECORD_DRAW, tick_batches
+from mailtide.training.batching import Batch, learn
 from mailtide.training.monitors import HoldoutScore, Monitor
 
 _log = logging.getLogger(__name__)
 
-_BEFORE_ALL_TICKS = -(2**62)
 
-
-class Trainer(FeatureLanding):
-    """Lands the stream as features, then updates, measures and saves each model tick by tick.
+class Trainer(StreamJob):
+    """Lands the stream as features by tick, then updates, measures and saves each model per tick.
 
     ``starts`` holds one entry per model: a kind, to start from nothing, or a version to go on from.
     The models share the parsing and the features. Versions go to ``<folder>/models`` and their
     scores to ``<folder>/metrics/<kind>``.
 
-    Saving a version is the one step that finishes a tick. The version names its tick and carries
-    its scores, so a restart skips exactly the finished ticks and can restore their metrics.
+    Every line counts in its own tick. If that tick is finished, the model goes back to the version
+    before it and learns again from the landed features. The new versions get higher numbers and so
+    replace the old ones, and the result is that of a run which had all lines from the start.
     """
 
-    packs_vectors = True
+    landed_schema = f"tick bigint, draw bigint, label string, features {PACKED_TYPE}"
 
     def __init__(
         self,
@@ -52,121 +53,130 @@ class Trainer(FeatureLanding):
         keep_last: int | None = None,
         strict: bool = False,
     ):
-        super().__init__(spark, folder, settings, strict)
+        super().__init__(spark, folder, strict)
+        record_settings(spark, folder, settings)
+        self.settings = settings
+        self.features = TickTable(spark, f"{folder}/features", self.landed_schema)
         self.monitor = monitor or HoldoutScore()
         self.store = ModelStore(spark, f"{folder}/models", keep_last)
         versions = [self._untrained(start) if isinstance(start, str) else start for start in starts]
-        self._learners = {start.model.kind: _Learner(self, start) for start in versions}
-
-    def drain(self, lines: DataFrame, until_tick: int | None = None) -> Self:
-        """Land all lines that the stream has now, then learn their ticks up to ``until_tick``.
-
-        As learning waits for the last line, ticks are whole and in order however the lines were
-        stored or cut. Lines of a tick that an earlier run finished are quarantined as
-        ``late_tick``, so hold back ticks that are still filling.
-        """
-        super().drain(lines)
-        self._learn_backlog(until_tick)
-        return self
-
-    def start(
-        self, lines: DataFrame, after_epoch: Callable[[int], None] | None = None
-    ) -> StreamingQuery:
-        self._learn_backlog()
-        return super().start(lines, after_epoch)
+        learners = map_concurrently(spark, lambda start: _Learner(self, start), versions)
+        self._learners = {learner.kind: learner for learner in learners}
 
     def metrics(self, kind: str) -> DataFrame:
         """``version_no``, ``tick`` and the monitor's columns, for every finished tick."""
         return self._learners[kind].read_metrics()
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        is_late = f"tick <= {max(self._finished_ticks())}"
-        self._land_examples(reject(self.parse(lines), is_late, "late_tick"), epoch)
-
-    def process_live(self, lines: DataFrame, epoch: int) -> None:
-        """Learn from the micro-batch at once. A line whose tick is over joins the next one."""
-        open_tick = F.expr(f"greatest(tick, {max(self._finished_ticks()) + 1})")
-        self._land_examples(self.parse(lines).withColumn("tick", open_tick), epoch)
-        self._learn(self.features.read_epochs(epoch))
-
-    def _land_examples(self, parsed: DataFrame, epoch: int) -> None:
-        """Unknown labels are a fault to classifiers, while clustering can use those records."""
-        need_labels = [learner.version.model.needs_labels for learner in self._learners.values()]
+        """Land the lines. Unknown labels are a fault only to models of spam and ham."""
+        parsed = self.parse(lines)
+        need_labels = [self.needs_labels(each.version.model) for each in self._learners.values()]
         if any(need_labels):
             parsed = reject(parsed, f"not {HAS_KNOWN_LABEL}", "unknown_label")
         is_wanted = IS_RECORD if all(need_labels) else f"{IS_RECORD} or reason = 'unknown_label'"
-        self.land(parsed, epoch, is_wanted)
-
-    def _learn_backlog(self, until_tick: int | None = None) -> None:
-        """Learn from the landed epochs, leaving alone those that every model has used up."""
-        used_up = min(learner.used_up_epoch() for learner in self._learners.values())
-        epochs = [epoch for epoch in self.features.epochs() if epoch > used_up]
-        if not epochs:
-            return
-        landed = self.features.read_epochs(*epochs)
-        self._learn(landed if until_tick is None else landed.where(f"tick <= {until_tick}"))
-        if until_tick is None:
-            for learner in self._learners.values():
-                learner.mark_used_up(epochs[-1])
-
-    def _learn(self, landed: DataFrame) -> None:
-        with Scratch(self.spark) as scratch:
-            ticks = ShuffledTicks(landed.where(f"tick >= {min(self._finished_ticks())}"), scratch)
-            map_concurrently(self.spark, lambda each: each.learn(ticks), self._learners.values())
+        rows = featurise(parsed, self.settings).withColumn("features", packed(F.col("features")))
+        targets = {self.features: is_wanted, self.quarantine: IS_REJECT}
+        route(rows.selectExpr("*", RECORD_DRAW), epoch, targets, partition_by=["tick"])
+
+    def process_live(self, lines: DataFrame, epoch: int) -> None:
+        """Land the lines and learn at once. A tick stays open until a later one is seen."""
+        self.process(lines, epoch)
+        if self.features.note(epoch):
+            self._catch_up(epoch, open_tick=self.features.newest_tick)
 
-    def _finished_ticks(self) -> list[int]:
-        return [learner.finished_tick for learner in self._learners.values()]
+    def finish(self) -> None:
+        """Learn all landed ticks. A backlog is thus learned once, however its files were cut."""
+        self._catch_up(self.features.last_epoch())
+
+    def needs_labels(self, model: Model) -> bool:
+        """Whether only spam and ham are of use for a model."""
+        return model.needs_labels
+
+    def batches(self, landed: DataFrame, scratch: Scratch) -> Iterator[Batch]:
+        """The steps of training, given all usable rows of a run of ticks."""
+        return tick_batches(landed, self.monitor.holds_out)
+
+    def _catch_up(self, epoch: int, open_tick: int | None = None) -> None:
+        with Scratch(self.spark) as scratch:
+            catch_up = methodcaller("catch_up", epoch, open_tick, scratch)
+            map_concurrently(self.spark, catch_up, self._learners.values())
 
     def _untrained(self, kind: str) -> Version:
-        return Version(MODEL_TYPES[kind].untrained(self.settings.n_buckets), 0, self.settings)
+        return Version(STORED_TYPES[kind].untrained(self.settings.n_buckets), 0, self.settings)
 
 
 class _Learner:
-    """One model of a trainer, with its saved progress."""
+    """One model of a trainer, with its saved progress.
+
+    Saving a version is the one step that finishes a tick. Its notes hold its scores, its ``tick``
+    and an ``epoch``: it has learned all rows up to that tick that had landed by that epoch.
+    """
 
     def __init__(self, trainer: Trainer, start: Version):
-        self._spark, self._store, self._monitor = trainer.spark, trainer.store, trainer.monitor
-        self._metrics_path = f"{trainer.folder}/metrics/{start.model.kind}"
-        self._marks_path = f"{trainer.folder}/used_epochs/{start.model.kind}"
-        self._metrics_schema = f"version_no int, tick bigint, {self._monitor.schema(start.model)}"
+        self.kind = start.model.kind
+        self._trainer, self._spark, self._store = trainer, trainer.spark, trainer.store
+        self._is_usable = HAS_KNOWN_LABEL if trainer.needs_labels(start.model) else "true"
+        self._metrics_path = f"{trainer.folder}/metrics/{self.kind}"
+        self._metrics_schema = f"version_no int, tick bigint, {trainer.monitor.schema(start.model)}"
         self._files = Files(self._spark, self._metrics_path)
         self._files.make_folder(self._metrics_path)
 
-        saved = self._store.latest(start.model.kind)
-        self.version = saved or Version(start.model, start.version_no, start.settings)
+        self._start = Version(start.model, start.version_no, start.settings)
+        self.version = self._store.latest(self.kind) or self._start
         if self.version.settings != trainer.settings:
             raise ValueError(f"{self.version.name} was trained with other feature settings")
-        if saved:
+        self._checked_epoch = self.version.notes.get("epoch", -1)
+        if self.version.notes:
             self._publish_metrics()
 
-    @property
-    def finished_tick(self) -> int:
-        return self.version.notes.get("tick", _BEFORE_ALL_TICKS)
-
-    def used_up_epoch(self) -> int:
-        return max(map(int, self._files.names(self._marks_path)), default=-1)
-
-    def mark_used_up(self, epoch: int) -> None:
-        self._files.make_folder(f"{self._marks_path}/{epoch}")
-
-    def learn(self, ticks: ShuffledTicks) -> None:
-        model, finished = self.version.model, self.finished_tick
-        batches = ticks.batches(model.needs_labels, self._monitor.holds_out)
-        steps = learn(model, (batch for batch in batches if batch.key > finished))
-        for step in prefetch(self._spark, steps):
-            notes = {"tick": step.batch.key, "metrics": self._monitor.measure(step)}
-            version = Version(step.after, self.version.version_no + 1, self.version.settings, notes)
+    def catch_up(self, epoch: int, open_tick: int | None, scratch: Scratch) -> None:
+        """Learn what has landed by ``epoch``, but for an open tick that was never finished."""
+        trainer, base = self._trainer, self._last_unchanged(epoch)
+        landed = trainer.features.since(base.notes.get("tick", BEFORE_ALL_TICKS) + 1)
+        if open_tick is not None:
+            landed = landed.where(f"tick <= {max(open_tick - 1, self._finished_tick)}")
+        batches = trainer.batches(landed.where(self._is_usable), scratch)
+        for step in prefetch(self._spark, learn(base.model, batches)):
+            scores = trainer.monitor.measure(step)
+            notes = {"tick": step.batch.key, "epoch": epoch, "metrics": scores}
+            version = Version(step.after, self.version.version_no + 1, trainer.settings, notes)
             self._store.save(version)
             self.version = version
             self._publish_metrics()
+        self._checked_epoch = epoch
 
     def read_metrics(self) -> DataFrame:
+        """The scores of each tick's newest version, up to the tick that the model has reached."""
+        rows = self._metrics_log().where(f"tick <= {self._finished_tick}")
+        newest = rows.selectExpr("*", "max(version_no) over (partition by tick) as newest")
+        return newest.where("version_no = newest").drop("newest")
+
+    @property
+    def _finished_tick(self) -> int:
+        return self.version.notes.get("tick", BEFORE_ALL_TICKS)
+
+    def _last_unchanged(self, epoch: int) -> Version:
+        """The newest stored version whose ticks have had no new rows since it was saved."""
+        if epoch == self._checked_epoch or not self.version.notes:
+            return self.version
+        new_rows = self._trainer.features.read_epochs(*range(self._checked_epoch + 1, epoch + 1))
+        is_late = f"tick <= {self._finished_tick} and {self._is_usable}"
+        ((changed_tick,),) = new_rows.where(is_late).selectExpr("min(tick)").collect()
+        if changed_tick is None:
+            return self.version
+        earlier = self._metrics_log().where(f"tick < {changed_tick}")
+        ((version_no,),) = earlier.selectExpr("max(version_no)").collect()
+        if version_no is None or not self._store.has(self.kind, version_no):
+            return self._start
+        return self._store.load(version_name(self.kind, version_no))
+
+    def _metrics_log(self) -> DataFrame:
         return self._spark.read.schema(self._metrics_schema).parquet(self._metrics_path)
 
     def _publish_metrics(self) -> None:
-        path = f"{self._metrics_path}/tick-{self.finished_tick}.parquet"
+        path = f"{self._metrics_path}/version-{self.version.version_no}.parquet"
         if not self._files.exists(path):
-            key = self.version.version_no, self.finished_tick
+            key = self.version.version_no, self._finished_tick
             rows = [(*key, *values) for values in self.version.notes["metrics"]]
             table = arrow_table(rows, self._metrics_schema)
             self._files.publish_table(table, path)

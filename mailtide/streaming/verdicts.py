@@ -2,74 +2,59 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.models.scoring import score
-from mailtide.operators.frames import aggregate
-from mailtide.operators.ordering import with_position
 from mailtide.operators.wire import IS_RECORD, IS_REJECT
 from mailtide.sources.model_store import Version
-from mailtide.sources.scratch import Scratch
 from mailtide.sources.sinks import route
 from mailtide.streaming.job import StreamJob
 from mailtide.streaming.landing import featurise
+from mailtide.streaming.resends import DELIVERY_SCHEMA, PayloadLog
 
-_LINE = ["line_id", "arrival_us", "digest"]
-_LINE_SCHEMA = "line_id bigint, arrival_us bigint, digest binary"
 _VERDICT_SCHEMA = (
-    f"{_LINE_SCHEMA}, record_key string, tick bigint, label string, prediction string, "
-    "n_deliveries bigint"
+    f"{DELIVERY_SCHEMA}, tick bigint, label string, prediction string, n_deliveries bigint"
 )
-# Lines are sent in order of their ids, so a micro-batch touches few of the table's 1,024 parts.
-_PART = "pmod(line_id >> 20, 1024)"
 
 
 class VerdictKeeper(StreamJob):
-    """Upserts into the table ``verdicts`` by ``line_id`` and ``record_key``.
+    """Upserts by ``line_id`` and ``record_key``: the valid delivery that arrived last wins.
 
-    The valid delivery that arrived last wins, and on a tie the one with the greater payload, in
-    whatever order they are read. A payload can hold thousands of records, so their rows carry only
-    its digest; the table ``payloads`` has the text, which is looked up just for ties.
+    A micro-batch only appends to ``deliveries``. At the end of a run, and every ``compact_every``
+    micro-batches, these are folded into a new epoch of ``verdicts``, which has each key once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, version: Version, strict: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        version: Version,
+        strict: bool = False,
+        compact_every: int = 1000,
+    ):
         super().__init__(spark, folder, strict)
-        self.version = version
-        self.payloads = self.append_table("payloads", f"{_LINE_SCHEMA}, payload string")
-        self.deliveries = self.append_table("deliveries", _VERDICT_SCHEMA)
-        self.verdicts = self.keyed_table("verdicts", _VERDICT_SCHEMA, _PART)
+        self.version, self._compact_every = version, compact_every
+        self._payloads = PayloadLog(spark, folder)
+        self._deliveries = self.append_table("deliveries", _VERDICT_SCHEMA)
+        self._compacted = self.append_table("verdicts", _VERDICT_SCHEMA)
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        lines = lines.selectExpr(
-            "*", "unix_micros(received_at) as arrival_us", "unhex(sha2(payload, 256)) as digest"
-        )
-        self.payloads.append(lines, epoch)
-        scored = score(featurise(self.parse(lines), self.version.settings), self.version.model)
+        parsed = self.parse(self._payloads.record(lines, epoch))
+        scored = score(featurise(parsed, self.version.settings), self.version.model)
         delivered = scored.selectExpr("*", "1L as n_deliveries")
-        route(delivered, epoch, {self.deliveries: IS_RECORD, self.quarantine: IS_REJECT})
-        with Scratch(self.spark) as scratch:
-            merge = partial(self._winners, scratch=scratch)
-            self.verdicts.upsert(self.deliveries.read_epochs(epoch), epoch, merge)
-
-    def _winners(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
-        winner = "struct(arrival_us, digest, tick, label, prediction)"
-        return aggregate(
-            self._with_payload_rank(candidates, scratch),
-            ["line_id", "record_key"],
-            f"max_by({winner}, struct(arrival_us, payload_rank)) as winner",
-            "sum(n_deliveries) as n_deliveries",
-        ).select("line_id", "record_key", "winner.*", "n_deliveries")
-
-    def _with_payload_rank(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
-        """Number in text order the payloads that share their line id and arrival with another."""
-        lines = candidates.select(*_LINE).distinct()
-        ties = aggregate(lines, ["line_id", "arrival_us"], "count(*) as n").where("n > 1")
-        first, last = ties.selectExpr("min(arrival_us)", "max(arrival_us)").collect()[0]
-        if first is None:
-            return candidates.selectExpr("*", "0L as payload_rank")
-        nearby = self.payloads.read().where(f"arrival_us >= {first} and arrival_us <= {last}")
-        tied = nearby.join(ties, ["line_id", "arrival_us"], "left_semi").distinct()
-        ranked, _ = with_position(tied, ["line_id", "arrival_us", "payload"], scratch)
-        return candidates.join(ranked.selectExpr(*_LINE, "position as payload_rank"), _LINE, "left")
+        route(delivered, epoch, {self._deliveries: IS_RECORD, self.quarantine: IS_REJECT})
+        if (epoch + 1) % self._compact_every == 0:
+            self.finish()
+
+    def finish(self) -> None:
+        if (epoch := self._deliveries.last_epoch()) >= 0:
+            self._compacted.append(self.verdicts(), epoch)
+
+    def verdicts(self) -> DataFrame:
+        """The current verdicts, also those that are not yet compacted."""
+        folded, last = self._compacted.last_epoch(), self._deliveries.last_epoch()
+        compacted = self._compacted.read_epochs(*[folded] * (folded >= 0))
+        if folded == last:
+            return compacted
+        rows = compacted.union(self._deliveries.read_epochs(*range(folded + 1, last + 1)))
+        return self._payloads.latest(rows, ["line_id", "record_key"], summed=["n_deliveries"])

@@ -7,16 +7,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailtide.concurrency import prefetch
 from mailtide.functions.draws import draw
-from mailtide.functions.features import FeatureSettings, hashed_features
+from mailtide.functions.features import FeatureSettings
+from mailtide.functions.literals import array_literal
 from mailtide.models import Model
 from mailtide.operators.frames import aggregate, without_tiny_tasks
-from mailtide.operators.holdout import holdout_cuts, holdout_size, with_holdout
-from mailtide.operators.mails import for_models
+from mailtide.operators.holdout import holdout_cuts, holdout_size
+from mailtide.operators.mails import for_models, with_features
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
 
@@ -103,44 +104,43 @@ def archive_batches(
     """The batches in which mail arrived, by ``batch_no``."""
     needed = for_models(mail_features, "batch_no", draw("mail_id").alias("draw"), "label")
     stored = scratch.store(needed.withColumnRenamed("batch_no", "batch"), ["batch"])
-    counts = sorted(aggregate(stored, ["batch"], "count(*)").collect())
     if hold_out:
-        return BatchedTable(with_holdout(stored, ["batch"]), [_split(*count) for count in counts])
-    sizes = [_Size(key, n_rows, 0) for key, n_rows in counts]
-    return BatchedTable(stored.selectExpr("*", "false as is_holdout"), sizes)
+        return _with_holdouts(stored, holdout_cuts(stored, ["batch"]).collect())
+    return _without_holdouts(stored)
 
 
 def equal_batches(
-    examples: DataFrame, settings: FeatureSettings, batch_counts: Sequence[int], scratch: Scratch
+    examples: DataFrame,
+    settings: FeatureSettings,
+    batch_counts: Sequence[int],
+    scratch: Scratch,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    hold_out: bool = True,
 ) -> dict[int, BatchedTable]:
-    """For each count, the examples in arrival order cut into that many batches, with holdouts.
+    """For each count, the examples cut into that many batches. ``order`` ends with a unique id.
 
-    Features are computed and stored once, in slices so fine that every batch of every cut is a run
-    of whole slices.
+    Only the keys are sorted. Features are computed and stored once, in slices so fine that every
+    batch of every cut is a run of whole slices, and only packed vectors are shuffled.
     """
-    texts = examples.select(*ARRIVAL_ORDER, "label", "message")
-    numbered, n_rows = with_position(texts, ARRIVAL_ORDER, scratch)
     n_slices = math.lcm(*batch_counts)
-    slice_no = f"int(position * {n_slices} div {max(n_rows, 1)}) as slice"
-    # The rows stay in their order, so each task writes to only a few slices.
-    featured = numbered.withColumn("features", hashed_features(F.col("message"), settings))
-    sliced = for_models(featured, F.expr(slice_no), draw("mail_id").alias("draw"), "label")
-    stored = scratch.store(sliced, ["slice"])
-
+    slice_no = _slice_number(examples.select(*order), n_slices, scratch).alias("slice")
+    featured = with_features(examples, settings)
+    sliced = for_models(featured, slice_no, draw(order[-1]).alias("draw"), "label")
+    stored = scratch.store(sliced.hint("rebalance", F.col("slice")), ["slice"])
+    tables = {
+        count: stored.selectExpr("*", f"int(slice * {count} div {n_slices}) as batch")
+        for count in batch_counts
+    }
+    if not hold_out:
+        return {count: _without_holdouts(rows) for count, rows in tables.items()}
     in_every_cut = stored.selectExpr(
         f"explode(array({', '.join(map(str, batch_counts))})) as n_batches", "slice", "draw"
     ).selectExpr("n_batches", f"slice * n_batches div {n_slices} as batch", "draw")
-    cuts = sorted(holdout_cuts(in_every_cut, ["n_batches", "batch"]).collect())
-
-    def cut_into(n_batches: int) -> BatchedTable:
-        own = {row.batch: row for row in cuts if row.n_batches == n_batches}
-        limits = ", ".join(f"{own[key].cut if key in own else 0}L" for key in range(n_batches))
-        batch = f"int(slice * {n_batches} div {n_slices})"
-        is_holdout = f"draw <= array({limits})[{batch}] as is_holdout"
-        sizes = [_split(key, row.n_rows) for key, row in own.items()]
-        return BatchedTable(stored.selectExpr("*", f"{batch} as batch", is_holdout), sizes)
-
-    return {n_batches: cut_into(n_batches) for n_batches in batch_counts}
+    cuts = holdout_cuts(in_every_cut, ["n_batches", "batch"]).collect()
+    return {
+        count: _with_holdouts(rows, [cut for cut in cuts if cut.n_batches == count])
+        for count, rows in tables.items()
+    }
 
 
 def reshuffled_passes(mail_features: DataFrame, n_rows: int, n_passes: int) -> Iterator[Batch]:
@@ -150,5 +150,27 @@ def reshuffled_passes(mail_features: DataFrame, n_rows: int, n_passes: int) -> I
         yield Batch(pass_no, rows.withColumn("draw", draw("mail_id", seed=pass_no)), n_rows, 0)
 
 
-def _split(key: int, n_rows: int) -> _Size:
-    return _Size(key, n_rows - holdout_size(n_rows), holdout_size(n_rows))
+def _slice_number(keys: DataFrame, n_slices: int, scratch: Scratch) -> Column:
+    """Which of some equal slices a row falls into, in the order of its integer key columns."""
+    numbered, n_rows = with_position(keys, keys.columns, scratch)
+    starts = [-(-number * n_rows // n_slices) for number in range(1, n_slices)]
+    key = F.array(*keys.columns).cast("array<bigint>")
+    found = dict(numbered.where(F.col("position").isin(starts)).select("position", key).collect())
+    firsts = array_literal([found[start] for start in starts if start in found], "array<bigint>")
+    return F.size(F.filter(firsts, lambda first: first <= key))
+
+
+def _with_holdouts(rows: DataFrame, cuts: Sequence[Row]) -> BatchedTable:
+    sizes = sorted(
+        _Size(cut.batch, cut.n_rows - holdout_size(cut.n_rows), holdout_size(cut.n_rows))
+        for cut in cuts
+    )
+    keys, limits = (array_literal([cut[name] for cut in cuts], "bigint") for name in ("batch", "cut"))
+    limit = F.map_from_arrays(keys, limits)[F.col("batch")]
+    return BatchedTable(rows.withColumn("is_holdout", F.col("draw") <= limit), sizes)
+
+
+def _without_holdouts(rows: DataFrame) -> BatchedTable:
+    counts = aggregate(rows, ["batch"], "count(*)").collect()
+    sizes = sorted(_Size(key, n_rows, 0) for key, n_rows in counts)
+    return BatchedTable(rows.selectExpr("*", "false as is_holdout"), sizes)

@@ -74,6 +74,18 @@ class CentreDrift(Monitor):
         return [(n, sizes[n], inertia.get(n, 0.0), counts[n], shifts[n]) for n in range(len(sizes))]
 
 
+class ClassSizes(Monitor):
+    """Per class of a naive Bayes model: its place, its rows and the length of its feature sums."""
+
+    def schema(self, model: Model) -> str:
+        return "label string, class_index int, class_rows bigint, weight_norm double"
+
+    def measure(self, step: Step) -> list[tuple]:
+        model = step.after
+        norms = np.linalg.norm(model.feature_sums, axis=1).tolist()
+        return list(zip(model.outputs, range(len(norms)), model.class_rows.tolist(), norms))
+
+
 def holdout_scores(batches: BatchedTable, starts: Sequence[Model]) -> DataFrame:
     """Train classifiers, or clusterings, side by side: their scores per ``kind`` and ``batch``."""
     spark, monitor = batches.rows.sparkSession, HoldoutScore()

@@ -86,9 +86,11 @@ def kmeans_step(
     return centres, counts
 
 
-def svm_descent(points: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
-    weights, intercept = np.zeros(points.shape[1]), 0.0
-    for seen, (point, sign) in enumerate(zip(points, signs)):
+def svm_descent(
+    points: np.ndarray, signs: np.ndarray, start: float = 0.0, seen_before: int = 0
+) -> tuple[np.ndarray, float]:
+    weights, intercept = np.full(points.shape[1], start), start
+    for seen, (point, sign) in enumerate(zip(points, signs), seen_before):
         step = 10_000 / (1000 + seen)
         is_inside_margin = sign * (weights @ point + intercept) <= 1
         weights = weights * (1 - step * 0.0001) + is_inside_margin * step * sign * point

@@ -17,6 +17,7 @@ GROWING_TABLES = (
     "test_mails",
     "documents",
     "embeddings",
+    "delivered_lines",
 )
 FIXED_TABLES = ("stop_words", "saved_models")
 LINE_SCHEMA = pa.schema(
@@ -72,8 +73,10 @@ def with_odd_rows(source: Path, target: Path) -> Path:
     vectors = [None, [], [1.0] * 63, [None] * 64, [float("nan")] * 64, [float("-inf")] * 64]
     vectors += [[0.0] * 64] * 3
     embeddings = [{"vec_id": -n, "embedding": vector} for n, vector in enumerate(vectors, 1)]
+    delivered = [row | {"delivery_no": number % 2} for number, row in enumerate(lines, 1)]
 
-    extra = dict(zip(GROWING_TABLES, [lines, lines, mail_rows, mail_rows, documents, embeddings]))
+    added = [lines, lines, mail_rows, mail_rows, documents, embeddings, delivered]
+    extra = dict(zip(GROWING_TABLES, added))
     return copy_tables(source, target, lambda name, rows: rows + extra[name])
 
 

@@ -34,3 +34,9 @@ def test_a_missing_model_is_reported(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("evaluate", "svm_v7", "--store", tmp_path, "--text", tmp_path, "--out", tmp_path)
     assert "no complete saved model named svm_v7" in capsys.readouterr().err
+
+
+def test_a_long_history_shows_its_last_rows(spark, capsys):
+    cli._show(spark.range(1000, 1300).toDF("tick"), ["tick"])
+    shown = capsys.readouterr().out
+    assert "1000" not in shown and shown.index("1298") < shown.index("1299")

@@ -4,13 +4,15 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from mailtide.models import network
 from tests import brute_force
-from tests.helpers import run_jobs, sorted_results
+from tests.helpers import JOBS, run_jobs, sorted_results
 
 ON_MEDIUM_TABLES = "svm_penalty_sweep kmeans_k_sweep multi_pass_training resume_saved_classifiers"
 ON_LARGE_TABLES = """
     model_comparison learning_curves train_then_evaluate
-    svm_partial_fit mlp_partial_fit holdout_split
+    svm_partial_fit mlp_partial_fit multiclass_partial_fit holdout_split
+    train_nb_stream train_svm_stream train_mlp_stream train_kmeans_stream feature_stream_to_table
 """
 
 
@@ -20,6 +22,11 @@ def result(spark, data_root):
     return sorted_results(futures | run_jobs(spark, data_root / "sf0.1", ON_LARGE_TABLES.split()))
 
 
+def share_of_pairs_in_order(scores, is_positive):
+    n_positive = is_positive.sum()
+    return (scores.rank()[is_positive].mean() - (n_positive + 1) / 2) / (len(scores) - n_positive)
+
+
 def test_holdout_is_an_unbiased_fifth_of_every_batch(result):
     for _, batch in result("holdout_split", "mail_id").groupby("batch_no"):
         assert batch.is_holdout.sum() == -(-len(batch) // 5)
@@ -60,6 +67,41 @@ def test_saved_classifiers_stay_good_when_trained_on(result, data_root):
 def test_one_pass_gives_a_good_filter(name, result):
     scored = result(name, "mail_id")
     assert (scored.label == scored.prediction).mean() >= 0.85
+    assert share_of_pairs_in_order(scored.iloc[:, 2], scored.label == "1") >= 0.9
+
+
+@pytest.mark.parametrize(("name", "least"), [("svm_partial_fit", 0.9), ("mlp_partial_fit", 0.85)])
+def test_a_few_thousand_mails_are_enough_to_rank(name, least, spark, data_root):
+    scored = JOBS[name](spark, str(data_root / "sf0.01")).toPandas()
+    assert share_of_pairs_in_order(scored.iloc[:, 2], scored.label == "1") >= least
+
+
+def test_the_large_archive_takes_the_network_beyond_one_shard(result):
+    assert result("holdout_split", "mail_id").batch_no.value_counts().max() > network.ROWS_PER_SHARD
+
+
+def test_every_language_ranks_its_own_documents_first(result):
+    scores = result("multiclass_partial_fit", "doc_id").groupby(["kind", "class_label"])
+    assert len(scores) == 2 * 4
+    for (_, language), own in scores:
+        assert share_of_pairs_in_order(own.score, own.label == language) >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows_seen", "n_holdout", "least"),
+    [("nb", 1500, 50, 0.7), ("nb", 15_000, 500, 0.9), ("svm", 15_000, 500, 0.65), ("mlp", 15_000, 500, 0.8)],
+)
+def test_every_large_tick_scores_well(kind, rows_seen, n_holdout, least, result):
+    ticks = result(f"train_{kind}_stream", "tick")
+    large = ticks[(ticks.rows_seen >= rows_seen) & (ticks.n_holdout >= n_holdout)]
+    assert len(large) and large.accuracy.min() >= least
+
+
+def test_stream_clusters_fit_about_as_well_as_the_vectors_are_long(result):
+    lengths = result("feature_stream_to_table", "tick").groupby("tick").squared_length.mean()
+    large = result("train_kmeans_stream", "tick").set_index("tick").query("n_holdout >= 500")
+    ratios = -large.neg_inertia / large.n_holdout / lengths[large.index]
+    assert len(ratios) and ratios.between(0.5, 1.5).all()
 
 
 def test_every_batch_size_gives_a_good_filter(result):

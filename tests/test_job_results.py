@@ -1,6 +1,7 @@
 """Jobs that SQL cannot state, against brute force or their error bounds, on odd rows."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -8,9 +9,12 @@ import pytest
 from pytest import approx
 
 from mailtide.functions.draws import draw
+from mailtide.functions.vectors import VectorBatch
 from mailtide.models import Network
 from mailtide.plans import sql
 from mailtide.plans.ingest import holdout_split
+from mailtide.plans.stream_training import train
+from mailtide.sources.catalog import Catalog
 from tests import brute_force
 from tests.helpers import JOBS, run_jobs, run_sql, sorted_results
 
@@ -22,7 +26,8 @@ def result(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def records(odd_dir):
-    return run_sql(sql.statement("wire_records"), odd_dir).to_pandas()
+    statement = sql.with_shared_relations("select * from records where side = 'train'")
+    return run_sql(statement, odd_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +165,89 @@ def test_restarted_training_equals_an_unbroken_run(kind, result):
     assert (restarted.weight_norm[restarted.rows_seen > 0] > 0).all()
 
 
+def test_stream_inertia_is_that_of_the_lowest_fifth_of_the_draws(spark, odd_dir):
+    trainer = train(Catalog(spark, odd_dir), ["kmeans"])
+    landed = trainer.features.read().orderBy("draw").toArrow()
+    points = VectorBatch.from_arrow(landed["features"].combine_chunks()).dense(4096)
+    centres = dict(trainer.store.table().rows.select("version_no", "weights").collect())
+    for row in trainer.metrics("kmeans").dropna().collect():
+        held = points[landed["tick"].to_numpy() == row.tick][: row.n_holdout]
+        distances = brute_force.assign(held, np.array(centres[row.version_no]))[1]
+        assert row.neg_inertia == approx(-distances.sum())
+
+
+def test_replayed_inertia_follows_from_some_pair_of_seeds(spark, result, odd_dir):
+    mails = brute_force.mails(odd_dir)
+    keys = spark.createDataFrame(mails[["mail_id"]]).withColumn("draw", draw("mail_id"))
+    batches = mails.merge(keys.toPandas()).sort_values("draw").groupby("batch_no")
+    splits = [np.split(points_of(rows, odd_dir), [-(-len(rows) // 5)]) for _, rows in batches]
+
+    def fits(seeds):
+        centres, counts = np.array(seeds), np.zeros(2)
+        for (held, rest), reported in zip(splits, result("kmeans_score", "batch_no").neg_inertia):
+            centres, counts = brute_force.kmeans_step(rest, centres, counts)
+            if reported != approx(-brute_force.assign(held, centres)[1].sum()):
+                return False
+        return True
+
+    assert any(map(fits, combinations(splits[0][1], 2)))
+
+
+@pytest.mark.parametrize("kind", ["nb", "svm", "mlp", "kmeans"])
+def test_late_deliveries_end_like_an_unbroken_run(kind, result, odd_dir):
+    """The test tables deliver exactly the training lines."""
+    history = result("late_tick_stream", "delivery_no", "tick").query("kind == @kind")
+    last = history[history.delivery_no == history.delivery_no.max()]
+    unbroken = result(f"train_{kind}_stream", "tick")
+    counts = ["tick", "n_train", "n_holdout", "rows_seen"]
+    assert last[counts].to_numpy().tolist() == unbroken[counts].to_numpy().tolist()
+    assert list(last.score) == approx(list(unbroken.iloc[:, -1]), rel=1e-9, nan_ok=True)
+    assert list(history.groupby("tick").n_new.sum()) == list(last.n_train + last.n_holdout)
+    deliveries = pd.read_parquet(odd_dir / "delivered_lines.parquet").delivery_no
+    assert set(history.delivery_no) == set(deliveries) and history.n_new.min() == 0
+
+
+def test_live_jobs_on_recorded_lines_keep_their_ticks(result, odd_dir):
+    live = result("live_stream_train", "tick").drop(columns="version_no")
+    pd.testing.assert_frame_equal(live, result("train_nb_stream", "tick"))
+    expected = run_sql(sql.statement("evaluate_stream_restart"), odd_dir).sort_by("tick")
+    assert list(result("live_model_refresh", "tick").n_records) == expected["n_records"].to_pylist()
+
+
+def test_corrected_model_holds_the_current_forms(result, records, odd_dir):
+    points, current, expected = points_of(records, odd_dir), {}, []
+    for tick, arrived in records.sort_values("delivery_no").groupby("tick"):
+        before = dict(current)
+        current |= zip(zip(arrived.line_id, arrived.record_key), arrived.index)
+        for label in "01":
+            old, new = ({k for k in at if records.label[at[k]] == label} for at in (before, current))
+            norm = np.linalg.norm(points[[current[key] for key in new]].sum(axis=0))
+            expected.append([tick, label, len(new), approx(norm), len(new - old), len(old - new)])
+    assert result("nb_corrections_stream", "tick", "label").to_numpy().tolist() == expected
+
+
+def test_open_classes_grow_with_the_stream(result, records, odd_dir):
+    unseen, expected = brute_force.mails(odd_dir, "test_mails"), []
+    points, unseen_points = points_of(records, odd_dir), points_of(unseen, odd_dir)
+    for tick in sorted(set(records.tick)):
+        seen = records[records.tick <= tick]
+        predicted = brute_force.naive_bayes(points[seen.index], seen.label, unseen_points)
+        for index, (label, own) in enumerate(seen.groupby("label")):
+            norm, hits = np.linalg.norm(points[own.index].sum(axis=0)), unseen[predicted == label]
+            tested = len(hits), (hits.label == label).sum()
+            expected.append([tick, label, index, len(own), approx(norm), *tested])
+    assert result("nb_open_classes_stream", "tick", "label").to_numpy().tolist() == expected
+
+
+def test_every_held_out_document_gets_a_score_for_every_class(result, odd_dir):
+    documents = pd.read_parquet(odd_dir / "documents.parquet").dropna(subset=["text", "lang"])
+    is_holdout, scores = documents.doc_id % 5 == 0, result("multiclass_partial_fit", "class_label")
+    assert len(scores) == 2 * is_holdout.sum() * documents.lang[~is_holdout].nunique()
+    by_document = scores.groupby(["kind", "doc_id"]).score
+    assert sorted(by_document.idxmax()) == list(scores.index[scores.is_predicted])
+    assert by_document.sum()["mlp"].to_numpy() == approx(1)
+
+
 def test_archive_replays_hold_out_a_fifth_of_every_batch(result, odd_dir):
     histories = dict(iter(result("holdout_accuracy", "batch_no").groupby("kind")))
     histories["kmeans"] = result("kmeans_score", "batch_no")
@@ -176,8 +264,8 @@ def test_replayed_naive_bayes_never_learns_from_a_holdout(spark, result, odd_dir
     mails = brute_force.mails(odd_dir).merge(split)
     points, expected = points_of(mails, odd_dir), []
     for batch_no, held in mails[mails.is_holdout].groupby("batch_no"):
-        train = mails[~mails.is_holdout & (mails.batch_no <= batch_no)]
-        predicted = brute_force.naive_bayes(points[train.index], train.label, points[held.index])
+        seen = mails[~mails.is_holdout & (mails.batch_no <= batch_no)]
+        predicted = brute_force.naive_bayes(points[seen.index], seen.label, points[held.index])
         expected.append((predicted == held.label).mean())
     assert list(result("holdout_accuracy", "batch_no").query("kind == 'nb'").accuracy) == expected
 

@@ -1,8 +1,12 @@
 """Jobs against their independent SQL, on tables with odd rows and on empty ones."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from mailtide.plans import sql
+from tests.datasets import copy_tables, deliver
 from tests.helpers import JOBS, assert_same_table, run_jobs, run_sql
 
 
@@ -45,6 +49,37 @@ def test_a_second_run_in_the_same_folder_adds_nothing(name, spark, odd_dir, tmp_
     assert_same_table(actual, run_sql(sql.statement(name), odd_dir))
 
 
+@pytest.mark.parametrize("name", ["validate_mails", "wire_rejects", "labeled_features"])
+def test_a_second_run_on_grown_tables_has_every_row_once(name, spark, odd_dir, tmp_path):
+    half, out = copy_tables(odd_dir, tmp_path, lambda _, rows: rows[::2]), str(tmp_path / "out")
+    JOBS[name](spark, str(half), out=out)
+    actual = JOBS[name](spark, str(odd_dir), out=out).toArrow()
+    assert_same_table(actual, run_sql(sql.statement(name), odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["evaluate_svm_stream", "cumulative_report_stream", "spam_filter_stream", "verdict_upsert_stream"],
+)
+def test_a_resumed_job_keeps_its_models_when_newer_ones_appear(name, spark, odd_dir, tmp_path):
+    lines = pq.read_table(odd_dir / "test_lines.parquet").to_pylist()
+    saved = pq.read_table(odd_dir / "saved_models.parquet")
+    newer = saved.set_column(0, "model_name", pc.utf8_upper(saved["model_name"]))
+    newer = newer.set_column(2, "version_no", pc.subtract(99, saved["version_no"]).cast("int32"))
+    (tmp_path / "stop_words.parquet").symlink_to(odd_dir / "stop_words.parquet")
+    for half, models in enumerate([saved, pa.concat_tables([saved, newer.cast(saved.schema)])]):
+        deliver(tmp_path / "test_lines.parquet", lines[half::2])
+        pq.write_table(models, tmp_path / "saved_models.parquet")
+        result = JOBS[name](spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert_same_table(result.toArrow(), run_sql(sql.statement(name), odd_dir))
+
+
+def test_a_report_table_is_plain_parquet(spark, odd_dir, tmp_path):
+    JOBS["evaluate_nb_stream"](spark, str(odd_dir), out=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "reports")).drop("model", "epoch")
+    assert_same_table(stored.toArrow(), run_sql(sql.statement("evaluate_nb_stream"), odd_dir))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(sql.job_names())))
 def test_other_job_copes_without_mail(name, on_no_rows):
     rows_of_saved_centres = {"kmeans_partial_fit": 2 * 4096, "kmeans_converge": 2}

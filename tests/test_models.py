@@ -6,11 +6,13 @@ import pytest
 from pytest import approx
 
 from mailtide.concurrency import map_concurrently
-from mailtide.models import KMeans, LinearSvm, NaiveBayes, Network, base, network
+from mailtide.models import KMeans, LinearSvm, NaiveBayes, Network, base, lloyd, network
 from mailtide.models.bayes_curve import learning_curve
 from mailtide.models.kmeans import seed_centres
+from mailtide.models.multiclass import OneVsRestSvm, SoftmaxNetwork
+from mailtide.models.multiclass_bayes import join_entries
 from mailtide.models.scoring import measure, score
-from mailtide.models.sharding import shard_count
+from mailtide.models.sharding import shard_count, task_count
 from mailtide.models.svm_solver import fit_converged
 from tests import brute_force
 from tests.helpers import example_frame, to_vectors, two_topics
@@ -71,10 +73,27 @@ class TestLinearSvm:
 
     def test_one_shard_is_sequential_descent(self, spark):
         points, classes = two_topics(1500, width=8)
-        model = LinearSvm.untrained(8).partial_fit(example_frame(spark, points, classes), 1500)
+        start = replace(LinearSvm.untrained(8), rows_per_shard=1500)
+        model = start.partial_fit(example_frame(spark, points, classes), 1500)
         weights, intercept = brute_force.svm_descent(points, 2 * classes - 1)
         assert model.weights == approx(weights) and model.intercept == approx(intercept)
 
+    def test_every_shard_takes_plain_steps_and_counts_by_its_rows(self, spark):
+        points, classes = two_topics(95, width=8)
+        start = LinearSvm(500, np.full(8, 0.25), 0.25, rows_per_shard=10)
+        model = start.partial_fit(example_frame(spark, points, classes), 95)
+        shards = [np.arange(first, 95, 10) for first in range(10)]
+        ends = (brute_force.svm_descent(points[s], 2 * classes[s] - 1, 0.25, 500) for s in shards)
+        expected = np.average([np.append(*end) for end in ends], 0, list(map(len, shards)))
+        assert np.append(model.weights, model.intercept) == approx(expected)
+
+    def test_one_against_the_rest_is_a_linear_model_per_class(self, spark):
+        points, classes = two_topics(1200, width=8)[0], np.arange(1200) % 3
+        start = OneVsRestSvm.untrained(8, ["0", "1", "2"])
+        model = start.partial_fit(example_frame(spark, points, classes), 1200)
+        alone = LinearSvm.untrained(8).partial_fit(example_frame(spark, points, classes // 2), 1200)
+        assert model.parameters[:, 2] == approx(np.append(alone.weights, alone.intercept))
+
     def test_converged_fit_brackets_the_optimum_on_any_partitioning(self, spark):
         points, classes = two_topics(300, width=2)
         grid = np.array(np.meshgrid(*[np.linspace(-4, 4, 33)] * 3)).reshape(3, -1)
@@ -126,6 +145,32 @@ class TestNetwork:
         assert model.steps == 1700 and not sizes.all()
         assert sizes[sizes > 0].min() >= np.finfo(np.float32).tiny
 
+    def test_every_shard_takes_plain_adam_steps_and_counts_by_its_rows(self, spark):
+        points, classes = two_topics(1300, width=8)
+        start = replace(Network.untrained(8, units=5), rows_per_shard=450)
+        model = start.partial_fit(example_frame(spark, points, classes), 1300)
+        shards, ends = [np.arange(first, 1300, 3) for first in range(3)], []
+        for shard in shards:
+            steps = [(points[rows], classes[rows]) for rows in np.split(shard, [200, 400])]
+            ends.append(np.concatenate(brute_force.adam_descent(start.layers, steps), axis=None))
+        assert model.parameters == approx(np.average(ends, 0, list(map(len, shards))), abs=1e-6)
+
+    def test_softmax_gradient_matches_finite_differences(self):
+        vectors, classes = to_vectors(two_topics(7, width=5)[0]), np.arange(7) % 3
+        model = SoftmaxNetwork.untrained(5, units=3, classes=["a", "b", "c"])
+
+        def loss(parameters):
+            moved = replace(model, parameters=parameters)
+            size = (moved.layers.weights**2).sum() + (moved.layers.out_weights**2).sum()
+            log_losses = -np.log(moved.class_scorer()(vectors)[np.arange(7), classes])
+            return (log_losses.sum() + network.PENALTY / 2 * size) / 7
+
+        steps = 1e-6 * np.eye(len(model.parameters))
+        slopes = [(loss(model.parameters + h) - loss(model.parameters - h)) / 2e-6 for h in steps]
+        gradient = replace(model, parameters=np.empty_like(model.parameters))
+        network.write_gradient(gradient.layers, model.layers, vectors, classes)
+        assert gradient.parameters == approx(np.array(slopes), abs=1e-8)
+
     def test_gradient_matches_finite_differences(self):
         (points, classes), model = two_topics(7, width=5), Network.untrained(5, units=3)
 
@@ -172,6 +217,13 @@ class TestKMeans:
         assert model.counts.tolist() == [4, 3, 2]
         assert measure(example_frame(spark, [[1, 1], [8, 8]]), model, "sum(score)") == 2.125
 
+    def test_a_division_that_does_not_settle_is_refused(self, spark, monkeypatch):
+        poor_seeds = np.array([[0.0], [1.0]]), [{}]
+        monkeypatch.setattr(lloyd, "seed_centres", lambda *_: poor_seeds)
+        frame = example_frame(spark, np.arange(100).reshape(-1, 1))
+        with pytest.raises(RuntimeError, match="did not settle"):
+            lloyd.cluster(frame, 1, [2], settled_share=0, max_iterations=1)
+
     def test_seeds_repeat_only_when_nothing_else_is_left(self, spark):
         frame = example_frame(spark, [[0.1, 0.7]] * 50 + [[0.3, 0.3]] * 50 + [[0, 0]])
         centres, chosen = seed_centres(frame, 4, 2)
@@ -196,8 +248,15 @@ def test_products_are_right_and_the_same_wherever_a_vector_stands(n_weight_rows)
     assert np.array_equal(to_vectors(points[order]).dot(weights), products[order])
 
 
-def test_shards_grow_in_number_and_size():
-    assert [shard_count(n, 2000) for n in (1, 3999, 10**5, 3 * 10**10)] == [1, 1, 14, 7745]
+def test_shards_and_tasks_grow_in_proportion_to_the_rows():
+    sizes = 1, 2001, 10**5, 32 * 10**9
+    assert [shard_count(n, 2000) for n in sizes] == [1, 2, 50, 16_000_000]
+    assert [task_count(n, shard_count(n, 2000)) for n in sizes] == [1, 2, 4, 250_000]
+
+
+def test_no_join_key_of_multiclass_bayes_holds_every_row(spark):
+    entries = join_entries(example_frame(spark, [[1, 0]] * 800), "draw", width=2)
+    assert max(row["count"] for row in entries.groupBy("bucket", "salt").count().collect()) < 120
 
 
 def test_an_oversized_model_is_refused(monkeypatch):

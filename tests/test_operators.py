@@ -7,10 +7,11 @@ from mailtide.functions.features import FeatureSettings
 from mailtide.functions.vectors import unpacked
 from mailtide.models import NaiveBayes
 from mailtide.operators import reduction
-from mailtide.operators.frames import aggregate, broadcast_if_small, spread
+from mailtide.operators.frames import aggregate, spread
 from mailtide.operators.holdout import with_holdout
 from mailtide.operators.ordering import aggregate_with_median, with_position
 from mailtide.sources.scratch import Scratch
+from mailtide.streaming import ticks
 from mailtide.training.batching import equal_batches
 from tests.helpers import rows
 
@@ -71,6 +72,19 @@ def test_equal_batches_follow_arrival_order(spark, scratch, n_mails):
         assert table.fit(NaiveBayes.untrained(1)).rows_seen == sum(s.n_train for s in table.sizes)
 
 
+def test_ticks_hold_out_a_fifth_and_spread_identical_records(spark, monkeypatch):
+    monkeypatch.setattr(ticks, "_TICKS_PER_PAGE", 2)
+    landed = spark.range(1403).selectExpr(
+        "id div 700 as tick", "xxhash64(least(id, 700)) as draw", "'1' as label", "0 as features"
+    )
+    found = []
+    for batch in ticks.tick_batches(landed, hold_out=True):
+        table = batch.rows.toPandas()
+        assert (batch.n_holdout, batch.n_train) == (table.is_holdout.sum(), (~table.is_holdout).sum())
+        found.append((batch.key, batch.n_holdout, table.draw.value_counts().max()))
+    assert found == [(0, 140, 1), (1, 140, ticks.COPY_RUN), (2, 1, 3)]
+
+
 def test_partition_sums_merge_as_a_tree(spark, monkeypatch):
     def count_and_sum(batches):
         ids = [number for batch in batches for number in batch["id"].to_pylist()]
@@ -82,12 +96,6 @@ def test_partition_sums_merge_as_a_tree(spark, monkeypatch):
     assert total.tolist() == [100, 4950]
 
 
-def test_a_large_join_side_is_not_broadcast(spark):
-    side = spark.range(10)
-    assert broadcast_if_small(side, max_rows=9) is side
-    assert rows(broadcast_if_small(side, max_rows=10)) == rows(side)
-
-
 @pytest.mark.parametrize(("n_rows", "is_spread"), [(100, False), (10**6, True), (10**9, False)])
 def test_only_middling_scans_are_spread(spark, n_rows, is_spread):
     scan = spark.range(n_rows, numPartitions=1)

@@ -1,6 +1,9 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import JOBS
 
@@ -51,3 +54,37 @@ def test_per_mail_jobs_filter_at_the_scan_and_group_nothing(plan_of, name):
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "50, Partial" in plan_of("worst_errors")
+
+
+@pytest.fixture
+def writes_of(spark, odd_dir, monkeypatch):
+    """The physical plans of all that a job writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    def run(name):
+        JOBS[name](spark, str(odd_dir))
+        return plans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return run
+
+
+def test_stream_training_writes_its_vectors_once_and_unsorted(writes_of):
+    (landing,) = writes_of("train_nb_stream")
+    assert "rangepartitioning" not in landing
+
+
+def test_equal_batches_sort_keys_and_shuffle_vectors_but_no_text(writes_of):
+    keys, vectors = writes_of("multiclass_partial_fit")
+    assert re.search(r"rangepartitioning.*\n.*Project \[doc_id#\d+L\]", keys)
+    assert "rangepartitioning" not in vectors
+    assert vectors.index("REBALANCE") < vectors.index("ArrowEvalPython")
+
+
+def test_tied_payloads_are_never_range_partitioned(writes_of):
+    plans = writes_of("verdict_upsert_stream")
+    assert "payload_rank" in plans[-1] and not any("rangepartitioning" in plan for plan in plans)

@@ -8,12 +8,12 @@ import pytest
 
 from mailtide.functions.features import FeatureSettings
 from mailtide.functions.text import StopWords
-from mailtide.models import MODEL_TYPES, LinearSvm
-from mailtide.operators.frames import aggregate
+from mailtide.models import MODEL_TYPES, LinearSvm, NaiveBayes, OneVsRestSvm, SoftmaxNetwork
+from mailtide.session import shared_root
 from mailtide.sources.files import Files
-from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, ModelTable, Version
-from mailtide.sources.scratch import Scratch, shared_root
-from mailtide.sources.sinks import AppendTable, KeyedTable, route
+from mailtide.sources.model_store import WEIGHT_NORM, ModelStore, ModelTable, Version, pin
+from mailtide.sources.scratch import Scratch
+from mailtide.sources.sinks import AppendTable, TickTable, route
 from tests.helpers import example_frame, rows, two_topics
 
 SETTINGS = FeatureSettings(StopWords(("a",), ("b", "é")), n_buckets=8)
@@ -28,6 +28,25 @@ def test_a_loaded_model_equals_the_saved_one(spark, tmp_path, kind):
     np.testing.assert_equal(vars(loaded.model), vars(model))
 
 
+@pytest.mark.parametrize("model_type", [OneVsRestSvm, SoftmaxNetwork])
+def test_a_model_is_saved_with_its_classes_and_shard_size(spark, tmp_path, model_type):
+    start = replace(model_type.untrained(8, classes=["", "0", "1"]), rows_per_shard=20)
+    model = start.partial_fit(example_frame(spark, *two_topics(50, 8)), 50)
+    store = ModelStore(spark, str(tmp_path))
+    np.testing.assert_equal(vars(store.load(store.add(model, SETTINGS).name).model), vars(model))
+
+
+def test_a_job_pins_one_model_of_each_kind_and_takes_no_other(spark, tmp_path):
+    old, new = (
+        [Version(model_type.untrained(8), number, SETTINGS) for model_type in (LinearSvm, NaiveBayes)]
+        for number in (1, 2)
+    )
+    pin(spark, str(tmp_path), *old)
+    assert [version.name for version in pin(spark, str(tmp_path), *new)] == ["svm_v1", "nb_v1"]
+    with pytest.raises(ValueError, match="kind nb"):
+        pin(spark, str(tmp_path), new[0])
+
+
 def test_versions_are_ordered_by_number_and_never_change(spark, tmp_path):
     store, model = ModelStore(spark, str(tmp_path)), LinearSvm(1, np.array([3.0]), 4.0)
     for version_no in (10, 2):
@@ -70,26 +89,24 @@ def test_routing_completes_a_half_published_epoch(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "c"]
 
 
-def test_replacing_a_part_leaves_the_others(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, run int", part="id div 2")
-    assert rows(table.read()) == []
-    table.replace(spark.range(4).selectExpr("id", "1 as run"))
-    table.replace(spark.range(1).selectExpr("id", "2 as run"))
-    assert rows(table.read()) == [(0, 2), (2, 1), (3, 1)]
-
-
-def test_upserts_apply_once_and_retire_only_own_copies(spark, tmp_path, monkeypatch):
-    def add_up(counts):
-        return aggregate(counts, ["id"], "sum(n) as n")
-
-    monkeypatch.setattr(KeyedTable, "KEPT_COPIES", 1)
-    earlier = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", part="id")
-    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", part="id")
-    earlier.upsert(spark.range(2).selectExpr("id", "1L as n"), 0, add_up)
-    for epoch in (0, 1, 1, 2, 3, 3):
-        table.upsert(spark.range(1).selectExpr("id", "1L as n"), epoch, add_up)
-    assert rows(table.read()) == rows(earlier.read()) == [(0, 4), (1, 1)]
-    assert table.epochs() == [0, 3]
+def test_the_last_run_with_a_key_replaces_only_its_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint, part bigint, run int")
+    assert rows(table.read_newest("part")) == []
+    for run, n_rows in ((1, 4), (2, 1)):
+        table.add_run(spark.range(n_rows).selectExpr("id", "id div 2 as part", f"{run} as run"))
+    assert rows(table.read_newest("part").drop("part")) == [(0, 2), (2, 1), (3, 1)]
+
+
+def test_recent_ticks_are_found_without_reading_old_epochs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TickTable, "REMEMBERED_EPOCHS", 2)
+    table = TickTable(spark, str(tmp_path), "tick bigint")
+    for epoch, tick in enumerate([5, 6, 7, 3]):
+        table.append(spark.range(tick, tick + 1).toDF("tick"), epoch)
+        # The first epoch stands for one of an earlier run.
+        assert not epoch or table.note(epoch) == (tick, tick)
+    assert table.newest_tick == 7 and rows(table.since(5)) == [(5,), (6,), (7,)]
+    assert rows(table.since(6)) == [(6,), (7,)] and rows(table.since(7)) == [(7,)]
+    assert all("epoch=2" in path for path in table.since(7).inputFiles())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_closed(spark):

@@ -1,5 +1,6 @@
 """Stream jobs under restarts, failures and arbitrary cuts. All mail in here is made up."""
 
+import os
 import random
 from collections import Counter
 from contextlib import ExitStack
@@ -10,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from mailtide.functions.features import FeatureSettings
 from mailtide.models import LinearSvm
+from mailtide.plans.live import live_stream_train
 from mailtide.sources.files import Files
 from mailtide.sources.lines import recorded_lines, socket_lines, text_lines
 from mailtide.sources.model_store import Version, pin
+from mailtide.streaming.corrections import CorrectingTrainer
 from mailtide.streaming.evaluator import ACCURACY, Evaluator, RefreshingEvaluator
 from mailtide.streaming.frequent_terms import FrequentTerms
 from mailtide.streaming.landing import RecordLanding, SpamFilter
@@ -68,9 +71,17 @@ def mail_lines(*ticks):
     return lines
 
 
+def write_lines(feed, second, records):
+    """Add a text file that was written at a given time."""
+    (feed / "_draft").write_text("\n".join(map(envelope, records)))
+    os.utime(feed / "_draft", (second, second))
+    (feed / "_draft").rename(feed / f"{second}.txt")
+
+
 def assert_same_training(first, second, kinds):
     for kind in kinds:
-        np.testing.assert_allclose(rows(first.metrics(kind)), rows(second.metrics(kind)))
+        scores = (rows(job.metrics(kind).drop("version_no")) for job in (first, second))
+        np.testing.assert_allclose(*scores)
         weights = (job.store.latest(kind).model.to_fields()["weights"] for job in (first, second))
         np.testing.assert_allclose(*weights)
 
@@ -93,32 +104,82 @@ def test_training_survives_a_failure_at_every_write(
 ):
     deliver(inbox, [*mail_lines(1, 2, 3), line(0, 1, "broken")])
     unbroken = Trainer(spark, str(tmp_path / "unbroken"), SETTINGS, ["mlp"]).drain(stream)
-    for path in ("features/epoch=0", "quarantine/epoch=0", "mlp_v2.parquet", "tick-2.parquet"):
+    for path in ("features/epoch=0", "quarantine/epoch=0", "mlp_v2.parquet", "version-2.parquet"):
         fail_once(path)
         with pytest.raises((OSError, StreamingQueryException), match=f"lost before {path}"):
             Trainer(spark, folder, SETTINGS, ["mlp"]).drain(stream)
     resumed = Trainer(spark, folder, SETTINGS, ["mlp"]).drain(stream)
     assert_same_training(resumed, unbroken, ["mlp"])
+    assert resumed.store.version_numbers("mlp") == [1, 2, 3]
     assert rows(resumed.quarantine.read()) == [(0, 1, None, "bad_line", "broken")]
 
 
-def test_a_finished_tick_sent_again_is_quarantined(spark, inbox, stream, folder):
-    deliver(inbox, [*mail_lines(1), line(0, 2, "{}"), line(0, 3, envelope(("s", "m", "junk")))])
+def test_two_runs_that_split_every_tick_equal_one(spark, tmp_path, inbox, stream, folder):
+    lines, kinds = mail_lines(1, 2) + mail_lines(2)[:1] * 20, ["nb", "svm", "mlp", "kmeans"]
+    for half in (lines[::2], lines[1::2]):
+        deliver(inbox, half)
+        restarted = Trainer(spark, folder, SETTINGS, kinds).drain(stream)
+    unbroken = Trainer(spark, str(tmp_path / "unbroken"), SETTINGS, kinds).drain(stream)
+    assert_same_training(restarted, unbroken, kinds)
+    assert rows(restarted.quarantine.read()) == []
+
+
+def test_a_live_second_is_one_tick_however_micro_batches_cut_it(spark, data_root, inbox, folder):
+    def feed():
+        (query,) = spark.streams.active
+        for backlog in ([1.1], [1.7], [2, 3, 3.5, 5]):
+            for second in backlog:
+                write_lines(inbox, second, [SPAM] * 5)
+            query.processAllAvailable()
+
+    scores = live_stream_train(spark, str(data_root / "sf0.001"), folder, str(inbox), until=feed)
+    assert rows(scores.select("version_no", "tick", "n_train")) == [
+        (1, 1, 8),
+        (2, 2, 4),
+        (3, 3, 8),
+        (4, 5, 4),
+    ]
+
+
+def test_corrections_apply_in_order_of_arrival_however_they_are_read(spark, inbox, stream, folder):
+    junk = ("s", "prize", "junk")
+    deliveries = [
+        [line(1, 1, envelope(SPAM, SPAM)), line(1, 3, envelope(junk))],
+        [line(1, 2, envelope(HAM)), line(1, 2.5, '{"1": null}'), line(1, 4, envelope(junk, HAM))],
+    ]
+    for lines in deliveries:
+        deliver(inbox, lines)
+        job = CorrectingTrainer(spark, folder, SETTINGS).drain(stream)
+    assert rows(job.metrics("nb").where("n_joined + n_left > 0").drop("version_no")) == [
+        (1, "1", 2, 2.0, 2, 0),
+        (2, "0", 1, 0.0, 1, 0),
+        (2, "1", 1, 1.0, 0, 1),
+        (3, "0", 0, 0.0, 0, 1),
+        (4, "0", 1, 0.0, 1, 0),
+        (4, "1", 0, 0.0, 0, 1),
+    ]
+
+
+def test_late_lines_replace_versions_from_their_tick_on(spark, inbox, stream, folder, fail_once):
+    deliver(inbox, [*mail_lines(1, 4), line(0, 2, "{}"), line(0, 3, envelope(("s", "m", "junk")))])
     Trainer(spark, folder, SETTINGS, ["nb"]).drain(stream)
-    deliver(inbox, mail_lines(1, 5))
-    trainer = Trainer(spark, folder, SETTINGS, ["nb"]).drain(stream)
-    history = trainer.metrics("nb").select("version_no", "tick", "rows_seen")
-    assert rows(history) == [(1, 1, 9), (2, 5, 18)]
-    reasons = trainer.quarantine.read().groupBy("reason").count()
-    assert rows(reasons) == [("late_tick", 12), ("unknown_label", 1)]
+    deliver(inbox, mail_lines(3))
+    fail_once("nb_v4.parquet")
+    with pytest.raises(OSError, match="lost before"):
+        Trainer(spark, folder, SETTINGS, ["nb"]).drain(stream)
+    for _ in range(2):
+        trainer = Trainer(spark, folder, SETTINGS, ["nb"]).drain(stream)
+        history = trainer.metrics("nb").select("version_no", "tick", "rows_seen")
+        assert rows(history) == [(1, 1, 9), (3, 3, 18), (4, 4, 27)]
+    assert rows(trainer.quarantine.read().select("reason")) == [("unknown_label",)]
     with pytest.raises(ValueError, match="other feature settings"):
         Trainer(spark, folder, FeatureSettings(n_buckets=16), ["nb"])
 
 
 def test_a_live_evaluator_follows_a_live_trainer(spark, tmp_path, inbox, stream, folder):
-    def send(name, records):
-        (feed / "_draft").write_text("\n".join(map(envelope, records)))
-        (feed / "_draft").rename(feed / name)
+    def send(second, records):
+        write_lines(feed, second, records)
+        write_lines(feed, second + 1, [MISSED_SPAM])
         training.processAllAvailable()
 
     def new_evaluator():
@@ -132,24 +193,24 @@ def test_a_live_evaluator_follows_a_live_trainer(spark, tmp_path, inbox, stream,
     with ExitStack() as running:
         training = trainer.start(text_lines(spark, str(feed)))
         running.callback(training.stop)
-        send("first.txt", [HAM] * 5)
+        send(1, [HAM] * 5)
         evaluator = new_evaluator()
         scoring = evaluator.start(stream)
         running.callback(scoring.stop)
         deliver(inbox, [line(0, 0, envelope(SPAM))])
         scoring.processAllAvailable()
-        send("second.txt", [SPAM] * 50)
+        send(2.5, [SPAM] * 49)
         deliver(inbox, [line(0, 1, envelope(SPAM))])
         scoring.processAllAvailable()
         assert training.isActive and scoring.isActive
     assert rows(trainer.metrics("nb").select("version_no", "rows_seen")) == [(1, 4), (2, 44)]
-    scores = evaluator.summaries[ACCURACY].read()
+    scores = evaluator.summary(ACCURACY)
     assert rows(scores) == [("nb_v1", 0, 1, 0, 0.0), ("nb_v2", 1, 1, 1, 1.0)]
 
 
 def test_evaluation_merges_a_split_tick_across_failures(spark, inbox, stream, folder, fail_once):
     def run(version):
-        return Evaluator(spark, folder, [pin(spark, folder, version)], [ACCURACY]).drain(stream)
+        return Evaluator(spark, folder, pin(spark, folder, version), [ACCURACY]).drain(stream)
 
     deliver(inbox, [line(1, 1, envelope(SPAM, MISSED_SPAM)), line(2, 9000, envelope(HAM))])
     run(FLAGS_ANY_TERM)
@@ -160,7 +221,7 @@ def test_evaluation_merges_a_split_tick_across_failures(spark, inbox, stream, fo
         with pytest.raises(StreamingQueryException, match=f"lost before {path}"):
             run(newer)
     for _ in range(2):
-        stored = run(newer).summaries[ACCURACY].read()
+        stored = run(newer).summary(ACCURACY)
         assert rows(stored) == [("svm_v1", 1, 4, 3, 0.75), ("svm_v1", 9000, 1, 1, 1.0)]
 
 
@@ -191,7 +252,7 @@ def test_the_latest_valid_delivery_wins_in_any_order(spark, inbox, stream, folde
     for lines in deliveries[::step]:
         deliver(inbox, lines)
         job = VerdictKeeper(spark, folder, FLAGS_ANY_TERM).drain(stream)
-    assert rows(job.verdicts.read().drop("arrival_us", "digest")) == [
+    assert rows(job.verdicts().drop("arrival_us", "digest")) == [
         (1, "0", 5, "1", "1", 2),
         (1, "1", 4, "0", "0", 1),
         (2**40, "0", 1, "0", "0", 1),
@@ -211,7 +272,7 @@ def test_term_counts_stay_small_and_within_their_error(spark, inbox, stream, fol
     assert {term for term, n in true.items() if n >= 140} <= {row.term for row in found}
     assert all(row.class_total == 7000 and true[row.term] >= 70 for row in found)
     assert all(0 <= true[row.term] - row.occurrences <= 70 for row in found)
-    assert job.state.read().count() < 100 < len(true)
+    assert job.state().count() < 100 < len(true)
 
 
 def test_all_sources_give_the_same_columns(spark, inbox, stream):

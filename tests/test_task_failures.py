@@ -2,24 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 
 from mailtide.models import MODEL_TYPES
 from mailtide.operators.ordering import with_position
 from mailtide.sources.scratch import Scratch
 from mailtide.sources.sinks import AppendTable, route
-from tests.helpers import example_frame, rows, two_topics
-
-
-def unreliable(frame):
-    """The same rows, but the first attempt of every task fails after it has passed them on."""
-
-    def fail_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("made-up loss of an executor")
-
-    return frame.mapInArrow(fail_first_attempt, frame.schema)
+from tests.helpers import example_frame, rows, two_topics, unreliable
 
 
 @pytest.mark.parametrize("kind", MODEL_TYPES)
