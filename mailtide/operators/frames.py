@@ -34,9 +34,11 @@ def spread(scan: DataFrame) -> DataFrame:
     A large table stays unshuffled, and so does one too tiny to be worth a second task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    return scan.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * _SPLIT_BYTES else scan
+    plan = scan._jdf.queryExecution().optimizedPlan()
+    n_tasks = min(cores, int(plan.stats().sizeInBytes()) // _MIN_TASK_BYTES)
+    # Splits follow the size of the files, however few of their columns are read.
+    is_small = int(plan.collectLeaves().head().stats().sizeInBytes()) < cores * _SPLIT_BYTES
+    return scan.repartition(n_tasks) if n_tasks > 1 and is_small else scan
 
 
 def without_tiny_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
