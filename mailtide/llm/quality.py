@@ -25,6 +25,7 @@ SEGMENT_BYTES = 2048
 LEVEL = 3
 # Every third text of the sample calibrates, and the others make the dictionaries.
 _CALIBRATE_ONE_IN = 3
+_SHORT_BYTES = 64
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
@@ -37,12 +38,17 @@ class QualityModel:
     coefficients: np.ndarray
 
     def evidence(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text: 1, the percentage of its size that the good dictionary saves, and a term
-        that fades with length, since a few bytes more or less say little about a short text."""
-        bad, good = (compressor.compress for compressor in self._compressors)
-        saved = [sum(len(bad(part)) - len(good(part)) for part in _segments(text)) for text in texts]
-        sizes = np.array([len(text) for text in texts]) + 64.0
-        return np.column_stack([np.ones(len(texts)), 100 * np.array(saved) / sizes, 64 / sizes])
+        """Per text: 1, the percentage that the good dictionary saves, shortness and packed share.
+
+        The last two set the baseline: short and repetitive texts save little with any dictionary.
+        """
+        bad, good = (
+            np.array([sum(len(compressor.compress(s)) for s in _segments(text)) for text in texts])
+            for compressor in self._compressors
+        )
+        sizes = np.array([len(text) for text in texts]) + _SHORT_BYTES
+        terms = 100 * (bad - good) / sizes, _SHORT_BYTES / sizes, 5 * (bad + good) / sizes
+        return np.column_stack([np.ones(len(texts)), *terms])
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         return logistic((self.evidence(texts) * self.coefficients).sum(axis=1))
@@ -83,7 +89,7 @@ def fit_on_texts(
 ) -> QualityModel:
     """The model for samples of bad and of good texts from classes of the given sizes."""
     taught = ([text for n, text in enumerate(own) if n % _CALIBRATE_ONE_IN] for own in texts)
-    prior = np.array([np.log((sizes[1] + 1) / (sizes[0] + 1)), 0, 0])
+    prior = np.array([np.log((sizes[1] + 1) / (sizes[0] + 1)), 0, 0, 0])
     model = QualityModel(tuple(_dictionary(own, dictionary_bytes) for own in taught), prior)
     if min(map(len, texts)) < 2:
         return model
