@@ -8,16 +8,19 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.llm.arrays import slices
 from mailtide.operators.frames import arrow_schema
+from mailtide.sources.scratch import Scratch
 
 # Text that a task works on at once; its temporary arrays then fit the processor's cache.
 CHUNK_BYTES = 512 << 10
 BLOCK_BYTES = 4 << 20
 MAX_SHARED_BYTES = 256 << 20
+MAX_BROADCAST_IDS = 1_000_000
+_MAX_GROUPS_PER_TASK = 64
 _MIN_BLOCK_BYTES = 256 << 10
 # What a row counts for besides its text, so that tiny texts do not crowd into one block.
 _ROW_BYTES = 256
@@ -66,6 +69,22 @@ class _Packed:
         return pickle.loads, (self._packed,)
 
 
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by an ``int`` column with ``count`` values from 0, dealing the groups out in turn.
+
+    Hashing would give some tasks several times as many of these large groups as others.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(count, max(configured, -(-count // _MAX_GROUPS_PER_TASK)))
+    return rows.repartitionById(n_tasks, F.col(column)).groupBy(column)
+
+
+def id_lookup(ids: DataFrame) -> DataFrame:
+    """Store narrow rows to join documents with. If they prove few, no text has to be shuffled."""
+    stored = Scratch(ids.sparkSession).store(ids)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
+
+
 class Blocks:
     """Rows dealt by a hash of ``doc_id`` into ``count`` blocks, each small enough for one task.
 
@@ -76,7 +95,8 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, count: int):
         self.count = count
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
+        self._groups = by_number(dealt, "block", count)
 
     @classmethod
     def of_texts(
@@ -94,7 +114,7 @@ class Blocks:
         def run(key, rows):
             return work(key[0].as_py(), _in_order(rows)).cast(result_schema)
 
-        return self._rows.groupBy("block").applyInArrow(run, schema)
+        return self._groups.applyInArrow(run, schema)
 
     def receive(
         self, mail: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
@@ -105,7 +125,7 @@ class Blocks:
         def run(key, rows, inbox):
             return work(key[0].as_py(), _in_order(rows), inbox).cast(result_schema)
 
-        return self._rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(run, schema)
+        return self._groups.cogroup(by_number(mail, "block", self.count)).applyInArrow(run, schema)
 
 
 def _in_order(rows: pa.Table) -> pa.Table:

@@ -15,9 +15,10 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from mailtide.llm.arrays import Groups, binaries, changes, mix
+from mailtide.llm.corpus import by_number
 from mailtide.llm.words import text_bytes
 
-MESSAGE_SCHEMA = "bucket bigint, block bigint, records binary, memo binary"
+MESSAGE_SCHEMA = "bucket int, block int, records binary, memo binary"
 
 
 class Exchange:
@@ -71,7 +72,8 @@ class Exchange:
             replies = self._decide(records, Groups(mix(records["key"]))).astype(self._reply)
             return messages.set_column(2, "records", binaries(replies, offsets // records.itemsize))
 
-        return questions.groupBy("bucket").applyInArrow(answer_bucket, MESSAGE_SCHEMA)
+        buckets = by_number(questions, "bucket", self._n_buckets)
+        return buckets.applyInArrow(answer_bucket, MESSAGE_SCHEMA)
 
     def replies(self, inbox: pa.Table) -> np.ndarray:
         """One reply for each hash that the block asked about."""

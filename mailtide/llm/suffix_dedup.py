@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from mailtide.llm import arrays, bwt
 from mailtide.llm.arrays import Groups
-from mailtide.llm.corpus import BLOCK_BYTES, Blocks, documents
+from mailtide.llm.corpus import BLOCK_BYTES, Blocks, by_number, documents
 from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange
 from mailtide.llm.words import octets, text_bytes
 
-_STRETCH_SCHEMA = "route bigint, block bigint, start bigint, content binary"
-_REPEAT_SCHEMA = "block bigint, start bigint, stop bigint, digest binary, copies bigint"
+_STRETCH_SCHEMA = "route bigint, block int, start bigint, content binary"
+_REPEAT_SCHEMA = "block int, start bigint, stop bigint, digest binary, copies bigint"
 _RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 )
@@ -77,7 +77,8 @@ def remove_repeated_bytes(
     def find_repeats(bundle):
         return pa.concat_tables(_repeats(window_bytes, bundle))
 
-    bundles = stretches.withColumn("bundle", F.col("route") % blocks.count).groupBy("bundle")
+    bundled = stretches.selectExpr("*", f"int(route % {blocks.count}) as bundle")
+    bundles = by_number(bundled, "bundle", blocks.count)
     repeats = _join_split_intervals(bundles.applyInArrow(find_repeats, _REPEAT_SCHEMA))
     schema = f"{_RESULT_SCHEMA}, {rows.select('carried').schema.toDDL()}" if carry else _RESULT_SCHEMA
     return blocks.receive(repeats, partial(_remove, whole_characters), schema)

@@ -97,7 +97,8 @@ class TestFingerprints:
             expected.append((doc_id, text, changed, len(own), *alike))
         result = edit_sensitivity(odd_docs)
         found = sorted(result.collect())
-        assert [(*row[:3], len(row.fingerprint.split()), *row[5:]) for row in found] == expected
+        described = [(*row[:3], len(row.fingerprint.split()), *row[5:]) for row in found]
+        assert described == sorted(expected)
         prints = {pair for row in found for pair in zip(row[1:3], row[3:5])}
         assert len(prints) == len(dict(prints))
         plan = result._jdf.queryExecution().executedPlan().toString()
