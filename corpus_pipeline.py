@@ -7,15 +7,16 @@ without an id, ignores other columns, and turns an empty table into an empty one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtide.llm.corpus import id_lookup
 from mailtide.llm.decontamination import find_contamination
 from mailtide.llm.language import fit_language_model
 from mailtide.llm.near_dedup import near_duplicate_classes
 from mailtide.llm.queries import packed_pieces, read_table
 from mailtide.llm.suffix_dedup import remove_repeated_bytes
-from mailtide.operators.frames import spread
+from mailtide.operators.frames import aggregate, spread
 from mailtide.sources.scratch import Scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -36,10 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts are copies of nothing, and stay.
     """
-    copies = near_duplicate_classes(docs).where("not kept")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(COLUMNS[1:]))
-    kept = _identified(docs).join(copies, "doc_id", "left_anti")
-    return kept.withColumn("place", place).where("place = 1").select(COLUMNS)
+    ids = aggregate(near_duplicate_classes(docs), ["doc_id", "kept"], "count(*) as n_rows")
+    rows, copies = _identified(docs), id_lookup(ids.where("not kept or n_rows > 1"))
+    repeated = rows.join(copies.where("kept"), "doc_id", "left_semi")
+    first = F.min(F.struct(*COLUMNS)).alias("first")
+    once = repeated.groupBy("doc_id").agg(first).select("first.*")
+    return rows.join(copies, "doc_id", "left_anti").union(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all rows of each id whose text holds a window of the benchmark. Null texts stay."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _identified(docs).join(found.where("size(hit_words) > 0"), "doc_id", "left_anti")
+    contaminated = id_lookup(found.where("size(hit_words) > 0").select("doc_id"))
+    return _identified(docs).join(contaminated, "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
