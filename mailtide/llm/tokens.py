@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from mailtide.llm.arrays import Groups, offsets_of, ranges
 from mailtide.llm.corpus import text_slices
-from mailtide.llm.words import Words
+from mailtide.llm.words import Words, text_bytes
 
 _SLOT_BITS = 22
 _MAX_REMEMBERED_IDS = 8 << 20
 _WORDS_PER_CALL = 128
 # New words are encoded many at a time, with this one between them.
 _DIVIDER = "\x01"
-_PROBE = " It's  a\tTest,\n\nof 12 wörds.\r\n x "
+_PROBE = " It's  a\tTest,\n\nof 12 wörds.\r\n WHY?! one; two: more#$%&* x "
+
+# The ids of some texts in a row, and the offsets between the texts.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,9 +37,9 @@ class Encoder:
     """Encodes texts without special tokens and appends ``end_id`` to each.
 
     It carries the tokenizer's definition, so executors need no copy of the file. If the tokenizer
-    drops white space and never merges across it, a text's ids are those of its words in a row, and
-    each worker remembers words in a table of fixed size, by their 64-bit hashes. Any other
-    tokenizer gets the whole texts.
+    lower-cases, drops white space and parts letters from punctuation, a text's ids are those of its
+    words in a row, and each worker remembers words in a table of fixed size, by their 64-bit hashes.
+    A probe text shows whether that is so; any other tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -45,8 +50,9 @@ class Encoder:
         """The ids of all texts in a row, and the number of ids of each."""
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for some in text_slices(texts):
-            if self._memory:
-                part, offsets = self._by_word(texts[some])
+            if self._goes_by_word:
+                self._memory.make_room()
+                part, offsets = self._recall(texts[some], self._new_forms)
             else:
                 part, offsets = self._whole(_strings(texts[some]))
             ids.append(np.insert(part, offsets[1:], self._end_id))
@@ -63,30 +69,53 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _memory(self) -> _WordMemory | None:
-        splits = np.array_equal(self._whole([_PROBE])[0], self._whole(_PROBE.split())[0])
-        return _WordMemory() if splits and len(self._divider) == 1 else None
+    def _memory(self) -> _WordMemory:
+        return _WordMemory()
 
     @cached_property
     def _divider(self) -> np.ndarray:
         return self._whole([_DIVIDER])[0]
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _goes_by_word(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if len(self._divider) != 1 or any(token[0].isalpha() or " " in token for token in added):
+            return False
+        by_word, _ = self._recall(pa.array([_PROBE]), self._new_forms)
+        return np.array_equal(by_word, self._whole([_PROBE])[0])
+
+    def _whole(self, texts: list[str]) -> _Encoded:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of([len(part) for part in ids])
-        return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets
+        return _in_a_row([encoding.ids for encoding in encodings])
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _recall(self, texts: pa.Array, learn: Callable[[pa.Array], _Encoded]) -> _Encoded:
+        """Encode word by word; ``learn`` gets the distinct words that are not remembered."""
         words = Words(texts)
         starts, sizes, unknown = self._memory.look_up(words.hashes)
         new = Groups(words.hashes[unknown])
-        ids, offsets = self._new_words(_strings(words.take(unknown[new.first])))
+        ids, offsets = learn(words.take(unknown[new.first]).view(pa.large_string()))
         starts[unknown] = new.spread(self._memory.add(new.hashes, ids, offsets))
         sizes[unknown] = new.spread(np.diff(offsets))
         return self._memory.ids[ranges(starts, sizes)], offsets_of(sizes)[words.offsets]
 
-    def _new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _new_forms(self, words: pa.Array) -> _Encoded:
+        """Many new words are known ones with a capital or with punctuation after them."""
+        parted = pc.replace_substring_regex(words, r"([A-Za-z])([.,!?;:#$%&*]+)$", r"\1 \2")
+        is_ascii = pc.match_substring_regex(parted, "^[A-Za-z]+( |$)")
+        return self._recall(pc.if_else(is_ascii, pc.ascii_lower(parted), parted), self._new_words)
+
+    def _new_words(self, words: pa.Array) -> _Encoded:
+        """Plain small letters need no normalising or splitting, and go straight to the model."""
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        pieces = map(self._tokenizer.model.tokenize, _word_list(words.filter(is_plain)))
+        plain, plain_offsets = _in_a_row([[piece.id for piece in word] for word in pieces])
+        other, other_offsets = self._many_at_once(_word_list(words.filter(~is_plain)))
+        offsets = np.append(plain_offsets[:-1], other_offsets + len(plain))
+        place = np.argsort(np.argsort(~is_plain, kind="stable"))
+        sizes = np.diff(offsets)[place]
+        return np.append(plain, other)[ranges(offsets[place], sizes)], offsets_of(sizes)
+
+    def _many_at_once(self, words: list[str]) -> _Encoded:
         groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
         ids, _ = self._whole([f" {_DIVIDER} ".join([*group, ""]) for group in groups])
         ends = np.flatnonzero(ids == self._divider[0])
@@ -102,10 +131,12 @@ class _WordMemory:
         self._slots = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
         self.ids, self._used = np.empty(_MAX_REMEMBERED_IDS, np.uint32), 0
 
+    def make_room(self) -> None:
+        if self._used > _MAX_REMEMBERED_IDS:
+            self._slots[:], self._used = 0, 0
+
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and number of each word's ids, and the words for which these are not known."""
-        if self._used > _MAX_REMEMBERED_IDS:
-            self.__init__()
         found = self._slots.take((hashes >> (64 - _SLOT_BITS)).view(np.int64), axis=0)
         places = found[:, 1].view(np.int64)
         return places >> 32, places & 0xFFFFFFFF, np.flatnonzero(found[:, 0] != hashes)
@@ -123,3 +154,12 @@ class _WordMemory:
 
 def _strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _word_list(words: pa.Array) -> list[str]:
+    return text_bytes(words, end=b" ")[0].decode(errors="replace").split(" ")[:-1]
+
+
+def _in_a_row(ids: list[list[int]]) -> _Encoded:
+    offsets = offsets_of(list(map(len, ids)))
+    return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets

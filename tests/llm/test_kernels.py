@@ -124,7 +124,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     encoder, tokenizer = tokens.Encoder(path, end_id=2), Tokenizer.from_file(path)
     # Made-up text with characters that normalisation or splitting could treat in special ways.
     tricky = "It's J̌ ́e\x0bΑΣ \xa0 \x1c a b <|endoftext|>x \x01 'll 12,5\r\n"
+    tricky += "IT'S. <|ENDOFTEXT|>. Zoë, aZ?! a.b. 'T#"
     for texts in ([None, "", " "], [tricky], re.split("\n", corpora.prose(1, 900)), [tricky] * 2):
         ids, sizes = encoder.encode(pa.array(texts, pa.string()))
         expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
         assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert encoder._goes_by_word == name.startswith("word")
