@@ -1,8 +1,9 @@
 """Classes of similar documents from the keys they share, in DataFrame operations alone.
 
-All pairs within a group are never listed. Each document is first compared only with the *leaders*
-of its keys, which joins a family of near copies in linear work. Any link that is still missing must
-involve a document outside the largest class around some leader, so only those are compared further.
+Pairs are never listed. Each key has a *leader*, and the documents around a leader are compared in
+*tiles* of bounded size. A hot family fills many tiles, but the leader sits in all of them, which
+joins the family in linear work. Any link that is still missing must involve a document outside the
+largest class around some leader, so only those meet the rest in a second set of tiles.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 from mailtide.operators.frames import aggregate
 from mailtide.sources.scratch import Scratch
 
-PairTest = Callable[[Column, Column], Column]
-
-# A task compares at most this many documents around one leader with as many others.
-TILE_ROWS = 1024
-_SALTS = 4096
+# A tile holds sets with about this many elements in all, and each set counts for some more.
+TILE_WEIGHT = 1_000_000
+_SET_WEIGHT = 200
+_SALTS = 256
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: Column | str, name: str) -> DataFrame:
@@ -58,76 +58,81 @@ def with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
 def similarity_classes(
     profiles: DataFrame,
     probe: Callable[[DataFrame], DataFrame],
-    may_link: PairTest,
-    links: PairTest,
+    compare: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
-    tile_rows: int = TILE_ROWS,
+    whole_tiles: bool = False,
 ) -> DataFrame:
-    """The :func:`connected_components` of all pairs that share a key and pass both tests.
+    """The :func:`connected_components` of all similar documents that share a key.
 
-    ``profiles`` has ``doc_id``, a small ``sketch`` for ``may_link``, the full ``content`` for
-    ``links``, its ``digest`` and a ``centrality``, which is high for a good leader. Documents with
-    one digest are linked at once. The first of each goes to ``probe``, which adds a ``key`` in as
-    many rows as it needs.
-    """
-    slim = profiles.drop("content")
-    ranked = scratch.store(with_group_minimum(slim, "digest", "doc_id", "other"))
-    distinct = ranked.where("doc_id = other").drop("other")
+    ``profiles`` has ``doc_id``, a set's ``size``, ``content`` and ``digest``, and a ``centrality``,
+    which is high for a good leader. Documents with one digest are linked at once.
+    The first of each goes to ``probe``, which adds a ``key`` in as many rows as it needs.
 
-    rank = F.struct(-F.col("centrality"), "doc_id")
-    keys = probe(distinct).select("key", rank.alias("rank"))
+    ``compare`` gets profiles with ``tile``, ``component_id``, ``is_row`` and ``is_column``. It
+    returns links (``doc_id``, ``other``) that join the classes of each similar row and column of a
+    tile. With ``whole_tiles`` every member of a first tile is a row, not only the leader, which
+    settles small groups at once; this suits a function that skips pairs it has already joined.
+    """
+    ranked = scratch.store(with_group_minimum(profiles.drop("content"), "digest", "doc_id", "other"))
+    rank = f"struct(-centrality, doc_id, size + {_SET_WEIGHT} as weight) as rank"
+    keys = probe(ranked.where("doc_id = other").drop("other")).selectExpr("key", rank)
     leaders = aggregate(keys, ["key"], "min(rank).doc_id as leader", "count(*) as n").where("n > 1")
     # With the leaders stored this is a plain join, whose hot keys adaptive execution splits.
-    around = keys.join(scratch.store(leaders.drop("n")), "key").select("rank.doc_id", "leader")
-    around = scratch.store(around.distinct())
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ours = profiles.select("doc_id", "sketch", "content")
-        theirs = ours.toDF("other", "other_sketch", "other_content")
-        close = pairs.join(ours, "doc_id").join(theirs, "other")
-        close = close.where(may_link(F.col("sketch"), F.col("other_sketch")))
-        return close.where(links(F.col("content"), F.col("other_content"))).select("doc_id", "other")
-
-    copies = ranked.select("doc_id", "other")
-    to_leaders = around.where("doc_id != leader").withColumnRenamed("leader", "other")
-    stars = connected_components(copies.union(confirmed(to_leaders)), scratch)
-
-    members = with_component(around, stars).join(distinct.select("doc_id", "sketch"), "doc_id")
-    open_pairs = scratch.store(_open_pairs(members, may_link, tile_rows, scratch))
-    if open_pairs.isEmpty():
+    around = keys.join(scratch.store(leaders.drop("n")), "key")
+    around = scratch.store(around.select("rank.doc_id", "rank.weight", "leader").distinct())
+
+    def with_links(known: DataFrame, seats: DataFrame) -> DataFrame:
+        tiles = seats.withColumn("tile", F.xxhash64("leader", "tile_row", "tile_column"))
+        return connected_components(known.union(compare(tiles.join(profiles, "doc_id"))), scratch)
+
+    widths = aggregate(around, ["leader"], f"ceil(sum(weight) / {TILE_WEIGHT}) as n_columns")
+    wide = scratch.store(widths.where("n_columns > 1"))
+    seats = _beside_leaders(around.join(wide, "leader", "left").fillna(1), whole_tiles)
+    stars = with_links(ranked.select("doc_id", "other"), seats)
+    if whole_tiles and wide.isEmpty():
         return stars
-    return connected_components(stars.union(confirmed(open_pairs)), scratch)
+    unsettled = around.join(wide, "leader", "left_semi") if whole_tiles else around
+    return with_links(stars, _outsiders_and_all(with_component(unsettled, stars), scratch))
 
 
-def _open_pairs(
-    members: DataFrame, may_link: PairTest, tile_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Around each leader, the pairs from different classes that may link, found tile by tile."""
-    classes = aggregate(members, ["leader", "component_id"], "count(*) as n")
+def _beside_leaders(members: DataFrame, whole_tiles: bool) -> DataFrame:
+    """Every member in one tile of its leader, and the leader in all of them."""
+    own, every = "array(pmod(xxhash64(doc_id), n_columns))", "sequence(0, n_columns - 1)"
+    return members.selectExpr(
+        "leader",
+        "doc_id",
+        "doc_id as component_id",
+        "0L as tile_row",
+        f"explode(if(doc_id = leader, {every}, {own})) as tile_column",
+        f"{whole_tiles} or doc_id = leader as is_row",
+        "true as is_column",
+    )
+
+
+def _outsiders_and_all(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per leader, a grid of tiles: those outside the largest class against all members."""
+    classes = aggregate(members, ["leader", "component_id"], "sum(weight) as weight")
     mixed = aggregate(
         classes,
         ["leader"],
-        "max(struct(n, component_id)).component_id as main",
-        f"ceil(sum(n) / {tile_rows}) as n_columns",
-        f"ceil((sum(n) - max(n)) / {tile_rows}) as n_rows",
+        "max(struct(weight, component_id)).component_id as main",
+        f"ceil(sum(weight) / {TILE_WEIGHT}) as n_columns",
+        f"ceil((sum(weight) - max(weight)) / {TILE_WEIGHT}) as n_rows",
     ).where("n_rows > 0")
-    members = members.join(scratch.store(mixed), "leader")
+    members, seat = members.join(scratch.store(mixed), "leader"), ["leader", "doc_id", "component_id"]
     outsiders = members.where("component_id != main").selectExpr(
-        "leader",
+        *seat,
         "pmod(xxhash64(doc_id), n_rows) as tile_row",
         "explode(sequence(0, n_columns - 1)) as tile_column",
-        "struct(doc_id, component_id, sketch) as ours",
+        "true as is_row",
     )
     everyone = members.selectExpr(
-        "leader",
+        *seat,
         "explode(sequence(0, n_rows - 1)) as tile_row",
         "pmod(xxhash64(doc_id), n_columns) as tile_column",
-        "struct(doc_id, component_id, sketch, component_id = main as is_main) as theirs",
+        "false as is_row",
     )
-    pairs = outsiders.join(everyone, ["leader", "tile_row", "tile_column"])
-    pairs = pairs.where("theirs.is_main or ours.component_id < theirs.component_id")
-    pairs = pairs.where(may_link(F.col("ours.sketch"), F.col("theirs.sketch")))
-    return pairs.selectExpr("theirs.doc_id as doc_id", "ours.doc_id as other").distinct()
+    return outsiders.union(everyone).withColumn("is_column", ~F.col("is_row"))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -10,15 +10,16 @@ beyond the distance; at 0.8, five in a billion.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.llm import arrays
@@ -36,12 +37,12 @@ MAX_DISTANCE = 2 * N_CHUNKS - 1
 
 _SHIFTS = [place * SYMBOL_BITS for place in range(CHUNK_SYMBOLS)]
 _SYMBOL_MASKS = [(2**SYMBOL_BITS - 1) << shift for shift in _SHIFTS]
-_TOP_BITS = sum(1 << (shift + SYMBOL_BITS - 1) for shift in _SHIFTS)
-_OTHER_BITS = sum(_SYMBOL_MASKS) - _TOP_BITS
 _PERMUTATIONS = arrays.mix(np.arange(1, N_HASHES + 1)) | np.uint64(1)
 _HASHING_BYTES = 128 << 10
+_LINKS_PER_BATCH = 10_000
+_SEAT = ("tile", "component_id", "is_row", "is_column")
 _PROFILE_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, digest binary, centrality bigint, "
+    "doc_id bigint, size bigint, digest binary, centrality bigint, "
     "sketch array<bigint>, content string"
 )
 
@@ -68,22 +69,15 @@ def near_duplicate_classes(
     describe = partial(_profiles, shared, shingle_words)
     profiles = scratch.store(blocks.receive(shared.answer(questions), describe, _PROFILE_SCHEMA))
 
-    @F.arrow_udf("boolean")
-    def similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        verdicts = []
-        for left, right in zip(_sets(ours, shingle_words), _sets(theirs, shingle_words)):
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            verdicts.append(100 * common >= min_percent * (len(left) + len(right) - common))
-        return pa.array(verdicts, pa.bool_())
-
-    stars = similarity_classes(
-        profiles.where(f"centrality >= {N_HASHES - MAX_DISTANCE}").drop("n_shingles"),
-        probe_keys,
-        lambda ours, theirs: hamming_distance(ours, theirs) <= MAX_DISTANCE,
-        similar,
-        scratch,
-    )
-    classes = with_component(profiles.select("doc_id", "n_shingles"), stars)
+    def compare(tiles: DataFrame) -> DataFrame:
+        in_order = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("centrality"))
+        seats = in_order.select(*_SEAT, "sketch", "content")
+        find_links = partial(_links, shingle_words, min_percent)
+        return seats.mapInArrow(find_links, "doc_id bigint, other bigint")
+
+    candidates = profiles.where(f"centrality >= {N_HASHES - MAX_DISTANCE}")
+    stars = similarity_classes(candidates, probe_keys, compare, scratch, whole_tiles=True)
+    classes = with_component(profiles.selectExpr("doc_id", "size as n_shingles"), stars)
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -96,16 +90,52 @@ def probe_keys(signatures: DataFrame) -> DataFrame:
     )
 
 
-def hamming_distance(ours: Column, theirs: Column) -> Column:
-    """The number of symbols in which two signatures differ."""
-
-    def add_errors(total: Column, difference: Column) -> Column:
-        # The sum carries any lower bit of a symbol into its top bit.
-        carried = difference.bitwiseAND(_OTHER_BITS) + _OTHER_BITS
-        return total + F.bit_count(carried.bitwiseOR(difference).bitwiseAND(_TOP_BITS))
-
-    differences = F.zip_with(ours, theirs, lambda left, right: left.bitwiseXOR(right))
-    return F.aggregate(differences, F.lit(0), add_errors)
+def _links(width: int, min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tile, a link from every class that it joins to the smallest id among them."""
+
+    def seats() -> Iterator[tuple]:
+        for batch in batches:
+            chunks = batch["sketch"].flatten().to_numpy()[:, np.newaxis]
+            symbols = (chunks >> _SHIFTS & _SYMBOL_MASKS[0]).astype(np.uint16).reshape(-1, N_HASHES)
+            places = (batch[name].to_pylist() for name in _SEAT)
+            yield from zip(*places, symbols, _sets(batch["content"], width))
+
+    def links() -> Iterator[tuple[int, int]]:
+        for _, tile in groupby(seats(), itemgetter(0)):
+            _, *columns, sets = zip(*tile)
+            joined = _join_classes(*map(np.array, columns), sets, min_percent)
+            yield from {link for link in zip(columns[0], joined.tolist()) if link[0] != link[1]}
+
+    found = links()
+    while some := list(islice(found, _LINKS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), ["doc_id", "other"])
+
+
+def _join_classes(
+    classes: np.ndarray,
+    is_row: np.ndarray,
+    is_column: np.ndarray,
+    symbols: np.ndarray,
+    sets: Sequence[np.ndarray],
+    min_percent: int,
+) -> np.ndarray:
+    """Compare each row with the columns of other classes: first by signature, then by set."""
+    sizes, shingles = np.array(list(map(len, sets))), arrays.Groups(np.concatenate(sets))
+    numbers, offsets = shingles.spread(np.arange(len(shingles.hashes))), arrays.offsets_of(sizes)
+    holder = np.full(len(shingles.hashes), -1)
+    for row in np.flatnonzero(is_row).tolist():
+        is_column[row] = False
+        others = np.flatnonzero(is_column & (classes != classes[row]))
+        others = others[(symbols[others] != symbols[row]).sum(axis=1) <= MAX_DISTANCE]
+        if not len(others):
+            continue
+        holder[numbers[offsets[row] : offsets[row + 1]]] = row
+        is_common = holder[numbers[arrays.ranges(offsets[others], sizes[others])]] == row
+        common = np.add.reduceat(is_common, arrays.offsets_of(sizes[others])[:-1], dtype=np.int64)
+        is_similar = 100 * common >= min_percent * (sizes[row] + sizes[others] - common)
+        joined = classes[np.append(others[is_similar], row)]
+        classes[np.isin(classes, joined)] = joined.min()
+    return classes
 
 
 def _shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,7 +190,7 @@ def _profiles(shared: Exchange, width: int, _: int, rows: pa.Table, inbox: pa.Ta
     return pa.table(
         {
             "doc_id": rows["doc_id"],
-            "n_shingles": [len(shingles) for shingles in sets],
+            "size": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "centrality": centrality,
             "sketch": arrays.lists(signatures, arrays.offsets_of(joins * N_CHUNKS)),

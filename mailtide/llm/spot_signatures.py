@@ -103,7 +103,7 @@ def fingerprint_classes(docs: DataFrame, min_likeness: float = 0.75) -> DataFram
     profiles = scratch.store(
         spread(documents(docs))
         .select("doc_id", content)
-        .selectExpr("*", "size(content) as sketch", "md5(string(content)) as digest", "0 centrality")
+        .selectExpr("*", "size(content) as size", "md5(string(content)) as digest", "0 centrality")
     )
 
     def probe(distinct: DataFrame) -> DataFrame:
@@ -112,18 +112,21 @@ def fingerprint_classes(docs: DataFrame, min_likeness: float = 0.75) -> DataFram
         counts = scratch.store(aggregate(postings, ["signature"], "count(*) as n"))
         rarity = F.dense_rank().over(Window.partitionBy("digest").orderBy("n", "signature"))
         ranked = postings.join(counts, "signature").withColumn("rarity", rarity)
-        prefix = ranked.where(f"n > 1 and rarity <= (1 - {min_likeness}d) * sketch + 1.000001")
-        own = length_partition(F.col("sketch"), min_likeness)
+        prefix = ranked.where(f"n > 1 and rarity <= (1 - {min_likeness}d) * size + 1.000001")
+        own = length_partition(F.col("size"), min_likeness)
         listed = prefix.withColumn("partition", F.explode(F.array(own, own + 1)))
         return listed.withColumn("key", F.xxhash64("signature", "partition"))
 
-    stars = similarity_classes(
-        profiles.where("sketch > 0"),
-        probe,
-        lambda ours, theirs: _sizes_allow(ours, theirs, min_likeness),
-        lambda ours, theirs: likeness(ours, theirs, min_likeness) >= min_likeness,
-        scratch,
-    )
+    def compare(tiles: DataFrame) -> DataFrame:
+        ours, theirs = (
+            tiles.where(role).selectExpr("tile", f"struct(component_id, content) as {name}")
+            for role, name in (("is_row", "ours"), ("is_column", "theirs"))
+        )
+        alike = likeness(F.col("ours.content"), F.col("theirs.content"), min_likeness)
+        apart = ours.join(theirs, "tile").where("ours.component_id != theirs.component_id")
+        return apart.where(alike >= min_likeness).select("ours.component_id", "theirs.component_id")
+
+    stars = similarity_classes(profiles.where("size > 0"), probe, compare, scratch)
     return with_component(profiles.select("doc_id"), stars)
 
 

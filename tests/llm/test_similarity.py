@@ -2,16 +2,17 @@
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailtide.llm import near_dedup, spot_signatures
-from mailtide.llm.linking import connected_components, similarity_classes
+from mailtide.llm import linking, near_dedup, spot_signatures
+from mailtide.llm.linking import connected_components
 from mailtide.llm.spot_signatures import edit_sensitivity, fingerprint_classes, likeness
 from mailtide.sources.scratch import Scratch
 from tests.llm import brute_force
-from tests.llm.corpora import frame
+from tests.llm.corpora import frame, prose
 
 
 def spots(text):
@@ -39,6 +40,17 @@ class TestNearCopies:
         found = near_dedup.near_duplicate_classes(odd_docs, block_bytes=100_000)
         assert sorted(found.collect()) == expected
 
+    def test_links_that_avoid_the_leader_are_found_across_tiles(self, spark, monkeypatch):
+        """Each text is the one before it moved on by a few words, at times just too many."""
+        monkeypatch.setattr(linking, "TILE_WEIGHT", 600)
+        words, moves = prose("drift", 900).split(" "), [2, 10, 3, 10, 10, 1, 11] * 9
+        starts = random.Random(0).sample(list(accumulate(moves)), len(moves))
+        rows = [(doc_id, " ".join(words[at : at + 74])) for doc_id, at in enumerate(starts)]
+        expected = brute_force.similar_classes([(i, brute_force.shingle_set(t)) for i, t in rows], 75)
+        found = near_dedup.near_duplicate_classes(frame(spark, rows))
+        assert dict(found.select("doc_id", "component_id").collect()) == expected
+        assert len(set(expected.values())) == 10
+
     def test_nothing_to_compare(self, no_docs, blank_docs):
         assert near_dedup.near_duplicate_classes(no_docs).collect() == []
         alone = near_dedup.near_duplicate_classes(blank_docs)
@@ -57,8 +69,6 @@ class TestNearCopies:
             return n_errors, chunks
 
         table = spark.createDataFrame(map(with_errors, range(66)), "n int, sketch array<bigint>")
-        distance = near_dedup.hamming_distance(F.col("sketch"), F.lit(base))
-        assert table.where(distance == F.col("n")).count() == 66
         keys = dict(near_dedup.probe_keys(table).groupBy("n").agg(F.collect_set("key")).collect())
         assert [n for n in range(66) if set(keys[n]) & set(keys[0])] == list(range(64))
 
@@ -71,21 +81,6 @@ class TestLinking:
         stars = connected_components(table, Scratch(spark))
         assert sorted(stars.collect()) == [(2, 1), *((n, 10) for n in range(11, 30))]
 
-    def test_links_that_avoid_the_leader_are_found_in_every_tile(self, spark):
-        values = [0, 10, 20, 11, 30, 21, 40, 50, 50, 41, 60]
-        profiles = spark.createDataFrame(enumerate(values), "doc_id bigint, content int").selectExpr(
-            "*", "content as sketch", "content as digest", "0 as centrality"
-        )
-        stars = similarity_classes(
-            profiles,
-            lambda rows: rows.withColumn("key", F.lit(0)),
-            lambda ours, theirs: F.abs(ours - theirs) < 10,
-            lambda ours, theirs: F.abs(ours - theirs) < 2,
-            Scratch(spark),
-            tile_rows=3,
-        )
-        assert sorted(stars.collect()) == [(3, 1), (5, 2), (8, 7), (9, 6)]
-
 
 class TestFingerprints:
     def test_odd_rows_without_python_on_the_executors(self, odd_docs, odd_rows):
