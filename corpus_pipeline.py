@@ -69,7 +69,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 4,096 ids. A null or empty text is its end id alone."""
+    """The pieces of all rows in sequences of 4,096 ids. A null or empty text is one end id."""
     return packed_pieces(docs)
 
 

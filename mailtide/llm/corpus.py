@@ -57,7 +57,7 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 def evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep Spark from copying a costly function into each filter and column that uses its result."""
+    """Keep Spark from copying a costly function into each filter and column that uses it."""
     return udf.asNondeterministic()
 
 
@@ -103,7 +103,8 @@ class Blocks:
         cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES, min_bytes: int = _MIN_BLOCK_BYTES
     ) -> Blocks:
         """Blocks of about ``block_bytes`` of text, or down to ``min_bytes`` if cores would idle."""
-        n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
+        size = F.octet_length("text").cast("bigint") + _ROW_BYTES
+        n_bytes = rows.agg(F.sum(size)).first()[0] or 0
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return cls(rows, max(1, -(-n_bytes // block_bytes), min(2 * cores, n_bytes // min_bytes)))
 

@@ -2,7 +2,7 @@
 
 Each window of an item is the set of its shingles, with their places. A stretch of a document that
 holds ``needed`` of a window's ``n`` shingles must hold one of any ``n - needed + 1`` of them. That
-*prefix* is taken from the shingles that are rarest in the corpus, and only it is indexed and joined.
+*prefix* holds the shingles that are rarest in the corpus, and only it is indexed and joined.
 Length and position then rule out stretches that do not fit into their document, and the words of
 the rest are compared byte for byte.
 
@@ -71,7 +71,7 @@ def find_contamination(
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in parts that hold ``part_bytes`` at most, besides their longest item."""
-    items = benchmark.selectExpr("cast(item_id as string) as item_id", "cast(text as string) as text")
+    items = benchmark.selectExpr("string(item_id) as item_id", "string(text) as text")
     items = items.where("text != ''").distinct()
     size = "octet_length(text) + coalesce(octet_length(item_id), 0)"
     n_parts = 1

@@ -106,7 +106,7 @@ def _symbol_type(n_symbols: int) -> str:
 
 
 def _pair_ranks(sequence: np.ndarray, places: np.ndarray, min_count: int) -> np.ndarray:
-    """Count the pairs at some places. A frequent one ranks by its count, above 32 bits of number."""
+    """Count the pairs at some places. A frequent one gets its count above a 32-bit number."""
     pairs = Groups((sequence[places] << 32 | sequence[1:][places]).view(np.uint64) * GOLDEN)
     by_count = pairs.sizes << 32 | np.arange(len(pairs.sizes))
     rank = np.zeros(len(sequence), np.int64)

@@ -33,7 +33,7 @@ _LETTERS = bytes(value if value > 127 or chr(value).isalpha() else 32 for value
 # A text's band is the binary logarithm of its number of distinct n-grams.
 _N_BANDS = BUCKET_BITS + 1
 _MIN_BAND_TEXTS = 20
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_PASSES = 8
 _FEATURE_BYTES = 64 << 10
 
 
@@ -95,11 +95,11 @@ def fit_language_model(
     """Learn the languages in the column ``lang`` from ``text``.
 
     Document frequencies and rejection distances come from all labelled rows. The centroids of a
-    language come from at most ``sample_rows`` texts and ``sample_bytes``. A text will be rejected if
+    language come from at most ``sample_rows`` texts and ``sample_bytes``. A text is rejected if
     its cosine is both below ``min_share`` of the mean for its language and band, and more than
     ``min_deviations`` standard deviations below that mean.
 
-    Rows with a null id or language, or without text, teach nothing; with no other rows the model has
+    Rows with a null id or language, or without text, teach nothing; with no others the model has
     no languages. Repeated rows count again in the statistics. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -117,7 +117,8 @@ def fit_language_model(
 
     sample = sample_by_class(docs, labelled.drop("text"), sizes, sample_rows, sample_bytes)
     by_language = sample.where(F.col("text").rlike(r"\p{L}")).groupBy("label")
-    found = dict(sorted(by_language.applyInArrow(cluster, "label string, centroids binary").collect()))
+    clustered = by_language.applyInArrow(cluster, "label string, centroids binary")
+    found = dict(sorted(clustered.collect()))
     centroids = np.frombuffer(b"".join(found.values()), np.float32).reshape(-1, N_BUCKETS)
     model = LanguageModel(tuple(found), idf, centroids.T.copy(), np.ones((len(found), _N_BANDS)))
     if not found:
@@ -190,7 +191,7 @@ def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> n
     sizes = np.array([len(buckets) for buckets, _ in vectors])
     buckets, weights = map(np.concatenate, zip(*vectors))
     cluster = np.argsort(np.argsort(sizes, kind="stable")) * k // len(sizes)
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_PASSES):
         cells = buckets * k + np.repeat(cluster, sizes)
         sums = np.bincount(cells, weights, k * N_BUCKETS).reshape(-1, k).astype(np.float32)
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=0), 1e-9)

@@ -73,7 +73,8 @@ def similarity_classes(
     tile. With ``whole_tiles`` every member of a first tile is a row, not only the leader, which
     settles small groups at once; this suits a function that skips pairs it has already joined.
     """
-    ranked = scratch.store(with_group_minimum(profiles.drop("content"), "digest", "doc_id", "other"))
+    slim = profiles.drop("content")
+    ranked = scratch.store(with_group_minimum(slim, "digest", "doc_id", "other"))
     rank = f"struct(-centrality, doc_id, size + {_SET_WEIGHT} as weight) as rank"
     keys = probe(ranked.where("doc_id = other").drop("other")).selectExpr("key", rank)
     leaders = aggregate(keys, ["key"], "min(rank).doc_id as leader", "count(*) as n").where("n > 1")
@@ -119,7 +120,8 @@ def _outsiders_and_all(members: DataFrame, scratch: Scratch) -> DataFrame:
         f"ceil(sum(weight) / {TILE_WEIGHT}) as n_columns",
         f"ceil((sum(weight) - max(weight)) / {TILE_WEIGHT}) as n_rows",
     ).where("n_rows > 0")
-    members, seat = members.join(scratch.store(mixed), "leader"), ["leader", "doc_id", "component_id"]
+    members = members.join(scratch.store(mixed), "leader")
+    seat = ["leader", "doc_id", "component_id"]
     outsiders = members.where("component_id != main").selectExpr(
         *seat,
         "pmod(xxhash64(doc_id), n_rows) as tile_row",

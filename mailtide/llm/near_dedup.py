@@ -90,7 +90,9 @@ def probe_keys(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _links(width: int, min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(
+    width: int, min_percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each tile, a link from every class that it joins to the smallest id among them."""
 
     def seats() -> Iterator[tuple]:

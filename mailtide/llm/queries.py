@@ -57,8 +57,8 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_grammar(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write all token ids to a compressed store, and checksum each document as read back."""
-    store = job_folder(spark, out)
-    write_token_store(read_table(spark, sf_dir, "documents"), store, tokenizer_file(TOKENIZER), END_ID)
+    docs, store = read_table(spark, sf_dir, "documents"), job_folder(spark, out)
+    write_token_store(docs, store, tokenizer_file(TOKENIZER), END_ID)
     stored = read_documents(spark, store)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) as ids_crc32")
 

@@ -35,8 +35,9 @@ def sample_by_class(
 ) -> DataFrame:
     """``label``, a random ``lot`` and the whole ``text`` of documents drawn from each class.
 
-    A class has at most ``max_rows`` rows and ``max_bytes`` of text. The ids are drawn first and
-    broadcast, so no other text is shuffled. A repeated row of either table counts once.
+    A class has at most ``max_rows`` rows and ``max_bytes`` of text, of which no text takes over an
+    eighth. The ids are drawn first and broadcast, so no other text is shuffled. A repeated row of
+    either table counts once.
     """
     shares = ((label, 1.25 * max_rows / size) for label, size in sizes.items())
     rates = small_frame(docs.sparkSession, shares, "label string, rate double")

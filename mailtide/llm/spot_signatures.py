@@ -29,7 +29,7 @@ COMMON_WORDS = tuple(
     al con del el es las los para por se una y
     """.split()
 )
-_RANGES_PER_PARTITION = 16
+_RANGES_PER_PARTITION = 32
 
 
 def spot_signatures(
@@ -58,10 +58,9 @@ def spot_signatures(
             return F.xxhash64(word, *(F.get(words, place + link) for link in range(1, chain + 1)))
 
         marked = F.transform(words, lambda word, place: F.when(~word.isin(*anchors), place))
-        return _let(
-            _let(F.array_compact(marked), from_content),
-            lambda spots: F.when(F.size(spots) > 0, spots).otherwise(F.transform(words, plain_chain)),
-        )
+        anchored = _let(F.array_compact(marked), from_content)
+        unanchored = F.transform(words, plain_chain)
+        return _let(anchored, lambda spots: F.when(F.size(spots) > 0, spots).otherwise(unanchored))
 
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^a-z\p{L}\p{M}\p{N}]+")
     return F.sort_array(F.array_distinct(_let(F.array_remove(parts, ""), from_words)))
@@ -131,7 +130,7 @@ def fingerprint_classes(docs: DataFrame, min_likeness: float = 0.75) -> DataFram
 
 
 def edit_sensitivity(docs: DataFrame, min_likeness: float = 0.05) -> DataFrame:
-    """How alike each document's fingerprint is to that of a half-edited copy, and to the next one's.
+    """Compare each document's fingerprint with that of a half-edited copy, and of the next one.
 
     The edit replaces the last half of the characters by the first as many of the next document in
     ascending ``doc_id``; after the last comes the first. Returns ``doc_id``, ``text``,
@@ -163,13 +162,14 @@ def edit_sensitivity(docs: DataFrame, min_likeness: float = 0.05) -> DataFrame:
 def _in_ranges(rows: DataFrame) -> DataFrame:
     """Partition by ``range`` of ids. Each range's first id is also a guest in the range before it.
 
-    The ranges start at randomly drawn ids, a fixed number for each shuffle partition.
+    The ranges start at randomly drawn ids, about equally many for each shuffle partition.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = rows.select("doc_id")
-    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(_RANGES_PER_PARTITION * n_partitions)
-    firsts = sorted({row.doc_id for row in drawn.union(ids.orderBy("doc_id").limit(1)).collect()})
-    starts, doc_id = array_literal(firsts or [0], "bigint"), F.col("doc_id")
+    n_rows, lowest = rows.selectExpr("count(*)", "ifnull(min(doc_id), 0)").first()
+    one_in = n_rows // (_RANGES_PER_PARTITION * n_partitions) + 1
+    drawn = rows.select("doc_id").where(F.xxhash64("doc_id") % one_in == 0).distinct()
+    firsts = sorted({lowest, *(row.doc_id for row in drawn.collect())})
+    starts, doc_id = array_literal(firsts, "bigint"), F.col("doc_id")
     own = F.aggregate(
         array_literal([2**bit for bit in range(len(firsts).bit_length(), -1, -1)], "int"),
         F.lit(0),
@@ -187,5 +187,5 @@ def _sizes_allow(ours: Column, theirs: Column, min_likeness: float) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often a loop in the body refers to it."""
+    """``body(value)`` with ``value`` computed once, however often a loop in the body uses it."""
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)

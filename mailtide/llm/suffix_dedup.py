@@ -80,8 +80,8 @@ def remove_repeated_bytes(
     bundled = stretches.selectExpr("*", f"int(route % {blocks.count}) as bundle")
     bundles = by_number(bundled, "bundle", blocks.count)
     repeats = _join_split_intervals(bundles.applyInArrow(find_repeats, _REPEAT_SCHEMA))
-    schema = f"{_RESULT_SCHEMA}, {rows.select('carried').schema.toDDL()}" if carry else _RESULT_SCHEMA
-    return blocks.receive(repeats, partial(_remove, whole_characters), schema)
+    carried = f", {rows.select('carried').schema.toDDL()}" if carry else ""
+    return blocks.receive(repeats, partial(_remove, whole_characters), _RESULT_SCHEMA + carried)
 
 
 class _Anchors:
@@ -145,9 +145,11 @@ def _candidate_stretches(
     anchors = _Anchors(content, window)
     anchor_routes = anchors.groups.spread(routes.replies(inbox))
     route = np.repeat(anchor_routes, np.diff(anchors.runs))
+    # A window is out if it holds a span whose anchor is unique, or runs past the end of its text.
     unique = np.flatnonzero(anchor_routes == 0)
     out_from = np.append(anchors.runs[unique] - (window - anchors.span), offsets[1:] - window + 1)
-    route[arrays.covered(out_from, np.append(anchors.runs[unique + 1], offsets[1:]), len(route))] = 0
+    out_until = np.append(anchors.runs[unique + 1], offsets[1:])
+    route[arrays.covered(out_from, out_until, len(route))] = 0
 
     # Windows of crowded anchors may take any route, so a run of them stays in one piece.
     firsts = np.flatnonzero(arrays.changes(np.minimum(route, _CROWDED)))

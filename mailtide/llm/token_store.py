@@ -100,7 +100,8 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
     starts = _part_starts(spark, path)
     first_part, last_part = (np.searchsorted(starts, [start, stop], "right") - 1).tolist()
-    shards = _placed(_shards(spark, path).where(F.col("part").between(first_part, last_part)), starts)
+    shards = _placed(_shards(spark, path), starts)
+    shards = shards.where(F.col("part").between(first_part, last_part))
     wanted = shards.where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
     return wanted.mapInArrow(decode, "start bigint, ids binary")
 

@@ -38,7 +38,7 @@ class Encoder:
 
     It carries the tokenizer's definition, so executors need no copy of the file. If the tokenizer
     lower-cases, drops white space and parts letters from punctuation, a text's ids are those of its
-    words in a row, and each worker remembers words in a table of fixed size, by their 64-bit hashes.
+    words in a row, and each worker remembers words in a table of fixed size, by 64-bit hashes.
     A probe text shows whether that is so; any other tokenizer gets the whole texts.
     """
 

@@ -2,7 +2,7 @@
 
 The features are hashed words and their stems, word pairs, and pairs that skip a word. Every
 coordinate has its own learning rate, and the L1 penalty holds a weight at exactly zero until enough
-evidence has gathered. Of four million coordinates a few hundred remain, and only those are broadcast.
+evidence has gathered. Of four million coordinates a few hundred remain to be broadcast.
 """
 
 from __future__ import annotations
@@ -139,7 +139,8 @@ def follow_the_leader(
             error = float(importance[label] * (logistic(weights @ values + intercept) - label))
             gradient = error * values
             square += gradient * gradient
-            pulls.put(buckets, pull + gradient - (np.sqrt(square) - root) / settings.alpha * weights)
+            stiffening = (np.sqrt(square) - root) / settings.alpha
+            pulls.put(buckets, pull + gradient - stiffening * weights)
             squares.put(buckets, square)
             squared_errors += error**2
             intercept -= settings.alpha * error / (settings.beta + squared_errors**0.5)

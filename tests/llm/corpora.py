@@ -57,6 +57,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 
 def frame(spark: SparkSession, rows: list[tuple], *more: str) -> DataFrame:
     """``doc_id``, ``text`` and more string columns, then a null column of every clashing name."""
-    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", *more, *CLASHING], pa.string()))
+    strings = dict.fromkeys(["text", *more, *CLASHING], pa.string())
+    schema = pa.schema({"doc_id": pa.int64()} | strings)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table)

@@ -28,13 +28,14 @@ def insulting(number):
     return " ".join(words)
 
 
-class TestLanguages:
-    @pytest.fixture(scope="class")
-    def model(self, spark):
-        rows = [(n, prose(n, 10 + n % 150, lang), lang) for n, lang in enumerate([*SYLLABLES] * 200)]
-        rows += [(-1, None, "xx"), (-2, "123", "yy"), (-3, "word", None), (None, "word", "zz")]
-        return fit_language_model(frame(spark, rows + rows[:5], "lang"), sample_rows=50)
+@pytest.fixture(scope="module")
+def model(spark):
+    rows = [(n, prose(n, 10 + n % 150, lang), lang) for n, lang in enumerate([*SYLLABLES] * 200)]
+    rows += [(-1, None, "xx"), (-2, "123", "yy"), (-3, "word", None), (None, "word", "zz")]
+    return fit_language_model(frame(spark, rows + rows[:5], "lang"), sample_rows=50)
+
 
+class TestLanguages:
     def test_held_out_texts_are_known_and_foreign_ones_rejected(self, spark, model):
         expected = [*SYLLABLES] * 30
         rows = [(n, prose(-n, 5 + 3 * n, lang)) for n, lang in enumerate(expected)]
@@ -47,7 +48,8 @@ class TestLanguages:
         assert cyrillic.rejected and backwards.rejected and cyrillic.lang_pred in model.languages
 
     def test_odd_rows(self, model, odd_docs, odd_rows):
-        found, rows = identify_languages(odd_docs, model).collect(), brute_force.identified(odd_rows)
+        found = identify_languages(odd_docs, model).collect()
+        rows = brute_force.identified(odd_rows)
         assert sorted(row.doc_id for row in found) == sorted(doc_id for doc_id, _ in rows)
         no_letter = sorted(i for i, text in rows if not any(map(str.isalpha, text)))
         undetermined = sorted(row for row in found if row.lang_pred == "und")
@@ -73,7 +75,8 @@ class TestScores:
         fit, score, mark, marked = CLASSIFIERS[column]
         rows = [(n, prose(n, 40 + n % 90) if n % 3 else mark(n)) for n in range(N_TAUGHT + 150)]
         truth = [marked ^ bool(n % 3) for n, _ in rows]
-        taught = [*enumerate(truth[:N_TAUGHT]), (1, truth[1]), (2, None), (None, 1), (-5, 0), (4, 7)]
+        taught = [*enumerate(truth[:N_TAUGHT]), (1, truth[1])]
+        taught += [(2, None), (None, 1), (-5, 0), (4, 7)]
         labels = spark.createDataFrame(taught, f"doc_id bigint, {column} int")
         docs = frame(spark, [*rows, rows[0], (-5, None)])
         model = fit(docs, labels.selectExpr("*", "'' as text", "0 as label"))

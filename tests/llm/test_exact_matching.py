@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from mailtide.llm import suffix_dedup
 from mailtide.llm.decontamination import find_contamination
 from mailtide.llm.substring_dedup import doubling_lengths, remove_repeated_windows
 from mailtide.llm.suffix_dedup import remove_repeated_bytes
@@ -28,9 +29,12 @@ class TestRepeatedBytes:
         assert removed_bytes(odd_docs) == brute_force.repeated_bytes(odd_rows, 200)
 
     @pytest.mark.parametrize(("window", "crowd"), [(17, 254), (24, 1)])
-    def test_dense_repeats_in_many_blocks_with_failing_tasks(self, spark, window, crowd):
+    def test_dense_repeats_in_tiny_parts_on_failing_tasks(self, spark, monkeypatch, window, crowd):
+        monkeypatch.setattr(suffix_dedup, "_STRETCH_BYTES", 20)
+        monkeypatch.setattr(suffix_dedup, "_MERGE_BYTES", 300)
         chance = random.Random(window)
-        rows = [(n, "".join(chance.choices("ab", [3, 1], k=chance.randrange(200)))) for n in range(90)]
+        texts = ["".join(chance.choices("ab", [3, 1], k=chance.randrange(200))) for _ in range(90)]
+        rows = list(enumerate([*texts, prose(1, 60), "a" + prose(1, 50), "b" * 600]))
         options = {"window_bytes": window, "crowd": crowd, "block_bytes": 3000}
         found = removed_bytes(unreliable(frame(spark, rows)), **options)
         assert found == brute_force.repeated_bytes(rows, window)

@@ -79,7 +79,7 @@ def test_intervals_hold_the_places_of_equal_windows(strings, depth):
 
 
 @quickly
-@given(st.lists(st.sampled_from([0, 7, 70_000]), max_size=300), st.integers(0, 99), st.integers(0, 99))
+@given(st.lists(st.sampled_from([0, 7, 70_000]), max_size=300), *[st.integers(0, 99)] * 2)
 def test_a_grammar_gives_back_any_range(ids, start, stop):
     grammar = Grammar.from_fields(Grammar.compress(np.array(ids, np.uint32), 2, 0).to_fields())
     assert grammar.expand().tolist() == ids
@@ -110,7 +110,7 @@ def test_the_window_count_rises_before_any_document_is_cut():
 @given(st.lists(st.integers(1, 40), min_size=1), st.sampled_from([0, 0.1]))
 def test_planned_pieces_tile_their_documents_and_fit(lengths, max_padding):
     pieces = plan_windows(np.array(lengths), 16, max_padding)
-    places = [(doc, at) for doc, start, size, _ in zip(*pieces) for at in range(start, start + size)]
+    places = [(doc, start + at) for doc, start, size, _ in zip(*pieces) for at in range(size)]
     assert places == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
     loads = np.bincount(pieces.window, pieces.size)
     assert loads.max() <= 16 and len(loads) <= -(-sum(lengths) // 16) * (1 + max_padding)

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from mailtide.llm import queries
+from mailtide.llm import queries, sql
 from mailtide.sources.scratch import Scratch
+from tests.helpers import run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, prose
 
@@ -50,10 +51,11 @@ def folder(tmp_path_factory):
 
 
 def test_every_stage_catches_its_cases_and_keeps_the_rest(spark, folder, encode):
-    rows = [(i, text, "en" if i % 9 and i != 202 else None) for i, text in (CLEAN | PLANTED).items()]
+    kept, caught = CLEAN | PLANTED, [(200, 201, 202), (300, 301), [402], [500]]
+    rows = [(i, text, "en" if i % 9 and i != 202 else None) for i, text in kept.items()]
     docs = frame(spark, [*rows, rows[5], (None, CLEAN[6], "en")], "lang", "source")
-    docs, kept = docs.selectExpr("*", "bigint(length(text)) as n_chars"), CLEAN | PLANTED
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [(200, 201, 202), (300, 301), [402], [500]]):
+    docs = docs.selectExpr("*", "bigint(length(text)) as n_chars")
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, caught):
         docs = Scratch(spark).store(stage(spark, docs, folder))
         kept = {doc_id: text for doc_id, text in kept.items() if doc_id not in gone}
         assert docs.columns == corpus_pipeline.COLUMNS
@@ -80,24 +82,26 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder, no_docs):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
-class TestQueries:
-    @pytest.fixture(scope="class")
-    def result(self, spark, data_root):
-        def run(name):
-            return sorted(getattr(queries, name)(spark, str(data_root / "sf0.001")).collect())
+@pytest.fixture(scope="module")
+def result(spark, data_root):
+    def run(name):
+        return sorted(getattr(queries, name)(spark, str(data_root / "sf0.001")).collect())
 
-        with ThreadPoolExecutor(4) as pool:
-            futures = {name: pool.submit(run, name) for name in QUERIES}
-        return lambda name: futures[name].result()
+    with ThreadPoolExecutor(4) as pool:
+        futures = {name: pool.submit(run, name) for name in QUERIES}
+    return lambda name: futures[name].result()
 
-    @pytest.fixture(scope="class")
-    def table(self, data_root):
-        def pairs(name, column):
-            whole = pd.read_parquet(data_root / "sf0.001" / f"{name}.parquet")
-            return sorted(zip(whole.iloc[:, 0], whole[column]))
 
-        return pairs
+@pytest.fixture(scope="module")
+def table(data_root):
+    def pairs(name, column):
+        whole = pd.read_parquet(data_root / "sf0.001" / f"{name}.parquet")
+        return sorted(zip(whole.iloc[:, 0], whole[column]))
+
+    return pairs
 
+
+class TestQueries:
     def test_digests_of_removed_text(self, result, table):
         docs = table("documents", "text")
         assert result("suffix_dedup") == [
@@ -108,12 +112,18 @@ class TestQueries:
         assert result("substring_dedup") == [(*row[:3], sha256(row[3])) for row in windows]
 
     def test_digests_of_benchmark_hits(self, result, table):
-        found = brute_force.contamination(table("documents", "text"), table("benchmark", "text"), 10)
+        docs, items = table("documents", "text"), table("benchmark", "text")
+        found = brute_force.contamination(docs, items, 10)
         assert result("decontamination") == [
             (doc_id, size, len(hit), len(items), sha256(",".join(items)), bool(hit))
             for doc_id, size, hit, items in found
         ]
 
+    @pytest.mark.parametrize("name", ["decontamination", "substring_dedup", "near_dedup"])
+    def test_a_query_matches_its_sql(self, result, data_root, name):
+        expected = run_sql(sql.statement(name), data_root / "sf0.001").sort_by("doc_id")
+        assert [row.asDict() for row in result(name)] == expected.to_pylist()
+
     def test_near_copies(self, result, table):
         sets = [(i, brute_force.shingle_set(text)) for i, text in table("documents", "text")]
         classes = {row.doc_id: row.component_id for row in result("near_dedup")}

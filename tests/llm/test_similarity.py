@@ -46,7 +46,8 @@ class TestNearCopies:
         words, moves = prose("drift", 900).split(" "), [2, 10, 3, 10, 10, 1, 11] * 9
         starts = random.Random(0).sample(list(accumulate(moves)), len(moves))
         rows = [(doc_id, " ".join(words[at : at + 74])) for doc_id, at in enumerate(starts)]
-        expected = brute_force.similar_classes([(i, brute_force.shingle_set(t)) for i, t in rows], 75)
+        sets = [(doc_id, brute_force.shingle_set(text)) for doc_id, text in rows]
+        expected = brute_force.similar_classes(sets, 75)
         found = near_dedup.near_duplicate_classes(frame(spark, rows))
         assert dict(found.select("doc_id", "component_id").collect()) == expected
         assert len(set(expected.values())) == 10
