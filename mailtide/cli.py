@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--recorded", metavar="PATH", help="Parquet lines with times of arrival")
-    source.add_argument("--text", metavar="FOLDER", help="text files, timed by when they were written")
+    source.add_argument("--text", metavar="FOLDER", help="text files, timed by their last change")
     source.add_argument("--socket", metavar="HOST:PORT", help="a TCP feed; implies --follow")
     stream.add_argument("--out", required=True, help="the job's folder; use it again to resume")
     stream.add_argument("--follow", action="store_true", help="run every second until stopped")

@@ -78,7 +78,7 @@ def descend(
     """Every shard's state after sequential descent, which goes on counting examples from ``seen``.
 
     ``start`` has a column for each class in ``positives``: its weights, and then its intercept. The
-    shards advance in lock-step, so one round of array operations takes one example from each.
+    shards advance in lock-step, so one set of array operations takes one example from each.
     """
     lengths = np.diff(shards.offsets)
     steps = 1 / (penalty * (STEP_OFFSET + seen + np.arange(lengths.max())))

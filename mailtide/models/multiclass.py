@@ -90,10 +90,10 @@ class OneVsRestSvm(Model):
         return self.classes
 
     def partial_fit(self, rows: DataFrame, n_rows: int) -> OneVsRestSvm:
-        every = np.arange(len(self.classes))
-        step = partial(linear_svm.descend, positives=every, seen=self.rows_seen, penalty=self.penalty)
-        state = averaged_pass(rows, n_rows, self.rows_per_shard, self.classes, self.parameters, step)
-        return replace(self, rows_seen=self.rows_seen + n_rows, parameters=state)
+        start, seen, every = self.parameters, self.rows_seen, np.arange(len(self.classes))
+        step = partial(linear_svm.descend, positives=every, seen=seen, penalty=self.penalty)
+        state = averaged_pass(rows, n_rows, self.rows_per_shard, self.classes, start, step)
+        return replace(self, rows_seen=seen + n_rows, parameters=state)
 
     def class_scorer(self) -> Callable[[VectorBatch], np.ndarray]:
         """The margin of every class."""
@@ -105,7 +105,8 @@ class OneVsRestSvm(Model):
 
     def to_fields(self) -> dict[str, Any]:
         options = {name: getattr(self, name) for name in ("classes", "penalty", "rows_per_shard")}
-        return {"weights": self.parameters[:-1].T, "biases": self.parameters[-1], "options": options}
+        weights, intercepts = self.parameters[:-1].T, self.parameters[-1]
+        return {"weights": weights, "biases": intercepts, "options": options}
 
     @classmethod
     def from_fields(cls, fields: Mapping[str, Any]) -> OneVsRestSvm:
@@ -168,7 +169,9 @@ class SoftmaxNetwork(Network):
         return super().from_fields({**fields, "out_bias": []})
 
 
-def score_classes(rows: DataFrame, models: Mapping[str, OneVsRestSvm | SoftmaxNetwork]) -> DataFrame:
+def score_classes(
+    rows: DataFrame, models: Mapping[str, OneVsRestSvm | SoftmaxNetwork]
+) -> DataFrame:
     """One row per row, ``model`` and ``class_label``, with ``score`` and ``is_predicted``.
 
     The models share their classes. Of several highest scores the first is the predicted one.
@@ -184,7 +187,8 @@ def score_classes(rows: DataFrame, models: Mapping[str, OneVsRestSvm | SoftmaxNe
             nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, size, np.int32), nested)
         return nested
 
-    by_model = rows.select("*", F.posexplode_outer(all_scores("features")).alias("model_no", "scores"))
+    per_model = F.posexplode_outer(all_scores("features")).alias("model_no", "scores")
+    by_model = rows.select("*", per_model)
     by_class = by_model.select("*", F.posexplode_outer("scores").alias("class_no", "score"))
     return by_class.select(
         *rows.columns,

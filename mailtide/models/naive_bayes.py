@@ -65,7 +65,9 @@ class NaiveBayes(Model):
 
     def partial_fit(self, rows: DataFrame, n_rows: int | None = None) -> NaiveBayes:
         """Packed vectors are added up where they are unpacked, and plain ones in SQL."""
-        return self.add_rows(rows) if _is_packed(rows) else self.add_sums(class_sums(rows).toArrow())
+        if _is_packed(rows):
+            return self.add_rows(rows)
+        return self.add_sums(class_sums(rows).toArrow())
 
     def add_rows(self, rows: DataFrame) -> NaiveBayes:
         """Add rows in one pass without a shuffle; those with a ``sign`` of -1 are taken away."""
@@ -73,8 +75,9 @@ class NaiveBayes(Model):
 
         def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             totals = np.zeros((n_classes, width + 1))
-            for features, *others in (batch.columns for batch in batches):
-                vectors, (classes, signs) = VectorBatch.from_arrow(features), map(np.asarray, others)
+            for batch in batches:
+                vectors = VectorBatch.from_arrow(batch["features"])
+                classes, signs = (column.to_numpy() for column in batch.columns[1:])
                 signed = vectors.with_values(vectors.values * vectors.per_entry(signs))
                 totals[:, :ROW_BUCKET] += signed.group_sums(classes, n_classes, width)
                 totals[:, ROW_BUCKET] += np.bincount(classes, signs, n_classes)

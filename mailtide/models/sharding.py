@@ -1,9 +1,9 @@
 """Distributed stochastic gradient descent by parameter averaging.
 
 One rule holds at every size. A batch of ``n`` rows is dealt at random into ``ceil(n /
-rows_per_shard)`` shards. Every shard makes one plain sequential pass from the current model, and the
-results are averaged, weighted by their rows (Zinkevich et al. 2010; McMahan et al. 2017). Shard and
-order follow from the rows' draws alone, so neither the file layout, the cluster's size nor a
+rows_per_shard)`` shards. Every shard makes one plain sequential pass from the current model, and
+the results are averaged, weighted by their rows (Zinkevich et al. 2010; McMahan et al. 2017). Shard
+and order follow from the rows' draws alone, so neither the file layout, the cluster's size nor a
 retried task changes the model.
 """
 

@@ -151,8 +151,8 @@ def kmeans_dense_vectors(
     usable = spread(Catalog(spark, data_dir).table("embeddings").where(is_usable))
     vectors = usable.withColumn("features", from_dense(F.col("embedding")))
     with cached(_drawn(vectors, "vec_id")) as rows:
-        (division,) = lloyd.cluster(rows, EMBEDDING_WIDTH, [EMBEDDING_CLUSTERS], settled_share).values()
-    return score(vectors, division).selectExpr(
+        divisions = lloyd.cluster(rows, EMBEDDING_WIDTH, [EMBEDDING_CLUSTERS], settled_share)
+    return score(vectors, divisions[EMBEDDING_CLUSTERS]).selectExpr(
         "vec_id", "int(prediction) as cluster", "score as squared_distance"
     )
 

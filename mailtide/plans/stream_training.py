@@ -38,7 +38,7 @@ def train(
     monitor: Monitor | None = None,
     lines: DataFrame | None = None,
 ) -> Trainer:
-    """Train models of the given kinds, or from the given versions, by default on ``train_lines``."""
+    """Train models of the given kinds, or from given versions, by default on ``train_lines``."""
     trainer = Trainer(data.spark, job_folder(data.spark, out), data.settings, starts, monitor)
     return trainer.drain(data.stream("train_lines") if lines is None else lines)
 

@@ -44,7 +44,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 class Inbox:
-    """A job's own stream folder, for lines that reach it in numbered deliveries between its runs."""
+    """A job's own stream folder, for lines that reach it in numbered deliveries between runs."""
 
     def __init__(self, spark: SparkSession, job_folder: str):
         self._table = AppendTable(spark, f"{job_folder}/inbox", LINE_SCHEMA)

@@ -184,7 +184,7 @@ class ModelStore:
 
 
 def pin(spark: SparkSession, job_folder: str, *versions: Version) -> list[Version]:
-    """For each kind, the model with which the job in a folder began: the given one on a first run."""
+    """Per kind, the model with which the job in a folder began: the given one on a first run."""
     pinned, kinds = ModelStore(spark, f"{job_folder}/pinned"), [v.model.kind for v in versions]
     if others := [kind for kind in pinned.kinds() if kind not in kinds]:
         raise ValueError(f"{job_folder} was begun with a model of kind {', '.join(others)}")

@@ -36,7 +36,8 @@ class AppendTable:
 
     def last_epoch(self) -> int:
         """The highest epoch, or -1. This lists the table, so jobs ask once per run."""
-        return max((int(name.partition("=")[2]) for name in self.files.names(self.path)), default=-1)
+        numbers = (int(name.partition("=")[2]) for name in self.files.names(self.path))
+        return max(numbers, default=-1)
 
     def has(self, epoch: int) -> bool:
         return self.files.exists(self.epoch_path(epoch))
@@ -132,4 +133,5 @@ def route(
 
 
 def _tick_span(rows: DataFrame) -> tuple[int | None, int]:
-    return tuple(rows.selectExpr("min(tick)", f"ifnull(max(tick), {BEFORE_ALL_TICKS})").collect()[0])
+    (span,) = rows.selectExpr("min(tick)", f"ifnull(max(tick), {BEFORE_ALL_TICKS})").collect()
+    return tuple(span)

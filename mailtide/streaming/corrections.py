@@ -46,15 +46,16 @@ class CorrectingTrainer(Trainer):
         older = self.features.read().where(f"tick < {first}")
         history = landed.unionByName(older.join(landed.select("line_id"), "line_id", "left_semi"))
         forms = self._payloads.latest(history, ["line_id", "record_key", "tick"])
-        before = "lag(struct(label, features)) over (partition by line_id, record_key order by tick)"
-        changes = forms.selectExpr("*", f"{before} as old").selectExpr(
+        old = "lag(struct(label, features)) over (partition by line_id, record_key order by tick)"
+        changes = forms.selectExpr("*", f"{old} as old").selectExpr(
             "tick",
             "not label <=> old.label as changes_class",
             "false as is_holdout",
             "stack(2, 1, label, features, -1, old.label, old.features) as (sign, label, features)",
         )
         stored = scratch.store(changes.where(f"tick >= {first} and label is not null"), ["tick"])
-        for tick, n_rows in in_tick_order(aggregate(stored, ["tick"], f"count_if({HAS_KNOWN_LABEL})")):
+        sizes = aggregate(stored, ["tick"], f"count_if({HAS_KNOWN_LABEL})")
+        for tick, n_rows in in_tick_order(sizes):
             yield Batch(tick, stored.where(f"tick = {tick} and {HAS_KNOWN_LABEL}"), n_rows, 0)
 
 

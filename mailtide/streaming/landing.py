@@ -26,7 +26,7 @@ def featurise(parsed: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def record_settings(spark: SparkSession, job_folder: str, settings: FeatureSettings) -> None:
-    """Note the settings of a job's stored features, or check them against those of its first run."""
+    """Note the settings of a job's stored features, or check them against its first run."""
     files, folder, text = Files(spark, job_folder), f"{job_folder}/settings", settings.to_json()
     name = f"{sha256(text.encode()).hexdigest()}.parquet"
     if not (recorded := files.names(folder)):

@@ -22,7 +22,8 @@ class PayloadLog:
     """
 
     def __init__(self, spark: SparkSession, job_folder: str):
-        self._table = AppendTable(spark, f"{job_folder}/payloads", f"{_LINE_SCHEMA}, payload string")
+        schema = f"{_LINE_SCHEMA}, payload string"
+        self._table = AppendTable(spark, f"{job_folder}/payloads", schema)
 
     def record(self, lines: DataFrame, epoch: int) -> DataFrame:
         """Log the lines, and return them with ``arrival_us`` and ``digest``."""

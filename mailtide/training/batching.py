@@ -165,8 +165,8 @@ def _with_holdouts(rows: DataFrame, cuts: Sequence[Row]) -> BatchedTable:
         _Size(cut.batch, cut.n_rows - holdout_size(cut.n_rows), holdout_size(cut.n_rows))
         for cut in cuts
     )
-    keys, limits = (array_literal([cut[name] for cut in cuts], "bigint") for name in ("batch", "cut"))
-    limit = F.map_from_arrays(keys, limits)[F.col("batch")]
+    columns = (array_literal([cut[name] for cut in cuts], "bigint") for name in ("batch", "cut"))
+    limit = F.map_from_arrays(*columns)[F.col("batch")]
     return BatchedTable(rows.withColumn("is_holdout", F.col("draw") <= limit), sizes)
 
 

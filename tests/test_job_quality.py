@@ -89,7 +89,12 @@ def test_every_language_ranks_its_own_documents_first(result):
 
 @pytest.mark.parametrize(
     ("kind", "rows_seen", "n_holdout", "least"),
-    [("nb", 1500, 50, 0.7), ("nb", 15_000, 500, 0.9), ("svm", 15_000, 500, 0.65), ("mlp", 15_000, 500, 0.8)],
+    [
+        ("nb", 1500, 50, 0.7),
+        ("nb", 15_000, 500, 0.9),
+        ("svm", 15_000, 500, 0.65),
+        ("mlp", 15_000, 500, 0.8),
+    ],
 )
 def test_every_large_tick_scores_well(kind, rows_seen, n_holdout, least, result):
     ticks = result(f"train_{kind}_stream", "tick")

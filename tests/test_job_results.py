@@ -220,7 +220,10 @@ def test_corrected_model_holds_the_current_forms(result, records, odd_dir):
         before = dict(current)
         current |= zip(zip(arrived.line_id, arrived.record_key), arrived.index)
         for label in "01":
-            old, new = ({k for k in at if records.label[at[k]] == label} for at in (before, current))
+            old, new = (
+                {key for key, row in forms.items() if records.label[row] == label}
+                for forms in (before, current)
+            )
             norm = np.linalg.norm(points[[current[key] for key in new]].sum(axis=0))
             expected.append([tick, label, len(new), approx(norm), len(new - old), len(old - new)])
     assert result("nb_corrections_stream", "tick", "label").to_numpy().tolist() == expected

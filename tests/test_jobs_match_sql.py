@@ -59,7 +59,7 @@ def test_a_second_run_on_grown_tables_has_every_row_once(name, spark, odd_dir, t
 
 @pytest.mark.parametrize(
     "name",
-    ["evaluate_svm_stream", "cumulative_report_stream", "spam_filter_stream", "verdict_upsert_stream"],
+    "evaluate_svm_stream cumulative_report_stream spam_filter_stream verdict_upsert_stream".split(),
 )
 def test_a_resumed_job_keeps_its_models_when_newer_ones_appear(name, spark, odd_dir, tmp_path):
     lines = pq.read_table(odd_dir / "test_lines.parquet").to_pylist()

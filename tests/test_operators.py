@@ -80,7 +80,7 @@ def test_ticks_hold_out_a_fifth_and_spread_identical_records(spark, monkeypatch)
     found = []
     for batch in ticks.tick_batches(landed, hold_out=True):
         table = batch.rows.toPandas()
-        assert (batch.n_holdout, batch.n_train) == (table.is_holdout.sum(), (~table.is_holdout).sum())
+        assert batch.n_holdout == table.is_holdout.sum() == len(table) - batch.n_train
         found.append((batch.key, batch.n_holdout, table.draw.value_counts().max()))
     assert found == [(0, 140, 1), (1, 140, ticks.COPY_RUN), (2, 1, 3)]
 

@@ -38,7 +38,7 @@ def test_a_model_is_saved_with_its_classes_and_shard_size(spark, tmp_path, model
 
 def test_a_job_pins_one_model_of_each_kind_and_takes_no_other(spark, tmp_path):
     old, new = (
-        [Version(model_type.untrained(8), number, SETTINGS) for model_type in (LinearSvm, NaiveBayes)]
+        [Version(type_.untrained(8), number, SETTINGS) for type_ in (LinearSvm, NaiveBayes)]
         for number in (1, 2)
     )
     pin(spark, str(tmp_path), *old)
