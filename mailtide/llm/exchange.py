@@ -40,9 +40,9 @@ class Exchange:
         self._decide, self._n_buckets = decide, n_buckets
 
     @classmethod
-    def for_repeats(cls, n_buckets: int) -> Exchange:
+    def for_repeats(cls, n_buckets: int, key: DTypeLike = "u4") -> Exchange:
         """Asks whether another block has the hash too; the reply errs only towards yes."""
-        return cls([("key", "u4")], bool, lambda _, keys: keys.spread(keys.sizes > 1), n_buckets)
+        return cls([("key", key)], bool, lambda _, keys: keys.spread(keys.sizes > 1), n_buckets)
 
     def ask(
         self, block: int, hashes: np.ndarray, memo: bytes = b"", **fields: np.ndarray

@@ -2,9 +2,9 @@
 
 A window can only repeat if both of its halves do (Karp, Miller and Rosenberg 1972). All short
 windows are counted first, with small keys. Only where two repeated windows meet is the window of
-twice the length counted, and so on until no candidate survives or the wanted length is reached;
-longer repeats consist of such windows and remove nothing more. The last step may overlap its
-halves, so 13 words are reached by 4, 8, 13.
+twice the length counted, and so on until no candidate survives. :func:`repeated_spans` returns what
+every level finds. Removal may stop at the wanted length, since longer repeats consist of such
+windows; its last step may overlap its halves, so 13 words are reached by 4, 8, 13.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailtide.llm.arrays import Groups, ahead, covered, offsets_of, true_runs, window_hashes
 from mailtide.llm.corpus import BLOCK_BYTES, Blocks, documents
 from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange
 from mailtide.llm.words import Words
+from mailtide.operators.frames import union_all
+from mailtide.sources.scratch import Scratch
 
 RESULT_SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, text string"
+SPAN_SCHEMA = "doc_id bigint, text string, start bigint, n_words bigint, window_words bigint"
 
 
 def remove_repeated_windows(
@@ -55,6 +59,33 @@ def remove_repeated_windows(
     return blocks.receive(earlier.answer(questions), partial(_remove, levels[-1]), RESULT_SCHEMA)
 
 
+def repeated_spans(
+    docs: DataFrame, seed_words: int = 13, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Where documents share words, for windows of ``seed_words``, twice as many, and so on.
+
+    Returns a row for each maximal run of windows that a document with another id holds too:
+    ``doc_id``, the run's ``text``, its first word's place ``start``, its ``n_words``, and the
+    level's ``window_words``. This shows how much a longer window would spare. Each level is stored
+    and reads only the runs of the one before that are long enough, so the work shrinks as it goes.
+
+    Words and odd rows are treated as in :func:`remove_repeated_windows`; a document that shares
+    nothing has no row, and a repeated row has its runs again.
+    """
+    if seed_words < 2:
+        raise ValueError("seed_words must be at least 2")
+    scratch, levels, length = Scratch(docs.sparkSession), [], seed_words
+    candidates = documents(docs, F.lit(0).cast("bigint").alias("start"))
+    while not levels or not candidates.isEmpty():
+        blocks = Blocks.of_texts(candidates, block_bytes)
+        level = _Level(length, Exchange.for_repeats(blocks.count, key="u8"), is_last=False)
+        answers = level.exchange.answer(blocks.map(partial(_seed, level), MESSAGE_SCHEMA))
+        levels.append(scratch.store(blocks.receive(answers, partial(_runs, level), SPAN_SCHEMA)))
+        length *= 2
+        candidates = levels[-1].where(F.col("n_words") >= length)
+    return union_all(levels)
+
+
 def doubling_lengths(seed_words: int, window_words: int) -> list[int]:
     """The window length of each level."""
     lengths = [min(seed_words, window_words)]
@@ -116,6 +147,21 @@ def _extend(level: _Level, longer: _Level, block: int, rows: pa.Table, inbox: pa
     return longer.ask(block, rows, words, both_halves & (words.remaining() >= longer.length))
 
 
+def _runs(level: _Level, _: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
+    words = Words(rows["text"])
+    starts, ends = true_runs(level.survivors(rows, words, inbox))
+    row, sizes = words.text_numbers[starts], ends - starts + level.length - 1
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"].take(row),
+            "text": words.passages(starts, sizes),
+            "start": rows["start"].to_numpy()[row] + starts - words.offsets[row],
+            "n_words": sizes,
+            "window_words": np.full(len(row), level.length),
+        }
+    )
+
+
 def _remove(level: _Level, _: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
     words = Words(rows["text"])
     starts, ends = true_runs(level.survivors(rows, words, inbox))

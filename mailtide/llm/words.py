@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from mailtide.functions.buffers import bytes_of
-from mailtide.llm.arrays import combine, lists, owners
+from mailtide.llm.arrays import combine, lists, offsets_of, owners, ranges
 
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
@@ -104,5 +104,12 @@ class Words:
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's kept words, joined by single spaces."""
         numbers = np.flatnonzero(kept)
+        return self._join(numbers, np.searchsorted(numbers, self.offsets))
+
+    def passages(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """From each start, ``size`` words joined by single spaces."""
+        return self._join(ranges(starts, sizes), offsets_of(sizes))
+
+    def _join(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         words = self.take(numbers).cast(pa.binary()).view(pa.string())
-        return pc.binary_join(lists(words, np.searchsorted(numbers, self.offsets)), " ")
+        return pc.binary_join(lists(words, offsets), " ")

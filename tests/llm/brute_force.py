@@ -53,6 +53,22 @@ def repeated_windows(docs, window):
     return sorted(result)
 
 
+def repeated_spans(docs, window):
+    """(doc_id, text, start, n_words, window) for this window and all its doublings"""
+    texts = [(doc_id, NON_SPACE.findall(text)) for doc_id, text in identified(docs)]
+    keys = [
+        [hash(tuple(words[at : at + window])) for at in range(len(words) - window + 1)]
+        for _, words in texts
+    ]
+    holders = Counter(key for _, key in {(i, k) for (i, _), own in zip(texts, keys) for k in own})
+    result = []
+    for (doc_id, words), own in zip(texts, keys):
+        for run in re.finditer(b"\1+", bytes(holders[key] > 1 for key in own)):
+            span = words[run.start() : run.end() + window - 1]
+            result.append((doc_id, " ".join(span), run.start(), len(span), window))
+    return result and sorted(result + repeated_spans(docs, 2 * window))
+
+
 def contamination(docs, items, window):
     """(doc_id, n_words, hit places, item ids)"""
     holders = defaultdict(set)

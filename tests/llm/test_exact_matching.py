@@ -6,7 +6,7 @@ import pytest
 
 from mailtide.llm import suffix_dedup
 from mailtide.llm.decontamination import find_contamination
-from mailtide.llm.substring_dedup import doubling_lengths, remove_repeated_windows
+from mailtide.llm.substring_dedup import doubling_lengths, remove_repeated_windows, repeated_spans
 from mailtide.llm.suffix_dedup import remove_repeated_bytes
 from tests.helpers import unreliable
 from tests.llm import brute_force
@@ -61,12 +61,18 @@ class TestRepeatedWindows:
         assert sorted_rows(found) == brute_force.repeated_windows(rows, 7)
         assert found._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 4
 
+    def test_spans_double_until_no_window_survives(self, odd_docs, odd_rows):
+        found = sorted_rows(repeated_spans(odd_docs, block_bytes=100_000))
+        assert found == brute_force.repeated_spans(odd_rows, 13)
+        assert {row[-1] for row in found} == {13, 26, 52, 104, 208}
+
     def test_lengths_double_up_to_the_window(self):
         assert doubling_lengths(4, 13) == [4, 8, 13] and doubling_lengths(4, 3) == [3]
 
     def test_nothing_to_compare(self, no_docs, blank_docs):
         assert sorted_rows(remove_repeated_windows(no_docs)) == []
         assert sorted_rows(remove_repeated_windows(blank_docs)) == [(1, 0, 0, ""), (2, 0, 0, "")]
+        assert sorted_rows(repeated_spans(no_docs)) == sorted_rows(repeated_spans(blank_docs)) == []
 
 
 class TestContamination:
