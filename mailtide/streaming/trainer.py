@@ -136,8 +136,10 @@ class _Learner:
         if open_tick is not None:
             landed = landed.where(f"tick <= {max(open_tick - 1, self._finished_tick)}")
         batches = trainer.batches(landed.where(self._is_usable), scratch)
-        for step in prefetch(self._spark, learn(base.model, batches)):
-            scores = trainer.monitor.measure(step)
+        # Only learning waits for the tick before; planning, scoring and saving run beside it.
+        steps = prefetch(self._spark, learn(base.model, prefetch(self._spark, batches)))
+        measured = ((step, trainer.monitor.measure(step)) for step in steps)
+        for step, scores in prefetch(self._spark, measured):
             notes = {"tick": step.batch.key, "epoch": epoch, "metrics": scores}
             version = Version(step.after, self.version.version_no + 1, trainer.settings, notes)
             self._store.save(version)
