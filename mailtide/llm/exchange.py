@@ -1,13 +1,21 @@
 """Let every block learn what the whole corpus knows about each of its hashes.
 
 This is ``groupBy(hash)`` and a join back, at a fraction of their shuffle. A block asks once per
-*distinct* hash, so the hottest hash costs one record per block. Records travel packed, one row for
-each block and hash range. Replies come back in the order of the questions and so need no keys.
+*distinct* hash. Records travel packed, one row for each block and *bucket* of hashes. Replies come
+back in the order of the questions and so need no keys.
+
+With very many buckets such a row would hold hardly a record, and a hot hash would bring one from
+every block to its bucket. Questions then go through *relays*, each of which serves a team of blocks
+and a range of buckets and asks once for the whole team. Both the rows that a block sends and the
+records of one hash in a task grow only with the square root of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,67 +27,140 @@ from mailtide.llm.corpus import by_number
 from mailtide.llm.words import text_bytes
 
 MESSAGE_SCHEMA = "bucket int, block int, records binary, memo binary"
+# Up to this many buckets, a row still holds some tens of a block's records.
+MAX_FAN_OUT = 16_384
 
 
-class Exchange:
-    """One kind of question, answered by ``decide(records, groups of equal key)``.
+@dataclass(frozen=True)
+class Question:
+    """What is asked about a hash. ``decide(records, groups of equal key)`` gives the replies.
 
-    ``record`` is a structured type with an unsigned field ``key``, which keeps the low bits of a
-    hash; the high bits choose among ``n_buckets`` ranges. A 32-bit key suits questions for which a
-    rare false match costs only work.
+    A record's ``key`` keeps the low bits of the hash; 32 bits suit questions for which a rare false
+    match costs only work. ``fields`` has the integer type of each further field, and the operation
+    by which a relay merges its values. A reply of at least ``final`` is one that stays right
+    whatever other records there are, so a relay may give it from its own.
     """
 
-    def __init__(
-        self,
-        record: DTypeLike,
-        reply: DTypeLike,
-        decide: Callable[[np.ndarray, Groups], np.ndarray],
-        n_buckets: int,
-    ):
-        self._record, self._reply = np.dtype(record), np.dtype(reply)
-        self._decide, self._n_buckets = decide, n_buckets
+    decide: Callable[[np.ndarray, Groups], np.ndarray]
+    key: DTypeLike = "u4"
+    fields: Mapping[str, tuple[DTypeLike, np.ufunc]] = field(default_factory=dict)
+    reply: DTypeLike = bool
+    final: int = 1
 
-    @classmethod
-    def for_repeats(cls, n_buckets: int, key: DTypeLike = "u4") -> Exchange:
-        """Asks whether another block has the hash too; the reply errs only towards yes."""
-        return cls([("key", key)], bool, lambda _, keys: keys.spread(keys.sizes > 1), n_buckets)
+    def record(self, key: DTypeLike) -> np.dtype:
+        return np.dtype([("key", key), *((name, kind) for name, (kind, _) in self.fields.items())])
 
-    def ask(
-        self, block: int, hashes: np.ndarray, memo: bytes = b"", **fields: np.ndarray
+    def merged(self, records: np.ndarray, groups: Groups) -> dict[str, np.ndarray]:
+        """The fields of one record for each group. A sum stops at the greatest value of its type."""
+        return {
+            name: np.minimum(groups.reduce(merge, records[name]), np.iinfo(kind).max)
+            for name, (kind, merge) in self.fields.items()
+        }
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """Messages of one type of record, addressed by the high bits of the hashes."""
+
+    record: np.dtype
+    n_buckets: int
+
+    def pack(
+        self, sender: int, hashes: np.ndarray, fields: Mapping[str, np.ndarray], memo: bytes = b""
     ) -> pa.Table:
-        """A block's messages about ascending ``hashes``. The ``memo`` returns with the replies."""
-        records = np.empty(len(hashes), self._record)
+        records = np.empty(len(hashes), self.record)
         for name, values in {"key": hashes, **fields}.items():
             records[name] = values
-        buckets = ((hashes >> 32) * np.uint64(self._n_buckets) >> 32).view(np.int64)
+        buckets = ((hashes >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int32)
         starts = np.flatnonzero(changes(buckets))
         in_first_message = np.minimum(np.arange(len(starts) + 1), 1) * len(memo)
         return pa.table(
             {
                 "bucket": buckets[starts],
-                "block": np.full(len(starts), block),
+                "block": np.full(len(starts), sender, np.int32),
                 "records": binaries(records, np.append(starts, len(records))),
                 "memo": binaries(np.frombuffer(memo, np.uint8), in_first_message),
             }
         )
 
+    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The records of all messages in a row, and each message's offset among them."""
+        content, offsets = text_bytes(messages["records"])
+        return np.frombuffer(content, self.record), offsets // self.record.itemsize
+
+
+class Exchange:
+    """One kind of question, answered in ``n_buckets`` ranges of hashes."""
+
+    def __init__(self, question: Question, n_buckets: int):
+        self._question = question
+        self._first_hop = self._last_hop = _Hop(question.record(question.key), n_buckets)
+        if n_buckets > MAX_FAN_OUT:
+            self._first_hop = _Hop(question.record("u8"), math.isqrt(n_buckets))
+
+    @classmethod
+    def for_repeats(cls, n_buckets: int, key: DTypeLike = "u4") -> Exchange:
+        """Asks whether another block has the hash too; the reply errs only towards yes."""
+        return cls(Question(lambda _, keys: keys.spread(keys.sizes > 1), key), n_buckets)
+
+    def ask(
+        self, block: int, hashes: np.ndarray, memo: bytes = b"", **fields: np.ndarray
+    ) -> pa.Table:
+        """A block's messages about ascending ``hashes``. The ``memo`` returns with the replies."""
+        return self._first_hop.pack(block, hashes, fields, memo)
+
     def answer(self, questions: DataFrame) -> DataFrame:
         """The same messages with a reply in place of each record."""
+        if self._first_hop is self._last_hop:
+            return self._answer_in_buckets(questions)
+        n_ranges = self._first_hop.n_buckets
+        n_teams = -(-self._last_hop.n_buckets // n_ranges)
+        by_relay = partial(by_number, count=n_teams * n_ranges)
+        addressed = questions.selectExpr("*", f"block % {n_teams} * {n_ranges} + bucket as relay")
+        relays = by_relay(addressed, "relay")
 
-        def answer_bucket(messages):
-            content, offsets = text_bytes(messages["records"])
-            records = np.frombuffer(content, self._record)
-            replies = self._decide(records, Groups(mix(records["key"]))).astype(self._reply)
-            return messages.set_column(2, "records", binaries(replies, offsets // records.itemsize))
+        def pass_on(key, messages):
+            return self._ask_for_team(key[0].as_py(), messages)
 
-        buckets = by_number(questions, "bucket", self._n_buckets)
-        return buckets.applyInArrow(answer_bucket, MESSAGE_SCHEMA)
+        def hand_back(messages, inbox):
+            return self._reply_to_team(messages.drop_columns("relay"), inbox)
+
+        answers = self._answer_in_buckets(relays.applyInArrow(pass_on, MESSAGE_SCHEMA))
+        return relays.cogroup(by_relay(answers, "block")).applyInArrow(hand_back, MESSAGE_SCHEMA)
 
     def replies(self, inbox: pa.Table) -> np.ndarray:
         """One reply for each hash that the block asked about."""
-        return np.frombuffer(text_bytes(inbox.sort_by("bucket")["records"])[0], self._reply)
+        content, _ = text_bytes(inbox.sort_by("bucket")["records"])
+        return np.frombuffer(content, self._question.reply)
 
     @staticmethod
     def memo(inbox: pa.Table) -> bytes:
         """What the block noted when it asked; empty if it had no question."""
         return text_bytes(inbox["memo"])[0]
+
+    def _answer_in_buckets(self, questions: DataFrame) -> DataFrame:
+        def answer_bucket(messages):
+            records, offsets = self._last_hop.unpack(messages)
+            replies = self._question.decide(records, Groups(mix(records["key"])))
+            return self._with_replies(messages, replies, offsets)
+
+        buckets = by_number(questions, "bucket", self._last_hop.n_buckets)
+        return buckets.applyInArrow(answer_bucket, MESSAGE_SCHEMA)
+
+    def _ask_for_team(self, relay: int, messages: pa.Table) -> pa.Table:
+        records, _ = self._first_hop.unpack(messages)
+        groups = Groups(records["key"])
+        return self._last_hop.pack(relay, groups.hashes, self._question.merged(records, groups))
+
+    def _reply_to_team(self, messages: pa.Table, inbox: pa.Table) -> pa.Table:
+        records, offsets = self._first_hop.unpack(messages)
+        groups = Groups(records["key"])
+        own = self._question.decide(records, groups)
+        replies = np.where(own >= self._question.final, own, groups.spread(self.replies(inbox)))
+        return self._with_replies(messages, replies, offsets)
+
+    def _with_replies(
+        self, messages: pa.Table, replies: np.ndarray, offsets: np.ndarray
+    ) -> pa.Table:
+        packed = binaries(replies.astype(self._question.reply), offsets)
+        return messages.set_column(2, "records", packed)

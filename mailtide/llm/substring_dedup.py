@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailtide.llm.arrays import Groups, ahead, covered, offsets_of, true_runs, window_hashes
 from mailtide.llm.corpus import BLOCK_BYTES, Blocks, documents
-from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange
+from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange, Question
 from mailtide.llm.words import Words
 from mailtide.operators.frames import union_all
 from mailtide.sources.scratch import Scratch
@@ -47,7 +47,7 @@ def remove_repeated_windows(
         raise ValueError("windows need at least one word")
     blocks = Blocks.of_texts(documents(docs), block_bytes)
     shared = Exchange.for_repeats(blocks.count)
-    earlier = Exchange([("key", "u8"), ("doc_id", "i8")], bool, _seen_earlier, blocks.count)
+    earlier = Exchange(Question(_seen_earlier, "u8", {"doc_id": ("i8", np.minimum)}), blocks.count)
     levels = [
         _Level(length, earlier if length == window_words else shared, length == window_words)
         for length in doubling_lengths(seed_words, window_words)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from mailtide.llm import arrays, bwt
 from mailtide.llm.arrays import Groups
 from mailtide.llm.corpus import BLOCK_BYTES, Blocks, by_number, documents
-from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange
+from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange, Question
 from mailtide.llm.words import octets, text_bytes
 
 _STRETCH_SCHEMA = "route bigint, block int, start bigint, content binary"
@@ -35,7 +35,7 @@ _REPEAT_SCHEMA = "block int, start bigint, stop bigint, digest binary, copies bi
 _RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 )
-_ANCHOR_RECORD = [("key", "u4"), ("route", "u4"), ("count", "u1")]
+_ANCHOR_FIELDS = {"route": ("u4", np.minimum), "count": ("u1", np.add)}
 # Route 0 marks an anchor that occurs once, and routes from here on are those of crowded anchors.
 _CROWDED = 1 << 31
 # A long document names a new route, and a long stretch is cut, after this many bytes.
@@ -68,7 +68,9 @@ def remove_repeated_bytes(
         raise ValueError("window_bytes must be at least 8, and crowd from 1 to 254")
     rows = documents(docs, *([F.struct(*carry).alias("carried")] if carry else []))
     blocks = Blocks.of_texts(rows, block_bytes)
-    routes = Exchange(_ANCHOR_RECORD, "u4", partial(_choose_routes, crowd), -(-blocks.count // 4))
+    choose = partial(_choose_routes, crowd)
+    which_route = Question(choose, fields=_ANCHOR_FIELDS, reply="u4", final=_CROWDED)
+    routes = Exchange(which_route, -(-blocks.count // 4))
 
     anchors = blocks.map(partial(_ask_for_routes, routes, window_bytes), MESSAGE_SCHEMA)
     cut_out = partial(_candidate_stretches, routes, window_bytes)
