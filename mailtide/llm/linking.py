@@ -61,6 +61,7 @@ def similarity_classes(
     compare: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
     whole_tiles: bool = False,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The :func:`connected_components` of all similar documents that share a key.
 
@@ -72,6 +73,9 @@ def similarity_classes(
     returns links (``doc_id``, ``other``) that join the classes of each similar row and column of a
     tile. With ``whole_tiles`` every member of a first tile is a row, not only the leader, which
     settles small groups at once; this suits a function that skips pairs it has already joined.
+
+    ``screen`` gets the profiles that are bound for the second tiles, with their ``component_id``,
+    and returns the ``doc_id`` of those that may be similar to one of another class.
     """
     slim = profiles.drop("content")
     ranked = scratch.store(with_group_minimum(slim, "digest", "doc_id", "other"))
@@ -93,6 +97,12 @@ def similarity_classes(
     if whole_tiles and wide.isEmpty():
         return stars
     unsettled = around.join(wide, "leader", "left_semi") if whole_tiles else around
+    if screen:
+        waiting = scratch.store(with_component(unsettled.select("doc_id").distinct(), stars))
+        passed = scratch.store(screen(profiles.join(waiting, "doc_id")))
+        if passed.isEmpty():
+            return stars
+        unsettled = unsettled.join(passed, "doc_id", "left_semi")
     return with_links(stars, _outsiders_and_all(with_component(unsettled, stars), scratch))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mailtide.llm import arrays
 from mailtide.llm.corpus import BLOCK_BYTES, Blocks, documents, text_slices
-from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange
+from mailtide.llm.exchange import MESSAGE_SCHEMA, Exchange, Question
 from mailtide.llm.linking import similarity_classes, with_component
 from mailtide.llm.words import Words
 from mailtide.sources.scratch import Scratch
@@ -34,6 +34,7 @@ CHUNK_SYMBOLS = 5
 N_CHUNKS = 32
 N_HASHES = N_CHUNKS * CHUNK_SYMBOLS
 MAX_DISTANCE = 2 * N_CHUNKS - 1
+MIN_AGREEMENT = N_HASHES - MAX_DISTANCE
 
 _SHIFTS = [place * SYMBOL_BITS for place in range(CHUNK_SYMBOLS)]
 _SYMBOL_MASKS = [(2**SYMBOL_BITS - 1) << shift for shift in _SHIFTS]
@@ -41,6 +42,7 @@ _PERMUTATIONS = arrays.mix(np.arange(1, N_HASHES + 1)) | np.uint64(1)
 _HASHING_BYTES = 128 << 10
 _LINKS_PER_BATCH = 10_000
 _SEAT = ("tile", "component_id", "is_row", "is_column")
+_CLASS_RANGE = {"lowest": ("i8", np.minimum), "highest": ("i8", np.maximum)}
 _PROFILE_SCHEMA = (
     "doc_id bigint, size bigint, digest binary, centrality bigint, "
     "sketch array<bigint>, content string"
@@ -75,8 +77,11 @@ def near_duplicate_classes(
         find_links = partial(_links, shingle_words, min_percent)
         return seats.mapInArrow(find_links, "doc_id bigint, other bigint")
 
-    candidates = profiles.where(f"centrality >= {N_HASHES - MAX_DISTANCE}")
-    stars = similarity_classes(candidates, probe_keys, compare, scratch, whole_tiles=True)
+    candidates = profiles.where(f"centrality >= {MIN_AGREEMENT}")
+    screen = partial(_near_other_classes, shingle_words, block_bytes)
+    stars = similarity_classes(
+        candidates, probe_keys, compare, scratch, whole_tiles=True, screen=screen
+    )
     classes = with_component(profiles.selectExpr("doc_id", "size as n_shingles"), stars)
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -185,7 +190,7 @@ def _profiles(shared: Exchange, width: int, _: int, rows: pa.Table, inbox: pa.Ta
     held_twice = groups.spread(shared.replies(inbox) | (groups.sizes > 1))
     centrality = np.zeros(rows.num_rows, np.int64)
     centrality[filled] = held_twice.reshape(-1, N_HASHES).sum(axis=1)
-    joins = centrality >= N_HASHES - MAX_DISTANCE
+    joins = centrality >= MIN_AGREEMENT
     symbols = (minima[joins[filled]] >> (64 - SYMBOL_BITS)).astype(np.int64)
     signatures = (symbols.reshape(-1, CHUNK_SYMBOLS) << _SHIFTS).sum(axis=1)
     sets = list(_sets(rows["text"], width))
@@ -199,3 +204,34 @@ def _profiles(shared: Exchange, width: int, _: int, rows: pa.Table, inbox: pa.Ta
             "content": pc.if_else(joins, rows["text"], None),
         }
     )
+
+
+def _near_other_classes(width: int, block_bytes: int, profiles: DataFrame) -> DataFrame:
+    """The ids of the texts with enough min-hashes that a text of another class has too.
+
+    Documents that share a long passage and each have a near copy are all central, and meet under
+    the passage's keys. Once they are joined with their copies, only the passage is left in common,
+    so this count spares them from being compared with one another.
+    """
+    texts = profiles.selectExpr("doc_id", "content as text", "component_id")
+    blocks = Blocks.of_texts(texts, block_bytes)
+    contested = Exchange(Question(_in_two_classes, fields=_CLASS_RANGE), -(-blocks.count // 4))
+
+    def ask(block: int, rows: pa.Table) -> pa.Table:
+        groups = arrays.Groups(_minima(rows["text"], width)[1].ravel())
+        classes = np.repeat(rows["component_id"].to_numpy(), N_HASHES)
+        ends = {name: groups.reduce(merge, classes) for name, (_, merge) in _CLASS_RANGE.items()}
+        return contested.ask(block, groups.hashes, **ends)
+
+    def select(_: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
+        groups = arrays.Groups(_minima(rows["text"], width)[1].ravel())
+        agreement = groups.spread(contested.replies(inbox)).reshape(-1, N_HASHES).sum(axis=1)
+        return rows.select(["doc_id"]).filter(agreement >= MIN_AGREEMENT)
+
+    answers = contested.answer(blocks.map(ask, MESSAGE_SCHEMA))
+    return blocks.receive(answers, select, "doc_id bigint")
+
+
+def _in_two_classes(records: np.ndarray, groups: arrays.Groups) -> np.ndarray:
+    lowest = groups.reduce(np.minimum, records["lowest"])
+    return groups.spread(lowest < groups.reduce(np.maximum, records["highest"]))

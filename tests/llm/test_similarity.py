@@ -52,6 +52,27 @@ class TestNearCopies:
         assert dict(found.select("doc_id", "component_id").collect()) == expected
         assert len(set(expected.values())) == 10
 
+    def test_pairs_that_share_a_passage_are_not_compared_with_all_others(self, spark, monkeypatch):
+        """The passage's keys bring all texts around a few leaders, over many tiles."""
+        monkeypatch.setattr(linking, "TILE_WEIGHT", 2000)
+        n_seats, find_links = spark.sparkContext.accumulator(0), near_dedup._links
+
+        def counting_links(width, min_percent, batches):
+            batches = list(batches)
+            n_seats.add(sum(batch.num_rows for batch in batches))
+            return find_links(width, min_percent, iter(batches))
+
+        def seats_per_text(n_texts):
+            texts = (f"{prose('passage', 50)} {prose(n // 2, 70)} {n}" for n in range(n_texts))
+            n_seats.value = 0
+            found = near_dedup.near_duplicate_classes(frame(spark, list(enumerate(texts))))
+            classes = dict(found.select("doc_id", "component_id").collect())
+            assert classes == {n: n - n % 2 for n in range(n_texts)}
+            return n_seats.value / n_texts
+
+        monkeypatch.setattr(near_dedup, "_links", counting_links)
+        assert seats_per_text(1200) < 1.5 * seats_per_text(300)
+
     def test_nothing_to_compare(self, no_docs, blank_docs):
         assert near_dedup.near_duplicate_classes(no_docs).collect() == []
         alone = near_dedup.near_duplicate_classes(blank_docs)
