@@ -51,7 +51,7 @@ class Question:
         return np.dtype([("key", key), *((name, kind) for name, (kind, _) in self.fields.items())])
 
     def merged(self, records: np.ndarray, groups: Groups) -> dict[str, np.ndarray]:
-        """The fields of one record for each group. A sum stops at the greatest value of its type."""
+        """The fields of one record per group. A sum stops at the greatest value of its type."""
         return {
             name: np.minimum(groups.reduce(merge, records[name]), np.iinfo(kind).max)
             for name, (kind, merge) in self.fields.items()

@@ -21,7 +21,7 @@ def few_direct_buckets(monkeypatch):
 
 
 def test_rows_per_block_and_records_of_a_hot_hash_are_the_root_of_the_blocks(spark):
-    """Every block asks about the hash 0 and some of its own. A reply counts the records that met."""
+    """Every block asks about hash 0 and some of its own. A reply counts the records that met."""
     meetings = Question(lambda _, keys: keys.spread(keys.sizes), "u8", reply="u1", final=255)
     relayed = Exchange(meetings, N_BLOCKS)
     own = arrays.mix(np.arange(1, 500 * N_BLOCKS + 1)).reshape(N_BLOCKS, -1)
