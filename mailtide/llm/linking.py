@@ -83,7 +83,7 @@ def similarity_classes(
     keys = probe(ranked.where("doc_id = other").drop("other")).selectExpr("key", rank)
     leaders = aggregate(keys, ["key"], "min(rank).doc_id as leader", "count(*) as n").where("n > 1")
     # With the leaders stored this is a plain join, whose hot keys adaptive execution splits.
-    around = keys.join(scratch.store(leaders.drop("n")), "key")
+    around = keys.join(_shuffled(scratch.store(leaders.drop("n"))), "key")
     around = scratch.store(around.select("rank.doc_id", "rank.weight", "leader").distinct())
 
     def with_links(known: DataFrame, seats: DataFrame) -> DataFrame:
@@ -147,6 +147,15 @@ def _outsiders_and_all(members: DataFrame, scratch: Scratch) -> DataFrame:
     return outsiders.union(everyone).withColumn("is_column", ~F.col("is_row"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows broadcast neither side, since both grow with the corpus.
+
+    Spark judges a side by its compressed files and does not count the rows that ``explode`` adds,
+    so what it takes for a few megabytes can be hundreds.
+    """
+    return rows.hint("merge")
+
+
 def _downward(links: DataFrame) -> DataFrame:
     ends = "greatest(doc_id, other) as doc_id", "least(doc_id, other) as other"
     return links.where("doc_id != other").selectExpr(*ends).distinct()

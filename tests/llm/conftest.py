@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from tokenizers import Tokenizer
 
 from mailtide.llm.tokens import tokenizer_file
+from mailtide.sources.scratch import Scratch
 from tests.llm import corpora
 
 
@@ -35,3 +38,17 @@ def encode(tokenizer_path):
     """A text's ids straight from the library, with the end id 2."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+@pytest.fixture
+def broadcast_keys(monkeypatch):
+    """The first key of every broadcast join that is planned for an intermediate table."""
+    keys, store = set(), Scratch.store
+
+    def noting_store(scratch, rows, *layout):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"BroadcastHashJoin \[(\w+)", plan))
+        return store(scratch, rows, *layout)
+
+    monkeypatch.setattr(Scratch, "store", noting_store)
+    return keys

@@ -154,3 +154,10 @@ class TestQueries:
         decision = "lang_pred" if name == "language_id" else "predicted"
         held_out = [row for row in rows if row.held_out and row.doc_id in known]
         assert np.mean([row[decision] == known[row.doc_id] for row in held_out]) >= least
+
+
+def test_dropping_near_copies_does_not_broadcast_their_index_keys(spark, broadcast_keys):
+    docs = frame(spark, [(1, CLEAN[90]), (2, PLANTED[301])], "lang", "source", "n_chars")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert "key" not in broadcast_keys
