@@ -27,7 +27,7 @@ def with_group_minimum(rows: DataFrame, key: str, value: Column | str, name: str
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
     parts = salted.groupBy(key, "salt").agg(F.min(value).alias(name))
     least = parts.withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    return salted.join(least, [key, "salt"]).drop("salt")
+    return salted.join(_shuffled(least), [key, "salt"]).drop("salt")
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -51,8 +51,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     """Add ``component_id`` from :func:`connected_components`; a lone document is its own."""
-    component = F.coalesce("other", "doc_id")
-    return rows.join(stars, "doc_id", "left").withColumn("component_id", component).drop("other")
+    linked = rows.join(_shuffled(stars), "doc_id", "left")
+    return linked.withColumn("component_id", F.coalesce("other", "doc_id")).drop("other")
 
 
 def similarity_classes(
@@ -88,7 +88,8 @@ def similarity_classes(
 
     def with_links(known: DataFrame, seats: DataFrame) -> DataFrame:
         tiles = seats.withColumn("tile", F.xxhash64("leader", "tile_row", "tile_column"))
-        return connected_components(known.union(compare(tiles.join(profiles, "doc_id"))), scratch)
+        links = compare(tiles.join(_shuffled(profiles), "doc_id"))
+        return connected_components(known.union(links), scratch)
 
     widths = aggregate(around, ["leader"], f"ceil(sum(weight) / {TILE_WEIGHT}) as n_columns")
     wide = scratch.store(widths.where("n_columns > 1"))
@@ -99,10 +100,10 @@ def similarity_classes(
     unsettled = around.join(wide, "leader", "left_semi") if whole_tiles else around
     if screen:
         waiting = scratch.store(with_component(unsettled.select("doc_id").distinct(), stars))
-        passed = scratch.store(screen(profiles.join(waiting, "doc_id")))
+        passed = scratch.store(screen(profiles.join(_shuffled(waiting), "doc_id")))
         if passed.isEmpty():
             return stars
-        unsettled = unsettled.join(passed, "doc_id", "left_semi")
+        unsettled = unsettled.join(_shuffled(passed), "doc_id", "left_semi")
     return with_links(stars, _outsiders_and_all(with_component(unsettled, stars), scratch))
 
 

@@ -52,6 +52,13 @@ class TestNearCopies:
         assert dict(found.select("doc_id", "component_id").collect()) == expected
         assert len(set(expected.values())) == 10
 
+    def test_neither_texts_nor_links_are_broadcast(self, spark, broadcast_keys):
+        """Near copies compress so well that their files say little about their size."""
+        rows = [(n, f"{prose('family', 80)} {n}") for n in range(20)]
+        found = near_dedup.near_duplicate_classes(frame(spark, rows))
+        assert [row.component_id for row in Scratch(spark).store(found).collect()] == [0] * 20
+        assert broadcast_keys <= {"leader"}
+
     def test_pairs_that_share_a_passage_are_not_compared_with_all_others(self, spark, monkeypatch):
         """The passage's keys bring all texts around a few leaders, over many tiles."""
         monkeypatch.setattr(linking, "TILE_WEIGHT", 2000)
