@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# Text that a task works on at once; parsing it or cutting it into terms takes many times as much.
+PIECE_BYTES = 1 << 20
 
 
 def bytes_of(array: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
@@ -12,3 +20,16 @@ def bytes_of(array: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
     _, offset_buffer, content = array.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[array.offset :][: len(array) + 1]
     return content[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def in_pieces(per_text: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Have a function with one result per text see at most ``PIECE_BYTES`` and one more text."""
+
+    @wraps(per_text)
+    def apply(texts: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PIECE_BYTES)) + 1
+        bounds = pairwise([0, *cuts.tolist(), len(texts)])
+        return pa.concat_arrays([per_text(texts[start:stop]) for start, stop in bounds])
+
+    return apply

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailtide.functions.buffers import in_pieces
 from mailtide.functions.occurrences import buckets_of, find_terms, offsets
 from mailtide.functions.text import StopWords
 from mailtide.functions.vectors import VECTOR_TYPE, VectorBatch
@@ -45,6 +46,7 @@ def hashed_features(text: Column, settings: FeatureSettings) -> Column:
     """
 
     @F.arrow_udf(VECTOR_TYPE)
+    @in_pieces
     def hash_terms(texts: pa.Array) -> pa.Array:
         rows, term_ids, vocabulary = find_terms(texts, settings.stop_words)
         width = settings.n_buckets
@@ -61,6 +63,7 @@ def term_counts(text: Column, settings: FeatureSettings) -> Column:
     """Each distinct term with its bucket, count, share and first place among the terms."""
 
     @F.arrow_udf(TERM_COUNTS_TYPE)
+    @in_pieces
     def count_terms(texts: pa.Array) -> pa.Array:
         rows, term_ids, vocabulary = find_terms(texts, settings.stop_words)
         cells = rows * len(vocabulary) + term_ids

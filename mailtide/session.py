@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from mailtide.sources.files import Files
 
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
     """The session of ``spark-submit``, or one on this machine if ``local_cores`` is given."""
@@ -24,7 +27,18 @@ def get_session(local_cores: int | None = None, memory: str = "8g") -> SparkSess
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
-    return SparkSession.builder.appName("mailtide").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("mailtide").config(map=settings).getOrCreate()
+    bound_arrow_batches(spark)
+    return spark
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have rows cross to Python ``ARROW_BATCH_BYTES`` at a time, unless the session names a size.
+
+    Spark's own bound is far higher, and every Python worker holds a batch several times over.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def shared_root(spark: SparkSession) -> str:

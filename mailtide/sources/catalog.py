@@ -11,6 +11,7 @@ from mailtide.functions.features import FeatureSettings
 from mailtide.functions.text import StopWords
 from mailtide.models import MODEL_TYPES, Model
 from mailtide.operators import mails
+from mailtide.session import bound_arrow_batches
 from mailtide.sources.lines import LINE_SCHEMA, recorded_lines
 from mailtide.sources.model_store import ModelTable
 
@@ -52,6 +53,7 @@ class Catalog:
     """The tables ``<folder>/<name>.parquet``, raw or prepared for the models."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        bound_arrow_batches(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
