@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailtide.functions.buffers import in_pieces
+
 _FIELDS = ("record_key", "subject", "message", "label_raw", "reason", "raw_text")
 _MEMBERS_TYPE = f"array<struct<{', '.join(f'{name}: string' for name in _FIELDS)}>>"
 _FIELDS_PER_RECORD = 3
@@ -31,6 +33,7 @@ def envelope_members(payload: Column) -> Column:
     """
 
     @F.arrow_udf(_MEMBERS_TYPE)
+    @in_pieces
     def decode_envelopes(payloads: pa.Array) -> pa.Array:
         # Numbers are kept as the bytes they were written with.
         decoder = json.JSONDecoder(

@@ -3,9 +3,10 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mailtide.functions import features
+from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
 from mailtide.sources.catalog import Catalog
+from tests.datasets import envelope
 
 MB = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -47,3 +48,18 @@ def test_a_batch_size_that_the_session_names_is_kept(spark):
     session = spark.newSession()
     session.conf.set(BATCH_SETTING, 10 * MB)
     assert 9 * MB < largest_batch(Catalog(session, "mail").spark) < 11 * MB
+
+
+def test_long_lines_are_decoded_a_few_at_a_time(spark, monkeypatch):
+    members = envelopes._members
+
+    def bounded(payload, decoder):
+        decoder.n_bytes = getattr(decoder, "n_bytes", 0) + len(payload)
+        assert decoder.n_bytes < 1.5 * MB
+        return members(payload, decoder)
+
+    monkeypatch.setattr(envelopes, "_members", bounded)
+    payload = F.format_string(envelope(("%d", "x" * 100_000, "ham")), "id")
+    records = spark.range(0, 30, 1, 1).select(F.inline(envelopes.envelope_members(payload)))
+    found = records.selectExpr("int(subject)", "length(message)").collect()
+    assert found == [(n, 100_000) for n in range(30)]
