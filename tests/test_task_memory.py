@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
 from mailtide.sources.catalog import Catalog
+from mailtide.streaming.trainer import Trainer
 from tests.datasets import envelope
 
 MB = 1 << 20
@@ -63,3 +64,8 @@ def test_long_lines_are_decoded_a_few_at_a_time(spark, monkeypatch):
     records = spark.range(0, 30, 1, 1).select(F.inline(envelopes.envelope_members(payload)))
     found = records.selectExpr("int(subject)", "length(message)").collect()
     assert found == [(n, 100_000) for n in range(30)]
+
+
+def test_a_trainer_bounds_the_batches_of_any_session(spark, tmp_path):
+    trainer = Trainer(spark.newSession(), str(tmp_path), FeatureSettings(), ["nb"])
+    assert largest_batch(trainer.spark) < 5 * MB
