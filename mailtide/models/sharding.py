@@ -10,6 +10,7 @@ retried task changes the model.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from mailtide.functions.labels import class_index
 from mailtide.operators.reduction import sum_partitions
 
-# A task holds whole shards of about this many rows in all, and sends on only their sum.
+# A task gets whole shards of about this many rows in all, and sends on only their sum.
 _TASK_ROWS = 128_000
 _MIN_TASKS = 4
+# It trains the shards that have arrived once their rows and models take this much.
+_HELD_BYTES = 4 << 20
 
 
 class Shards(NamedTuple):
-    """The rows of one task in training order; shard ``i`` is ``offsets[i]:offsets[i + 1]``."""
+    """Rows of whole shards in training order; shard ``i`` is ``offsets[i]:offsets[i + 1]``."""
 
     offsets: np.ndarray
     batches: np.ndarray
@@ -56,11 +59,8 @@ def averaged_pass(
 
     def run_shards(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros_like(start)
-        if arrived := list(batches):
-            shard, batch, features, own = pa.concat_batches(arrived).columns
-            offsets = np.append(np.unique(shard, return_index=True)[1], len(shard))
-            ends = descend(start, Shards(offsets, batch.to_numpy(), features, own.to_numpy()))
-            for size, end in zip(np.diff(offsets).tolist(), ends):
+        for shards in _few_at_a_time(batches, start.nbytes):
+            for size, end in zip(np.diff(shards.offsets).tolist(), descend(start, shards)):
                 total += size / n_rows * end
         return total
 
@@ -73,3 +73,29 @@ def averaged_pass(
         .select("shard", "batch", "features", class_index(classes).alias("class_index"))
     )
     return sum_partitions(dealt, run_shards, start, n_tasks)
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch], model_bytes: int) -> Iterator[Shards]:
+    """Rows that are sorted by shard, in runs of at most ``_HELD_BYTES`` and one more shard."""
+    pieces = (batch[start:stop] for batch in batches for start, stop in pairwise(_offsets(batch)))
+    held, n_bytes = [], 0
+    for _, shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        n_bytes += model_bytes
+        for piece in shard:
+            held.append(piece)
+            n_bytes += piece.nbytes
+        if n_bytes >= _HELD_BYTES:
+            shards, held, n_bytes = _joined(held), [], 0
+            yield shards
+    if held:
+        yield _joined(held)
+
+
+def _joined(pieces: list[pa.RecordBatch]) -> Shards:
+    rows = pa.concat_batches(pieces)
+    _, batch, features, own = rows.columns
+    return Shards(_offsets(rows), batch.to_numpy(), features, own.to_numpy())
+
+
+def _offsets(rows: pa.RecordBatch) -> np.ndarray:
+    return np.append(np.unique(rows["shard"], return_index=True)[1], rows.num_rows)

@@ -1,13 +1,17 @@
 """What a Python worker holds at once stays bounded. All texts and lines here are made up."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pytest import approx
 
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
+from mailtide.models import sharding
 from mailtide.sources.catalog import Catalog
 from mailtide.streaming.trainer import Trainer
 from tests.datasets import envelope
+from tests.helpers import example_frame
 
 MB = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -69,3 +73,14 @@ def test_long_lines_are_decoded_a_few_at_a_time(spark, monkeypatch):
 def test_a_trainer_bounds_the_batches_of_any_session(spark, tmp_path):
     trainer = Trainer(spark.newSession(), str(tmp_path), FeatureSettings(), ["nb"])
     assert largest_batch(trainer.spark) < 5 * MB
+
+
+def test_a_task_holds_only_a_few_whole_shards(spark):
+    def count_spam(start, shards):
+        assert shards.features.nbytes < 5 * MB
+        assert set(np.diff(shards.offsets)) == {100}
+        return np.add.reduceat(shards.classes, shards.offsets[:-1])[:, np.newaxis]
+
+    rows = example_frame(spark, np.ones((4000, 800)), (np.arange(4000) < 1000).astype(int))
+    mean = sharding.averaged_pass(rows, 4000, 100, ["0", "1"], np.zeros(1), count_spam)
+    assert mean == approx([25])
