@@ -1,5 +1,7 @@
 """What a Python worker holds at once stays bounded. All texts and lines here are made up."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -7,11 +9,11 @@ from pytest import approx
 
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
-from mailtide.models import sharding
+from mailtide.models import LinearSvm, sharding
 from mailtide.sources.catalog import Catalog
 from mailtide.streaming.trainer import Trainer
 from tests.datasets import envelope
-from tests.helpers import example_frame
+from tests.helpers import example_frame, two_topics
 
 MB = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -84,3 +86,12 @@ def test_a_task_holds_only_a_few_whole_shards(spark):
     rows = example_frame(spark, np.ones((4000, 800)), (np.arange(4000) < 1000).astype(int))
     mean = sharding.averaged_pass(rows, 4000, 100, ["0", "1"], np.zeros(1), count_spam)
     assert mean == approx([25])
+
+
+def test_the_linear_model_is_the_same_however_many_shards_are_held(spark, monkeypatch):
+    rows = example_frame(spark, *two_topics(610))
+    start = replace(LinearSvm.untrained(64), rows_per_shard=50)
+    together = start.partial_fit(rows, 610)
+    monkeypatch.setattr(sharding, "_HELD_BYTES", 1)
+    apart = start.partial_fit(rows, 610)
+    assert [*apart.weights, apart.intercept] == [*together.weights, together.intercept]
