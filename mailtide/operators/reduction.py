@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +33,25 @@ def sum_partitions(
     def partial(part: int, total: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"part": [part], "total": [total.astype(dtype).tobytes()]})
 
-    def add(partials: pa.Table) -> np.ndarray:
+    def add(sums: Iterable[pa.BinaryScalar]) -> np.ndarray:
         total = np.zeros(shape, dtype)
-        for row in np.argsort(partials["part"].to_numpy()):
-            total += np.frombuffer(partials["total"][row].as_buffer(), dtype).reshape(shape)
+        for packed in sums:
+            total += np.frombuffer(packed.as_buffer(), dtype).reshape(shape)
         return total
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield partial(TaskContext.get().partitionId(), fold(batches))
 
-    def merge(partials: pa.Table) -> pa.Table:
-        return pa.table(partial(partials["parent"][0].as_py(), add(partials)))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (row for batch in batches for row in zip(batch["parent"], batch["total"]))
+        for parent, family in groupby(arriving, lambda row: row[0].as_py()):
+            yield partial(parent, add(packed for _, packed in family))
 
     partials = rows.mapInArrow(fold_partition, _PARTIAL_SCHEMA)
     n_partials = n_partitions or rows.rdd.getNumPartitions()
     while n_partials > max(1, MAX_COLLECT_BYTES // like.nbytes):
-        families = partials.selectExpr("*", f"part div {fan_in} as parent").groupBy("parent")
-        partials = families.applyInArrow(merge, _PARTIAL_SCHEMA)
+        families = partials.selectExpr("*", f"part div {fan_in} as parent").repartition("parent")
+        in_order = families.sortWithinPartitions("parent", "part")
+        partials = in_order.mapInArrow(merge, _PARTIAL_SCHEMA)
         n_partials = -(-n_partials // fan_in)
-    return add(partials.toArrow())
+    return add(partials.toArrow().sort_by("part")["total"])

@@ -1,5 +1,6 @@
 """What a Python worker holds at once stays bounded. All texts and lines here are made up."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from pytest import approx
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
 from mailtide.models import LinearSvm, sharding
+from mailtide.operators.reduction import sum_partitions
 from mailtide.sources.catalog import Catalog
 from mailtide.streaming.trainer import Trainer
 from tests.datasets import envelope
@@ -95,3 +97,26 @@ def test_the_linear_model_is_the_same_however_many_shards_are_held(spark, monkey
     monkeypatch.setattr(sharding, "_HELD_BYTES", 1)
     apart = start.partial_fit(rows, 610)
     assert [*apart.weights, apart.intercept] == [*together.weights, together.intercept]
+
+
+def test_partial_sums_are_added_as_they_arrive(spark, monkeypatch):
+    rows, n_tasks = spark.range(0, 16, 1, 16), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(rows).mapInArrow
+
+    def traced_map(frame, work, schema):
+        def bounded(batches):
+            tracemalloc.start()
+            results, (_, peak) = list(work(batches)), tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            assert peak < 32 * MB
+            n_tasks.add(len(results))
+            return iter(results)
+
+        return map_in_arrow(frame, bounded, schema)
+
+    def count(batches):
+        return np.full(MB // 2, float(sum(batch.num_rows for batch in batches)))
+
+    monkeypatch.setattr(type(rows), "mapInArrow", traced_map)
+    assert (sum_partitions(rows, count, np.zeros(MB // 2)) == 16).all()
+    assert n_tasks.value == 16 + 1
