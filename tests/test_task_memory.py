@@ -120,3 +120,13 @@ def test_partial_sums_are_added_as_they_arrive(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", traced_map)
     assert (sum_partitions(rows, count, np.zeros(MB // 2)) == 16).all()
     assert n_tasks.value == 16 + 1
+
+
+def test_models_of_many_classes_count_towards_what_a_task_holds(spark):
+    def copy_per_shard(start, shards):
+        copies = np.tile(start, (len(shards.offsets) - 1, 1, 1))
+        assert copies.nbytes < 5 * MB
+        return copies
+
+    rows, start = example_frame(spark, np.ones((64, 1))), np.ones((4097, 32))
+    assert (sharding.averaged_pass(rows, 64, 1, ["0"], start, copy_per_shard) == start).all()
