@@ -13,6 +13,8 @@ from mailtide.functions.features import FeatureSettings, hashed_features, term_c
 from mailtide.models import LinearSvm, sharding
 from mailtide.operators.reduction import sum_partitions
 from mailtide.sources.catalog import Catalog
+from mailtide.sources.model_store import Version, pin
+from mailtide.streaming.evaluator import Evaluator
 from mailtide.streaming.trainer import Trainer
 from tests.datasets import envelope
 from tests.helpers import example_frame, two_topics
@@ -130,3 +132,9 @@ def test_models_of_many_classes_count_towards_what_a_task_holds(spark):
 
     rows, start = example_frame(spark, np.ones((64, 1))), np.ones((4097, 32))
     assert (sharding.averaged_pass(rows, 64, 1, ["0"], start, copy_per_shard) == start).all()
+
+
+def test_an_evaluator_bounds_the_batches_of_any_session(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path)
+    models = pin(session, folder, Version(LinearSvm.untrained(4096), 1, FeatureSettings()))
+    assert largest_batch(Evaluator(session, folder, models).spark) < 5 * MB
