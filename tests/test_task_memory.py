@@ -10,7 +10,7 @@ from pytest import approx
 
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
-from mailtide.models import LinearSvm, sharding
+from mailtide.models import LinearSvm, Network, sharding
 from mailtide.operators.reduction import sum_partitions
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import Version, pin
@@ -138,3 +138,13 @@ def test_an_evaluator_bounds_the_batches_of_any_session(spark, tmp_path):
     session, folder = spark.newSession(), str(tmp_path)
     models = pin(session, folder, Version(LinearSvm.untrained(4096), 1, FeatureSettings()))
     assert largest_batch(Evaluator(session, folder, models).spark) < 5 * MB
+
+
+def test_a_network_resumes_alike_however_many_shards_are_held(spark, monkeypatch):
+    rows = example_frame(spark, *two_topics(610))
+    start = replace(Network.untrained(64, units=4), rows_per_shard=50).partial_fit(rows, 610)
+    together = start.partial_fit(rows, 610)
+    monkeypatch.setattr(sharding, "_HELD_BYTES", 1)
+    apart = start.partial_fit(rows, 610)
+    assert np.array_equal(apart.parameters, together.parameters)
+    assert np.array_equal(apart.optimiser_state, together.optimiser_state)
