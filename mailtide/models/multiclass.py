@@ -187,8 +187,9 @@ def score_classes(
             nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, size, np.int32), nested)
         return nested
 
-    per_model = F.posexplode_outer(all_scores("features")).alias("model_no", "scores")
-    by_model = rows.select("*", per_model)
+    # Inside the explode, scoring would need a second Python worker beside the one that hashes.
+    scored = rows.withColumn("all_scores", all_scores("features"))
+    by_model = scored.select("*", F.posexplode_outer("all_scores").alias("model_no", "scores"))
     by_class = by_model.select("*", F.posexplode_outer("scores").alias("class_no", "score"))
     return by_class.select(
         *rows.columns,

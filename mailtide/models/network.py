@@ -86,7 +86,9 @@ class Network(Model):
         optimiser_state = self.optimiser_state if self.steps else np.zeros(2 * size + 1)
         start = np.concatenate([self.parameters, optimiser_state], dtype=np.float32)
         step = partial(descend, units=self.units, n_logits=self.n_logits)
-        state = averaged_pass(rows, n_rows, self.rows_per_shard, self.outputs, start, step)
+        state = averaged_pass(
+            rows, n_rows, self.rows_per_shard, self.outputs, start, step, MINI_BATCH_ROWS
+        )
         return replace(
             self,
             rows_seen=self.rows_seen + n_rows,

@@ -29,7 +29,7 @@ _HELD_BYTES = 4 << 20
 
 
 class Shards(NamedTuple):
-    """Rows of whole shards in training order; shard ``i`` is ``offsets[i]:offsets[i + 1]``."""
+    """Rows of shards in training order; shard ``i`` is ``offsets[i]:offsets[i + 1]``."""
 
     offsets: np.ndarray
     batches: np.ndarray
@@ -52,8 +52,13 @@ def averaged_pass(
     classes: Sequence[str],
     start: np.ndarray,
     descend: Callable[[np.ndarray, Shards], Iterable[np.ndarray]],
+    step_rows: int | None = None,
 ) -> np.ndarray:
-    """The mean of the states in which ``descend`` leaves each shard's copy of ``start``."""
+    """The mean of the states in which ``descend`` leaves each shard's copy of ``start``.
+
+    ``descend`` gets whole shards, unless it takes each batch ``step_rows`` at a time and can go on
+    from the state after any step. It then gets a shard part by part, as the rows arrive.
+    """
     if not n_rows:
         return start
 
@@ -64,6 +69,16 @@ def averaged_pass(
                 total += size / n_rows * end
         return total
 
+    def run_parts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros_like(start)
+        for shard in _by_shard(batches):
+            size, state = 0, start
+            for part in _in_parts(shard, step_rows):
+                (state,) = descend(state, part)
+                size += len(part.classes)
+            total += size / n_rows * state
+        return total
+
     n_shards = shard_count(n_rows, rows_per_shard)
     n_tasks = task_count(n_rows, n_shards)
     dealt = (
@@ -72,14 +87,19 @@ def averaged_pass(
         .sortWithinPartitions("shard", "batch", "draw")
         .select("shard", "batch", "features", class_index(classes).alias("class_index"))
     )
-    return sum_partitions(dealt, run_shards, start, n_tasks)
+    return sum_partitions(dealt, run_parts if step_rows else run_shards, start, n_tasks)
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each shard of rows that are sorted by shard, its pieces as they arrive."""
+    pieces = (batch[start:stop] for batch in batches for start, stop in pairwise(_offsets(batch)))
+    return (shard for _, shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()))
 
 
 def _few_at_a_time(batches: Iterator[pa.RecordBatch], model_bytes: int) -> Iterator[Shards]:
     """Rows that are sorted by shard, in runs of at most ``_HELD_BYTES`` and one more shard."""
-    pieces = (batch[start:stop] for batch in batches for start, stop in pairwise(_offsets(batch)))
     held, n_bytes = [], 0
-    for _, shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+    for shard in _by_shard(batches):
         n_bytes += model_bytes
         for piece in shard:
             held.append(piece)
@@ -91,6 +111,22 @@ def _few_at_a_time(batches: Iterator[pa.RecordBatch], model_bytes: int) -> Itera
         yield _joined(held)
 
 
+def _in_parts(shard: Iterator[pa.RecordBatch], step_rows: int) -> Iterator[Shards]:
+    """One shard, cut after its last whole step whenever ``_HELD_BYTES`` of it have arrived."""
+    held, n_bytes = [], 0
+    for piece in shard:
+        held.append(piece)
+        n_bytes += piece.nbytes
+        if n_bytes >= _HELD_BYTES:
+            rows = pa.Table.from_batches(held)
+            batches = rows["batch"].to_numpy()
+            if cut := len(rows) - np.count_nonzero(batches == batches[-1]) % step_rows:
+                yield _joined(rows[:cut].to_batches())
+                held, n_bytes = rows[cut:].to_batches(), rows[cut:].nbytes
+    if any(map(len, held)):
+        yield _joined(held)
+
+
 def _joined(pieces: list[pa.RecordBatch]) -> Shards:
     rows = pa.concat_batches(pieces)
     _, batch, features, own = rows.columns

@@ -6,11 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pytest import approx
+from pytest import approx, mark
 
 from mailtide.functions import envelopes, features
 from mailtide.functions.features import FeatureSettings, hashed_features, term_counts
-from mailtide.models import LinearSvm, Network, sharding
+from mailtide.models import LinearSvm, Network, SoftmaxNetwork, network, sharding
+from mailtide.models.multiclass import score_classes
 from mailtide.operators.reduction import sum_partitions
 from mailtide.sources.catalog import Catalog
 from mailtide.sources.model_store import Version, pin
@@ -148,3 +149,43 @@ def test_a_network_resumes_alike_however_many_shards_are_held(spark, monkeypatch
     apart = start.partial_fit(rows, 610)
     assert np.array_equal(apart.parameters, together.parameters)
     assert np.array_equal(apart.optimiser_state, together.optimiser_state)
+
+
+def test_a_network_holds_only_a_part_of_a_shard_of_long_texts(spark, monkeypatch):
+    descend, n_rows = network.descend, spark.sparkContext.accumulator(0)
+
+    def bounded(start, shards, **sizes):
+        assert shards.features.nbytes < 10 * MB
+        n_rows.add(len(shards.classes))
+        return descend(start, shards, **sizes)
+
+    monkeypatch.setattr(network, "descend", bounded)
+    rows = example_frame(spark, np.ones((3000, 800)), np.arange(3000) % 3)
+    start = SoftmaxNetwork.untrained(800, units=4, classes=["0", "1", "2"])
+    assert start.partial_fit(rows, 3000).steps == 15
+    assert n_rows.value == 3000
+
+
+@mark.parametrize("arrow_rows", [1, 70, 200, 333])
+def test_a_network_is_the_same_wherever_its_shards_are_cut(spark, monkeypatch, arrow_rows):
+    examples = *two_topics(2100), np.repeat([0, 1, 2, 3], [900, 2, 400, 798])
+    start = replace(Network.untrained(64, units=4), rows_per_shard=1050)
+    whole = start.partial_fit(example_frame(spark, *examples), 2100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", arrow_rows)
+    session.conf.set(BATCH_SETTING, arrow_rows * 200)
+    monkeypatch.setattr(sharding, "_HELD_BYTES", 1)
+    cut = start.partial_fit(example_frame(session, *examples), 2100)
+    assert cut.steps == 3 + 1 + 1 + 2
+    assert np.array_equal(cut.parameters, whole.parameters)
+    assert np.array_equal(cut.optimiser_state, whole.optimiser_state)
+
+
+def test_one_python_worker_hashes_a_text_and_scores_its_classes(spark, capsys):
+    vector = hashed_features(F.expr("concat('word', id)"), FeatureSettings(n_buckets=64))
+    model = SoftmaxNetwork.untrained(64, units=4, classes=["a", "b", "c"])
+    scored = score_classes(spark.range(5).withColumn("features", vector), {"mlp": model})
+    scores = scored.select("id", "class_label", "score")
+    scores.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sum(row.score for row in scores.collect()) == approx(5)
